@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 _JOB_MODULES = {
     "plans.etl": ("deliveries", "accidents", "roads", "merge", "pipeline"),
-    "plans.warehouse": ("build", "dimensions", "lookups", "integrity", "database"),
+    "plans.warehouse": ("build", "dimensions", "lookups", "integrity", "repair", "database"),
     "plans.profiling": ("roads", "tags", "names", "accidents"),
     "plans.reports": ("accidents", "facts"),
-    "plans.roads": ("matching", "network", "hotspots", "identity"),
+    "plans.roads": ("matching", "network", "hotspots", "safety", "checks", "identity"),
     "plans.models": ("severity", "speed_limits", "road_risk", "forecast", "scenarios"),
     "streaming": ("consumer", "dashboard", "totals", "roads", "ingest", "warehouse"),
 }

@@ -14,3 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as an identifier, so that dots, spaces and backticks in it mean nothing."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for `withColumn`, in a form that Spark will not copy into later filters.
+
+    The optimizer pushes a filter below the projection it depends on by repeating the expression,
+    which doubles the cost of parsing. It leaves alone what comes from exploding a single element.
+    """
+    return F.explode(F.array(value))

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions import quoted
+from kerbline.functions import computed_once, quoted
 from kerbline.operators.columns import without_nan
 
 
@@ -25,10 +25,9 @@ def with_document(frame: DataFrame, text: str) -> DataFrame:
     text = quoted(text)
     pair = f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS STRING), ']'))"
     whole = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
-    # Exploding a single element keeps filters from being pushed below, where each would parse again.
     return (
-        frame.withColumn("_pair", F.expr(f"explode(array({pair}))"))
-        .withColumn("document", F.expr(f"explode(array(IF({whole}, variant_get(_pair, '$[0]'), NULL)))"))
+        frame.withColumn("_pair", computed_once(F.expr(pair)))
+        .withColumn("document", computed_once(F.expr(f"IF({whole}, variant_get(_pair, '$[0]'), NULL)")))
         .withColumn("is_object", F.col("document").isNotNull() & F.col(text).rlike(r"\A\s*+\{"))
         .drop("_pair")
     )

@@ -5,14 +5,15 @@ place in its range plus the sizes of the ranges before it. Storing the ranges fi
 numbers do not change when an executor is lost.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.functions import ColumnOrName
-from kerbline.operators.joins import skew_join
+from kerbline.operators.joins import equi_join, skew_join
 from kerbline.operators.staging import materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -22,16 +23,31 @@ _PLACE_MASK = (1 << 33) - 1
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from `start` in the given order, which must leave no ties."""
     ranges = _sorted_ranges(frame, order)
-    number = _before_range(ranges, F.count("*")) + F.col("_place") + start
-    return ranges.withColumn(name, number).drop("_range", "_place")
+    before = F.coalesce(_before_range(ranges, F.count("*"), operator.add), F.lit(0))
+    return ranges.withColumn(name, before + F.col("_place") + start).drop("_range", "_place")
 
 
-def running_total(frame: DataFrame, order: Sequence[ColumnOrName], weight: str, name: str) -> DataFrame:
-    """Add the sum of the whole-number `weight` over each row and all rows before it."""
+def running_total(frame: DataFrame, order: Sequence[ColumnOrName], column: str, name: str) -> DataFrame:
+    """Add the sum of a whole-number column over each row and all rows before it."""
     ranges = _sorted_ranges(frame, order)
-    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    running = _before_range(ranges, F.sum(weight)) + F.sum(weight).over(so_far)
-    return ranges.withColumn(name, running).drop("_range", "_place")
+    before = F.coalesce(_before_range(ranges, F.sum(column), operator.add), F.lit(0))
+    return ranges.withColumn(name, before + F.sum(column).over(_range_so_far())).drop("_range", "_place")
+
+
+def running_max(frame: DataFrame, order: Sequence[ColumnOrName], column: str, name: str) -> DataFrame:
+    """Add the greatest value of a whole-number column in each row and all rows before it."""
+    ranges = _sorted_ranges(frame, order)
+    greatest = F.greatest(_before_range(ranges, F.max(column), max), F.max(column).over(_range_so_far()))
+    return ranges.withColumn(name, greatest).drop("_range", "_place")
+
+
+def with_neighbour(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], value: Column, offset: int
+) -> DataFrame:
+    """Add `value` as it is `offset` rows further on in the same group: `lead`, or `lag` if negative."""
+    numbered = number_rows(frame, [*groups, *order], "_row")
+    neighbours = numbered.select(*groups, (F.col("_row") - offset).alias("_row"), value)
+    return equi_join(numbered, neighbours, [*groups, "_row"], "left", nulls_match=True).drop("_row")
 
 
 def number_within(frame: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -75,10 +91,17 @@ def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     )
 
 
-def _before_range(ranges: DataFrame, measure: Column) -> Column:
-    """The total of a measure over the ranges before a row's own. Collects one number per range."""
-    if len(ranges.inputFiles()) <= 1:
-        return F.lit(0)
-    sizes = dict(ranges.groupBy("_range").agg(measure).collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
+def _range_so_far() -> WindowSpec:
+    return Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _before_range(ranges: DataFrame, measure: Column, combine: Callable[[int, int], int]) -> Column:
+    """A measure combined over the ranges before a row's own, null if none. Collects one number per range."""
+    is_split = len(ranges.inputFiles()) > 1
+    measured = dict(ranges.groupBy("_range").agg(measure).collect()) if is_split else {}
+    before: list[int | None] = [None]
+    for index in range(max(measured, default=0)):
+        known = [number for number in (before[-1], measured.get(index)) if number is not None]
+        before.append(reduce(combine, known) if known else None)
+    literals = ", ".join("BIGINT(NULL)" if number is None else f"{number}L" for number in before)
+    return F.expr(f"array({literals})[_range]")

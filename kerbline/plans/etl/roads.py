@@ -7,6 +7,7 @@ from kerbline.fields import ROAD_TAGS
 from kerbline.functions import geo
 from kerbline.functions.tags import pick_tags, speed_kmh, yes_flag, yes_no_flag
 from kerbline.operators.columns import numeric_columns, prune_zero_columns
+from kerbline.operators.numbering import with_neighbour
 from kerbline.operators.spatial import WayIndex, attach
 from kerbline.operators.staging import spread
 from kerbline.plans.etl.inputs import read_inputs
@@ -114,3 +115,22 @@ def road_tag_drift(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT
         .where("NOT old_value <=> new_value")
         .withColumn("change_kind", F.expr(kind))
     )
+
+
+def road_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the stored lookup responses into the periods in which each point's road tags stayed the same.
+
+    A period runs from the first good response with those tags to the next that differs; the current
+    one has no `valid_to`. Of responses fetched at the same instant the last stored counts.
+    """
+    (responses,) = read_inputs(spark, data_dir, "tag_responses")
+    answers = (
+        parse_responses(spread(responses, "response_id"))
+        .where("is_good")
+        .groupBy("point_id", F.col("fetched_at").alias("valid_from"))
+        .agg(F.max_by(F.struct(*ROAD_TAGS), "response_id").alias("tags"))
+    )
+    compared = with_neighbour(answers, ["point_id"], ["valid_from"], F.col("tags").alias("earlier"), -1)
+    changes = compared.where("NOT tags <=> earlier").drop("earlier")
+    periods = with_neighbour(changes, ["point_id"], ["valid_from"], F.col("valid_from").alias("valid_to"), 1)
+    return periods.select("point_id", "valid_from", "valid_to", "tags.*")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions import computed_once
 from kerbline.functions.text import fold_name, name_key
 from kerbline.operators.columns import union_all
 from kerbline.operators.joins import enrich, skew_join
@@ -36,7 +37,7 @@ def road_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        spellings.withColumn("name_key", F.explode(F.array(name_key("road_name"))))
+        spellings.withColumn("name_key", computed_once(name_key("road_name")))
         .groupBy("name_key")
         .agg(
             F.sum("accidents").alias("accident_count"),

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.fields import CIRCUMSTANCES, LABELS, ORDERED_PANELS, PANELS
+from kerbline.functions import computed_once
 from kerbline.functions.numbers import total
-from kerbline.functions.text import clean_label, clean_labels, is_severe, known_label
+from kerbline.functions.text import clean_label, is_severe, known_label
 from kerbline.functions.times import parse_timestamp
 from kerbline.operators.columns import present_columns
 from kerbline.operators.frequencies import count_values, frequent_combinations
-from kerbline.operators.numbering import number_within
+from kerbline.operators.numbering import number_within, running_max
 from kerbline.operators.staging import materialize, spread
 from kerbline.plans.etl.inputs import read_inputs
 
@@ -24,10 +25,10 @@ def weather_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     pair = ["weather_condition", "most_severe_injury"]
     spellings = accidents.groupBy(*pair).agg(F.count("*").alias("n"), F.sum("num_units").alias("units"))
-    cleaned = F.inline(F.array(F.struct(*(label.alias(name) for name, label in clean_labels(pair).items()))))
+    for name in pair:
+        spellings = spellings.withColumn(name, computed_once(clean_label(name)))
     return (
-        spellings.select(cleaned, "n", "units")
-        .dropna(subset=pair)
+        spellings.dropna(subset=pair)
         .groupBy(*pair)
         .agg(F.sum("n").alias("accident_count"), total("units").alias("units"))
     )
@@ -40,7 +41,8 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.when(name.isin(*LABELS), clean_label("value")).otherwise(F.col("value"))
     counts = (
         count_values(accidents, present_columns(accidents, PANELS), keep_nulls=True)
-        .withColumn("value", F.explode(F.array_compact(F.array(shown))))
+        .withColumn("value", computed_once(shown))
+        .where("value IS NOT NULL")
         .groupBy("column_name", "value")
         .agg(F.sum("n").alias("n"))
     )
@@ -76,6 +78,29 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
+    """Show per month of accident how many reports came late and by how much, and so when a month is final.
+
+    Reports carry no filing date, but none can have been filed before the latest accident that
+    precedes it in `seq`. Its delay is at least the distance to that accident's day.
+    """
+    (accidents,) = read_inputs(spark, data_dir, "accidents")
+    day = F.unix_date(parse_timestamp("crash_date").cast("date")).alias("day")
+    dated = spread(accidents.select("seq", "crash_date"), "seq").select("seq", day)
+    late_by = F.when(F.col("filed") - F.col("day") > late_after_days, F.col("filed") - F.col("day"))
+    return (
+        running_max(dated, ["seq"], "day", "filed")
+        .where("day IS NOT NULL")
+        .groupBy(F.trunc(F.date_from_unix_date("day"), "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count(late_by).alias("late_reports"),
+            F.avg(late_by).alias("mean_days_late"),
+            F.max(late_by).alias("max_days_late"),
+        )
+    )
+
+
 def frequent_condition_sets(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find every combination of conditions that at least 1% of accidents have, and how often it ends severely."""
     (accidents,) = read_inputs(spark, data_dir, "accidents")

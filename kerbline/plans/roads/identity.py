@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.tags import pick_tags, tag
-from kerbline.functions.text import name_key
 from kerbline.operators.columns import union_all
 from kerbline.operators.dimensions import next_id
 from kerbline.operators.graph import connected_components
@@ -31,14 +30,11 @@ from kerbline.operators.spatial import CELL, SPOT, WayIndex, cells_per_degree, c
 from kerbline.operators.staging import concurrently, materialize
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
-from kerbline.plans.roads.map import only_roads
+from kerbline.plans.roads.map import only_roads, with_name_key
 from kerbline.plans.warehouse.model import read_stored
 from kerbline.sources import files
 from kerbline.sources.versions import Snapshots
 
-# Normalized names that only say that there is no name.
-PLACEHOLDER_NAMES = ("unknown", "unnamed", "sin nombre")
-
 # How far from its line a road still claims its name.
 _NAME_REACH_M = 200.0
 
@@ -76,7 +72,7 @@ def match_records(records: DataFrame, roads: DataFrame) -> DataFrame:
     """Add to each record its `name_key`, the rule it was `matched_by`, and a label of its `road` for this run."""
     spark = records.sparkSession
     cells = geo.grid_cell(cells_per_degree(_NAME_REACH_M))
-    placed = _with_name_key(records).withColumns({name: F.when(geo.is_usable(), cell) for name, cell in cells.items()})
+    placed = with_name_key(records).withColumns({name: F.when(geo.is_usable(), cell) for name, cell in cells.items()})
     records, sites, index = concurrently(
         spark, lambda: materialize(placed), lambda: _road_sites(roads), lambda: WayIndex(roads, DEFAULT_RADIUS_M)
     )
@@ -133,16 +129,9 @@ def lasting_ids(anchors: DataFrame, registry: Snapshots) -> DataFrame:
     return ids
 
 
-def _with_name_key(named: DataFrame) -> DataFrame:
-    key = F.col("name_key")
-    return named.withColumn("name_key", name_key("road_name")).withColumn(
-        "name_key", F.when(~key.isin(*PLACEHOLDER_NAMES), key)
-    )
-
-
 def _road_sites(roads: DataFrame) -> DataFrame:
     """Each way with the grid cells around it and its mapped `road`. A way without a name is a road by itself."""
-    cells = cover_cells(way_segments(_with_name_key(roads), ["name_key", "highway"]), _NAME_REACH_M)
+    cells = cover_cells(way_segments(with_name_key(roads), ["name_key", "highway"]), _NAME_REACH_M)
     sites = materialize(cells.select("way_id", "highway", *_SITE).distinct())
     firsts = sites.groupBy(*_SITE).agg(F.min("way_id").alias("b"))
     edges = skew_join(sites, firsts, _SITE, left_id=["way_id"]).selectExpr("way_id AS a", "b", "name_key")

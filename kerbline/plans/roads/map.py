@@ -5,17 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions import geo
+from kerbline.functions import computed_once, geo
 from kerbline.functions.tags import tag
+from kerbline.functions.text import name_key
 from kerbline.operators.joins import skew_join
 from kerbline.operators.staging import materialize
 
+# Normalized names that only say that there is no name.
+PLACEHOLDER_NAMES = ("unknown", "unnamed", "sin nombre")
+
 
 def only_roads(ways: DataFrame) -> DataFrame:
     """The ways with a `highway` tag."""
     return ways.where(tag("highway").isNotNull())
 
 
+def with_name_key(named: DataFrame) -> DataFrame:
+    """Add the normalized `road_name` as `name_key`, which is null for a placeholder."""
+    key = F.col("name_key")
+    keyed = named.withColumn("name_key", computed_once(name_key("road_name")))
+    return keyed.withColumn("name_key", F.when(~key.isin(*PLACEHOLDER_NAMES), key))
+
+
 def junction_members(roads: DataFrame, same: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Rows of `way_id`, `keep` and the `junction` at `lat`, `lon` where it touches another road.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.fields import LABELS, ROAD_TAGS
+from kerbline.functions import computed_once
 from kerbline.functions.tags import pick_tags, tag
 from kerbline.functions.text import clean_label
 from kerbline.functions.times import date_parts, parse_timestamp
@@ -26,8 +27,8 @@ def labels_in_use(accidents: DataFrame) -> DataFrame:
     """Rows of `dim_name`, cleaned `label_text` and the first `seq` of each spelling of that label."""
     cells = stack_columns(accidents, LABELS, "string", keep=["seq"]).toDF("seq", "dim_name", "label_text")
     spellings = distinct_in_order(cells, ["dim_name", "label_text"], "seq")
-    cleaned = F.explode(F.array_compact(F.array(clean_label("label_text"))))
-    return spellings.withColumn("label_text", cleaned)
+    cleaned = spellings.withColumn("label_text", computed_once(clean_label("label_text")))
+    return cleaned.where("label_text IS NOT NULL")
 
 
 def mapped_roads(ways: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def accident_times(accidents: DataFrame) -> DataFrame:
     Hour and weekday are the reported ones, even where they contradict the date.
     """
     timed = accidents.select("seq", "crash_date", "crash_hour", "crash_day_of_week").where("crash_hour BETWEEN 0 AND 23")
-    parsed = spread(timed, "seq").withColumn("crash_time", F.explode(F.array(parse_timestamp("crash_date"))))
+    parsed = spread(timed, "seq").withColumn("crash_time", computed_once(parse_timestamp("crash_date")))
     return parsed.where("crash_time IS NOT NULL").withColumns(date_parts("crash_time")).select("seq", *TIME.names)
 
 

@@ -81,7 +81,7 @@ class Warehouse:
         return files.join(self.path, FACT_TABLE, f"load={load}")
 
 
-def open_star(spark: SparkSession, folder: str) -> Star:
-    """The warehouse to report on: the `warehouse` that a load left in the folder, or else its stored copy."""
+def open_star(spark: SparkSession, folder: str, by_id_alone: bool = True) -> Star:
+    """The `warehouse` that a load left in the folder, or else the folder's stored copy of one."""
     warehouse = Warehouse(spark, files.join(folder, "warehouse"))
-    return warehouse.read() if warehouse.is_filled() else stored_star(spark, folder, by_id_alone=True)
+    return warehouse.read() if warehouse.is_filled() else stored_star(spark, folder, by_id_alone)

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions import csv_fields
+from kerbline.functions import computed_once, csv_fields
 from kerbline.operators.joins import skew_join
 from kerbline.operators.staging import materialize, spread
 from kerbline.sources.csv_files import with_position
@@ -57,7 +57,7 @@ class Deliveries:
         return (
             skew_join(self._lines, layouts, ["file_id"], left_id=["line_id"])
             .where("line_id != header_id")
-            .withColumn("fields", F.explode(F.array(csv_fields.split_line("line_text"))))
+            .withColumn("fields", computed_once(csv_fields.split_line("line_text")))
             .withColumn("kind", F.expr(kind))
         )
 

@@ -3,12 +3,17 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from kerbline.session import is_local
 
+_scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
+
 
 def join(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -103,9 +108,29 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _scratch_in_scope.get()) is not None:
+        made.append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for applications that run for long.
+
+    DataFrames made inside the block may read those folders, so they must not be used afterwards.
+    """
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or else a scratch folder."""
     return str(output) if output else scratch_folder(spark)

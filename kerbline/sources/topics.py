@@ -12,6 +12,8 @@ from kerbline.operators.dimensions import next_id
 from kerbline.operators.staging import spread
 from kerbline.sources import files, tables
 
+DEFAULT_TOPIC = "traffic_accidents"
+
 MESSAGE_SCHEMA = "message_id bigint, sent_at timestamp_ntz, payload binary"
 
 
@@ -54,7 +56,7 @@ class KafkaTopic:
 
     spark: SparkSession
     servers: str
-    name: str = "traffic_accidents"
+    name: str = DEFAULT_TOPIC
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, payloads: DataFrame, name: str) -> int:

@@ -33,7 +33,7 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start the query, with a batch every `interval` (like `10 seconds`), or else until it has caught up."""
-        writer = self._stream.writeStream.outputMode("update").foreachBatch(self.process)
+        writer = self._stream.writeStream.outputMode("update").foreachBatch(self._process_and_tidy)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.trigger(**trigger).option("checkpointLocation", self.path("_checkpoint")).start()
 
@@ -46,6 +46,10 @@ class StreamJob(ABC):
         """A path in the target folder."""
         return files.join(self._target, name)
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with files.scratch_scope(self.spark):
+            self.process(batch, batch_id)
+
 
 class AppendJob(StreamJob):
     """Appends the rows of a stream to a table, each exactly once."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.fields import DATE_PARTS
+from kerbline.functions import computed_once
 from kerbline.functions.numbers import total
 from kerbline.functions.tags import pick_tags
 from kerbline.functions.text import clean_labels
@@ -33,7 +34,7 @@ class RoadEpisodes(StreamJob):
     def __init__(self, messages: DataFrame, target: str, gap_hours: int = 6):
         hourly = (
             decode_messages(messages, ["row_id", "road_name", *DATE_PARTS, "crash_hour"])
-            .select(F.inline(F.array(F.struct("row_id", "road_name", hour_timestamp(*DATE_PARTS, "crash_hour").alias("hour")))))
+            .select("row_id", "road_name", computed_once(hour_timestamp(*DATE_PARTS, "crash_hour")).alias("hour"))
             .dropna(subset=["road_name", "hour"])
             .dropDuplicates()
             .groupBy("road_name", "hour")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.fields import DATE_PARTS
+from kerbline.functions import computed_once
 from kerbline.functions.numbers import total
 from kerbline.functions.times import calendar_date
 from kerbline.operators.sketches import distinct_estimate
@@ -21,7 +22,7 @@ def daily_severity(messages: DataFrame, target: str) -> UpsertJob:
     key = ["accident_day", "most_severe_injury"]
     totals = (
         decode_messages(messages, [*DATE_PARTS, "most_severe_injury", "num_units"])
-        .withColumn("accident_day", F.explode(F.array(calendar_date(*DATE_PARTS))))
+        .withColumn("accident_day", computed_once(calendar_date(*DATE_PARTS)))
         .where("accident_day IS NOT NULL")
         .groupBy(*key)
         .agg(F.count("*").alias("messages"), total("num_units").alias("units"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.fields import MERGED_FIELDS
-from kerbline.operators.columns import without_nan
 from kerbline.operators.dimensions import absent_members, key_index, next_id
 from kerbline.operators.staging import concurrently, materialize
 from kerbline.plans.warehouse.load import fact_table, number_accepted, with_faults
@@ -59,7 +58,7 @@ class WarehouseFeed(StreamJob):
 
     def _extended_index(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
         """Add the rows' unseen members to a dimension, and return the id of each of its combinations."""
-        members = without_nan(self._warehouse.members(dimension))
+        members = self._warehouse.members(dimension)
         additions = absent_members(members, rows, dimension.names, "id_fact", dimension.key)
         if not additions.isEmpty():
             self._warehouse.add_members(dimension, additions)
