@@ -1,4 +1,4 @@
-"""All jobs by name: the public functions whose first parameters are `spark` and `data_dir`, in the job modules."""
+"""All jobs by name. A job is a public function that takes `spark` and `data_dir` and returns a DataFrame."""
 
 import importlib
 import inspect
@@ -7,9 +7,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+Job = Callable[..., DataFrame]
+
 _JOB_MODULES = {
-    "plans.etl": ("deliveries", "accidents", "roads", "merge", "pipeline"),
-    "plans.warehouse": ("build", "dimensions", "lookups", "integrity", "repair", "database"),
+    "plans.etl": ("deliveries", "validation", "accidents", "roads", "merge", "pipeline"),
+    "plans.warehouse": ("build", "dimensions", "lookups", "integrity", "drift", "repair", "database"),
     "plans.profiling": ("roads", "tags", "names", "accidents"),
     "plans.reports": ("accidents", "facts"),
     "plans.roads": ("matching", "network", "hotspots", "safety", "checks", "identity"),
@@ -19,20 +21,17 @@ _JOB_MODULES = {
 
 
 @cache
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """The jobs, in the order in which their modules define them."""
-    modules = [
-        importlib.import_module(f"kerbline.{package}.{name}") for package, names in _JOB_MODULES.items() for name in names
-    ]
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
-    }
-
-
-def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    takes_a_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_a_folder and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
+    found = {}
+    for package, names in _JOB_MODULES.items():
+        for module in (importlib.import_module(f"kerbline.{package}.{name}") for name in names):
+            found |= {name: member for name, member in vars(module).items() if _is_job(member, module.__name__)}
+    return found
+
+
+def _is_job(member: object, module: str) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

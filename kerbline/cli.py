@@ -15,6 +15,8 @@ from kerbline.plans.warehouse.store import Warehouse
 from kerbline.session import get_session
 from kerbline.sources import files
 from kerbline.sources.csv_files import scan_csv
+from kerbline.sources.deliveries import lines_of_files
+from kerbline.sources.map_files import read_map_xml
 from kerbline.sources.tables import table_path, write_table
 from kerbline.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic
 from kerbline.streaming import consumer, dashboard, roads, totals
@@ -40,12 +42,16 @@ FOLLOWERS: dict[str, Callable[[DataFrame, str], StreamJob]] = {
     "daily_severity": totals.daily_severity,
     "feed_health": totals.feed_health,
     "daily_variety": totals.daily_variety,
+    "field_types": totals.field_types,
     "road_episodes": roads.RoadEpisodes,
     "warehouse": lambda messages, target: WarehouseFeed(
         messages, files.join(target, "feed"), Warehouse(messages.sparkSession, files.join(target, "warehouse"))
     ),
 }
 
+# The parameters of a job that come from other options than `--set`, or from the session.
+_NO_SETTINGS = ("spark", "data_dir", "output", "topic", "database")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
@@ -54,11 +60,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "describe":
+        print(_description(options.job))
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
     options.action(get_session(options.cores, dict(options.conf)), options)
 
 
+def _description(name: str) -> str:
+    job = jobs()[name]
+    settings = [
+        f"  --set {parameter.name}={json.dumps(parameter.default)}"
+        for parameter in inspect.signature(job).parameters.values()
+        if parameter.name not in _NO_SETTINGS
+    ]
+    return "\n".join([inspect.getdoc(job), *(["", "Settings and their defaults:", *settings] if settings else [])])
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     parameters = inspect.signature(job).parameters
@@ -83,6 +102,14 @@ def _import_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(require_columns(rows, types, options.path), table_path(options.data, options.table))
 
 
+def _import_map(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_table(read_map_xml(spark, options.path), table_path(options.data, "ways"))
+
+
+def _import_deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_table(lines_of_files(spark.read.text(options.path)), table_path(options.data, "accident_lines"))
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     topic = KafkaTopic(spark, options.kafka, options.topic) if options.kafka else FolderTopic(spark, options.topic)
     FOLLOWERS[options.job](topic.subscribe(), options.output).start(options.interval).awaitTermination()
@@ -119,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     commands.add_parser("list", help="list the jobs")
+    describe = commands.add_parser("describe", help="say what a job does, writes and returns")
+    describe.add_argument("job", choices=jobs(), metavar="JOB")
 
     run = command("run", _run, "run a job on a data folder")
     run.add_argument("job", choices=jobs(), metavar="JOB")
@@ -130,8 +159,13 @@ def _parser() -> argparse.ArgumentParser:
     imports = command("import-csv", _import_csv, "make an input table from header CSV")
     imports.add_argument("table", choices=CSV_INPUTS)
     imports.add_argument("path", help="a CSV file, or a folder of files with the same header")
-    imports.add_argument("--data", required=True, help="the folder for the input tables")
     imports.add_argument("--multi-line", action="store_true", help="allow line breaks inside fields")
+    maps = command("import-map", _import_map, "make the ways table from OpenStreetMap XML")
+    maps.add_argument("path", help="an extract, or a folder of extracts")
+    deliveries = command("import-deliveries", _import_deliveries, "make the accident_lines table from CSV files")
+    deliveries.add_argument("path", help="a folder of files whose headers may differ")
+    for each in (imports, maps, deliveries):
+        each.add_argument("--data", required=True, help="the folder for the input tables")
 
     follow = command("follow", _follow, "run a streaming job on a message topic")
     follow.add_argument("job", choices=FOLLOWERS)

@@ -50,7 +50,7 @@ def length_m(vertices: ColumnOrName) -> Column:
 
     def extend(metres: Column, segment: Column) -> Column:
         north = segment["lat2"] - segment["lat1"]
-        east = (segment["lon2"] - segment["lon1"]) * F.cos(F.radians((segment["lat1"] + segment["lat2"]) / 2))
+        east = (segment["lon2"] - segment["lon1"]) * longitude_scale((segment["lat1"] + segment["lat2"]) / 2)
         return metres + F.hypot(north, east) * METRES_PER_DEGREE
 
     return F.coalesce(F.aggregate(segments(vertices), F.lit(0.0), extend), F.lit(0.0))
@@ -61,13 +61,20 @@ def fraction_along(part: Column, whole: Column, default: float) -> Column:
     return F.least(F.greatest(F.coalesce(F.try_divide(part, whole), F.lit(default)), F.lit(0.0)), F.lit(1.0))
 
 
-def distance_to_segment_m(point: Position, start: Position, end: Position) -> Column:
-    """The distance from a point to the closest spot of a segment, each given as (latitude, longitude)."""
-    lat, lon, lat1, lon1, lat2, lon2 = map(as_column, (*point, *start, *end))
-    shrink = F.cos(F.radians(lat))
-    east, north = (lon1 - lon) * shrink, lat1 - lat
-    run, rise = (lon2 - lon1) * shrink, lat2 - lat1
-    along = fraction_along(-(east * run + north * rise), run**2 + rise**2, 0.0)
+def longitude_scale(latitude: ColumnOrName = "latitude") -> Column:
+    """The length of a degree of longitude at a latitude, as a share of its length at the equator."""
+    return F.cos(F.radians(latitude))
+
+
+def distance_to_segment_m(point: Position, start: Position, end: Position, scale: ColumnOrName) -> Column:
+    """The distance from a point to the closest spot of a segment, each given as (latitude, longitude).
+
+    `scale` is the point's `longitude_scale`, which a join should work out once per point and not per pair.
+    """
+    lat, lon, lat1, lon1, lat2, lon2, scale = map(as_column, (*point, *start, *end, scale))
+    east, north = (lon1 - lon) * scale, lat1 - lat
+    run, rise = (lon2 - lon1) * scale, lat2 - lat1
+    along = fraction_along(-(east * run + north * rise), run * run + rise * rise, 0.0)
     return F.sqrt((east + along * run) ** 2 + (north + along * rise) ** 2) * METRES_PER_DEGREE
 
 

@@ -23,8 +23,11 @@ MISSING_LABEL = "NAN"
 
 def clean_label(text: ColumnOrName) -> Column:
     """Strip and upper-case a label. Null becomes the category NAN; blank text becomes null."""
-    cleaned = F.upper(F.btrim(text, F.lit(WHITE_SPACE)))
-    return F.nullif(F.coalesce(cleaned, F.lit(MISSING_LABEL)), F.lit(""))
+    label = F.coalesce(text, F.lit(MISSING_LABEL))
+    # Most labels have visible ASCII at both ends, and seeing that is far cheaper than stripping them.
+    last_byte = F.substring(label.cast("binary"), -1, 1).cast("string")
+    is_bare = label.between("!", "~") & last_byte.between("!", "~")
+    return F.upper(F.when(is_bare, label).otherwise(F.nullif(F.btrim(label, F.lit(WHITE_SPACE)), F.lit(""))))
 
 
 def clean_labels(names: Iterable[str]) -> dict[str, Column]:

@@ -9,21 +9,29 @@ from kerbline.functions import ColumnOrName, as_column
 _YEAR = r"(?!0000)\d{4}"
 _MINUTES_SECONDS = r":[0-5]\d:[0-5]\d"
 _24_HOUR_FORM = rf"\A{_YEAR}-\d\d-\d\d (?:[01]\d|2[0-3]){_MINUTES_SECONDS}\z"
-_12_HOUR_FORM = rf"\A(\d\d?)/(\d\d?)/({_YEAR}) ((?:0?[1-9]|1[0-2]){_MINUTES_SECONDS}) [AP]M\z"
+_12_HOUR_FORM = rf"\A\d\d?/\d\d?/{_YEAR} (?:0?[1-9]|1[0-2]){_MINUTES_SECONDS} [AP]M\z"
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read `2023-07-09 13:05:00` or `7/9/2023 1:05:00 PM`; other text and impossible times give null.
 
     Spark's pattern parser either raises on bad text or goes through the session's time zone, so the
-    text is rearranged and cast instead.
+    form is checked first and the parts are then cut out of the text.
     """
     text = as_column(text)
-    on_dial = F.regexp_replace(text, _12_HOUR_FORM, "$3-$1-$2 $4").try_cast("timestamp_ntz")
-    half_days = text.endswith("PM").cast("int") - text.contains(" 12:").cast("int")
-    return F.when(text.rlike(_24_HOUR_FORM), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_12_HOUR_FORM), on_dial + half_days * F.expr("INTERVAL 12 HOURS")
+
+    def number(after: str, before: str, occurrence: int = 1) -> Column:
+        return F.substring_index(F.substring_index(text, before, occurrence), after, -1).try_cast("int")
+
+    from_parts = F.try_make_timestamp_ntz(
+        years=number(after="/", before=" "),
+        months=number(after="/", before="/"),
+        days=number(after="/", before="/", occurrence=2),
+        hours=number(after=" ", before=":") % 12 + F.when(text.endswith("PM"), 12).otherwise(0),
+        mins=number(after=":", before=":", occurrence=2),
+        secs=number(after=":", before=" ", occurrence=2),
     )
+    return F.when(text.rlike(_12_HOUR_FORM), from_parts).when(text.rlike(_24_HOUR_FORM), text.try_cast("timestamp_ntz"))
 
 
 def date_parts(time: ColumnOrName) -> dict[str, Column]:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from kerbline.functions import computed_once, quoted
 from kerbline.operators.columns import without_nan
 
+# Spark's JSON reader allows both of these by default, though JSON does not.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def with_document(frame: DataFrame, text: str) -> DataFrame:
     """Parse a text column, adding the variant `document` and the flag `is_object`.
@@ -23,12 +26,12 @@ def with_document(frame: DataFrame, text: str) -> DataFrame:
     # The parser stops after the first value. Parsing `[text, hash of text]` and finding the hash in
     # second place shows that nothing follows that value.
     text = quoted(text)
-    pair = f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS STRING), ']'))"
-    whole = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
+    pair = F.from_json(F.expr(f"concat('[', {text}, ',', xxhash64({text}), ']')"), "array<variant>", _STRICT)
+    is_whole = f"try_variant_get(get(_pair, 1), '$', 'bigint') = xxhash64({text})"
     return (
-        frame.withColumn("_pair", computed_once(F.expr(pair)))
-        .withColumn("document", computed_once(F.expr(f"IF({whole}, variant_get(_pair, '$[0]'), NULL)")))
-        .withColumn("is_object", F.col("document").isNotNull() & F.col(text).rlike(r"\A\s*+\{"))
+        frame.withColumn("_pair", computed_once(pair))
+        .withColumn("document", computed_once(F.expr(f"IF({is_whole}, _pair[0], NULL)")))
+        .withColumn("is_object", F.isnotnull("document") & F.rlike(text, F.lit(r"\A\s*+\{")))
         .drop("_pair")
     )
 
@@ -39,15 +42,14 @@ def with_members(frame: DataFrame, types: Mapping[str, str], path: str = "$") ->
     A member that is absent or of another JSON type is null and leaves the others intact. Integer
     columns take any whole number that fits, however it is written.
     """
-    if not types:
-        return frame
     numbers = [name for name, data_type in types.items() if data_type != "string"]
     # Only JSON strings can be cast to binary, which tells them from numbers with the same spelling.
-    views = {"_strings": F.try_variant_get("document", path, _struct_of(types, "binary"))}
-    if numbers:
-        views["_spelled"] = F.try_variant_get("document", path, _struct_of(numbers, "string"))
-    members = [f"{_member(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in types.items()]
-    return frame.withColumns(views).selectExpr("*", *members).drop(*views)
+    for view, names, data_type in (("_strings", types, "binary"), ("_spelled", numbers, "string")):
+        if names:
+            members = F.try_variant_get("document", path, _struct_of(names, data_type))
+            frame = frame.withColumn(view, computed_once(members))
+    typed = [f"{_member(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in types.items()]
+    return frame.selectExpr("*", *typed).drop("_strings", "_spelled")
 
 
 def encode_rows(frame: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from kerbline.functions.numbers import total
 from kerbline.operators.columns import floating_columns, stack_columns, without_nan
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import top_per_group
-from kerbline.operators.staging import materialize
+from kerbline.operators.staging import materialize, with_known_size
+from kerbline.session import shuffle_partitions
 
 
 def count_values(frame: DataFrame, names: Sequence[str], keep_nulls: bool = False) -> DataFrame:
@@ -68,7 +69,7 @@ def later_copies(frame: DataFrame, position: str) -> DataFrame:
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content), exact_times), 256))
     digests = materialize(plain.select(position, digest.alias("digest")))
     groups = digests.groupBy("digest").agg(F.min(position).alias("first"), F.count("*").alias("group_size"))
-    copies = skew_join(digests, groups.where("group_size > 1"), ["digest"], left_id=[position])
+    copies = skew_join(digests, with_known_size(groups.where("group_size > 1")), ["digest"], left_id=[position])
     return copies.where(F.col(position) > F.col("first")).drop("digest")
 
 
@@ -92,10 +93,13 @@ def frequent_combinations(frame: DataFrame, names: Sequence[str], flag: str, min
     }
     # The cube leaves a column null both where it is open and where the value is missing.
     set_size = F.size(F.array_compact(F.array(*names)))
+    # The cube multiplies its rows, so they are shared among more tasks than their size suggests.
+    tasks = shuffle_partitions(frame.sparkSession)
     return (
         rows.withColumns(kept)
         .groupBy(*names)
         .agg(*sums)
+        .repartition(tasks, *names)
         .cube(*names)
         .agg(*sums, (len(names) - F.bit_count(F.grouping_id())).alias("set_size"))
         .where(is_frequent & (F.col("set_size") > 0) & (F.col("set_size") == set_size))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import quoted
 from kerbline.operators.staging import is_small
+from kerbline.session import shuffle_partitions
+
+JoinKind = Literal["inner", "left"]
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -19,7 +22,7 @@ def skew_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
+    how: JoinKind = "inner",
     *,
     left_id: Sequence[str],
     right_id: Sequence[str] = (),
@@ -102,7 +105,7 @@ def _hot_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame | None:
     if is_small(keys):
         return None
     spark = frame.sparkSession
-    shares = _SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)
     with_total = keys.sample(_SAMPLE_FRACTION, seed=1).rollup("key").count()
     commonest = with_total.orderBy(F.desc("count")).limit(shares + 1).toArrow()
     share = (pc.max(commonest["count"]).as_py() or 0) / shares

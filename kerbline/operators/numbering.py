@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import ColumnOrName
 from kerbline.operators.joins import equi_join, skew_join
-from kerbline.operators.staging import materialize
+from kerbline.operators.staging import materialize, with_known_size
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -57,7 +57,7 @@ def number_within(frame: DataFrame, groups: Sequence[str], order: Sequence[Colum
     """
     numbered = number_rows(frame, [*groups, *order], name, start=0)
     extents = numbered.groupBy(*groups).agg(F.min(name).alias("group_start"), F.count("*").alias("group_size"))
-    placed = skew_join(numbered, extents, groups, left_id=[name], nulls_match=True)
+    placed = skew_join(numbered, with_known_size(extents), groups, left_id=[name], nulls_match=True)
     return placed.withColumn(name, F.col(name) - F.col("group_start") + 1)
 
 

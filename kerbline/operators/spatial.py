@@ -5,13 +5,14 @@ meets its candidates in an equi-join on its own cell. Points at the same spot ar
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
-from kerbline.operators.joins import skew_join
-from kerbline.operators.staging import materialize, spread
+from kerbline.operators.joins import JoinKind, skew_join
+from kerbline.operators.staging import is_small, materialize, spread
 
 SPOT = ("latitude", "longitude")
 CELL = ("cell_lat", "cell_lon")
@@ -25,100 +26,135 @@ _NEGLIGIBLE_M = 0.01
 
 def way_segments(ways: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per segment between usable vertices: `way_id`, `keep` and the coordinates of both ends."""
-    lines = spread(ways.select("way_id", *keep, "geometry"), "way_id")
-    return lines.withColumn("geometry", geo.usable_vertices()).select(
-        "way_id", *keep, F.inline(geo.segments("geometry"))
-    )
+    lines = spread(ways, "way_id").withColumn("geometry", geo.usable_vertices())
+    return lines.select("way_id", *keep, F.inline(geo.segments("geometry")))
 
 
-def cells_per_degree(radius_m: float) -> float:
-    """The fineness of the grid for a radius. Finer cells copy more segments; coarser ones test more pairs."""
-    return geo.METRES_PER_DEGREE / max(_RADII_PER_CELL * radius_m, _MIN_CELL_M)
+def search_cell(radius_m: float) -> Column:
+    """The number of the cell that holds usable `latitude` and `longitude`, in the grid for a radius."""
+    return _cell_number(*geo.grid_cell(_cells_per_degree(radius_m)).values())
 
 
 def cover_cells(segments: DataFrame, radius_m: float) -> DataFrame:
-    """Repeat each segment for every cell with a spot that may be within the radius of it.
+    """Repeat each segment for every `cell` with a spot that may be within the radius of it.
 
     Within each row of cells only the stretch of the segment near that row counts, so the number of
     cells grows with a segment's length and not with the area of its bounding box.
     """
     if radius_m < 0:
         raise ValueError("the radius must not be negative")
-    fineness = cells_per_degree(radius_m)
+    fineness = _cells_per_degree(radius_m)
     reach = (radius_m + _NEGLIGIBLE_M) / geo.METRES_PER_DEGREE
-    lat1, lon1, lat2, lon2 = map(F.col, _ENDS)
+    lat1, lon1, lat2, lon2, row, column = map(F.col, (*_ENDS, "_row", "_column"))
 
     def cells_between(one: Column, other: Column, margin: Column | float) -> Column:
         low, high = F.least(one, other) - margin, F.greatest(one, other) + margin
         return F.explode(F.sequence(F.floor(low * fineness), F.floor(high * fineness)))
 
-    south, north = F.col("cell_lat") / fineness, (F.col("cell_lat") + 1) / fineness
+    south, north = row / fineness, (row + 1) / fineness
     poleward = F.least(F.greatest(F.abs(south), F.abs(north)), F.lit(geo.MAX_LATITUDE))
+    run, rise = lon2 - lon1, lat2 - lat1
     stretch = {
-        "_enters": lon1 + (lon2 - lon1) * geo.fraction_along(south - reach - lat1, lat2 - lat1, 0.0),
-        "_leaves": lon1 + (lon2 - lon1) * geo.fraction_along(north + reach - lat1, lat2 - lat1, 1.0),
-        "_margin": reach / F.cos(F.radians(poleward)),
+        "_enters": lon1 + run * geo.fraction_along(south - reach - lat1, rise, 0.0),
+        "_leaves": lon1 + run * geo.fraction_along(north + reach - lat1, rise, 1.0),
+        "_margin": reach / geo.longitude_scale(poleward),
     }
     return (
-        segments.withColumn("cell_lat", cells_between(lat1, lat2, reach))
+        segments.withColumn("_row", cells_between(lat1, lat2, reach))
         .withColumns(stretch)
-        .withColumn("cell_lon", cells_between(*map(F.col, stretch)))
-        .drop(*stretch)
+        .withColumn("_column", cells_between(*map(F.col, stretch)))
+        .select(*segments.columns, _cell_number(row, column).alias("cell"))
     )
 
 
 class WayIndex:
-    """The segments of some ways by grid cell, stored once and searched by any number of point tables.
+    """The segments of some ways by grid cell, to be searched by any number of point tables.
 
     Searches give rows per spot (`latitude`, `longitude`); `attach` carries them back to the points.
-    A segment that several ways share is kept for the lowest `way_id` only, since the others can
+    A line that is mapped several times is kept for its lowest `way_id` only, since the copies can
     win no search, unless `every_way` asks for all of them.
     """
 
     def __init__(self, ways: DataFrame, radius_m: float, every_way: bool = False):
-        segments = way_segments(ways)
-        if not every_way:
-            segments = segments.groupBy(*_ENDS).agg(F.min("way_id").alias("way_id"))
-        self._cells = materialize(cover_cells(segments, radius_m))
+        lines = ways if every_way else ways.groupBy("geometry").agg(F.min("way_id").alias("way_id"))
+        self._cells = cover_cells(way_segments(lines), radius_m)
+        self._is_stored = False
         self._radius_m = radius_m
 
+    def store(self) -> Self:
+        """Work out the cells now and keep them, which pays if there is more than one search."""
+        if not self._is_stored:
+            self._cells, self._is_stored = materialize(self._cells), True
+        return self
+
     def within(self, points: DataFrame) -> DataFrame:
         """Every `way_id` within the radius of each spot, with its least `distance_m`."""
-        pairs = self._near_segments(points).groupBy(*SPOT, "way_id")
-        return materialize(pairs.agg(_reported(F.min("distance_m"))))
+        pairs = self._near_segments(points).groupBy(*SPOT, "cell", "way_id")
+        return materialize(pairs.agg(_reported(F.min("distance_m")).alias("distance_m")).drop("cell"))
 
     def first(self, points: DataFrame) -> DataFrame:
         """The lowest `way_id` within the radius of each spot."""
-        return materialize(self._near_segments(points).groupBy(*SPOT).agg(F.min("way_id").alias("way_id")))
-
-    def nearest(self, points: DataFrame) -> DataFrame:
-        """The nearest `way_id` of each spot and its `distance_m`. Within a millimetre the lowest id wins."""
-        least = F.min("distance_m").over(Window.partitionBy(*SPOT))
-        tied = self._near_segments(points).withColumn("least", least).where(f"distance_m <= least + {_TIE_M}D")
-        chosen = tied.groupBy(*SPOT).agg(F.min(F.struct("way_id", "distance_m")).alias("best"))
-        return materialize(chosen.select(*SPOT, "best.way_id", _reported(F.col("best.distance_m"))))
-
-    def _near_segments(self, points: DataFrame) -> DataFrame:
-        located = points.select(*SPOT).where(geo.is_usable())
-        in_cells = geo.grid_cell(cells_per_degree(self._radius_m))
-        candidates = skew_join(
-            located.distinct().withColumns(in_cells),
-            self._cells,
-            CELL,
-            left_id=SPOT,
-            right_id=["way_id", *_ENDS],
-            keys_like=located.withColumns(in_cells),
+        spots = self._near_segments(points).groupBy(*SPOT, "cell")
+        return materialize(spots.agg(F.min("way_id").alias("way_id")).drop("cell"))
+
+    def nearest(self, points: DataFrame, totals: Sequence[Column] = ()) -> DataFrame:
+        """The nearest `way_id` of each spot and its `distance_m`. Within a millimetre the lowest id wins.
+
+        `totals` are aggregates over the points at a spot. They come along, which saves joining them back.
+        """
+        by_way = Window.partitionBy(*SPOT, "cell").orderBy("way_id", "distance_m")
+        whole_spot = by_way.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return materialize(
+            self._near_segments(points, totals)
+            .withColumn("_least", F.min("distance_m").over(whole_spot))
+            .where(F.col("distance_m") <= F.col("_least") + _TIE_M)
+            .withColumn("_place", F.row_number().over(by_way))
+            .where("_place = 1")
+            .withColumn("distance_m", _reported(F.col("distance_m")))
+            .drop("cell", "_least", "_place")
         )
-        distance = geo.distance_to_segment_m(SPOT, _ENDS[:2], _ENDS[2:])
-        measured = candidates.select(*SPOT, "way_id", distance.alias("distance_m"))
+
+    def _near_segments(self, points: DataFrame, totals: Sequence[Column] = ()) -> DataFrame:
+        """A row per spot and segment in its reach. Grouping these by `cell` too reuses the join's shuffle."""
+        located = points.where(geo.is_usable())
+        placement = {"cell": search_cell(self._radius_m), "_scale": geo.longitude_scale()}
+        spots = located.groupBy(*SPOT).agg(*totals) if totals else located.select(*SPOT).distinct()
+        if is_small(points):
+            # The map streams past the few spots, and is neither stored nor shuffled by cell.
+            candidates = F.broadcast(spots.withColumns(placement)).join(self._cells, "cell")
+        else:
+            candidates = skew_join(
+                spots.withColumns(placement),
+                self.store()._cells,
+                ["cell"],
+                left_id=SPOT,
+                right_id=["way_id", *_ENDS],
+                keys_like=located.withColumns(placement),
+            )
+        distance = geo.distance_to_segment_m(SPOT, _ENDS[:2], _ENDS[2:], "_scale")
+        measured = candidates.select(*spots.columns, "cell", "way_id", distance.alias("distance_m"))
         return measured.where(F.col("distance_m") <= self._radius_m)
 
 
-def attach(points: DataFrame, point_id: Sequence[str], found: DataFrame, ways: DataFrame, how: str = "left") -> DataFrame:
-    """Add to the points what a search `found` at their spots, and all columns of `ways` for those ways."""
+def attach(
+    points: DataFrame, point_id: Sequence[str], found: DataFrame, ways: DataFrame, how: JoinKind = "left"
+) -> DataFrame:
+    """Add to the points what a search `found` at their spots, and all columns of `ways` for those ways.
+
+    A left join expects one way per spot at most; an inner one takes any number.
+    """
     described = skew_join(found, ways, ["way_id"], left_id=SPOT)
     return skew_join(points, described, SPOT, how, left_id=point_id, right_id=["way_id"] if how == "inner" else ())
 
 
+def _cells_per_degree(radius_m: float) -> float:
+    """The fineness of the grid for a radius. Finer cells copy more segments; coarser ones test more pairs."""
+    return geo.METRES_PER_DEGREE / max(_RADII_PER_CELL * radius_m, _MIN_CELL_M)
+
+
+def _cell_number(row: Column, column: Column) -> Column:
+    return F.shiftleft(row, 32) + column
+
+
 def _reported(distance: Column) -> Column:
-    return F.when(distance < _NEGLIGIBLE_M, 0.0).otherwise(distance).alias("distance_m")
+    return F.when(distance < _NEGLIGIBLE_M, 0.0).otherwise(distance)

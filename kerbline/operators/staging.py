@@ -15,7 +15,7 @@ from kerbline.sources.tables import write_table
 # Input sizes per core between which `spread` shuffles: below, a task costs more than its work;
 # above, the scan has enough splits of its own.
 _MIN_SHARE_BYTES = 64 << 10
-_MAX_SHARE_BYTES = 16 << 20
+_MAX_SHARE_BYTES = 4 << 20
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -42,11 +42,20 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= units.byteStringAsBytes(limit)
 
 
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """A summary of a table, stored unless it is known to be small.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the whole table to join the
+    two. Once stored, a summary that turns out small is broadcast instead.
+    """
+    return summary if is_small(summary) else materialize(summary)
+
+
 def spread(frame: DataFrame, key: str, size: int | None = None) -> DataFrame:
     """Share an input among the cores if it is too small to be scanned by all. A large one stays as it is.
 
-    Call it before costly work per row. `key` must have many values; `size` is the input's size in
-    bytes where Spark cannot tell it, as for a stream.
+    Call it on a table as it was read, before costly work per row; only the columns in use are shuffled.
+    `key` must have many values. `size` is the input's size in bytes where Spark cannot tell it, as for a stream.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame) if size is None else size

@@ -40,7 +40,12 @@ def transform_accidents(
 ) -> DataFrame:
     """Clean the accidents and give each a repeatable stand-in road.
 
-    Writes `cleaned_accidents` with all passed-through columns and returns its standard ones.
+    The five labels are stripped and upper-cased, `crash_date` is split into year, month and day (null if it
+    is no real time), and `road_name` becomes a uniform draw from the road list. Hour and weekday stay as
+    reported.
+
+    Writes `cleaned_accidents` with all passed-through columns and returns its standard ones, one row per
+    `seq`.
     """
     accidents, points = read_inputs(spark, data_dir, "accidents", "road_points")
     cleaned = road_draw(points, seed).assign(clean_accidents(accidents), "seq")

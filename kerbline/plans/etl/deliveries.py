@@ -18,8 +18,12 @@ log = logging.getLogger(__name__)
 def extract_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract the nine required columns from the delivered CSV files.
 
-    Writes the records as CSV to `extract`, the files that lack columns to `refused_files`, and
-    their lines and all malformed ones to `quarantine`. Returns the extract as written.
+    Every file brings its own header, so fields are bound by name. A file that lacks a required column is
+    refused whole. Empty lines are skipped and short ones padded; tokens such as `NA`, and numbers that are
+    not whole, become null.
+
+    Writes the records as CSV to `extract`, the refused files with all they lack to `refused_files`, and their
+    lines and all malformed ones to `quarantine`. Returns the extract as written, one row per `line_id`.
     """
     folder = files.output_folder(spark, output)
     deliveries = _deliveries(spark, data_dir)
@@ -36,7 +40,12 @@ def extract_accidents(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivered file's header and count its records, malformed lines and empty lines."""
+    """Check every delivered file's header and count its good and bad lines.
+
+    This is the answer to send back to whoever delivered it. Returns one row per `file_id`: whether it is
+    `accepted`; its `missing_required`, `missing_optional` and `extra_columns` as sorted lists with commas;
+    and its `records`, `malformed_lines` and `empty_lines`, which add up to the lines after the header.
+    """
     deliveries = _deliveries(spark, data_dir)
     kinds = {"records": "record", "malformed_lines": "malformed", "empty_lines": "empty"}
     counts = (
@@ -56,14 +65,19 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of every delivered file, to expose drifting schemas."""
+    """Infer the type of every column of every delivered file, to expose drifting schemas.
+
+    All values are judged, not a sample, and refused files too. Returns per `file_id` and `position` the
+    `column_name`, the `inferred_type` (empty, bigint, double or string) and the number of `nulls`.
+    """
     return _deliveries(spark, data_dir).column_types()
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all accidents as CSV to `accidents_csv` and return them as read back.
 
-    The export is written twice, so the rows read back also show that it replaces an earlier one.
+    Quotes, backslashes, line breaks and outer white space all survive; only empty text and NaN come back as
+    null. The export is written twice, so the rows read back also show that it replaces an earlier one.
     """
     path = files.join(files.output_folder(spark, output), "accidents_csv")
     accidents = spread(read_table(spark, data_dir, "accidents"), "seq")

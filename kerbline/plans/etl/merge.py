@@ -88,7 +88,9 @@ def merge_accidents_roads(
 ) -> DataFrame:
     """Join the cleaned accidents to the cleaned roads by their drawn road name.
 
-    Writes `merged` with all passed-through columns and returns its standard ones.
+    The result feeds both the warehouse and the stream, so nothing is filtered out here. Writes `merged` with
+    all passed-through columns, and the row counts before and after to `merge_report.json`. Returns its
+    standard columns, one row per `seq` and `point_id`.
     """
     accidents, points, ways = read_merge_inputs(spark, data_dir)
     merged = draw_and_join_roads(accidents, points, ways, radius_m, seed)
@@ -106,7 +108,9 @@ def publish_merged_rows(
 ) -> DataFrame:
     """Merge the inputs and send every merged row as a JSON message, by default to the folder `topic`.
 
-    Returns the topic's messages, each with the number of its members and of the null ones among them.
+    Each message is one flat object without a key, in which a missing value is an explicit null. Returns the
+    topic's messages as read back: `seq`, `point_id`, the `payload`, its number of `members` and its
+    `null_members`.
     """
     folder = files.output_folder(spark, output)
     topic = topic or FolderTopic(spark, files.join(folder, "topic"))

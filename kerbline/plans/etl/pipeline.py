@@ -124,7 +124,8 @@ class Pipeline:
 
         files.write_json(self.spark, self._receipt(stage.name), {})
         row_count = _retry_once(stage.name, getattr(self, stage.name))
-        receipt = {"made_from": made_from, "left": left(), "edition": uuid.uuid4().hex, "row_count": row_count, "run": run}
+        edition = uuid.uuid4().hex
+        receipt = {"made_from": made_from, "left": left(), "edition": edition, "row_count": row_count, "run": run}
         files.write_json(self.spark, self._receipt(stage.name), receipt)
         log.info("%s wrote %d rows", stage.name, row_count)
         return receipt
@@ -157,12 +158,21 @@ def run_etl(
     topic: Topic | None = None,
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Run the seven batch stages, skipping those whose output is up to date."""
+    """Run the seven batch stages, skipping those whose output is up to date.
+
+    A failed stage is tried once more before the run fails. `stop_after` names a stage after which to pause.
+    Returns each finished `stage` with its `row_count` and the number of the run that wrote it as
+    `finished_in_run`.
+    """
     return Pipeline(spark, data_dir, files.output_folder(spark, output), radius_m, seed, topic).run(stop_after)
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the batch stages up to the merge, then start again and finish without redoing any of them."""
+    """Run the batch stages up to the merge, then start again and finish without redoing any of them.
+
+    This is a recovery drill: it shows on the real data and storage that a stopped run can be resumed. Returns
+    what `run_etl` does, with five stages finished in the first run and two in the second.
+    """
     folder = files.output_folder(spark, output)
     run_etl(spark, data_dir, folder, stop_after="merge_data")
     return run_etl(spark, data_dir, folder)

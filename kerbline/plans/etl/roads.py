@@ -46,29 +46,49 @@ def clean_roads(tagged: DataFrame) -> DataFrame:
 def extract_road_tags(
     spark: SparkSession, data_dir: str, output: str | None = None, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
-    """Look up five map tags for every road point and write them to `tagged_roads`."""
+    """Look up five map tags for every road point and write them to `tagged_roads`.
+
+    One spatial join takes the place of a call to a lookup service per point. Returns every point with its
+    `road_name`, the lowest `way_id` within the radius, and that way's `highway`, `surface`, `lit`, `oneway`
+    and `maxspeed`. A point off the map or far from any way gets nulls.
+    """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    return write_table(tag_roads(points, ways, radius_m), files.join(files.output_folder(spark, output), "tagged_roads"))
+    tagged = tag_roads(points, ways, radius_m)
+    return write_table(tagged, files.join(files.output_folder(spark, output), "tagged_roads"))
 
 
 def transform_roads(
     spark: SparkSession, data_dir: str, output: str | None = None, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
-    """Look up and clean the tags of every road point and write them to `cleaned_roads`."""
+    """Look up and clean the tags of every road point and write them to `cleaned_roads`.
+
+    Tags are free text, and the warehouse needs numbers. Returns every point with its name, its five tags, and
+    the `maxspeed_kmh`, `lit_bin` and `oneway_bin` read from them. A direction that is neither `yes` nor `no`
+    stays null.
+    """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
     roads = clean_roads(tag_roads(points, ways, radius_m))
     return write_table(roads, files.join(files.output_folder(spark, output), "cleaned_roads"))
 
 
 def tag_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the outcome and the first element's tags from every stored lookup response."""
+    """Read the outcome and the first element's tags from every stored lookup response.
+
+    A failed call is a result like any other and never stops the job. Returns one row per `response_id` with
+    its `point_id` and its `outcome`: http_error, bad_json, no_elements, no_tags or ok. Only an ok response
+    has a `tag_count` above 0 and any of the five road tags.
+    """
     (responses,) = read_inputs(spark, data_dir, "tag_responses")
     parsed = parse_responses(spread(responses, "response_id"))
     return parsed.select("response_id", "point_id", "outcome", "tag_count", *ROAD_TAGS).distinct()
 
 
 def roads_from_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build `cleaned_roads` from each point's latest good lookup response instead of from the map."""
+    """Build `cleaned_roads` from each point's latest good lookup response instead of from the map.
+
+    This serves teams that have the answers of a lookup service but no map. Returns the columns of
+    `transform_roads` and the `response_id` used. Older responses never fill the gaps of a newer one.
+    """
     points, responses = read_inputs(spark, data_dir, "road_points", "tag_responses")
     newest = newest_tags(spread(responses, "response_id")).drop("fetched_at")
     roads = points.select("point_id", "road_name").join(newest, "point_id", "left").withColumns(road_measures())
@@ -76,7 +96,11 @@ def roads_from_responses(spark: SparkSession, data_dir: str, output: str | None
 
 
 def lookup_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the road points that never got a good lookup response and would silently have no tags."""
+    """List the road points that never got a good lookup response and would silently have no tags.
+
+    Returns each with its number of `attempts`, which may be 0, the `last_status` and `last_fetched_at`, and
+    `can_retry`, which is false if its coordinates are not on the map.
+    """
     points, responses = read_inputs(spark, data_dir, "road_points", "tag_responses")
     history = (
         parse_responses(spread(responses, "response_id"))
@@ -104,7 +128,12 @@ def lookup_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_tag_drift(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
-    """List the tags in which a point's stored lookup answer differs from the current map."""
+    """List the tags in which a point's stored lookup answer differs from the current map.
+
+    It shows how stale the stored answers have become. Returns per `point_id` and `tag_key` the `old_value`,
+    the `new_value` and the `change_kind`: added, removed or changed. Points without a good answer are left
+    out.
+    """
     points, ways, responses = read_inputs(spark, data_dir, "road_points", "ways", "tag_responses")
     stored = newest_tags(spread(responses, "response_id")).alias("old")
     both = stored.join(tag_roads(points, ways, radius_m).alias("new"), "point_id")

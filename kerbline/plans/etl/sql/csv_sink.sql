@@ -5,7 +5,8 @@ SELECT seq, nullif(crash_date, '') AS crash_date, crash_hour, crash_day_of_week,
        nullif(prim_contributory_cause, '') AS prim_contributory_cause, num_units,
        nullif(most_severe_injury, '') AS most_severe_injury,
        nullif(lighting_condition, '') AS lighting_condition, nullif(alignment, '') AS alignment,
-       nullif(road_name, '') AS road_name, nullif(latitude, 'NaN') AS latitude,
-       nullif(longitude, 'NaN') AS longitude, nullif(injuries_total, 'NaN') AS injuries_total,
-       injuries_unknown, nullif(damage_cost, 'NaN') AS damage_cost, nullif(remarks, '') AS remarks
+       nullif(road_name, '') AS road_name, if(isnan(latitude), NULL, latitude) AS latitude,
+       if(isnan(longitude), NULL, longitude) AS longitude,
+       if(isnan(injuries_total), NULL, injuries_total) AS injuries_total,
+       injuries_unknown, if(isnan(damage_cost), NULL, damage_cost) AS damage_cost, nullif(remarks, '') AS remarks
 FROM accidents

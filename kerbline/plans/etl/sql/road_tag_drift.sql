@@ -5,5 +5,6 @@ WITH pairs AS (
            unnest([m.highway, m.surface, m.lit, m.oneway, m.maxspeed]) AS new_value
     FROM stream_tag_cache s JOIN extract_road_tags m USING (point_id)
 )
-SELECT *, CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END AS change_kind
+SELECT *, CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed'
+               ELSE 'changed' END AS change_kind
 FROM pairs WHERE old_value IS DISTINCT FROM new_value

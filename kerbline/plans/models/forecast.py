@@ -16,6 +16,9 @@ from kerbline.sources.tables import literal_table
 
 _YEAR_DAYS = 364
 
+# Each factor and the calendar columns that it depends on.
+_FACTORS = {"month": ["month"], "weekday": ["weekday"], "kind": ["weekend"], "hour": ["weekend", "hour"]}
+
 # Each factor starts from this many made-up accidents that agree with the mean, which steadies thin history.
 _PRIOR_ACCIDENTS = 5
 
@@ -39,7 +42,7 @@ def forecast_hours(accidents: DataFrame, days: int = _YEAR_DAYS) -> DataFrame:
         "coalesce(avg(actual), 0D)", f"coalesce(avg(IF(days_ago < {days + _YEAR_DAYS}, actual, NULL)), 0D)"
     ).first()
     ratio = (F.sum("actual") + _PRIOR_ACCIDENTS) / (F.count("*") * mean + _PRIOR_ACCIDENTS)
-    for name, keys in {"month": ["month"], "weekday": ["weekday"], "kind": ["weekend"], "hour": ["weekend", "hour"]}.items():
+    for name, keys in _FACTORS.items():
         future = future.join(history.groupBy(*keys).agg(ratio.alias(f"by_{name}")), keys, "left")
     return future.fillna(1.0).selectExpr(
         "CAST(day AS TIMESTAMP_NTZ) + make_dt_interval(0, hour) AS hour_start",
@@ -49,7 +52,11 @@ def forecast_hours(accidents: DataFrame, days: int = _YEAR_DAYS) -> DataFrame:
 
 
 def hourly_forecast(spark: SparkSession, data_dir: str, days: int = _YEAR_DAYS) -> DataFrame:
-    """Forecast the accidents in each hour of the last 52 weeks from the history before them."""
+    """Forecast the accidents in each hour of the last 52 weeks from the history before them.
+
+    Since those hours are known, this also measures how far a forecast can be trusted for planning shifts.
+    Returns every `hour_start` with its `actual` count and the `forecast`.
+    """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     return forecast_hours(spread(accidents, "seq"), days)
 

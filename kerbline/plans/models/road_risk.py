@@ -34,13 +34,12 @@ def expect_accidents(counted: DataFrame) -> DataFrame:
     )
     result, predictors = kinds.columns[:3], kinds.columns[3:]
     kinds = materialize(kinds)
-    cases = materialize(
-        kinds.where("NOT held_out").groupBy(*predictors).agg(F.avg("observed").alias("label"), F.count("*").alias("roads"))
-    )
-    mean, varies = cases.selectExpr("sum(label * roads) / sum(roads)", "min(label) < max(label)").first()
+    training = kinds.where("NOT held_out")
+    cases = materialize(training.groupBy(*predictors).agg(F.avg("observed").alias("label"), F.count("*").alias("n")))
+    mean, varies = cases.selectExpr("sum(label * n) / sum(n)", "min(label) < max(label)").first()
     if varies:
         hasher = FeatureHasher(inputCols=predictors, outputCol="features", numFeatures=_HASHED_FEATURES)
-        regression = GeneralizedLinearRegression(family="poisson", weightCol="roads", regParam=_RIDGE, tol=0.01)
+        regression = GeneralizedLinearRegression(family="poisson", weightCol="n", regParam=_RIDGE, tol=0.01)
         scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(kinds))
     else:
         scored = kinds.withColumn("prediction", F.lit(float(mean or 0)))
@@ -48,6 +47,10 @@ def expect_accidents(counted: DataFrame) -> DataFrame:
 
 
 def road_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each road's observed accidents beside the number expected for a road of its kind and length."""
+    """Set each road's observed accidents beside the number expected for a road of its kind and length.
+
+    Returns `way_id`, `observed`, `expected`, and `held_out`, which marks the roads whose counts the model
+    never saw.
+    """
     accidents, ways = read_inputs(spark, data_dir, "accidents", "ways")
     return expect_accidents(count_by_road(accidents, only_roads(ways)))

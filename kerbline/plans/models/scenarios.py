@@ -19,7 +19,11 @@ SCENARIO_COLUMNS = {
 
 
 def accident_scenarios(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:
-    """Group all accidents into typical scenarios, and show in how many circumstances each departs from its own."""
+    """Group all accidents into typical scenarios by weather, traffic control, crash type, cause and lighting.
+
+    Returns every `seq` with its `scenario`, that scenario's five `typical_` values, and the number of
+    `mismatches` between them and its own. No other scenario fits it better.
+    """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     names = list(SCENARIO_COLUMNS)
     rows = spread(accidents, "seq").select("seq", *names).withColumns(clean_labels(names)).fillna(MISSING_LABEL, names)

@@ -50,6 +50,10 @@ def score_severity(accidents: DataFrame) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the accidents' circumstances how likely each is to be serious or fatal, and score them all."""
+    """Learn from the accidents' circumstances how likely each is to be serious or fatal, and score them all.
+
+    Nothing that describes the outcome is a predictor. Returns `seq`, the true `severe` where it is known, the
+    `probability`, and `held_out`, which marks the rows that the model never saw and can be judged on.
+    """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     return score_severity(spread(accidents, "seq"))

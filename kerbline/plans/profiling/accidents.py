@@ -17,54 +17,90 @@ from kerbline.sources.tables import literal_table, read_table, write_table
 
 
 def shape_and_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the accident table's size, its columns and their types, and the missing values per column."""
+    """Report the accident table's size, its columns and their types, and the missing values per column.
+
+    This is the first look at a new export. Returns per `column_name` its `position`, `data_type`, `kind` and
+    `nulls`, beside the table's `row_count` and `column_count`. NaN counts as missing; empty text does not.
+    """
     return statistics.table_shape(read_table(spark, data_dir, "accidents"))
 
 
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accident reports that repeat an earlier one in every field."""
+    """Find the accident reports that repeat an earlier one in every field but `seq`.
+
+    Every other job counts such repeats, so this tells by how much its figures are inflated. Returns each
+    repeat's `seq`, the `first_seq` of its group and the `group_size`.
+    """
     return later_copies(_accidents(spark, data_dir), "seq").withColumnRenamed("first", "first_seq")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give count, mean, deviation, extremes and exact quartiles of every numeric accident column."""
+    """Give count, mean, deviation, extremes and exact quartiles of every numeric accident column.
+
+    Null and NaN are left out; implausible values count, since finding them is the point. Returns per
+    `column_name`: `n`, `mean`, `std`, `min_value`, the interpolated `p25`, `p50` and `p75`, and `max_value`.
+    """
     accidents = _accidents(spark, data_dir)
     return statistics.describe_numbers(accidents, _measures(accidents))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every numeric accident column in one pass and bounded memory."""
+    """Estimate the quartiles of every numeric accident column in one pass and bounded memory.
+
+    Returns per `column_name` and `percent` the exact number `n` of values, and as `estimate` one of them
+    whose rank is off by at most n / 2000.
+    """
     accidents = _accidents(spark, data_dir)
     return estimate_quantiles(accidents, _measures(accidents), [25, 50, 75])
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give count, distinct count and commonest value of every text column of the raw accidents."""
+    """Give count, distinct count and commonest value of every text column of the raw accidents.
+
+    Values are compared as they are, so a high `distinct_values` exposes untidy spelling. Returns it per
+    `column_name` with `n`, `top_value` and `top_count`. Ties go to the lowest value.
+    """
     accidents = _accidents(spark, data_dir)
     return statistics.describe_texts(accidents, text_columns(accidents))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Find in bounded memory the dominant values of every text column, such as names that would skew a join."""
+    """Find in bounded memory the dominant values of every text column, such as names that would skew a join.
+
+    Returns every `value` that makes up `min_share` of a column's `non_null` values, and none below half that
+    share, each with a `count_estimate`.
+    """
     accidents = _accidents(spark, data_dir)
     return frequent_values(accidents, text_columns(accidents), min_share)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every pair of numeric accident columns over the rows where both are present."""
+    """Correlate every pair of numeric accident columns over the rows where both are present.
+
+    Returns the full matrix as rows of `column_a`, `column_b`, the number `n` of such rows and Pearson's `r`,
+    which is null where either column is constant.
+    """
     accidents = _accidents(spark, data_dir)
     return statistics.correlations(accidents, _measures(accidents))
 
 
 def label_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each pair of cleaned accident categories goes together, where both are known."""
+    """Measure how strongly each pair of cleaned accident categories goes together, where both are known.
+
+    It does for categories what correlation does for numbers. Returns `column_a`, `column_b`, `n`,
+    `chi_square`, and `cramers_v`, which runs from 0 for independent to 1 for redundant columns.
+    """
     accidents = _accidents(spark, data_dir)
     names = present_columns(accidents, CATEGORIES)
     return statistics.associations(accidents.select(*(known_label(name).alias(name) for name in names)), names)
 
 
 def drop_zero_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write `pruned_accidents` without the optional columns that hold only zeros, and report on every column."""
+    """Write `pruned_accidents` without the optional columns that hold only zeros.
+
+    Exports often carry unused fields filled with 0. Returns every input `column_name` with its number of
+    `zeros` and whether it was `dropped`.
+    """
     pruned, zeros = prune_zero_columns(read_table(spark, data_dir, "accidents"), keep=["seq", *REQUIRED_COLUMNS])
     kept = write_table(pruned, files.join(files.output_folder(spark, output), "pruned_accidents")).columns
     rows = [(name, count, name not in kept) for name, count in zeros.items()]
@@ -72,7 +108,11 @@ def drop_zero_columns(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every crash date and flag the reported hours and weekdays that contradict it."""
+    """Parse every crash date and flag the reported hours and weekdays that contradict it.
+
+    The warehouse trusts the reported ones, so each contradiction ends up in its time dimension. Returns per
+    `seq` the parsed `crash_time`, the `hour_time` that a fact would get, `hour_agrees` and `weekday_agrees`.
+    """
     return (
         _accidents(spark, data_dir)
         .withColumn("crash_time", parse_timestamp("crash_date"))

@@ -14,7 +14,11 @@ from kerbline.sources.tables import read_table, read_tables
 
 
 def normalize_road_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold case, accents and Unicode forms of the listed road names and count each name's spellings."""
+    """Fold case, accents and Unicode forms of the listed road names and count each name's spellings.
+
+    Returns every road point with its `road_name`, its `normalized_name`, and the number of different
+    `spellings` in the list that fold to it.
+    """
     points = read_table(spark, data_dir, "road_points")
     folded = materialize(points.select("point_id", "road_name", fold_name("road_name").alias("normalized_name")))
     spellings = folded.groupBy("normalized_name").agg(F.count_distinct("road_name").alias("spellings"))
@@ -24,7 +28,9 @@ def normalize_road_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match reported road names to the road list after normalizing them, and show what an exact join misses.
 
-    Both tables are counted by raw name first, so each spelling is normalized once.
+    Returns per `name_key` of the accidents their `accident_count` and `spellings`, the `point_count` and
+    `first_point_id` in the road list, and the `exact_matches` that a join on raw names would find. Both
+    tables are counted by raw name first, so each spelling is normalized once.
     """
     accidents, points = read_tables(spark, data_dir, "accidents", "road_points")
     spellings = (
@@ -51,7 +57,11 @@ def road_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the accidents to the road list by their reported road name, however unevenly names are spread."""
+    """Join the accidents to the road list by their reported road name, however unevenly names are spread.
+
+    Returns a row per accident and point of that name, or one with a null `point_id` if there is none. The
+    accident's coordinates end in `_x` and the point's in `_y`.
+    """
     accidents, points = read_tables(spark, data_dir, "accidents", "road_points")
     joined = enrich(
         accidents.select("seq", "road_name", "num_units", *SPOT),
@@ -67,7 +77,8 @@ def enrich_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_audit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show how a join by drawn or by reported road name multiplies accidents or leaves them without a road.
 
-    The figures come from counts per name; neither join is carried out.
+    Returns per `join_name` (assigned or reported) and number of `matches` the `rows_before`, `rows_after` and
+    `road_names`. The figures come from counts per name; neither join is carried out.
     """
     accidents, points = read_tables(spark, data_dir, "accidents", "road_points")
     per_name = {

@@ -61,7 +61,12 @@ def most_complete_roads(
     radius_m: float = PROFILE_RADIUS_M,
     count: int = ROAD_LIST_LENGTH,
 ) -> DataFrame:
-    """Pick the best-described road points and export them as the road list for the batch job."""
+    """Pick the best-described road points and export them as the road list for the batch job.
+
+    A point scores one for its name, each coordinate, each tag of its way and a readable speed. Writes
+    `road_list` as CSV and returns the points with their `rank` and that `non_null_count`. Ties go to the
+    lowest `point_id`.
+    """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
     return export_most_complete(describe_points(points, ways, radius_m), files.output_folder(spark, output), count)
 
@@ -101,8 +106,8 @@ def profile_roads(
         lambda: store("correlations", statistics.correlations(described, [*SPOT, "maxspeed_numeric"])),
         lambda: export_most_complete(described, folder),
     )
-    columns = union_all([texts.selectExpr("*", "'string' AS data_type"), numbers.selectExpr("*", "'double' AS data_type")])
-    profile = columns.selectExpr(
+    typed = [texts.withColumn("data_type", F.lit("string")), numbers.withColumn("data_type", F.lit("double"))]
+    profile = union_all(typed).selectExpr(
         "column_name",
         "data_type",
         f"{row_count}L AS row_count",
@@ -121,7 +126,9 @@ def sample_road_points(
 ) -> DataFrame:
     """Draw a repeatable tenth of the road points from every area, and write it to `sample` as CSV.
 
-    An area is a cell of a tenth of a degree; each gives at least one point.
+    An area is a cell of a tenth of a degree, and each gives at least one point, so that profiling the sample
+    misses no region. Returns the points with their `cell_lat`, `cell_lon` and the number of `cell_points`
+    there.
     """
     (points,) = read_inputs(spark, data_dir, "road_points")
     lots = (

@@ -3,6 +3,6 @@ FROM accidents
 WINDOW copies AS (
     PARTITION BY crash_date, crash_hour, crash_day_of_week, weather_condition, traffic_control_device,
                  first_crash_type, prim_contributory_cause, num_units, most_severe_injury, lighting_condition,
-                 alignment, road_name, nullif(latitude, 'NaN'), nullif(longitude, 'NaN'),
-                 nullif(injuries_total, 'NaN'), injuries_unknown, nullif(damage_cost, 'NaN'), remarks)
+                 alignment, road_name, injuries_unknown, remarks,
+                 [if(isnan(number), NULL, number + 0) FOR number IN [latitude, longitude, injuries_total, damage_cost]])
 QUALIFY seq > first_seq

@@ -17,6 +17,10 @@ WITH labels AS (
     SELECT column_a, column_b, sum(seen)::BIGINT AS n, least(count(DISTINCT x), count(DISTINCT y)) AS k,
            sum((coalesce(seen, 0) - expected) ^ 2 / expected) AS statistic
     FROM cells GROUP BY column_a, column_b
+), names AS (
+    SELECT unnest(['weather_condition', 'traffic_control_device', 'first_crash_type', 'prim_contributory_cause',
+                   'most_severe_injury', 'lighting_condition', 'alignment']) AS name
 )
-SELECT column_a, column_b, n, CASE WHEN k > 1 THEN statistic END AS chi_square, sqrt(chi_square / n / (k - 1)) AS cramers_v
-FROM measured
+SELECT a.name AS column_a, b.name AS column_b, coalesce(n, 0) AS n, CASE WHEN k > 1 THEN statistic END AS chi_square,
+       sqrt(chi_square / n / (k - 1)) AS cramers_v
+FROM names a JOIN names b ON a.name < b.name LEFT JOIN measured m ON m.column_a = a.name AND m.column_b = b.name

@@ -1,6 +1,6 @@
 -- uses: accident_columns, accident_numbers, accident_text_counts
 WITH missing AS (
-    SELECT column_name, count(*) AS n FROM accident_numbers WHERE value IS NULL GROUP BY column_name
+    SELECT column_name, count(seq) AS n FROM accident_numbers WHERE value IS NULL GROUP BY column_name
     UNION ALL SELECT column_name, n FROM accident_text_counts WHERE value IS NULL
 )
 SELECT column_name, position, data_type, CASE data_type WHEN 'string' THEN 'text' ELSE 'numeric' END AS kind,

@@ -2,7 +2,8 @@
 WITH speeds AS (
     SELECT maxspeed_numeric AS speed, way_count FROM speed_readings WHERE speed IS NOT NULL
 ), extent AS (
-    SELECT CASE WHEN min(speed) = max(speed) THEN 0.5 ELSE 0 END AS margin, min(speed) - margin AS lo, max(speed) + margin AS hi
+    SELECT CASE WHEN min(speed) = max(speed) THEN 0.5 ELSE 0 END AS margin,
+           min(speed) - margin AS lo, max(speed) + margin AS hi
     FROM speeds
 ), bins AS (
     SELECT bin::INT AS bin, lo + (bin - 1) * (hi - lo) / 10 AS lower_edge, lo + bin * (hi - lo) / 10 AS upper_edge

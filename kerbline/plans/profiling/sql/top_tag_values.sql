@@ -5,5 +5,6 @@ WITH entries AS (
     UNION ALL
     SELECT tag_key, NULL, (SELECT count(*) FROM ways) - count(tag_value) FROM entries GROUP BY tag_key
 )
-SELECT tag_key, (row_number() OVER (PARTITION BY tag_key ORDER BY n DESC, tag_value NULLS FIRST))::INT AS rank, tag_value, n
+SELECT tag_key, (row_number() OVER (PARTITION BY tag_key ORDER BY n DESC, tag_value NULLS FIRST))::INT AS rank,
+       tag_value, n
 FROM counts WHERE n > 0 QUALIFY rank <= 10

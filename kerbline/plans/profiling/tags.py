@@ -12,7 +12,11 @@ from kerbline.sources.tables import literal_table, read_table, write_table
 
 
 def widen_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the ways to `wide_ways` with one column per tag key, and report how well each is filled."""
+    """Write the ways to `wide_ways` with one column per tag key, and report how well each is filled.
+
+    The table serves tools that cannot read maps. Returns per `tag_key` the `column_name` that it got, and
+    that column's `filled`, `nulls` and `distinct_values`.
+    """
     wide, names = widen_map(read_table(spark, data_dir, "ways").select("way_id", "tags"), "tags")
     stored = write_table(wide, files.join(files.output_folder(spark, output), "wide_ways"))
     keys = literal_table(spark, names.items(), "tag_key string, column_name string")
@@ -22,19 +26,29 @@ def widen_tags(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def top_tag_values(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the commonest values of every tag key, counting its absence as the value null."""
+    """List the commonest values of every tag key, counting its absence as the value null.
+
+    Returns per `tag_key` up to `count` rows of `rank`, `tag_value` and the number `n` of ways.
+    """
     counts = frequencies.count_entries(read_table(spark, data_dir, "ways"), "tags")
     return frequencies.top_values(counts, count).selectExpr("column_name AS tag_key", "rank", "value AS tag_value", "n")
 
 
 def speed_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Count the speed limits of all ways, as written and without unit conversion, in bins of equal width."""
+    """Count the speed limits of all ways, as written and without unit conversion, in bins of equal width.
+
+    Returns every `bin` with its `lower_edge`, `upper_edge` and count `n`, or no rows if no way has a speed.
+    """
     speeds = read_table(spark, data_dir, "ways").select(speed_token(tag("maxspeed")).alias("speed"))
     return statistics.histogram(speeds, "speed", bins)
 
 
 def speed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the batch job and the profiling job each read every speed text, and whether they agree."""
+    """Show how the batch job and the profiling job each read every speed text, and whether they agree.
+
+    The batch job converts miles and finds digits anywhere; profiling takes whole words as they are. Returns
+    per `maxspeed` text its `way_count`, both readings as `maxspeed_kmh` and `maxspeed_numeric`, and `agree`.
+    """
     return (
         read_table(spark, data_dir, "ways")
         .groupBy(tag("maxspeed").alias("maxspeed"))
@@ -46,7 +60,11 @@ def speed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_tag_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate in bounded memory how many different values each tag has."""
+    """Estimate in bounded memory how many different values each tag has.
+
+    It tells which tags would make a dimension and which are free text. Returns per `tag_key` the exact
+    `way_count` and a `distinct_estimate` with a standard error under 1%.
+    """
     return (
         read_table(spark, data_dir, "ways")
         .select(F.explode("tags").alias("tag_key", "value"))

@@ -20,7 +20,8 @@ from kerbline.plans.etl.inputs import read_inputs
 def weather_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count accidents and involved units for each weather condition and injury severity.
 
-    The raw spellings are counted first, so that only they are cleaned and not every row.
+    Returns each pair of cleaned labels with its `accident_count` and `units`; blank labels are left out. The
+    raw spellings are counted first, so that only they are cleaned and not every row.
     """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     pair = ["weather_condition", "most_severe_injury"]
@@ -35,7 +36,11 @@ def weather_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the dashboard's eight frequency tables over the whole history, each in its display order."""
+    """Compute the dashboard's eight frequency tables over the whole history, each in its display order.
+
+    They are the baseline against which the live panels are read. Returns `column_name`, `value`, its count
+    `n` and its `position`: by rising number for hour and weekday, by falling count for the others.
+    """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     name = F.col("column_name")
     shown = F.when(name.isin(*LABELS), clean_label("value")).otherwise(F.col("value"))
@@ -53,7 +58,11 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow monthly accidents per crash type, with a twelve-month mean and the ratio to a year before."""
+    """Follow monthly accidents per crash type, with a twelve-month mean and the ratio to a year before.
+
+    Both figures cancel the seasons. Returns for each `first_crash_type` and every `month_start` of the
+    history, empty months too, the count `n`, `mean_12` and `year_ratio`.
+    """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     month = F.trunc(parse_timestamp("crash_date").cast("date"), "month")
     counts = materialize(
@@ -86,7 +95,7 @@ def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 7
     """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     day = F.unix_date(parse_timestamp("crash_date").cast("date")).alias("day")
-    dated = spread(accidents.select("seq", "crash_date"), "seq").select("seq", day)
+    dated = spread(accidents, "seq").select("seq", day)
     late_by = F.when(F.col("filed") - F.col("day") > late_after_days, F.col("filed") - F.col("day"))
     return (
         running_max(dated, ["seq"], "day", "filed")
@@ -102,7 +111,11 @@ def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 7
 
 
 def frequent_condition_sets(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Find every combination of conditions that at least 1% of accidents have, and how often it ends severely."""
+    """Find every combination of conditions that at least 1% of accidents have, and how often it ends severely.
+
+    Returns the six circumstance columns, null where the combination leaves one open, with the `set_size`, the
+    `accident_count` and the `severe_share`.
+    """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     names = present_columns(accidents, CIRCUMSTANCES)
     conditions = spread(accidents, "seq").select(

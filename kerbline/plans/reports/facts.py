@@ -38,7 +38,11 @@ def subtotals(star: Star, attributes: Sequence[str]) -> DataFrame:
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the warehouse's facts by day, month, year and overall."""
+    """Total the warehouse's facts by day, month, year and overall.
+
+    Returns the date parts with `facts`, `severe_count` and `units`. `grain` tells a total from the facts
+    whose time is unknown, since both have null parts.
+    """
     grain = F.expr("CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END")
     return (
         subtotals(open_star(spark, data_dir), [*DATE_PARTS, "most_severe_injury"])
@@ -49,7 +53,11 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_band_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break injury severity down by weekday and quarter of the day."""
+    """Break injury severity down by weekday and quarter of the day, to show when accidents end worst.
+
+    Returns per `crash_day_of_week`, `time_band` and `most_severe_injury` the `facts` and their `share` of
+    that weekday and band.
+    """
     setting = ["crash_day_of_week", "time_band"]
     return (
         subtotals(open_star(spark, data_dir), ["crash_day_of_week", "crash_hour", "most_severe_injury"])
@@ -61,7 +69,11 @@ def time_band_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_feature_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare accident counts and severity across road class, surface, speed limit, lighting and direction."""
+    """Compare accident counts and severity across road class, surface, speed limit, lighting and direction.
+
+    Returns per `feature` and `value` the `facts`, `severe_count`, `severe_share` and `mean_units`. A missing
+    attribute counts as `unknown`, so every feature covers all facts.
+    """
     totals = subtotals(open_star(spark, data_dir), [*ROAD.names[1:], "most_severe_injury"])
     features = stack_columns(
         totals.withColumn("speed_band", speed_band("maxspeed_kmh")),
@@ -71,16 +83,17 @@ def road_feature_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         features.fillna("unknown", ["value"])
-        .groupBy("column_name", "value")
+        .groupBy(F.col("column_name").alias("feature"), "value")
         .agg(*_fact_counts(), F.try_divide(F.sum("units"), F.sum("facts_with_units")).alias("mean_units"))
-        .selectExpr(
-            "column_name AS feature", "value", "facts", "severe_count", "severe_count / facts AS severe_share", "mean_units"
-        )
+        .selectExpr("feature", "value", "facts", "severe_count", "severe_count / facts AS severe_share", "mean_units")
     )
 
 
 def top_causes_by_setting(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Name the commonest causes for each weather condition and traffic control."""
+    """Name the commonest causes for each weather condition and traffic control.
+
+    Returns each such cause with its `rank`, its `facts` and their `share` of all facts in that setting.
+    """
     setting, cause = ["weather_condition", "traffic_control_device"], "prim_contributory_cause"
     causes = (
         subtotals(open_star(spark, data_dir), [*setting, cause])
@@ -94,7 +107,11 @@ def top_causes_by_setting(spark: SparkSession, data_dir: str, count: int = 3) ->
 
 
 def worst_roads(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """Rank the road names with the most severe accidents and give each one's leading crash type."""
+    """Rank the road names with the most severe accidents and give each one's leading crash type.
+
+    All dimension rows of one name count together. Returns `rank`, `road_name`, `facts`, `severe_count` and
+    `top_crash_type`.
+    """
     leading = "min_by(first_crash_type, struct(-facts, first_crash_type)) FILTER (WHERE first_crash_type IS NOT NULL)"
     roads = (
         subtotals(open_star(spark, data_dir), ["road_name", "first_crash_type", "most_severe_injury"])
@@ -102,13 +119,16 @@ def worst_roads(spark: SparkSession, data_dir: str, count: int = 100) -> DataFra
         .groupBy("road_name", "first_crash_type")
         .agg(*_fact_counts())
         .groupBy("road_name")
-        .agg(F.sum("facts").alias("facts"), F.sum("severe_count").alias("severe_count"), F.expr(leading).alias("top_crash_type"))
+        .agg(*(F.sum(name).alias(name) for name in ("facts", "severe_count")), F.expr(leading).alias("top_crash_type"))
     )
     return top_rows(roads, [F.desc("severe_count"), F.desc("facts"), "road_name"], count).select("rank", *roads.columns)
 
 
 def flatten_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Join the facts back to all seven dimensions and write `flat_accidents`, one wide table for dashboards."""
+    """Join the facts back to all seven dimensions and write `flat_accidents`, one wide table for dashboards.
+
+    Returns that table, which has exactly one row per `id_fact`.
+    """
     star = open_star(spark, data_dir)
     attributes = [*LABELS, *ROAD.names, *TIME.names]
     flat = star.describe(star.facts.distinct(), attributes).select("id_fact", "crash_date", "num_units", *attributes)

@@ -4,7 +4,8 @@ WITH counts AS (
     FROM readable_accidents WHERE crash_time IS NOT NULL AND first_crash_type IS NOT NULL GROUP BY ALL
 ), grid AS (
     SELECT first_crash_type,
-           unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM counts))::DATE AS month_start
+           unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM counts))::DATE
+               AS month_start
     FROM (SELECT DISTINCT first_crash_type FROM counts)
 )
 SELECT first_crash_type, month_start, coalesce(seen, 0) AS n,

@@ -8,4 +8,5 @@ WITH by_type AS (
            first(first_crash_type ORDER BY first_crash_type IS NULL, n DESC, first_crash_type) AS top_crash_type
     FROM by_type GROUP BY road_name
 )
-SELECT (row_number() OVER (ORDER BY severe_count DESC, facts DESC, road_name))::INT AS rank, * FROM by_road QUALIFY rank <= 100
+SELECT (row_number() OVER (ORDER BY severe_count DESC, facts DESC, road_name))::INT AS rank, *
+FROM by_road QUALIFY rank <= 100

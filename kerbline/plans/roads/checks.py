@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions import geo
+from kerbline.functions import computed_once, geo
 from kerbline.functions.tags import tag
 from kerbline.operators.columns import without_nan
+from kerbline.operators.frequencies import later_copies
 from kerbline.operators.joins import skew_join
 from kerbline.operators.spatial import SPOT, WayIndex
+from kerbline.operators.staging import spread
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
 from kerbline.plans.roads.map import only_roads, with_name_key
@@ -59,10 +61,26 @@ def road_name_suggestions(spark: SparkSession, data_dir: str, min_reports: int =
         .groupBy("way_id", "name_key")
         .agg(F.sum("count").alias("n"))
         .groupBy("way_id")
-        .agg(F.max_by("name_key", "n").alias("suggested_name"), F.max("n").alias("agreeing"), F.sum("n").alias("reports"))
+        .agg(
+            F.max_by("name_key", "n").alias("suggested_name"),
+            F.max("n").alias("agreeing"),
+            F.sum("n").alias("reports"),
+        )
         .where(f"agreeing >= {min_reports} AND 2 * agreeing > reports")
     )
     mapped = with_name_key(roads.select("way_id", tag("name").alias("road_name")).join(votes, "way_id"))
     return mapped.where("NOT name_key <=> suggested_name").selectExpr(
         "way_id", "road_name AS mapped_name", "suggested_name", "agreeing", "reports"
     )
+
+
+def duplicate_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ways that are mapped twice: the same usable vertices, in either direction.
+
+    A copy doubles the length of its street and, having the higher id, never gets an accident. Returns each
+    copy's `way_id`, the `first_way_id` with that line and the `group_size`.
+    """
+    (ways,) = read_inputs(spark, data_dir, "ways")
+    lines = spread(ways, "way_id").select("way_id", computed_once(geo.usable_vertices()).alias("line"))
+    undirected = lines.where("size(line) > 1").withColumn("line", F.least("line", F.reverse("line")))
+    return later_copies(undirected, "way_id").withColumnRenamed("first", "first_way_id")

@@ -44,5 +44,9 @@ def find_hotspots(accidents: DataFrame, cells_per_degree: int, min_accidents: in
 def accident_hotspots(
     spark: SparkSession, data_dir: str, cells_per_degree: int = 500, min_accidents: int = 25
 ) -> DataFrame:
-    """Find the contiguous areas in which every cell of about 200 metres has many accidents."""
+    """Find the contiguous areas in which every cell of about 200 metres has many accidents.
+
+    It needs no map. Returns each area's first cell as `cell_lat` and `cell_lon`, its `cells` and
+    `accident_count`, and their `mean_latitude` and `mean_longitude`.
+    """
     return find_hotspots(read_table(spark, data_dir, "accidents"), cells_per_degree, min_accidents)

@@ -26,8 +26,8 @@ from kerbline.operators.dimensions import next_id
 from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.spatial import CELL, SPOT, WayIndex, cells_per_degree, cover_cells, way_segments
-from kerbline.operators.staging import concurrently, materialize
+from kerbline.operators.spatial import SPOT, WayIndex, cover_cells, search_cell, way_segments
+from kerbline.operators.staging import concurrently, materialize, with_known_size
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
 from kerbline.plans.roads.map import only_roads, with_name_key
@@ -39,7 +39,7 @@ from kerbline.sources.versions import Snapshots
 _NAME_REACH_M = 200.0
 
 _REGISTRY_SCHEMA = "anchor string, road_uid bigint"
-_SITE = ("name_key", *CELL)
+_SITE = ("name_key", "cell")
 
 
 def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,13 +50,13 @@ def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None
     """
     accidents, points, ways = read_inputs(spark, data_dir, "accidents", "road_points", "ways")
     roads = only_roads(ways).select("way_id", "geometry", tag("name").alias("road_name"), *pick_tags(["highway"]))
-    stored = read_stored(spark, data_dir, "stored_roads")
+    stored = read_stored(spark, data_dir, "stored_roads").withColumnRenamed("highway_type", "highway")
     records = union_all(
         [
             roads.selectExpr("'ways' AS source", "way_id AS record_id", "road_name", "highway"),
             points.selectExpr("'road_points' AS source", "point_id AS record_id", "road_name", *SPOT),
             accidents.selectExpr("'accidents' AS source", "seq AS record_id", "road_name", *SPOT),
-            stored.selectExpr("'stored_roads' AS source", "road_id AS record_id", "road_name", "highway_type AS highway"),
+            stored.selectExpr("'stored_roads' AS source", "road_id AS record_id", "road_name", "highway"),
         ]
     )
     matched = materialize(match_records(records, roads))
@@ -70,14 +70,11 @@ def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None
 
 def match_records(records: DataFrame, roads: DataFrame) -> DataFrame:
     """Add to each record its `name_key`, the rule it was `matched_by`, and a label of its `road` for this run."""
-    spark = records.sparkSession
-    cells = geo.grid_cell(cells_per_degree(_NAME_REACH_M))
-    placed = with_name_key(records).withColumns({name: F.when(geo.is_usable(), cell) for name, cell in cells.items()})
-    records, sites, index = concurrently(
-        spark, lambda: materialize(placed), lambda: _road_sites(roads), lambda: WayIndex(roads, DEFAULT_RADIUS_M)
-    )
+    placed = with_name_key(records).withColumn("cell", F.when(geo.is_usable(), search_cell(_NAME_REACH_M)))
+    records, sites = concurrently(records.sparkSession, lambda: materialize(placed), lambda: _road_sites(roads))
     of_way = sites.select("way_id", "road").distinct()
-    beside = skew_join(index.nearest(records.where("name_key IS NULL")), of_way, ["way_id"], left_id=SPOT)
+    nearest = WayIndex(roads, DEFAULT_RADIUS_M).nearest(records.where("name_key IS NULL"))
+    beside = skew_join(nearest, of_way, ["way_id"], left_id=SPOT)
     rules = {
         "mapped": (("source", "record_id"), of_way.selectExpr("'ways' AS source", "way_id AS record_id", "road")),
         "name_and_place": (_SITE, sites),
@@ -87,7 +84,8 @@ def match_records(records: DataFrame, roads: DataFrame) -> DataFrame:
     }
     found = records
     for rule, (keys, evidence) in rules.items():
-        found = skew_join(found, _sole_road(evidence, keys, rule), keys, "left", left_id=["record_id"], keys_like=records)
+        candidates = with_known_size(_sole_road(evidence, keys, rule))
+        found = skew_join(found, candidates, keys, "left", left_id=["record_id"], keys_like=records)
     outcomes = {rule: F.col(f"{rule}.road") for rule in rules} | {
         "place": F.expr("IF(name_key IS NULL, place.road, NULL)"),
         "unmapped_name": F.expr("IF(unique_name IS NULL, 'name:' || name_key, NULL)"),

@@ -20,6 +20,12 @@ def only_roads(ways: DataFrame) -> DataFrame:
     return ways.where(tag("highway").isNotNull())
 
 
+def with_length(ways: DataFrame) -> DataFrame:
+    """Add the `length_m` of the line through each way's usable vertices."""
+    cleaned = ways.withColumn("_vertices", geo.usable_vertices())
+    return cleaned.withColumn("length_m", geo.length_m("_vertices")).drop("_vertices")
+
+
 def with_name_key(named: DataFrame) -> DataFrame:
     """Add the normalized `road_name` as `name_key`, which is null for a placeholder."""
     key = F.col("name_key")

@@ -3,34 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions import geo
 from kerbline.functions.tags import pick_tags, tag
 from kerbline.functions.text import is_severe
 from kerbline.operators.spatial import SPOT, WayIndex, attach
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
-from kerbline.plans.roads.map import only_roads
+from kerbline.plans.roads.map import only_roads, with_length
 
 
 def count_by_road(accidents: DataFrame, roads: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Add to each road its `length_m`, and the `accident_count` and `severe_count` of those nearest to it."""
-    spots = (
-        accidents.where(geo.is_usable())
-        .groupBy(*SPOT)
-        .agg(F.count("*").alias("accident_count"), F.count_if(is_severe()).alias("severe_count"))
-    )
-    counts = ["accident_count", "severe_count"]
-    per_road = (
-        spots.join(WayIndex(roads, radius_m).nearest(accidents), list(SPOT))
-        .groupBy("way_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
-    measured = roads.withColumn("vertices", geo.usable_vertices()).withColumn("length_m", geo.length_m("vertices"))
-    return measured.drop("vertices").join(per_road, "way_id", "left").fillna(0, counts)
+    counts = {"accident_count": F.count("*"), "severe_count": F.count_if(is_severe())}
+    per_spot = WayIndex(roads, radius_m).nearest(accidents, [count.alias(name) for name, count in counts.items()])
+    per_road = per_spot.groupBy("way_id").agg(*(F.sum(name).alias(name) for name in counts))
+    return with_length(roads).join(per_road, "way_id", "left").fillna(0, list(counts))
 
 
 def ways_within_radius(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
-    """List every way within the radius of each road point, with its distance."""
+    """List every way within the radius of each road point, with its distance.
+
+    The batch job keeps only the first of them, so this shows what it passes over. Returns `point_id`,
+    `way_id`, `distance_m` and the way's `highway` tag, which is null if it is no road.
+    """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
     found = WayIndex(ways, radius_m, every_way=True).within(points)
     near = attach(points, ["point_id"], found, ways.select("way_id", *pick_tags(["highway"])), "inner")
@@ -38,7 +32,11 @@ def ways_within_radius(spark: SparkSession, data_dir: str, radius_m: float = DEF
 
 
 def accident_nearest_road(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
-    """Attach each accident to its nearest mapped road within the radius, if it has one."""
+    """Attach each accident to its nearest mapped road within the radius, in place of a drawn one.
+
+    Returns every `seq` with the `way_id`, `distance_m`, `way_name`, `highway` and `maxspeed` of that road, or
+    nulls if it has no usable coordinates or no road nearby.
+    """
     accidents, ways = read_inputs(spark, data_dir, "accidents", "ways")
     roads = only_roads(ways)
     described = roads.select("way_id", tag("name").alias("way_name"), *pick_tags(["highway", "maxspeed"]))
@@ -47,7 +45,11 @@ def accident_nearest_road(spark: SparkSession, data_dir: str, radius_m: float =
 
 
 def accidents_per_road_km(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
-    """Rate every mapped road by the accidents nearest to it per kilometre of its length."""
+    """Rate every mapped road by the accidents nearest to it per kilometre of its length.
+
+    Returns `way_id`, `highway`, `length_m`, `accident_count`, `severe_count` and `per_km`, which is null for
+    a road without length.
+    """
     accidents, ways = read_inputs(spark, data_dir, "accidents", "ways")
     return count_by_road(accidents, only_roads(ways), radius_m).select(
         "way_id",

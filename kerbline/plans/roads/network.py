@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions import geo
 from kerbline.functions.tags import speed_kmh, tag
 from kerbline.operators.graph import connected_components, nearest_sources
 from kerbline.operators.joins import skew_join
 from kerbline.operators.staging import materialize
 from kerbline.plans.etl.inputs import read_inputs
-from kerbline.plans.roads.map import junction_members, map_order, only_roads
+from kerbline.plans.roads.map import junction_members, map_order, only_roads, with_length
 
 
 def with_components(roads: DataFrame, same: Sequence[str] = ()) -> DataFrame:
@@ -24,20 +23,22 @@ def with_components(roads: DataFrame, same: Sequence[str] = ()) -> DataFrame:
 
 
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the connected road networks on the map, exposing islands and cut-off fragments."""
+    """Find the connected road networks on the map, exposing islands and cut-off fragments.
+
+    Returns every road's `way_id`, the lowest way of its network as `component_id`, and the `component_size`.
+    """
     return with_components(_named_roads(spark, data_dir)).selectExpr(
         "way_id", "component AS component_id", "size AS component_size"
     )
 
 
 def stitch_streets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join map fragments into whole streets, telling apart different streets that share a name."""
-    fragments = (
-        _named_roads(spark, data_dir)
-        .where("road_name IS NOT NULL")
-        .withColumn("vertices", geo.usable_vertices())
-        .withColumn("length_m", geo.length_m("vertices"))
-    )
+    """Join map fragments into whole streets, telling apart different streets that share a name.
+
+    A street is a chain of touching roads with exactly the same name. Returns its lowest way as `street_id`,
+    with `road_name`, `way_count` and `length_m`.
+    """
+    fragments = with_length(_named_roads(spark, data_dir).where("road_name IS NOT NULL"))
     return (
         with_components(fragments, ["road_name"])
         .groupBy(F.col("component").alias("street_id"), "road_name")
@@ -46,7 +47,12 @@ def stitch_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_speed_along_street(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing speed limits from the closest stretch of the same street that has one."""
+    """Fill missing speed limits from the closest stretch of the same street that has one.
+
+    Mappers often tag only part of a street. Returns every road's `way_id` with the `source_way_id`, the
+    number of `hops` to it and its `maxspeed_kmh`. A road with a limit is its own source; one that can reach
+    none gets nulls.
+    """
     roads = _named_roads(spark, data_dir).withColumn("maxspeed_kmh", speed_kmh(tag("maxspeed")))
     members = junction_members(roads.withColumn("is_source", F.isnotnull("maxspeed_kmh")), ["road_name"], ["is_source"])
     graph = members.selectExpr("way_id AS node", "junction AS link", "is_source", "road_name", "lat", "lon")

@@ -2,7 +2,8 @@
 WITH offsets AS (
     SELECT point_id, way_id, (lon1 - longitude) * cos(radians(latitude)) AS x, lat1 - latitude AS y,
            (lon2 - lon1) * cos(radians(latitude)) AS dx, lat2 - lat1 AS dy,
-           CASE WHEN dx = 0 AND dy = 0 THEN 0 ELSE least(1, greatest(0, -(x * dx + y * dy) / (dx * dx + dy * dy))) END AS t,
+           CASE WHEN dx = 0 AND dy = 0 THEN 0
+                ELSE least(1, greatest(0, -(x * dx + y * dy) / (dx * dx + dy * dy))) END AS t,
            111195 * sqrt((x + t * dx) ^ 2 + (y + t * dy) ^ 2) AS metres
     FROM (FROM road_points WHERE abs(latitude) <= 85 AND abs(longitude) <= 180) JOIN way_segments
       ON latitude BETWEEN least(lat1, lat2) - 0.0005 AND greatest(lat1, lat2) + 0.0005

@@ -1,4 +1,4 @@
-"""Jobs that build a whole warehouse."""
+"""Jobs that build, extend or reload a whole warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from kerbline.plans.etl.accidents import DEFAULT_SEED
 from kerbline.plans.etl.merge import draw_and_join_roads, read_merge_inputs, store_merged
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
 from kerbline.plans.profiling.roads import describe_points, export_most_complete, read_road_list
-from kerbline.plans.warehouse.load import load_warehouse, with_faults
+from kerbline.plans.warehouse.load import append_rows, load_warehouse, number_accepted, with_faults
 from kerbline.plans.warehouse.model import FACT_COLUMNS, ROAD, SHOWN_ATTRIBUTES, stored_star
-from kerbline.plans.warehouse.store import Warehouse
+from kerbline.plans.warehouse.store import Warehouse, working_copy
 from kerbline.sources import files
 from kerbline.sources.messages import decode_messages, message_archive
 from kerbline.sources.tables import literal_table, write_table
+from kerbline.sources.versions import BatchTable
 
 
 def build_warehouse(
@@ -28,8 +29,12 @@ def build_warehouse(
 ) -> DataFrame:
     """Build the warehouse from raw accidents, road points and ways.
 
-    Writes `merged`, `rejects`, `warehouse` and two reports, replacing earlier ones with the same
-    content for the same inputs. Returns the stored facts together with the values of their keys.
+    A merged row without a real date and hour, or with a blank label, is rejected with its reason; so is one
+    on a road of unknown direction if `drop_unknown_oneway` is set. The others become facts. All ids count
+    from 1 in order of first appearance, so the same inputs always give the same tables.
+
+    Writes `merged`, `rejects`, `warehouse` and two reports, replacing earlier ones. Returns the stored facts,
+    one row per `id_fact`, together with the values that their keys lead to.
     """
     folder = files.output_folder(spark, output)
     accidents, points, ways = read_merge_inputs(spark, data_dir)
@@ -38,10 +43,50 @@ def build_warehouse(
     return star.describe(star.facts, SHOWN_ATTRIBUTES).select(*FACT_COLUMNS, *SHOWN_ATTRIBUTES)
 
 
+def warehouse_append(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    radius_m: float = DEFAULT_RADIUS_M,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Append to a copy of the stored warehouse the accidents that were reported since the last run.
+
+    A full build costs as much as the whole history; this costs as much as the new reports. Each load's
+    highest `seq` is added to `finished_loads` last of all, so a run that stops midway is simply repeated.
+
+    Rows with faults go to `load_rejects`. Returns the facts of this run, with the values of their keys.
+    """
+    folder = files.output_folder(spark, output)
+    accidents, points, ways = read_merge_inputs(spark, data_dir)
+    finished = BatchTable(spark, files.join(folder, "finished_loads"), "last_seq bigint")
+    number, last_seq = finished.read().agg(F.count("*"), F.max("last_seq")).first()
+    if number:
+        accidents = accidents.where(F.col("seq") > last_seq)
+    warehouse, checked = concurrently(
+        spark,
+        lambda: working_copy(spark, data_dir, folder),
+        lambda: materialize(with_faults(draw_and_join_roads(accidents, points, ways, radius_m, seed))),
+    )
+
+    load = f"accidents-{number}"
+    rejects = BatchTable(spark, files.join(folder, "load_rejects"), checked.schema)
+    if not checked.isEmpty():
+        concurrently(
+            spark,
+            lambda: append_rows(warehouse, number_accepted(checked, MERGED_ORDER, warehouse.first_id_of(load)), load),
+            lambda: rejects.write(checked.where("reason IS NOT NULL"), number),
+        )
+        finished.write(checked.agg(F.max("seq").alias("last_seq")), number)
+    appended = warehouse.read().describe(warehouse.facts().where(F.col("load") == load), SHOWN_ATTRIBUTES)
+    return appended.select("id_fact", "crash_date", "num_units", *SHOWN_ATTRIBUTES)
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace a copy of the stored warehouse by one built from the archived messages.
 
-    Returns each table's number of rows before and after, and its highest id.
+    This is the full reload: nothing of the old content survives and ids start again at 1. Returns each
+    `table_name` with its `rows_before`, its `rows_after` and its new `max_id`.
     """
     folder = files.output_folder(spark, output)
     warehouse = Warehouse(spark, files.join(folder, "warehouse"))
@@ -61,7 +106,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, output: str | None = N
 def top_roads_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the 50 best-described roads, then build the warehouse with that file as the road list.
 
-    Returns the road dimension with the facts and units of each road.
+    It chains the profiling job and the batch job, so that every accident draws a road with full attributes.
+    Returns the road dimension with the `facts` and `units` of each road.
     """
     folder = files.output_folder(spark, output)
     accidents, points, ways = read_merge_inputs(spark, data_dir)
@@ -81,7 +127,8 @@ def fact_rejects(
 ) -> DataFrame:
     """Explain every merged row that a strict load drops, those on roads of unknown direction included.
 
-    Writes them with all their columns to `rejects` and returns their faults.
+    Writes them with all their columns to `rejects`. Returns per `seq` and `point_id` the flags `bad_date`,
+    `bad_hour`, `blank_label` and `unknown_oneway`, and the name of the first that is set as `reason`.
     """
     merged = draw_and_join_roads(*read_merge_inputs(spark, data_dir), radius_m, seed)
     rejects = with_faults(merged, drop_unknown_oneway=True).where("reason IS NOT NULL")

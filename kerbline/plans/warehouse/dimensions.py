@@ -42,15 +42,20 @@ def accident_times(accidents: DataFrame) -> DataFrame:
 
     Hour and weekday are the reported ones, even where they contradict the date.
     """
-    timed = accidents.select("seq", "crash_date", "crash_hour", "crash_day_of_week").where("crash_hour BETWEEN 0 AND 23")
-    parsed = spread(timed, "seq").withColumn("crash_time", computed_once(parse_timestamp("crash_date")))
+    timed = spread(accidents, "seq").where("crash_hour BETWEEN 0 AND 23")
+    parsed = timed.withColumn("crash_time", computed_once(parse_timestamp("crash_date")))
     return parsed.where("crash_time IS NOT NULL").withColumns(date_parts("crash_time")).select("seq", *TIME.names)
 
 
 def label_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the five label dimensions from the raw accidents, one table each, with ids by first appearance."""
+    """Build the five label dimensions from the raw accidents, one table each.
+
+    Returns every cleaned `label_text` under the `dim_name` of its column, with the `first_seq` that has it
+    and a `label_id` that counts from 1 in that order within the dimension.
+    """
     folder = files.output_folder(spark, output)
-    labels = distinct_in_order(labels_in_use(read_table(spark, data_dir, "accidents")), ["dim_name", "label_text"], "seq")
+    spellings = labels_in_use(read_table(spark, data_dir, "accidents"))
+    labels = distinct_in_order(spellings, ["dim_name", "label_text"], "seq")
     numbered = materialize(
         number_within(labels, ["dim_name"], ["seq"], "label_id").selectExpr(
             "dim_name", "label_text", "label_id", "seq AS first_seq"
@@ -66,35 +71,55 @@ def label_dimensions(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def road_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build `dim_road` for the whole map: one numbered row per distinct set of the six road attributes."""
+    """Build `dim_road` for the whole map: one numbered row per distinct set of the six road attributes.
+
+    Missing attributes count as equal. Returns the dimension with each row's `first_way_id`, the order of
+    which `road_id` follows.
+    """
     roads = build_dimension(mapped_roads(read_table(spark, data_dir, "ways")), ROAD.names, "way_id", ROAD.key)
     dimension = roads.selectExpr(ROAD.key, *ROAD.names, "way_id AS first_way_id")
     return write_table(dimension, files.join(files.output_folder(spark, output), ROAD.table))
 
 
 def time_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build `dim_time`: one numbered row per observed date, hour and weekday."""
+    """Build `dim_time`: one numbered row per observed date, hour and weekday.
+
+    Hours without accidents are not filled in, and a missing weekday is a value of its own. `time_id` follows
+    the order of first appearance.
+    """
     times = build_dimension(accident_times(read_table(spark, data_dir, "accidents")), TIME.names, "seq", TIME.key)
     return write_table(times.select(TIME.key, *TIME.names), files.join(files.output_folder(spark, output), TIME.table))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all accidents dense ids in time order, continuing after the warehouse's highest."""
+    """Give all accidents dense ids in time order, continuing after the warehouse's highest.
+
+    This does the work of a database's counter without passing the rows through one place. Returns `seq`,
+    `crash_time` and `id_fact`. Accidents without a valid time come last, and ties go by `seq`.
+    """
     first_id = next_id(read_stored(spark, data_dir, "stored_facts"), "id_fact")
-    dated = spread(read_table(spark, data_dir, "accidents").select("seq", "crash_date"), "seq")
-    timed = dated.select("seq", parse_timestamp("crash_date").alias("crash_time"))
+    accidents = spread(read_table(spark, data_dir, "accidents"), "seq")
+    timed = accidents.select("seq", parse_timestamp("crash_date").alias("crash_time"))
     return number_rows(timed, [F.asc_nulls_last("crash_time"), "seq"], "id_fact", first_id)
 
 
 def insert_absent_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the accidents' unseen labels to a copy of the stored ones in `labels`, keeping every id."""
+    """Add the accidents' unseen labels to a copy of the stored ones in `labels`, keeping every id.
+
+    Facts that were loaded earlier stay valid, and a second run adds nothing. Returns the whole table, with
+    `is_new` on the added rows.
+    """
     incoming = labels_in_use(read_table(spark, data_dir, "accidents"))
     path = files.join(files.output_folder(spark, output), "labels")
     return extend_copy(read_stored(spark, data_dir, "stored_labels"), path, incoming, ["dim_name", "label_text"], "seq")
 
 
 def insert_absent_roads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the map's unseen roads to a copy of the stored ones in `roads`, keeping every id."""
+    """Add the map's unseen roads to a copy of the stored ones in `roads`, keeping every id.
+
+    A known name with a changed attribute is a new row rather than an update, so old facts keep the road as it
+    was. Returns the whole table, with `is_new` on the added rows.
+    """
     incoming = mapped_roads(read_table(spark, data_dir, "ways"))
     path = files.join(files.output_folder(spark, output), "roads")
     return extend_copy(read_stored(spark, data_dir, "stored_roads"), path, incoming, ROAD.names, "way_id")

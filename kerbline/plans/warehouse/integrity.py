@@ -5,69 +5,95 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.columns import stack_columns, union_all
+from kerbline.operators.columns import union_all
 from kerbline.plans.warehouse.model import DIMENSIONS, FACT_TABLE, KEYS, STORED_TABLES, Star, read_stored, stored_star
 from kerbline.sources.tables import literal_table
 
+_LIMITED_TEXTS = [(dimension, each) for dimension in DIMENSIONS for each in dimension.attributes if each.max_length]
+
 
 def find_violations(
     star: Star, dimension_tables: Mapping[str, DataFrame] | None = None, fact_table: str = FACT_TABLE
 ) -> DataFrame:
     """The `violations` per `check_name` and `subject`, zeros included.
 
-    The checks are duplicate_id, duplicate_natural_key, null_key, orphan_key and too_long.
     `dimension_tables` are the stored tables, each with its id first, where they are not simply the
     star's seven dimensions.
     """
-    tables = dimension_tables or {dimension.table: star.dimensions[dimension] for dimension in DIMENSIONS}
-    ids = {name: table.select(table.columns[0]).toDF("id") for name, table in {**tables, fact_table: star.facts}.items()}
-    natural_keys = {name: table.drop(table.columns[0]) for name, table in tables.items()}
-    limited = [(dimension, each) for dimension in DIMENSIONS for each in dimension.attributes if each.max_length]
-    long_texts = [
-        star.dimensions[dimension]
-        .where(f"char_length({attribute.name}) > {attribute.max_length}")
-        .selectExpr("'too_long' AS check_name", f"'{attribute.name}' AS subject", "1L AS violations")
-        for dimension, attribute in limited
-    ]
+    dimensions = dimension_tables or {dimension.table: star.dimensions[dimension] for dimension in DIMENSIONS}
+    tables = {**dimensions, fact_table: star.facts}
     subjects = {
-        "duplicate_id": ids,
-        "duplicate_natural_key": natural_keys,
+        "duplicate_id": tables,
+        "duplicate_natural_key": dimensions,
         "null_key": KEYS,
         "orphan_key": KEYS,
-        "too_long": [attribute.name for _, attribute in limited],
+        "too_long": [attribute.name for _, attribute in _LIMITED_TEXTS],
     }
     zeros = literal_table(
         star.facts.sparkSession,
         [(check, subject, 0) for check, names in subjects.items() for subject in names],
         "check_name string, subject string, violations bigint",
     )
-    found = [_repeats("duplicate_id", ids), _repeats("duplicate_natural_key", natural_keys), _broken_keys(star)]
-    return (
-        union_all([zeros, *found, *long_texts]).groupBy("check_name", "subject").agg(F.sum("violations").alias("violations"))
-    )
+    found = [zeros, _repeated_ids(tables), _repeated_members(dimensions), _broken_keys(star), _long_texts(star)]
+    return union_all(found).groupBy("check_name", "subject").agg(F.sum("violations").alias("violations"))
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the violations of the stored warehouse's key, uniqueness and length constraints."""
+    """Count the violations of the stored warehouse's key, uniqueness and length constraints.
+
+    Files enforce no constraints, so this shows whether reports can trust the copy. Returns the `violations`
+    per `check_name` and `subject`, zeros included:
+
+        duplicate_id           per table, the rows that repeat an id
+        duplicate_natural_key  per dimension table, the rows that repeat all other columns, nulls equal
+        null_key, orphan_key   per fact key, the facts without one, and with one that its dimension lacks
+        too_long               per text attribute, the rows that a database column could not hold
+    """
     *dimensions, facts = STORED_TABLES
     tables = {name: read_stored(spark, data_dir, name) for name in dimensions}
     return find_violations(stored_star(spark, data_dir), tables, facts)
 
 
-def _repeats(check: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The surplus copies of each repeated row of the tables, all in one shuffle."""
-    rows = union_all(table.selectExpr(f"'{name}' AS subject", "*") for name, table in tables.items())
-    copies = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("violations"))
-    return copies.where("violations > 0").selectExpr(f"'{check}' AS check_name", "subject", "violations")
+def _repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that repeat an id. Each id is a bit in a 64-bit word, so consecutive ids shuffle 64 to a row."""
+    ids = union_all(
+        table.selectExpr(f"'{name}' AS subject", f"{table.columns[0]} AS id") for name, table in tables.items()
+    )
+    distinct_ids = "coalesce(bit_count(bit_or(shiftleft(1L, INT(id & 63)))), 1)"
+    return (
+        ids.groupBy("subject", F.shiftright("id", 6))
+        .agg(F.expr(f"count(*) - {distinct_ids} AS violations"))
+        .selectExpr("'duplicate_id' AS check_name", "subject", "violations")
+    )
+
+
+def _repeated_members(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that repeat another in everything but the id, for all tables in one shuffle."""
+    members = union_all(
+        table.selectExpr(f"'{name}' AS subject", *table.columns[1:]) for name, table in tables.items()
+    )
+    copies = members.groupBy(*members.columns).count().where("count > 1")
+    return copies.selectExpr("'duplicate_natural_key' AS check_name", "subject", "count - 1 AS violations")
 
 
 def _broken_keys(star: Star) -> DataFrame:
     """The facts per key value that no dimension row has. One scan counts the values of all seven keys."""
-    used = stack_columns(star.facts, KEYS, "bigint").toDF("subject", "id").groupBy("subject", "id").count()
+    used = star.facts.select(F.posexplode(F.array(*KEYS)).alias("place", "id")).groupBy("place", "id").count()
     known = union_all(
-        members.selectExpr(f"'{dimension.key}' AS subject", f"{dimension.key} AS id")
-        for dimension, members in star.dimensions.items()
+        star.dimensions[dimension].selectExpr(f"{place} AS place", f"{dimension.key} AS id")
+        for place, dimension in enumerate(DIMENSIONS)
+    )
+    return (
+        used.join(known, ["place", "id"], "left_anti")
+        .withColumn("subject", F.get(F.lit(list(KEYS)), "place"))
+        .selectExpr("IF(id IS NULL, 'null_key', 'orphan_key') AS check_name", "subject", "count AS violations")
     )
-    return used.join(known, ["subject", "id"], "left_anti").selectExpr(
-        "IF(id IS NULL, 'null_key', 'orphan_key') AS check_name", "subject", "count AS violations"
+
+
+def _long_texts(star: Star) -> DataFrame:
+    return union_all(
+        star.dimensions[dimension]
+        .where(f"char_length({attribute.name}) > {attribute.max_length}")
+        .selectExpr("'too_long' AS check_name", f"'{attribute.name}' AS subject", "1L AS violations")
+        for dimension, attribute in _LIMITED_TEXTS
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.fields import DATE_PARTS, LABELS
 from kerbline.functions.numbers import flag_to_boolean, nan_to_null
 from kerbline.functions.times import calendar_date, hour_timestamp
-from kerbline.operators.dimensions import build_dimension
+from kerbline.operators.dimensions import absent_members, build_dimension, key_index
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
 from kerbline.operators.staging import concurrently
@@ -107,3 +107,21 @@ def load_warehouse(merged: DataFrame, order: Sequence[str], folder: str, drop_un
     if any(finding["check_name"] != "too_long" for finding in findings):
         raise IntegrityError(f"the warehouse in {folder} breaks its key constraints: {findings}")
     return star
+
+
+def append_rows(warehouse: Warehouse, rows: DataFrame, load: str) -> None:
+    """Append rows from `number_accepted` as the facts of a load, first adding the dimension rows they need.
+
+    Stored rows never change. A second attempt finds its dimension rows present and replaces its own facts.
+    """
+    indexes = concurrently(rows.sparkSession, *(partial(_extended_index, warehouse, each, rows) for each in DIMENSIONS))
+    warehouse.add_facts(fact_table(rows, dict(zip(DIMENSIONS, indexes))), load)
+
+
+def _extended_index(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """Add the rows' unseen members to a dimension, and return the id of each of its combinations."""
+    members = warehouse.members(dimension)
+    additions = absent_members(members, rows, dimension.names, "id_fact", dimension.key)
+    if not additions.isEmpty():
+        warehouse.add_members(dimension, additions)
+    return key_index(members.unionByName(additions), dimension.names, dimension.key).drop("matches")

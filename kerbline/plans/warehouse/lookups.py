@@ -16,16 +16,24 @@ from kerbline.sources.tables import read_table
 
 
 def lookup_label_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each accident's five labels by their stored ids, leaving out accidents with an unknown one."""
+    """Replace each accident's five labels by their ids in the stored dimensions.
+
+    Returns `seq`, the five keys and `num_units`. An accident with a blank or unknown label is left out;
+    `insert_absent_labels` adds the unknown ones.
+    """
     labels = read_stored(spark, data_dir, "stored_labels").where("label_text IS NOT NULL")
     indexes = split_labels(key_index(labels, ["dim_name", "label_text"], "label_id"))
-    accidents = spread(read_table(spark, data_dir, "accidents").select("seq", "num_units", *LABELS), "seq")
+    accidents = spread(read_table(spark, data_dir, "accidents"), "seq")
     keyed = with_keys(accidents.withColumns(clean_labels(LABELS)), indexes, ["seq"])
     return keyed.select("seq", *(dimension.key for dimension in indexes), "num_units")
 
 
 def lookup_road_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each message's stored road by all six attributes, and count the roads that match."""
+    """Find each message's stored road by all six attributes, with null matching only null.
+
+    Returns each `message_id` that has a match, with the `road_id` and the number of `matches`. More than one
+    shows that the dimension holds the road twice.
+    """
     index = key_index(without_nan(read_stored(spark, data_dir, "stored_roads")), ROAD.names, ROAD.key)
     fields = ("road_name", "highway", "surface", "maxspeed_kmh", "lit_bin", "oneway_bin")
     rows = decode_messages(message_archive(spark, data_dir).read(), fields).withColumns(road_attributes())
@@ -33,7 +41,11 @@ def lookup_road_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_time_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each accident's row in the stored time dimension and rebuild its time to the hour."""
+    """Find each accident's row in the stored time dimension and rebuild its time to the hour.
+
+    The day comes from `crash_date`; hour and weekday are the reported ones. Returns `seq`, `time_id` and
+    `hour_time` for the accidents that have a match.
+    """
     index = key_index(read_stored(spark, data_dir, "stored_times"), TIME.names, TIME.key)
     keyed = with_keys(accident_times(read_table(spark, data_dir, "accidents")), {TIME: index}, ["seq"])
     return keyed.select("seq", TIME.key, hour_timestamp(*DATE_PARTS, "crash_hour").alias("hour_time"))

@@ -37,7 +37,8 @@ def warehouse_repair(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
     survivors = {each: members.where(f"{each.key} = new_{each.key}") for each, members in merged.items()}
-    Warehouse(spark, files.join(folder, "repaired_warehouse")).replace(Star(survivors, facts.where("status != 'broken'")))
+    repaired = Star(survivors, facts.where("status != 'broken'"))
+    Warehouse(spark, files.join(folder, "repaired_warehouse")).replace(repaired)
     write_table(facts.where("status = 'broken'").drop("status"), files.join(folder, "broken_facts"))
     return facts
 

@@ -12,8 +12,10 @@ WITH accepted AS (
            min(id_fact) OVER (PARTITION BY traffic_control_device) AS first_control,
            min(id_fact) OVER (PARTITION BY first_crash_type) AS first_type,
            min(id_fact) OVER (PARTITION BY prim_contributory_cause) AS first_cause,
-           min(id_fact) OVER (PARTITION BY road_name, highway, surface, maxspeed_kmh, lit_bin, oneway_bin) AS first_road,
-           min(id_fact) OVER (PARTITION BY crash_year, crash_month_num, crash_day, crash_hour, crash_day_of_week) AS first_time
+           min(id_fact) OVER (PARTITION BY road_name, highway, surface, maxspeed_kmh, lit_bin, oneway_bin)
+               AS first_road,
+           min(id_fact) OVER (PARTITION BY crash_year, crash_month_num, crash_day, crash_hour, crash_day_of_week)
+               AS first_time
     FROM accepted
 )
 SELECT id_fact, make_timestamp(crash_year, crash_month_num, crash_day, crash_hour, 0, 0) AS crash_date, num_units,

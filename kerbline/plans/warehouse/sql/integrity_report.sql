@@ -11,13 +11,16 @@ WITH kinds(subject, dim_name, max_length) AS (
         injury_severity_id, weather_id, traffic_control_id, crash_type_id, cause_id, road_id, time_id)))
     ANTI JOIN known USING (subject, id)
 )
-SELECT 'orphan_key' AS check_name, subject, count(id) AS violations FROM kinds LEFT JOIN broken USING (subject) GROUP BY subject
-UNION ALL SELECT 'null_key', subject, count(id_fact) - count(id) FROM kinds LEFT JOIN broken USING (subject) GROUP BY subject
+SELECT 'orphan_key' AS check_name, subject, count(id) AS violations
+FROM kinds LEFT JOIN broken USING (subject) GROUP BY subject
+UNION ALL SELECT 'null_key', subject, count(id_fact) - count(id)
+          FROM kinds LEFT JOIN broken USING (subject) GROUP BY subject
 UNION ALL SELECT 'duplicate_id', 'stored_labels', count(*) - count(DISTINCT label_id) FROM stored_labels
 UNION ALL SELECT 'duplicate_id', 'stored_roads', count(*) - count(DISTINCT road_id) FROM stored_roads
 UNION ALL SELECT 'duplicate_id', 'stored_times', count(*) - count(DISTINCT time_id) FROM stored_times
 UNION ALL SELECT 'duplicate_id', 'stored_facts', count(*) - count(DISTINCT id_fact) FROM stored_facts
-UNION ALL SELECT 'duplicate_natural_key', 'stored_labels', count(*) - count(DISTINCT (dim_name, label_text)) FROM stored_labels
+UNION ALL SELECT 'duplicate_natural_key', 'stored_labels', count(*) - count(DISTINCT (dim_name, label_text))
+          FROM stored_labels
 UNION ALL
 SELECT 'duplicate_natural_key', 'stored_roads',
        count(*) - count(DISTINCT (road_name, highway_type, surface, maxspeed_kmh, lit, oneway))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.columns import union_all
+from kerbline.operators.dimensions import next_id
 from kerbline.operators.staging import concurrently
 from kerbline.plans.warehouse.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, Dimension, Star, stored_star
 from kerbline.sources import files
@@ -42,7 +43,7 @@ class Warehouse:
 
     def add_facts(self, facts: DataFrame, load: str) -> None:
         """Store the facts of the named load, in place of any that an earlier attempt at it left."""
-        typed = facts.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in FACT_COLUMNS.items()))
+        typed = facts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items()))
         typed.withColumn("crash_year", F.year("crash_date")).write.mode("overwrite").options(
             **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         ).parquet(self._load(load), partitionBy="crash_year")
@@ -53,13 +54,17 @@ class Warehouse:
         return stored.toDF(dimension.key, *dimension.names)
 
     def facts(self) -> DataFrame:
-        """The fact table, with the `load` of each row."""
+        """The fact table, with the `load` and `crash_year` of each row. Filters on these skip files."""
         schema = schema_of(FACT_COLUMNS | {"load": "string", "crash_year": "int"})
-        return self.spark.read.schema(schema).parquet(self._table(FACT_TABLE)).drop("crash_year")
+        return self.spark.read.schema(schema).parquet(self._table(FACT_TABLE))
+
+    def first_id_of(self, load: str) -> int:
+        """The id for the first fact of a load: one above those of all other loads."""
+        return next_id(self.facts().where(F.col("load") != load), "id_fact")
 
     def read(self) -> Star:
         """All tables as they are now."""
-        return Star({dimension: self.members(dimension) for dimension in DIMENSIONS}, self.facts().drop("load"))
+        return Star({each: self.members(each) for each in DIMENSIONS}, self.facts().select(*FACT_COLUMNS))
 
     def sizes(self) -> dict[str, tuple[int, int | None]]:
         """Each table's number of rows and highest id."""
@@ -85,3 +90,11 @@ def open_star(spark: SparkSession, folder: str, by_id_alone: bool = True) -> Sta
     """The `warehouse` that a load left in the folder, or else the folder's stored copy of one."""
     warehouse = Warehouse(spark, files.join(folder, "warehouse"))
     return warehouse.read() if warehouse.is_filled() else stored_star(spark, folder, by_id_alone)
+
+
+def working_copy(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
+    """The `warehouse` in a folder, which on first use is filled from the stored one in `data_dir`."""
+    warehouse = Warehouse(spark, files.join(folder, "warehouse"))
+    if not warehouse.is_filled():
+        warehouse.replace(stored_star(spark, data_dir))
+    return warehouse

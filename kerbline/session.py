@@ -1,6 +1,8 @@
-"""A Spark session with settings that suit the library. Any other session works too."""
+"""A Spark session with settings that suit the library. Any other classic session works too."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,19 +10,20 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression makes building a plan ten times slower.
+    # The jobs share many stages, and the default cache of compiled code is smaller than one large job.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Some streams remember every row id they have seen, which must not be held on the heap.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
 }
 
-LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+_settings_lock = threading.Lock()
 
 
 def get_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,8 +31,6 @@ def get_session(cores: int | None = None, settings: Mapping[str, str] | None = N
     builder = SparkSession.builder.appName("kerbline").config(map=SETTINGS)
     if cores:
         builder.master(f"local[{cores}]").config(map=LOCAL_SETTINGS).config("spark.sql.shuffle.partitions", cores)
-    else:
-        builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
@@ -37,3 +38,23 @@ def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings for which the session has no value of its own."""
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

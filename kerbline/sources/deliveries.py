@@ -16,10 +16,12 @@ from kerbline.sources.csv_files import with_position
 
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_text string"
 
+_LINE_KIND = "CASE WHEN line_text = '' THEN 'empty' WHEN array_size(fields) <= width THEN 'record' ELSE 'malformed' END"
+
 
 def lines_of_files(text: DataFrame) -> DataFrame:
     """The lines table of real files, given `spark.read.text(...)` of them. `file_id` is a hash of the path."""
-    lines = text.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.col("value").alias("line_text"), "_metadata")
+    lines = text.selectExpr("xxhash64(_metadata.file_path) AS file_id", "value AS line_text", "_metadata")
     return with_position(lines, "line_id").drop("_metadata")
 
 
@@ -38,7 +40,8 @@ class Deliveries:
         self.files = materialize(
             lines.groupBy("file_id")
             .agg(F.min(F.struct("line_id", "line_text")).alias("header"))
-            .select("file_id", F.col("header.line_id").alias("header_id"), F.coalesce(names, F.array()).alias("columns"))
+            .withColumns({"header_id": F.col("header.line_id"), "columns": F.coalesce(names, F.array())})
+            .drop("header")
             .withColumn("missing_columns", F.array_except(F.lit(sorted(required)), "columns"))
             .withColumn("accepted", F.size("missing_columns") == 0)
         )
@@ -53,12 +56,11 @@ class Deliveries:
         layouts = self.files.select(
             "file_id", "header_id", "accepted", F.size("columns").alias("width"), places.alias("places")
         )
-        kind = "CASE WHEN line_text = '' THEN 'empty' WHEN array_size(fields) <= width THEN 'record' ELSE 'malformed' END"
         return (
             skew_join(self._lines, layouts, ["file_id"], left_id=["line_id"])
             .where("line_id != header_id")
             .withColumn("fields", computed_once(csv_fields.split_line("line_text")))
-            .withColumn("kind", F.expr(kind))
+            .withColumn("kind", F.expr(_LINE_KIND))
         )
 
     def records(self) -> DataFrame:
@@ -84,7 +86,8 @@ class Deliveries:
         measured = (
             self.body_lines()
             .where("kind = 'record'")
-            .selectExpr("file_id", "posexplode(concat(fields, array_repeat('', width - size(fields)))) AS (index, field)")
+            .selectExpr("file_id", "concat(fields, array_repeat('', width - size(fields))) AS padded")
+            .select("file_id", F.posexplode("padded").alias("index", "field"))
             .withColumn("value", csv_fields.field_value("field"))
             .groupBy("file_id", "index")
             .agg(csv_fields.inferred_type("value").alias("inferred_type"), F.expr("count_if(value IS NULL) AS nulls"))

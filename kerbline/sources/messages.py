@@ -21,6 +21,16 @@ _REASON = """
     END
 """
 
+_JSON_TYPE = """
+    CASE WHEN opening = '"' THEN 'string'
+         WHEN opening = '{' THEN 'object'
+         WHEN opening = '[' THEN 'array'
+         WHEN opening IN ('t', 'f') THEN 'boolean'
+         WHEN opening = 'n' THEN 'null'
+         ELSE 'number'
+    END
+"""
+
 
 def message_archive(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The topic that a data folder holds as `accident_messages`."""
@@ -38,6 +48,17 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return with_document(texts, "message").withColumn("reason", F.expr(_REASON)).drop("is_object")
 
 
+def message_members(messages: DataFrame) -> DataFrame:
+    """One row of `sent_at`, `field` and `json_type` for every member of every usable message."""
+    return (
+        check_messages(messages)
+        .where("reason IS NULL")
+        .selectExpr("sent_at", "explode(CAST(document AS MAP<STRING, VARIANT>)) AS (field, member)")
+        .selectExpr("sent_at", "field", "left(to_json(member), 1) AS opening")
+        .selectExpr("sent_at", "field", f"{_JSON_TYPE} AS json_type")
+    )
+
+
 def decode_messages(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
     """`message_id`, `sent_at` and the named fields of each usable message, from a batch or a stream."""
     types = {name: MESSAGE_FIELDS[name] for name in fields}

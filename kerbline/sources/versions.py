@@ -40,7 +40,9 @@ class BatchTable:
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
-        return reader.option("basePath", self._path).parquet(*map(self._folder, batches)) if batches else reader.parquet()
+        if batches:
+            reader = reader.option("basePath", self._path)
+        return reader.parquet(*map(self._folder, batches))
 
     def _discard_before(self, batch_id: int) -> None:
         """Remove the superseded batches that this object created. Those of earlier runs are left alone."""

@@ -26,14 +26,10 @@ class MessageLog(StreamJob):
     """
 
     def __init__(self, messages: DataFrame, target: str, indexed: Sequence[str] = ()):
-        checked = with_members(check_messages(messages), dict.fromkeys(indexed, "bigint")).withColumns(
-            {
-                "members": F.expr("size(try_variant_get(document, '$', 'map<string, binary>'))"),
-                "payload": F.expr("IF(reason IS NULL, NULL, payload)"),
-            }
-        )
-        super().__init__(checked.drop("document"), target)
-        logged = checked.select("message_id", "sent_at", "message", "members", *indexed)
+        checked = with_members(check_messages(messages), dict.fromkeys(indexed, "bigint")).drop("document")
+        # A usable message is kept as text, so its bytes need not be carried along as well.
+        super().__init__(checked.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)")), target)
+        logged = checked.select("message_id", "sent_at", "message", *indexed)
         self._log = BatchTable(self.spark, self.path("log"), logged.schema)
         self.rejects = BatchTable(self.spark, self.path("rejects"), checked.select(*_REJECT_COLUMNS).schema)
 
@@ -80,7 +76,7 @@ def first_deliveries(messages: DataFrame, target: str) -> AppendJob:
     firsts = arrived.groupBy("row_id", F.expr("IF(row_id IS NULL, message_id, NULL) AS lone_id")).agg(
         F.min(F.struct(*rows.columns)).alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new")
     )
-    return AppendJob(firsts.where("is_new").select("first.*"), target, "rows")
+    return AppendJob(firsts.where("is_new").select("first.*"), target, "rows", large_state=True)
 
 
 def current_rows(messages: DataFrame, target: str) -> UpsertJob:
@@ -95,13 +91,16 @@ def current_rows(messages: DataFrame, target: str) -> UpsertJob:
             F.count("*").alias("versions"),
         )
     )
-    return UpsertJob(latest.select("row_id", "first_message_id", "versions", "latest.*"), target, "rows", ["row_id"])
+    rows = latest.select("row_id", "first_message_id", "versions", "latest.*")
+    return UpsertJob(rows, target, "rows", ["row_id"], large_state=True)
 
 
 def stream_append_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append every usable archived message to a log, across a stop and a restart of the consumer.
 
-    The archive is replayed into `topic` in two halves, and a new consumer catches up after each.
+    This is a recovery drill: the archive is replayed into `topic` in two halves, and a new consumer catches
+    up after each. Returns the log: each `message_id` once, with `sent_at`, the `message` and its number of
+    `members`.
     """
     folder = files.output_folder(spark, output)
     archived = message_archive(spark, data_dir).read()
@@ -111,17 +110,25 @@ def stream_append_log(spark: SparkSession, data_dir: str, output: str | None = N
         if not is_complete(spark, files.join(topic.path, half)):
             write_table(archived.where(condition), files.join(topic.path, half))
         consumer = MessageLog(topic.subscribe(), folder).catch_up()
-    return consumer.read()
+    return consumer.read().withColumn("members", F.size(F.array_distinct(F.json_object_keys("message"))))
 
 
 def stream_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode the JSON message stream into typed merged rows, skipping broken messages."""
+    """Decode the JSON message stream into typed merged rows, skipping broken messages.
+
+    A field that is absent or of the wrong type is null and leaves the others intact. Returns `message_id`,
+    the sender's `row_id` and the merged fields.
+    """
     job = decoded_rows(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read()
 
 
 def stream_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the messages that cannot be used, each with a reason."""
+    """Quarantine the messages that cannot be used, with their original bytes, so that the sender can be told.
+
+    Returns `message_id`, `sent_at`, `payload_bytes` and the `reason`: empty, bad_utf8, bad_json or
+    not_object.
+    """
     job = rejected_messages(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read().drop("payload")
 
@@ -129,7 +136,8 @@ def stream_rejects(spark: SparkSession, data_dir: str, output: str | None = None
 def stream_replay_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop the messages that a rerun of the sender repeats, passing each merged row on once.
 
-    An archive's files are in no order, so its backlog is taken as one batch, which `message_id` orders.
+    Returns the main fields of the first message of every `row_id`, and of every message without one. An
+    archive's files are in no order, so its backlog is taken as one batch, which `message_id` orders.
     """
     messages = message_archive(spark, data_dir).subscribe(limit_batches=False)
     job = first_deliveries(messages, files.output_folder(spark, output))
@@ -137,6 +145,10 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_latest_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert resent rows into a table of current rows, so that a later message replaces an earlier one."""
+    """Upsert resent rows into a table of current rows, so that a later message replaces an earlier one.
+
+    Returns per `row_id` the main fields of its latest message, its `first_message_id` and its number of
+    `versions`.
+    """
     job = current_rows(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read().select("row_id", "message_id", "first_message_id", "versions", *_SUMMARY_FIELDS)

@@ -100,7 +100,11 @@ def running_panels(messages: DataFrame, target: str) -> UpsertJob:
 
 
 def live_summary(spark: SparkSession, data_dir: str, output: str | None = None, size: int = WINDOW_SIZE) -> DataFrame:
-    """Consume and log the messages, and keep eight frequency panels over the latest 500."""
+    """Consume and log the messages, and keep eight frequency panels over the latest 500.
+
+    Writes `log` and `rejects`, and after each batch `window`, `panels` and `last_rows`. Returns the panels as
+    rows of `panel`, `value` and `n`; the panel `messages` gives the size of the window.
+    """
     job = LiveSummary(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output), size)
     return job.catch_up().panels.read()
 
@@ -108,7 +112,11 @@ def live_summary(spark: SparkSession, data_dir: str, output: str | None = None,
 def etl_to_live_panels(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = WINDOW_SIZE
 ) -> DataFrame:
-    """Merge the raw inputs, publish the rows to `topic` once, consume them and show the dashboard's counts."""
+    """Merge the raw inputs, publish the rows to `topic` once, consume them and show the dashboard's counts.
+
+    Many tasks publish at once, so the latest rows are those with the highest `seq` and `point_id` rather than
+    the last to arrive. Returns the panels as `live_summary` does.
+    """
     folder = files.output_folder(spark, output)
     topic = FolderTopic(spark, files.join(folder, "topic"))
     publish_rows(draw_and_join_roads(*read_merge_inputs(spark, data_dir)), topic, "merged")
@@ -116,7 +124,11 @@ def etl_to_live_panels(
 
 
 def stream_last_n(spark: SparkSession, data_dir: str, output: str | None = None, size: int = WINDOW_SIZE) -> DataFrame:
-    """Keep a snapshot of the latest 500 messages and mark the last 100, which the dashboard lists."""
+    """Keep a snapshot of the latest 500 messages and mark the last 100, which the dashboard lists.
+
+    The snapshot in `window` has all fields. Returns the main ones, with each message's `position` from the
+    oldest and `in_table` for the listed ones.
+    """
     job = LatestMessages(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output), size)
     window = job.catch_up().read()
     listed = F.col("position") > window.count() - LISTED_ROWS
@@ -126,6 +138,9 @@ def stream_last_n(spark: SparkSession, data_dir: str, output: str | None = None,
 
 
 def stream_running_panels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the dashboard's eight frequency panels over every message ever received."""
+    """Keep the dashboard's eight frequency panels over every message ever received.
+
+    Returns `panel`, `value`, its count `n`, and the `last_message_id` that had it.
+    """
     job = running_panels(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read()

@@ -12,6 +12,8 @@ from kerbline.sources.tables import schema_of, stream_table, table_path
 from kerbline.sources.versions import BatchTable
 from kerbline.streaming.jobs import StreamJob
 
+_REFUSAL_SCHEMA = "file_id bigint, missing_columns array<string>"
+
 
 class LineIngest(StreamJob):
     """Appends the cleaned records of arriving files to `accidents`.
@@ -25,11 +27,12 @@ class LineIngest(StreamJob):
         columns = {"line_id": "bigint", "file_id": "bigint", "crash_time": "timestamp_ntz", **REQUIRED_COLUMNS}
         self._accidents = BatchTable(self.spark, self.path("accidents"), schema_of(columns))
         self.quarantine = BatchTable(self.spark, self.path("quarantine"), f"{LINES_SCHEMA}, reason string")
-        self.refused_files = BatchTable(self.spark, self.path("refused_files"), "file_id bigint, missing_columns array<string>")
+        self.refused_files = BatchTable(self.spark, self.path("refused_files"), _REFUSAL_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = Deliveries(batch, REQUIRED_COLUMNS)
-        cleaned = deliveries.records().withColumns({"crash_time": parse_timestamp("crash_date"), **clean_labels(LABELS)})
+        records = deliveries.records()
+        cleaned = records.withColumns({"crash_time": parse_timestamp("crash_date"), **clean_labels(LABELS)})
         concurrently(
             batch.sparkSession,
             lambda: self._accidents.write(cleaned, batch_id),
@@ -52,7 +55,11 @@ class FileIngest(LineIngest):
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest the delivered accident files as a stream: check, clean and append each file once."""
+    """Ingest the delivered accident files as a stream: check, clean and append each file once.
+
+    A bad file or line is set aside and never stops the stream. Returns each record's `line_id` and `file_id`,
+    its parsed `crash_time`, its five cleaned labels and `num_units`.
+    """
     # A delivery may span several Parquet files, so all that have arrived go into one batch.
     lines = stream_table(spark, table_path(data_dir, "accident_lines"), LINES_SCHEMA, limit_batches=False)
     job = LineIngest(lines, files.output_folder(spark, output))

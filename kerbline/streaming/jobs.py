@@ -7,21 +7,33 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.session import session_defaults
 from kerbline.sources import files
 from kerbline.sources.versions import BatchTable, KeyedTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A checkpointed query that hands each micro-batch to `process`.
 
     After a stop Spark may hand over the last batch again, so `process` must be repeatable. If the
-    stream aggregates, a batch holds the groups that changed.
+    stream aggregates, a batch holds the groups that changed. `large_state` says that its state grows
+    with the traffic; it is then kept in RocksDB rather than on the heap, unless the session names a store.
     """
 
-    def __init__(self, stream: DataFrame, target: str):
+    def __init__(self, stream: DataFrame, target: str, large_state: bool = False):
         self.spark = stream.sparkSession
         self._stream = stream
         self._target = target
+        self._large_state = large_state
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +47,8 @@ class StreamJob(ABC):
         """Start the query, with a batch every `interval` (like `10 seconds`), or else until it has caught up."""
         writer = self._stream.writeStream.outputMode("update").foreachBatch(self._process_and_tidy)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", self.path("_checkpoint")).start()
+        with session_defaults(self.spark, _STATE_ON_DISK if self._large_state else {}):
+            return writer.trigger(**trigger).option("checkpointLocation", self.path("_checkpoint")).start()
 
     def catch_up(self) -> Self:
         """Process everything that has arrived, then stop."""
@@ -54,8 +67,8 @@ class StreamJob(ABC):
 class AppendJob(StreamJob):
     """Appends the rows of a stream to a table, each exactly once."""
 
-    def __init__(self, stream: DataFrame, target: str, table: str):
-        super().__init__(stream, target)
+    def __init__(self, stream: DataFrame, target: str, table: str, large_state: bool = False):
+        super().__init__(stream, target, large_state)
         self._table = BatchTable(self.spark, self.path(table), stream.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,8 +81,8 @@ class AppendJob(StreamJob):
 class UpsertJob(StreamJob):
     """Keeps a table of the current result of a streaming aggregation by `key`."""
 
-    def __init__(self, stream: DataFrame, target: str, table: str, key: Sequence[str]):
-        super().__init__(stream, target)
+    def __init__(self, stream: DataFrame, target: str, table: str, key: Sequence[str], large_state: bool = False):
+        super().__init__(stream, target, large_state)
         self._table = KeyedTable(self.spark, self.path(table), stream.schema, key)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -40,7 +40,7 @@ class RoadEpisodes(StreamJob):
             .groupBy("road_name", "hour")
             .count()
         )
-        super().__init__(hourly, target)
+        super().__init__(hourly, target, large_state=True)
         self._gap = f"{gap_hours} hours 1 second"
         self._hours = KeyedTable(self.spark, self.path("road_hours"), hourly.schema, ["road_name", "hour"])
         schema = "road_name string, first_time timestamp_ntz, last_time timestamp_ntz, accident_count bigint"
@@ -52,7 +52,11 @@ class RoadEpisodes(StreamJob):
             self._hours.read()
             .join(touched, "road_name", "left_semi")
             .groupBy("road_name", F.session_window("hour", self._gap))
-            .agg(F.min("hour").alias("first_time"), F.max("hour").alias("last_time"), F.sum("count").alias("accident_count"))
+            .agg(
+                F.min("hour").alias("first_time"),
+                F.max("hour").alias("last_time"),
+                F.sum("count").alias("accident_count"),
+            )
         )
         self._episodes.write(episodes.where("accident_count >= 2").drop("session_window"), batch_id)
 
@@ -69,7 +73,7 @@ class RoadClassCounts(StreamJob):
     def __init__(self, accidents: DataFrame, ways: DataFrame, target: str, radius_m: float = DEFAULT_RADIUS_M):
         super().__init__(accidents.select(*SPOT, "most_severe_injury", "num_units"), target)
         roads = only_roads(ways)
-        self._index = WayIndex(roads, radius_m)
+        self._index = WayIndex(roads, radius_m).store()
         self._classes = roads.select("way_id", *pick_tags(["highway"]))
         schema = "highway string, most_severe_injury string, accident_count bigint, units bigint"
         self._counts = Snapshots(self.spark, self.path("counts"), schema)
@@ -96,24 +100,36 @@ class RoadClassCounts(StreamJob):
 
 def tag_cache(responses: DataFrame, target: str) -> UpsertJob:
     """Keeps in `tags` each road point's newest good lookup response, in whatever order they arrive."""
-    return UpsertJob(newest_tags(responses), target, "tags", ["point_id"])
+    return UpsertJob(newest_tags(responses), target, "tags", ["point_id"], large_state=True)
 
 
 def stream_road_episodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Detect runs of accidents that follow each other on the same road within six hours."""
+    """Detect runs of accidents that follow each other on the same road within six hours.
+
+    Such a run points to a passing cause, like ice or road works. Resent rows count once. Returns every run of
+    two or more with its `road_name`, `first_time`, `last_time` and `accident_count`.
+    """
     job = RoadEpisodes(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read()
 
 
 def stream_tag_cache(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a table of each road point's newest good tags as lookup responses arrive out of order."""
+    """Keep a table of each road point's newest good tags as lookup responses arrive out of order.
+
+    Failed, repeated and older responses change nothing. Returns per `point_id` the `response_id`,
+    `fetched_at` and the five road tags.
+    """
     path = table_path(data_dir, "tag_responses")
     responses = spread(stream_table(spark, path), "response_id", files.size(spark, path))
     return tag_cache(responses, files.output_folder(spark, output)).catch_up().read()
 
 
 def stream_road_class_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match arriving accidents to the map and keep live counts per road class and injury."""
+    """Match arriving accidents to the map and keep live counts per road class and injury.
+
+    Returns `highway`, `most_severe_injury`, `accident_count` and `units`. Accidents without a road nearby
+    count under a null class.
+    """
     (ways,) = read_inputs(spark, data_dir, "ways")
     accidents = stream_table(spark, table_path(data_dir, "accidents"))
     return RoadClassCounts(accidents, ways, files.output_folder(spark, output)).catch_up().read()

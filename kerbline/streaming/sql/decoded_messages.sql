@@ -1,6 +1,7 @@
 -- uses: checked_messages
 WITH usable AS (
-    SELECT message_id, sent_at, CASE WHEN reason IS NULL THEN message END AS message FROM checked_messages WHERE reason IS NULL
+    SELECT message_id, sent_at, CASE WHEN reason IS NULL THEN message END AS message
+    FROM checked_messages WHERE reason IS NULL
 ), members AS (
     SELECT message_id, sent_at,
            [CASE WHEN json_type(member) = 'VARCHAR' THEN member ->> '$' END
@@ -22,6 +23,7 @@ SELECT message_id, wholes[1] AS row_id, ints[2] AS crash_year, ints[3] AS crash_
        texts[5] AS most_severe_injury, ints[7] AS num_units, texts[6] AS lighting_condition, texts[7] AS alignment,
        texts[8] AS road_name, texts[9] AS highway, texts[10] AS surface, texts[11] AS lit, texts[12] AS oneway,
        texts[13] AS maxspeed, maxspeed_kmh, ints[8] AS lit_bin, ints[9] AS oneway_bin, sent_at,
-       CASE WHEN crash_year BETWEEN 1 AND 9999 THEN try(make_date(crash_year, crash_month_num, crash_day)) END AS accident_day,
+       CASE WHEN crash_year BETWEEN 1 AND 9999 THEN try(make_date(crash_year, crash_month_num, crash_day))
+       END AS accident_day,
        CASE WHEN crash_hour BETWEEN 0 AND 23 THEN accident_day + to_hours(crash_hour) END AS hour_time
 FROM members

@@ -13,7 +13,7 @@ from kerbline.functions.numbers import total
 from kerbline.functions.times import calendar_date
 from kerbline.operators.sketches import distinct_estimate
 from kerbline.sources import files
-from kerbline.sources.messages import check_messages, decode_messages, message_archive
+from kerbline.sources.messages import MESSAGE_FIELDS, check_messages, decode_messages, message_archive, message_members
 from kerbline.streaming.jobs import UpsertJob
 
 
@@ -35,10 +35,13 @@ def feed_health(messages: DataFrame, target: str, length: str = "10 minutes", st
     windows = (
         check_messages(messages)
         .groupBy(F.window("sent_at", length, step))
-        .agg(F.count("*").alias("messages"), F.count("reason").alias("invalid"), F.sum("payload_bytes").alias("bytes"))
-        .selectExpr(
-            "window.start AS window_start", "messages", "invalid", "invalid / messages AS invalid_share", "bytes AS payload_bytes"
+        .agg(
+            F.count("*").alias("messages"),
+            F.count("reason").alias("invalid"),
+            (F.count("reason") / F.count("*")).alias("invalid_share"),
+            F.sum("payload_bytes").alias("payload_bytes"),
         )
+        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
     return UpsertJob(windows, target, "feed_health", ["window_start"])
 
@@ -57,19 +60,58 @@ def daily_variety(messages: DataFrame, target: str) -> UpsertJob:
     return UpsertJob(days, target, "daily_variety", ["sent_day"])
 
 
+def field_types(messages: DataFrame, target: str) -> UpsertJob:
+    """Keeps in `field_types` each sending day's messages per field and JSON type, and how the decoder takes them."""
+    key = ["sent_day", "field", "json_type"]
+    field, json_type = F.col("field"), F.col("json_type")
+    texts = [name for name, data_type in MESSAGE_FIELDS.items() if data_type == "string"]
+    finding = (
+        F.when(~field.isin(*MESSAGE_FIELDS), "unknown_field")
+        .when(json_type == "null", "missing")
+        .when(json_type == F.when(field.isin(texts), "string").otherwise("number"), "as_declared")
+        .otherwise("wrong_type")
+    )
+    members = message_members(messages).withColumn("sent_day", F.col("sent_at").cast("date"))
+    counts = members.groupBy(*key).agg(F.count("*").alias("messages"))
+    return UpsertJob(counts.withColumn("finding", finding), target, "field_types", key)
+
+
 def stream_daily_severity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep counts per accident day and injury, correcting old days when late reports come."""
+    """Keep counts per accident day and injury, correcting old days when late reports come.
+
+    Returns `accident_day`, `most_severe_injury`, `messages` and `units`. Messages without a real date are
+    left out.
+    """
     job = daily_severity(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Watch the topic's volume and share of broken messages in sliding time windows."""
+    """Watch the topic's volume and share of broken messages in ten-minute windows that start every five minutes.
+
+    Returns per `window_start` the `messages`, the `invalid` ones, their `invalid_share` and the
+    `payload_bytes`.
+    """
     job = feed_health(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read()
 
 
 def stream_approx_distinct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate in bounded memory how many different roads and rows the topic carries each day."""
+    """Estimate in bounded memory how many different roads and rows the topic carries each day.
+
+    Far fewer rows than messages mean that the sender is repeating itself. Returns per `sent_day` the exact
+    `messages` and the estimated `distinct_roads` and `distinct_rows`.
+    """
     job = daily_variety(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read()
+
+
+def stream_field_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Watch which fields the sender uses each day and with which JSON types.
+
+    The decoder ignores unknown fields and reads wrongly typed ones as null, so a change on the sender's side
+    would otherwise pass unnoticed. Returns per `sent_day`, `field` and `json_type` the `messages` and the
+    `finding`: as_declared, missing, wrong_type or unknown_field.
+    """
+    job = field_types(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
+    return job.catch_up().read()

@@ -1,16 +1,13 @@
 """Loading the message stream into a filled warehouse."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.fields import MERGED_FIELDS
-from kerbline.operators.dimensions import absent_members, key_index, next_id
 from kerbline.operators.staging import concurrently, materialize
-from kerbline.plans.warehouse.load import fact_table, number_accepted, with_faults
-from kerbline.plans.warehouse.model import DIMENSIONS, SHOWN_ATTRIBUTES, Dimension, stored_star
-from kerbline.plans.warehouse.store import Warehouse
+from kerbline.plans.warehouse.load import append_rows, number_accepted, with_faults
+from kerbline.plans.warehouse.model import SHOWN_ATTRIBUTES
+from kerbline.plans.warehouse.store import Warehouse, working_copy
 from kerbline.sources import files
 from kerbline.sources.messages import decode_messages, message_archive
 from kerbline.sources.versions import BatchTable
@@ -20,9 +17,8 @@ from kerbline.streaming.jobs import StreamJob
 class WarehouseFeed(StreamJob):
     """Appends a fact for every acceptable message, first adding the dimension rows that it needs.
 
-    Stored rows never change. Rows with faults go to `rejects`, and `fact_sources` tells which message
-    each fact came from. A replayed batch finds its dimension rows present and replaces its own
-    facts, which are kept under the load `<name>-<batch>`. Feeds of one warehouse need different names.
+    Rows with faults go to `rejects`, and `fact_sources` tells which message each fact came from. The
+    facts of a batch are kept under the load `<name>-<batch>`, so feeds of one warehouse need different names.
     """
 
     def __init__(self, messages: DataFrame, target: str, warehouse: Warehouse, name: str = "stream"):
@@ -35,16 +31,15 @@ class WarehouseFeed(StreamJob):
         self.rejects = BatchTable(self.spark, self.path("rejects"), checked.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark, load = batch.sparkSession, f"{self._name}-{batch_id}"
+        load = f"{self._name}-{batch_id}"
         checked = materialize(batch)
         # The fact table is searched for its highest id only in the first batch after a start.
-        first_id = self._first_ids.get(batch_id) or next_id(self._warehouse.facts().where(F.col("load") != load), "id_fact")
+        first_id = self._first_ids.get(batch_id) or self._warehouse.first_id_of(load)
         rows = number_accepted(checked, ["message_id"], first_id)
-        indexes = concurrently(spark, *(partial(self._extended_index, dimension, rows) for dimension in DIMENSIONS))
         added, *_ = concurrently(
-            spark,
+            batch.sparkSession,
             lambda: self._sources.write(rows, batch_id).count(),
-            lambda: self._warehouse.add_facts(fact_table(rows, dict(zip(DIMENSIONS, indexes))), load),
+            lambda: append_rows(self._warehouse, rows, load),
             lambda: self.rejects.write(checked.where("reason IS NOT NULL"), batch_id),
         )
         self._first_ids = {batch_id + 1: first_id + added}
@@ -56,19 +51,13 @@ class WarehouseFeed(StreamJob):
         described = star.describe(appended.join(self._sources.read(), "id_fact"), SHOWN_ATTRIBUTES)
         return described.select("message_id", "id_fact", "crash_date", "num_units", *SHOWN_ATTRIBUTES)
 
-    def _extended_index(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
-        """Add the rows' unseen members to a dimension, and return the id of each of its combinations."""
-        members = self._warehouse.members(dimension)
-        additions = absent_members(members, rows, dimension.names, "id_fact", dimension.key)
-        if not additions.isEmpty():
-            self._warehouse.add_members(dimension, additions)
-        return key_index(members.unionByName(additions), dimension.names, dimension.key).drop("matches")
-
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the message stream into a copy of the stored warehouse, adding dimension rows and appending facts."""
+    """Load the message stream into a copy of the stored warehouse, adding dimension rows and appending facts.
+
+    This keeps the warehouse current between full loads, and changes no stored row. Returns each appended
+    fact with its `message_id` and the values that its keys lead to.
+    """
     folder = files.output_folder(spark, output)
-    warehouse = Warehouse(spark, files.join(folder, "warehouse"))
-    if not warehouse.is_filled():
-        warehouse.replace(stored_star(spark, data_dir))
+    warehouse = working_copy(spark, data_dir, folder)
     return WarehouseFeed(message_archive(spark, data_dir).subscribe(), folder, warehouse).catch_up().read()

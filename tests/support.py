@@ -2,50 +2,93 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame
 
 from kerbline.statements import statement
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
 
-def data_folder(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+NAN = math.nan
 
 
-def records(data_dir: str, table: str) -> list[dict]:
-    return pq.read_table(os.path.join(data_dir, f"{table}.parquet")).to_pylist()
+@dataclass(frozen=True)
+class DataFolder:
+    """A folder of input tables, seen without Spark."""
 
+    path: str
 
-def run_sql(data_dir: str, query: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.sql(query).to_arrow_table()
+    @classmethod
+    def generated(cls, scale: str) -> "DataFolder":
+        return cls(os.path.join(os.environ["TEST_DATA_DIR"], scale))
 
+    @classmethod
+    def holding(cls, path: Path, **tables: list[dict]) -> "DataFolder":
+        """Write tables of the usual schemas. A column that a row leaves out is null."""
+        path.mkdir(parents=True, exist_ok=True)
+        for name, rows in tables.items():
+            schema = pq.read_schema(cls.generated("sf0.001").file(name))
+            pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{name}.parquet")
+        return cls(str(path))
 
-def stated(data_dir: str, name: str) -> pa.Table:
-    """What the named SQL statement gives on a data folder."""
-    return run_sql(data_dir, statement(name))
+    def file(self, table: str) -> str:
+        return os.path.join(self.path, f"{table}.parquet")
 
+    def records(self, table: str) -> list[dict]:
+        return pq.read_table(self.file(table)).to_pylist()
 
-def tuples(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    if isinstance(table, pa.Table):
-        return list(zip(*(column.to_pylist() for column in table.columns)))
-    return [tuple(row) for row in table]
+    def stated(self, name: str, **replaced: pa.Table) -> pa.Table:
+        """What the named SQL statement gives in DuckDB, if need be with some tables replaced."""
+        with duckdb.connect() as connection:
+            for path in Path(self.path).glob("*.parquet"):
+                if path.stem in replaced:
+                    connection.register(path.stem, replaced[path.stem])
+                else:
+                    connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            return connection.sql(statement(name)).to_arrow_table()
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def of_jobs(*names: str) -> pytest.MarkDecorator:
+    """Run a test once for each named job."""
+    return pytest.mark.parametrize("job", names)
+
+
+@contextmanager
+def computed_ahead(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start `compute` for each job that a selected test will ask the requesting fixture for.
+
+    On small tables a job mostly waits for Spark to plan its next stage, so several run side by side.
+    """
+    users = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [params["job"] for params in users if params.get(request.fixturename) == getattr(request, "param", None)]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(compute, name) for name in dict.fromkeys(names)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def tuples(rows: Rows) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        return list(zip(*(column.to_pylist() for column in rows.columns)))
+    return [tuple(row) for row in rows]
+
+
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Both sides hold the same rows in any order. Floats may differ in their last digits."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        assert actual.column_names == expected.column_names
     actual, expected = (sorted(tuples(side), key=_sort_key) for side in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
@@ -56,22 +99,6 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-# With these, tiny tables take the paths of huge ones: nothing is broadcast and shuffles stay split.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, (float, int)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
@@ -79,4 +106,4 @@ def _same(got, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple(f"{value:.7g}" if isinstance(value, float) else str(value) for value in row)
+    return tuple(f"{value + 0.0:.7g}" if isinstance(value, float) else str(value) for value in row)
