@@ -99,20 +99,26 @@ def enrich(
 def _hot_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The keys that would fill over a quarter of a shuffle partition, with the number of `_salts` for each.
 
-    There can be no more of them than four per partition, however large the table is.
+    There can be no more of them than four per partition, however large the table is, so they are broadcast.
     """
-    keys = frame.select(F.struct(*map(quoted, on)).alias("key"))
+    names = list(map(quoted, on))
+    keys = frame.select(*names)
     if is_small(keys):
         return None
     spark = frame.sparkSession
     shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)
-    with_total = keys.sample(_SAMPLE_FRACTION, seed=1).rollup("key").count()
-    commonest = with_total.orderBy(F.desc("count")).limit(shares + 1).toArrow()
-    share = (pc.max(commonest["count"]).as_py() or 0) / shares
-    hot = commonest.filter(pc.field("key").is_valid() & (pc.field("count") > max(share, _MIN_SAMPLED_ROWS)))
+    counts = (
+        keys.sample(_SAMPLE_FRACTION, seed=1)
+        .groupingSets([names, []], *names)
+        .agg(F.count("*").alias("_rows"), (F.grouping_id() != 0).alias("_is_total"))
+    )
+    commonest = counts.orderBy(F.desc("_rows")).limit(shares + 1).toArrow()
+    share = (pc.max(commonest["_rows"]).as_py() or 0) / shares
+    hot = commonest.filter(~pc.field("_is_total") & (pc.field("_rows") > max(share, _MIN_SAMPLED_ROWS)))
     if not hot.num_rows:
         return None
-    return F.broadcast(spark.createDataFrame(hot).select("key.*", F.ceil(F.col("count") / share).alias("_salts")))
+    salts = F.ceil(F.col("_rows") / share).alias("_salts")
+    return F.broadcast(spark.createDataFrame(hot, counts.schema).select(*names, salts))
 
 
 def _salted(frame: DataFrame, hot: DataFrame, on: Sequence[str], row_id: Sequence[str], salt: str) -> DataFrame:

@@ -26,78 +26,75 @@ from kerbline.operators.dimensions import next_id
 from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.spatial import SPOT, WayIndex, cover_cells, search_cell, way_segments
-from kerbline.operators.staging import concurrently, materialize, with_known_size
+from kerbline.operators.spatial import SPOT, WayIndex, attach, cover_cells, search_cell, way_segments
+from kerbline.operators.staging import concurrently, materialize
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
 from kerbline.plans.roads.map import only_roads, with_name_key
 from kerbline.plans.warehouse.model import read_stored
 from kerbline.sources import files
+from kerbline.sources.tables import write_table
 from kerbline.sources.versions import Snapshots
 
 # How far from its line a road still claims its name.
 _NAME_REACH_M = 200.0
 
 _REGISTRY_SCHEMA = "anchor string, road_uid bigint"
+_SOURCES = ("ways", "road_points", "accidents", "stored_roads")
+_MATCH_COLUMNS = ("source", "record_id", "road_name", "name_key", "matched_by", "road")
 _SITE = ("name_key", "cell")
 
 
 def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every way, road point, accident and stored road the lasting id of the real road it means.
 
-    Returns `source`, `record_id`, `road_name`, `name_key`, `matched_by` and `road_uid`. The ids are
-    kept in `road_registry`: run again on the same output, a road keeps its id when the map changes.
+    Joining on that id instead of on names neither misses other spellings nor mixes up towns. The ids are kept
+    in `road_registry`: run again on the same output, a road keeps its id when the map changes.
+
+    Writes and returns `road_links`, which has `source`, `record_id`, `road_name`, `name_key`, `matched_by` and
+    `road_uid` for each record. Also writes `roads`, with each road's usual name and its records per source.
     """
+    folder = files.output_folder(spark, output)
     accidents, points, ways = read_inputs(spark, data_dir, "accidents", "road_points", "ways")
     roads = only_roads(ways).select("way_id", "geometry", tag("name").alias("road_name"), *pick_tags(["highway"]))
     stored = read_stored(spark, data_dir, "stored_roads").withColumnRenamed("highway_type", "highway")
-    records = union_all(
-        [
-            roads.selectExpr("'ways' AS source", "way_id AS record_id", "road_name", "highway"),
-            points.selectExpr("'road_points' AS source", "point_id AS record_id", "road_name", *SPOT),
-            accidents.selectExpr("'accidents' AS source", "seq AS record_id", "road_name", *SPOT),
-            stored.selectExpr("'stored_roads' AS source", "road_id AS record_id", "road_name", "highway"),
-        ]
-    )
-    matched = materialize(match_records(records, roads))
+    mentions = [
+        points.selectExpr("'road_points' AS source", "point_id AS record_id", "road_name", *SPOT),
+        accidents.selectExpr("'accidents' AS source", "seq AS record_id", "road_name", *SPOT),
+        stored.selectExpr("'stored_roads' AS source", "road_id AS record_id", "road_name", "highway"),
+    ]
+    matched = materialize(match_records(union_all(mentions), roads))
     anchors = matched.where("matched_by IN ('mapped', 'unmapped_name')").selectExpr(
         "IF(matched_by = 'mapped', 'way:' || record_id, road) AS anchor", "road"
     )
-    registry = Snapshots(spark, files.join(files.output_folder(spark, output), "road_registry"), _REGISTRY_SCHEMA)
-    ids = lasting_ids(anchors.distinct(), registry)
-    return skew_join(matched, ids, ["road"], "left", left_id=["source", "record_id"]).drop("road")
-
-
-def match_records(records: DataFrame, roads: DataFrame) -> DataFrame:
-    """Add to each record its `name_key`, the rule it was `matched_by`, and a label of its `road` for this run."""
-    placed = with_name_key(records).withColumn("cell", F.when(geo.is_usable(), search_cell(_NAME_REACH_M)))
-    records, sites = concurrently(records.sparkSession, lambda: materialize(placed), lambda: _road_sites(roads))
-    of_way = sites.select("way_id", "road").distinct()
-    nearest = WayIndex(roads, DEFAULT_RADIUS_M).nearest(records.where("name_key IS NULL"))
-    beside = skew_join(nearest, of_way, ["way_id"], left_id=SPOT)
-    rules = {
-        "mapped": (("source", "record_id"), of_way.selectExpr("'ways' AS source", "way_id AS record_id", "road")),
-        "name_and_place": (_SITE, sites),
-        "place": (SPOT, beside),
-        "unique_name": (("name_key",), sites),
-        "name_and_class": (("name_key", "highway"), sites),
-    }
-    found = records
-    for rule, (keys, evidence) in rules.items():
-        candidates = with_known_size(_sole_road(evidence, keys, rule))
-        found = skew_join(found, candidates, keys, "left", left_id=["record_id"], keys_like=records)
-    outcomes = {rule: F.col(f"{rule}.road") for rule in rules} | {
-        "place": F.expr("IF(name_key IS NULL, place.road, NULL)"),
-        "unmapped_name": F.expr("IF(unique_name IS NULL, 'name:' || name_key, NULL)"),
-    }
-    unmatched = F.expr("IF(name_key IS NULL, 'unnamed', 'ambiguous')")
-    return found.select(
-        "source",
-        "record_id",
-        "road_name",
-        "name_key",
-        F.coalesce(*(F.when(road.isNotNull(), rule) for rule, road in outcomes.items()), unmatched).alias("matched_by"),
-        F.coalesce(*outcomes.values()).alias("road"),
+    ids = lasting_ids(anchors.distinct(), Snapshots(spark, files.join(folder, "road_registry"), _REGISTRY_SCHEMA))
+    identified = skew_join(matched, ids, ["road"], "left", left_id=["record_id"]).drop("road")
+    links = write_table(identified, files.join(folder, "road_links"))
+    write_table(road_directory(links), files.join(folder, "roads"))
+    return links
+
+
+def match_records(mentions: DataFrame, roads: DataFrame) -> DataFrame:
+    """The ways and the mentions, each with the rule it was `matched_by` and a label of its `road` for this run."""
+    placed = with_name_key(mentions).withColumn("cell", F.when(geo.is_usable(), search_cell(_NAME_REACH_M)))
+    mentions, (ways, sites) = concurrently(roads.sparkSession, lambda: materialize(placed), lambda: _map_roads(roads))
+    matched = [
+        ways.selectExpr("*", "'ways' AS source", "way_id AS record_id", "'mapped' AS matched_by"),
+        _match_by_name(mentions.where("name_key IS NOT NULL"), ways, sites),
+        _match_by_place(mentions.where("name_key IS NULL"), ways, roads),
+    ]
+    return union_all(each.select(*_MATCH_COLUMNS) for each in matched)
+
+
+def road_directory(links: DataFrame) -> DataFrame:
+    """Per `road_uid`, the commonest spelling as `road_name`, and the number of records from each source."""
+    commonest = "min_by(road_name, struct(-records, road_name)) FILTER (WHERE name_key IS NOT NULL) AS road_name"
+    return (
+        links.where("road_uid IS NOT NULL")
+        .groupBy("road_uid", "road_name", "name_key")
+        .agg(F.count("*").alias("records"), *(F.count_if(F.col("source") == name).alias(name) for name in _SOURCES))
+        .groupBy("road_uid")
+        .agg(F.expr(commonest), *(F.sum(name).alias(name) for name in _SOURCES))
     )
 
 
@@ -127,15 +124,44 @@ def lasting_ids(anchors: DataFrame, registry: Snapshots) -> DataFrame:
     return ids
 
 
-def _road_sites(roads: DataFrame) -> DataFrame:
-    """Each way with the grid cells around it and its mapped `road`. A way without a name is a road by itself."""
-    cells = cover_cells(way_segments(with_name_key(roads), ["name_key", "highway"]), _NAME_REACH_M)
-    sites = materialize(cells.select("way_id", "highway", *_SITE).distinct())
-    firsts = sites.groupBy(*_SITE).agg(F.min("way_id").alias("b"))
-    edges = skew_join(sites, firsts, _SITE, left_id=["way_id"]).selectExpr("way_id AS a", "b", "name_key")
+def _map_roads(roads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mapped `road` of each way, and of each site: a name and a grid cell within reach of a way of that name.
+
+    Ways that share a site are one road. A way without a name or without a line is a road by itself.
+    """
+    keyed = with_name_key(roads)
+    cells = cover_cells(way_segments(keyed.where("name_key IS NOT NULL"), ["name_key"]), _NAME_REACH_M)
+    claims = materialize(cells.select("way_id", *_SITE).distinct())
+    sites = claims.groupBy(*_SITE).agg(F.min("way_id").alias("b"))
+    edges = skew_join(claims, sites, _SITE, left_id=["way_id"]).selectExpr("way_id AS a", "b", "name_key")
     components = connected_components(edges.where("a != b").distinct(), ["name_key"])
-    labelled = sites.join(components.withColumnRenamed("node", "way_id"), "way_id", "left")
-    return materialize(labelled.selectExpr(*sites.columns, "'way:' || coalesce(component, way_id) AS road"))
+    labelled = keyed.drop("geometry").join(components.selectExpr("node AS way_id", "component"), "way_id", "left")
+    ways = materialize(labelled.withColumn("road", F.expr("'way:' || coalesce(component, way_id)")))
+    return ways, sites.join(ways.selectExpr("way_id AS b", "road"), "b").drop("b")
+
+
+def _match_by_name(named: DataFrame, ways: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add `matched_by` and `road`. Each different set of clues is decided once, and then joined back."""
+    clues = [*_SITE, "highway"]
+    rules = {
+        "name_and_place": (_SITE, sites),
+        "unique_name": (["name_key"], ways),
+        "name_and_class": (["name_key", "highway"], ways),
+    }
+    cases = named.select(*clues).distinct()
+    for rule, (keys, evidence) in rules.items():
+        cases = skew_join(cases, _sole_road(evidence, keys, rule), keys, "left", left_id=clues, keys_like=named)
+    outcomes = {rule: F.col(f"{rule}.road") for rule in rules}
+    outcomes["unmapped_name"] = F.expr("IF(unique_name IS NULL, 'name:' || name_key, NULL)")
+    applied = F.coalesce(*(F.when(road.isNotNull(), rule) for rule, road in outcomes.items()), F.lit("ambiguous"))
+    decided = cases.select(*clues, applied.alias("matched_by"), F.coalesce(*outcomes.values()).alias("road"))
+    return skew_join(named, decided, clues, left_id=["record_id"], nulls_match=True)
+
+
+def _match_by_place(unnamed: DataFrame, ways: DataFrame, roads: DataFrame) -> DataFrame:
+    nearest = WayIndex(roads, DEFAULT_RADIUS_M).nearest(unnamed)
+    beside = attach(unnamed, ["record_id"], nearest, ways.select("way_id", "road"))
+    return beside.withColumn("matched_by", F.expr("IF(road IS NULL, 'unnamed', 'place')"))
 
 
 def _sole_road(evidence: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

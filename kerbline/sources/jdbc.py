@@ -1,4 +1,7 @@
-"""Tables in a relational database, each with a unique whole-number key."""
+"""Tables in a relational database, each with a unique whole-number key.
+
+The few statements sent besides Spark's own keep to what Derby, MariaDB and MySQL have in common.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -17,6 +20,7 @@ from kerbline.session import is_local
 SETTINGS_PREFIX = "spark.kerbline.jdbc."
 
 _TIME_PARTS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
+_TEXT_TO_TIME = "TIMESTAMP(CAST({} AS CHAR(26)))"
 _CONSTRAINT_VIOLATION = "23"
 _STAGING_ATTEMPTS = 3
 
@@ -72,7 +76,7 @@ class Database:
             self._write(rows, staging)
             with self._statement() as (statement, quote):
                 names = {name: quote + name + quote for name in frame.columns}
-                values = [f"CAST({sql} AS CHAR(26))" if name in times else sql for name, sql in names.items()]
+                values = [_TEXT_TO_TIME.format(sql) if name in times else sql for name, sql in names.items()]
                 try:
                     return statement.executeLargeUpdate(
                         f"INSERT INTO {table} ({', '.join(names.values())}) "

@@ -68,6 +68,6 @@ def stream_table(
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of metadata, such as column names, as a table that needs no Python worker to be read."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

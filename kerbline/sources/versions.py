@@ -94,9 +94,9 @@ class KeyedTable(BatchTable):
         self._discard_before(batch_id - self._compact_every)
         return stored
 
-    def read(self) -> DataFrame:
-        """The newest rows of every key."""
-        batches = self._live_batches()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest rows of every key, or those that were the newest before a batch."""
+        batches = self._live_batches(before)
         versions = self._read(batches)
         return (self._newest(versions) if len(batches) > 1 else versions).drop("batch")
 

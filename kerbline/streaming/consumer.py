@@ -13,7 +13,7 @@ from kerbline.sources.messages import check_messages, decode_messages, message_a
 from kerbline.sources.tables import is_complete, write_table
 from kerbline.sources.topics import FolderTopic
 from kerbline.sources.versions import BatchTable
-from kerbline.streaming.jobs import AppendJob, StreamJob, UpsertJob
+from kerbline.streaming.jobs import AppendJob, StreamJob, UpsertJob, new_groups
 
 _REJECT_COLUMNS = ("message_id", "sent_at", "reason", "payload_bytes", "payload")
 _SUMMARY_FIELDS = ("road_name", "most_severe_injury", "num_units")
@@ -64,19 +64,11 @@ def rejected_messages(messages: DataFrame, target: str) -> AppendJob:
 
 
 def first_deliveries(messages: DataFrame, target: str) -> AppendJob:
-    """Appends to `rows` the first message of every `row_id`, and every message that has none.
-
-    `dropDuplicates` would keep any one of the repeats within a micro-batch. This takes the lowest
-    `message_id` instead, and passes it on only from the batch in which its row first appeared.
-    A repeat may come at any time, so no row is ever forgotten.
-    """
+    """Appends to `rows` the first message of every `row_id`, and every message that has none."""
     rows = decode_messages(messages)
-    # Within a stream this is the time of the micro-batch, which a replay of the batch repeats.
-    arrived = rows.withColumn("batch_time", F.current_timestamp())
-    firsts = arrived.groupBy("row_id", F.expr("IF(row_id IS NULL, message_id, NULL) AS lone_id")).agg(
-        F.min(F.struct(*rows.columns)).alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new")
-    )
-    return AppendJob(firsts.where("is_new").select("first.*"), target, "rows", large_state=True)
+    keys = ["row_id", F.expr("IF(row_id IS NULL, message_id, NULL) AS lone_id")]
+    firsts = new_groups(rows, keys, F.min(F.struct(*rows.columns)).alias("first"))
+    return AppendJob(firsts.select("first.*"), target, "rows", large_state=True)
 
 
 def current_rows(messages: DataFrame, target: str) -> UpsertJob:

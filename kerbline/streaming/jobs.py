@@ -4,9 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.functions import ColumnOrName
 from kerbline.session import session_defaults
 from kerbline.sources import files
 from kerbline.sources.versions import BatchTable, KeyedTable
@@ -64,6 +66,18 @@ class StreamJob(ABC):
             self.process(batch, batch_id)
 
 
+def new_groups(stream: DataFrame, keys: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:
+    """Each group of a stream once, in the micro-batch where it first appears, with aggregates over its rows there.
+
+    Unlike `dropDuplicates`, this merges repeats before they are shuffled, so a key that is repeated endlessly
+    burdens no single task. A repeat may come at any time, so no group is ever forgotten.
+    """
+    # Within a stream this is the time of the micro-batch, which a replay of the batch repeats.
+    arrived = stream.withColumn("_batch_time", F.current_timestamp())
+    groups = arrived.groupBy(*keys).agg(*aggregates, F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    return groups.where("_is_new").drop("_is_new")
+
+
 class AppendJob(StreamJob):
     """Appends the rows of a stream to a table, each exactly once."""
 

@@ -19,49 +19,44 @@ from kerbline.sources.messages import decode_messages, message_archive
 from kerbline.sources.responses import newest_tags
 from kerbline.sources.tables import stream_table, table_path
 from kerbline.sources.versions import KeyedTable, Snapshots
-from kerbline.streaming.jobs import StreamJob, UpsertJob
+from kerbline.streaming.jobs import StreamJob, UpsertJob, new_groups
 
 
 class RoadEpisodes(StreamJob):
     """Keeps in `episodes` the runs of accidents that follow each other on one road within `gap_hours`.
 
-    A message may come years late and join two old episodes, which a streaming session window with
-    a watermark cannot allow. The stream therefore counts distinct accidents per road and hour, and
-    each batch forms the episodes of the roads it touched from those counts. However busy a road is,
-    it has at most one count per hour of the calendar.
+    A message may come years late and join two old episodes, which a streaming session window with a
+    watermark cannot allow. Each batch therefore counts its new accidents per road and hour, and merges
+    those hours into the stored episodes of their roads. However busy a road is, that takes at most one row
+    per hour of the calendar. Lone accidents are stored too, since another may yet join them.
     """
 
     def __init__(self, messages: DataFrame, target: str, gap_hours: int = 6):
-        hourly = (
+        accidents = (
             decode_messages(messages, ["row_id", "road_name", *DATE_PARTS, "crash_hour"])
             .select("row_id", "road_name", computed_once(hour_timestamp(*DATE_PARTS, "crash_hour")).alias("hour"))
             .dropna(subset=["road_name", "hour"])
-            .dropDuplicates()
-            .groupBy("road_name", "hour")
-            .count()
         )
-        super().__init__(hourly, target, large_state=True)
-        self._gap = f"{gap_hours} hours 1 second"
-        self._hours = KeyedTable(self.spark, self.path("road_hours"), hourly.schema, ["road_name", "hour"])
+        super().__init__(new_groups(accidents, accidents.columns), target, large_state=True)
+        self._gap_hours = gap_hours
         schema = "road_name string, first_time timestamp_ntz, last_time timestamp_ntz, accident_count bigint"
         self._episodes = KeyedTable(self.spark, self.path("episodes"), schema, ["road_name"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._hours.write(batch, batch_id).select("road_name").distinct()
-        episodes = (
-            self._hours.read()
-            .join(touched, "road_name", "left_semi")
-            .groupBy("road_name", F.session_window("hour", self._gap))
-            .agg(
-                F.min("hour").alias("first_time"),
-                F.max("hour").alias("last_time"),
-                F.sum("count").alias("accident_count"),
-            )
+        hours = materialize(batch.groupBy("road_name", "hour").count())
+        earlier = self._episodes.read(before=batch_id).join(hours.select("road_name").distinct(), "road_name")
+        spans = earlier.union(hours.select("road_name", "hour", "hour", "count"))
+        duration = F.timestamp_diff("HOUR", "first_time", "last_time")
+        reach = F.make_interval(hours=duration + self._gap_hours, secs=F.lit(1))
+        episodes = spans.groupBy("road_name", F.session_window("first_time", reach)).agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.sum("accident_count").alias("accident_count"),
         )
-        self._episodes.write(episodes.where("accident_count >= 2").drop("session_window"), batch_id)
+        self._episodes.write(episodes.drop("session_window"), batch_id)
 
     def read(self) -> DataFrame:
-        return self._episodes.read()
+        return self._episodes.read().where("accident_count >= 2")
 
 
 class RoadClassCounts(StreamJob):

@@ -153,6 +153,8 @@ def test_roads_are_told_apart_by_place_and_keep_their_ids_when_the_map_changes(s
     here, there, lost = before[2][0], before[4][0], before[14][0]
     assert len({here, there, lost}) == 3 and before[3][0] == here
     assert (before[11], before[12], before[13]) == ((here, "name_and_place"), (None, "ambiguous"), (there, "place"))
+    directory = [(here, " VIA  mayor", 2, 1, 0, 0), (there, "Vía Mayor", 1, 1, 0, 0), (lost, "Lost", 0, 1, 0, 0)]
+    assert_rows(pq.read_table(output / "roads"), directory)
 
     after = resolved(way(1, "New", 50, 50, 50.01), after_a_gap, other_town)
     assert (after[3][0], after[4][0], after[14][0]) == (here, there, lost) and after[1][0] > max(here, there, lost)
