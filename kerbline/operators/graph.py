@@ -107,6 +107,7 @@ def nearest_sources(
     No path may leave its `group`. A group within `block_members` stays in one block and is settled
     at once. A larger one is cut along `locality`, and its blocks trade results until none improves.
     """
+    members = materialize(members)
     beside = members.where("is_source").groupBy("link").agg(F.min("node").alias("source"))
     seeking = skew_join(members.where("NOT is_source"), beside, ["link"], "left", left_id=["node"])
     placed = number_within(seeking, [group], [*locality, "link", "node"], "place")

@@ -42,13 +42,13 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= units.byteStringAsBytes(limit)
 
 
-def with_known_size(summary: DataFrame) -> DataFrame:
-    """A summary of a table, stored unless it is known to be small.
+def with_known_size(frame: DataFrame) -> DataFrame:
+    """The frame, stored unless it is known to be small.
 
-    Spark takes an aggregate to be as large as its input, and would shuffle the whole table to join the
-    two. Once stored, a summary that turns out small is broadcast instead.
+    Spark takes an aggregate to be as large as its input, and would shuffle the whole input to join the
+    two. Once stored, an aggregate that turns out small is broadcast instead.
     """
-    return summary if is_small(summary) else materialize(summary)
+    return frame if is_small(frame) else materialize(frame)
 
 
 def spread(frame: DataFrame, key: str, size: int | None = None) -> DataFrame:

@@ -1,52 +1,58 @@
-"""How likely an accident is to end seriously or fatally, given only its circumstances."""
+"""How likely an accident is to end seriously or fatally, given only its circumstances.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+The model is a scorecard. Each value of a circumstance gets its weight of evidence, which is how far it moves
+the log odds of a severe outcome when taken alone. A logistic regression then weighs the circumstances against
+each other. Scoring is a plain expression, and rare, free-text or unseen values are simply no evidence.
+"""
+
+import json
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.fields import CIRCUMSTANCES, LIGHT_INJURIES, SEVERE_INJURIES
-from kerbline.functions.text import clean_label, known_label
+from kerbline.functions.text import MISSING_LABEL, clean_label, clean_labels
 from kerbline.functions.times import time_band
-from kerbline.operators.columns import present_columns
+from kerbline.operators.columns import present_columns, stack_columns
 from kerbline.operators.staging import materialize, spread
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.models.holdout import is_held_out
 
-# Hashing needs no vocabulary, so free text and unseen values cannot enlarge or break the model.
-_HASHED_FEATURES = 1 << 14
-_RIDGE = 0.002
+# A value needs one in this many accidents to get a weight, which also bounds the values per circumstance.
+_RAREST = 1_000
+
+# Each value starts from this many made-up accidents of average severity, which steadies the rare ones.
+_PRIOR_ACCIDENTS = 50
+
+_RIDGE = 0.001
 _MANY_UNITS = 4
 
 
 def score_severity(accidents: DataFrame) -> DataFrame:
-    """`seq`, `held_out`, the true `severe`, and the `probability` from a logistic regression."""
-    injury = clean_label("most_severe_injury")
-    predictors = {name: known_label(name) for name in present_columns(accidents, CIRCUMSTANCES)} | {
+    """`seq`, `held_out`, the true `severe`, and the `probability` that the scorecard gives."""
+    predictors = clean_labels(present_columns(accidents, CIRCUMSTANCES)) | {
         "time_band": time_band("crash_hour"),
-        "weekend": F.expr("crash_day_of_week IN (1, 7)"),
-        "units": F.expr(f"CAST(IF(num_units > {_MANY_UNITS}, {_MANY_UNITS}, num_units) AS STRING)"),
+        "weekend": F.expr("STRING(crash_day_of_week IN (1, 7))"),
+        "units": F.expr(f"STRING(IF(num_units > {_MANY_UNITS}, {_MANY_UNITS}, num_units))"),
     }
-    rows = accidents.select(
-        "seq",
-        is_held_out("seq").alias("held_out"),
-        F.when(injury.isin(*SEVERE_INJURIES), True).when(injury.isin(*LIGHT_INJURIES), False).alias("severe"),
-        *(value.alias(name) for name, value in predictors.items()),
+    injury = F.col("injury")
+    outcome = F.when(injury.isin(*SEVERE_INJURIES), True).when(injury.isin(*LIGHT_INJURIES), False)
+    rows = (
+        accidents.withColumns({**predictors, "injury": clean_label("most_severe_injury")})
+        .select("seq", is_held_out("seq").alias("held_out"), outcome.alias("severe"), *predictors)
+        .fillna(MISSING_LABEL)
     )
     cases = materialize(
-        rows.where("NOT held_out AND severe IS NOT NULL")
-        .groupBy(*predictors, F.col("severe").cast("double").alias("label"))
-        .count()
+        rows.where("NOT held_out")
+        .groupBy(*predictors)
+        .agg(F.count("severe").alias("n"), F.avg(F.col("severe").cast("double")).alias("label"))
+        .where("n > 0")
     )
-    severe_share = cases.selectExpr("sum(label * count) / sum(count)").first()[0]
-    if severe_share in (None, 0, 1):
-        return rows.select("seq", "held_out", "severe", F.lit(float(severe_share or 0)).alias("probability"))
-
-    hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=_HASHED_FEATURES)
-    model = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4).fit(hasher.transform(cases))
-    scored = model.transform(hasher.transform(rows))
-    return scored.select("seq", "held_out", "severe", vector_to_array("probability")[1].alias("probability"))
+    return rows.select("seq", "held_out", "severe", _fit_scorecard(cases, list(predictors)).alias("probability"))
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +63,33 @@ def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     return score_severity(spread(accidents, "seq"))
+
+
+def _fit_scorecard(cases: DataFrame, names: Sequence[str]) -> Column:
+    """The probability as an expression of the named columns. Each case has `n` accidents and their severe `label`."""
+    count, base_rate = cases.selectExpr("sum(n)", "sum(label * n) / sum(n)").first()
+    if base_rate in (None, 0, 1):
+        return F.lit(float(base_rate or 0))
+    rates = (
+        stack_columns(cases, names, "string", keep=["n", "label"])
+        .groupBy("column_name", "value")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")))
+        .where(F.col("n") * _RAREST >= count)
+    )
+    weights: dict[str, dict[str, float]] = {name: {} for name in names}
+    for name, value, accidents, severe in rates.collect():
+        rate = (severe + _PRIOR_ACCIDENTS * base_rate) / (accidents + _PRIOR_ACCIDENTS)
+        weights[name][value] = _log_odds(rate) - _log_odds(base_rate)
+    evidence = {
+        name: F.zeroifnull(F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, double>"), name))
+        for name, table in weights.items()
+    }
+
+    features = VectorAssembler(inputCols=names, outputCol="features").transform(cases.withColumns(evidence))
+    model = GeneralizedLinearRegression(family="binomial", weightCol="n", regParam=_RIDGE, tol=0.01).fit(features)
+    points = [float(factor) * each for factor, each in zip(model.coefficients, evidence.values())]
+    return 1 / (1 + F.exp(-sum(points, F.lit(model.intercept))))
+
+
+def _log_odds(probability: float) -> float:
+    return math.log(probability / (1 - probability))

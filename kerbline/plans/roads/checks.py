@@ -12,7 +12,7 @@ from kerbline.operators.spatial import SPOT, WayIndex
 from kerbline.operators.staging import spread
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
-from kerbline.plans.roads.map import only_roads, with_name_key
+from kerbline.plans.roads.map import agreed_names, only_roads, with_name_key
 
 
 def location_audit(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
@@ -48,27 +48,16 @@ def location_audit(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT
 def road_name_suggestions(spark: SparkSession, data_dir: str, min_reports: int = 3) -> DataFrame:
     """Suggest a name for each road on which most accident reports agree on one that the map does not give it.
 
-    Names are compared in normalized form. `agreeing` of the road's `reports` with a name use it.
+    This is a work list for mappers. Returns `way_id`, its `mapped_name` if any, the normalized `suggested_name`,
+    and how many of the road's `reports` with a name are `agreeing` on it.
     """
     accidents, ways = read_inputs(spark, data_dir, "accidents", "ways")
     roads = only_roads(ways)
-    named = accidents.where("road_name IS NOT NULL").select("seq", "road_name", *SPOT)
+    named = accidents.where("road_name IS NOT NULL")
     nearest = WayIndex(roads, DEFAULT_RADIUS_M).nearest(named)
     spellings = skew_join(named, nearest, SPOT, left_id=["seq"]).groupBy("way_id", "road_name").count()
-    votes = (
-        with_name_key(spellings)
-        .where("name_key IS NOT NULL")
-        .groupBy("way_id", "name_key")
-        .agg(F.sum("count").alias("n"))
-        .groupBy("way_id")
-        .agg(
-            F.max_by("name_key", "n").alias("suggested_name"),
-            F.max("n").alias("agreeing"),
-            F.sum("n").alias("reports"),
-        )
-        .where(f"agreeing >= {min_reports} AND 2 * agreeing > reports")
-    )
-    mapped = with_name_key(roads.select("way_id", tag("name").alias("road_name")).join(votes, "way_id"))
+    agreed = agreed_names(with_name_key(spellings), min_reports)
+    mapped = with_name_key(roads.select("way_id", tag("name").alias("road_name")).join(agreed, "way_id"))
     return mapped.where("NOT name_key <=> suggested_name").selectExpr(
         "way_id", "road_name AS mapped_name", "suggested_name", "agreeing", "reports"
     )

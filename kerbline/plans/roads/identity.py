@@ -2,8 +2,10 @@
 
 Names alone do not settle it: one road is spelled in many ways, and many towns have a road of the
 same name. So a *mapped road* is a set of ways with the same normalized name that lie within about
-a kilometre of one another, gaps in the mapping included. Every other record is a *mention*, which
-is matched by the first rule that applies:
+a kilometre of one another, gaps in the mapping included. A way that was left without a name borrows
+the one on which the records located on it agree.
+
+Every other record is a *mention*, which is matched by the first rule that applies:
 
     name_and_place  its name is that of a mapped road near its coordinates
     place           it has no name, and a mapped road is within the lookup radius
@@ -26,11 +28,11 @@ from kerbline.operators.dimensions import next_id
 from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.spatial import SPOT, WayIndex, attach, cover_cells, search_cell, way_segments
-from kerbline.operators.staging import concurrently, materialize
+from kerbline.operators.spatial import SPOT, WayIndex, cover_cells, search_cell, way_segments
+from kerbline.operators.staging import materialize
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
-from kerbline.plans.roads.map import only_roads, with_name_key
+from kerbline.plans.roads.map import agreed_names, only_roads, with_name_key
 from kerbline.plans.warehouse.model import read_stored
 from kerbline.sources import files
 from kerbline.sources.tables import write_table
@@ -39,6 +41,9 @@ from kerbline.sources.versions import Snapshots
 # How far from its line a road still claims its name.
 _NAME_REACH_M = 200.0
 
+# How many mentions must agree before a way borrows their name. Fewer may just lie near a junction.
+_MIN_AGREEING = 3
+
 _REGISTRY_SCHEMA = "anchor string, road_uid bigint"
 _SOURCES = ("ways", "road_points", "accidents", "stored_roads")
 _MATCH_COLUMNS = ("source", "record_id", "road_name", "name_key", "matched_by", "road")
@@ -76,12 +81,22 @@ def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None
 
 def match_records(mentions: DataFrame, roads: DataFrame) -> DataFrame:
     """The ways and the mentions, each with the rule it was `matched_by` and a label of its `road` for this run."""
-    placed = with_name_key(mentions).withColumn("cell", F.when(geo.is_usable(), search_cell(_NAME_REACH_M)))
-    mentions, (ways, sites) = concurrently(roads.sparkSession, lambda: materialize(placed), lambda: _map_roads(roads))
+    nearest = WayIndex(roads, DEFAULT_RADIUS_M).nearest(mentions).select(*SPOT, "way_id")
+    located = skew_join(mentions, nearest, SPOT, "left", left_id=["record_id"])
+    cell = F.when(geo.is_usable(), search_cell(_NAME_REACH_M))
+    mentions = materialize(with_name_key(located.withColumn("cell", cell).drop(*SPOT)))
+
+    borrowed = agreed_names(mentions.groupBy("way_id", "name_key").count(), _MIN_AGREEING)
+    names = {"own_key": F.col("name_key"), "name_key": F.coalesce("name_key", "suggested_name")}
+    ways, sites = _map_roads(materialize(with_name_key(roads).join(borrowed, "way_id", "left").withColumns(names)))
+
+    unnamed = mentions.where("name_key IS NULL")
+    by_place = skew_join(unnamed, ways.select("way_id", "road"), ["way_id"], "left", left_id=["record_id"])
+    mapped = ways.selectExpr("'ways' AS source", "way_id AS record_id", "road_name", "own_key AS name_key", "road")
     matched = [
-        ways.selectExpr("*", "'ways' AS source", "way_id AS record_id", "'mapped' AS matched_by"),
+        mapped.withColumn("matched_by", F.lit("mapped")),
+        by_place.withColumn("matched_by", F.expr("IF(road IS NULL, 'unnamed', 'place')")),
         _match_by_name(mentions.where("name_key IS NOT NULL"), ways, sites),
-        _match_by_place(mentions.where("name_key IS NULL"), ways, roads),
     ]
     return union_all(each.select(*_MATCH_COLUMNS) for each in matched)
 
@@ -124,12 +139,11 @@ def lasting_ids(anchors: DataFrame, registry: Snapshots) -> DataFrame:
     return ids
 
 
-def _map_roads(roads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _map_roads(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The mapped `road` of each way, and of each site: a name and a grid cell within reach of a way of that name.
 
     Ways that share a site are one road. A way without a name or without a line is a road by itself.
     """
-    keyed = with_name_key(roads)
     cells = cover_cells(way_segments(keyed.where("name_key IS NOT NULL"), ["name_key"]), _NAME_REACH_M)
     claims = materialize(cells.select("way_id", *_SITE).distinct())
     sites = claims.groupBy(*_SITE).agg(F.min("way_id").alias("b"))
@@ -155,13 +169,7 @@ def _match_by_name(named: DataFrame, ways: DataFrame, sites: DataFrame) -> DataF
     outcomes["unmapped_name"] = F.expr("IF(unique_name IS NULL, 'name:' || name_key, NULL)")
     applied = F.coalesce(*(F.when(road.isNotNull(), rule) for rule, road in outcomes.items()), F.lit("ambiguous"))
     decided = cases.select(*clues, applied.alias("matched_by"), F.coalesce(*outcomes.values()).alias("road"))
-    return skew_join(named, decided, clues, left_id=["record_id"], nulls_match=True)
-
-
-def _match_by_place(unnamed: DataFrame, ways: DataFrame, roads: DataFrame) -> DataFrame:
-    nearest = WayIndex(roads, DEFAULT_RADIUS_M).nearest(unnamed)
-    beside = attach(unnamed, ["record_id"], nearest, ways.select("way_id", "road"))
-    return beside.withColumn("matched_by", F.expr("IF(road IS NULL, 'unnamed', 'place')"))
+    return skew_join(named, decided, clues, "left", left_id=["record_id"], nulls_match=True)
 
 
 def _sole_road(evidence: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -33,6 +33,25 @@ def with_name_key(named: DataFrame) -> DataFrame:
     return keyed.withColumn("name_key", F.when(~key.isin(*PLACEHOLDER_NAMES), key))
 
 
+def agreed_names(votes: DataFrame, min_reports: int) -> DataFrame:
+    """Per `way_id`, the `suggested_name` if over half of its `reports`, and at least `min_reports`, are `agreeing`.
+
+    `votes` has a `count` of reports per `way_id` and `name_key`. Those without either are ignored.
+    """
+    return (
+        votes.dropna(subset=["way_id", "name_key"])
+        .groupBy("way_id", "name_key")
+        .agg(F.sum("count").alias("n"))
+        .groupBy("way_id")
+        .agg(
+            F.max_by("name_key", "n").alias("suggested_name"),
+            F.max("n").alias("agreeing"),
+            F.sum("n").alias("reports"),
+        )
+        .where((F.col("agreeing") >= min_reports) & (2 * F.col("agreeing") > F.col("reports")))
+    )
+
+
 def junction_members(roads: DataFrame, same: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Rows of `way_id`, `keep` and the `junction` at `lat`, `lon` where it touches another road.
 

@@ -94,11 +94,12 @@ def load_warehouse(merged: DataFrame, order: Sequence[str], folder: str, drop_un
     spark = merged.sparkSession
     warehouse = Warehouse(spark, files.join(folder, "warehouse"))
     checked = with_faults(merged, drop_unknown_oneway)
-    concurrently(
-        spark,
-        lambda: warehouse.replace(build_star(checked, order)),
-        lambda: write_table(checked.where("reason IS NOT NULL"), files.join(folder, "rejects")),
-    )
+    with files.scratch_scope(spark):
+        concurrently(
+            spark,
+            lambda: warehouse.replace(build_star(checked, order)),
+            lambda: write_table(checked.where("reason IS NOT NULL"), files.join(folder, "rejects")),
+        )
     star = warehouse.read()
     findings = [row.asDict() for row in find_violations(star).where("violations > 0").collect()]
     files.write_json(spark, files.join(folder, "integrity_report.json"), {"findings": findings})

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side turns out to fit each task is hashed, which spares sorting the larger side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs share many stages, and the default cache of compiled code is smaller than one large job.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building a plan several times slower.

@@ -115,7 +115,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, for applications that run for long.
+    """Remove the scratch folders made inside the block when it ends, rather than when the application exits.
 
     DataFrames made inside the block may read those folders, so they must not be used afterwards.
     """

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kerbline.sources import files
@@ -48,6 +49,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, files.join(path, COMPLETION_MARKER))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip any that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str | None = None, limit_batches: bool = True
 ) -> DataFrame:
@@ -56,7 +62,7 @@ def stream_table(
     With `limit_batches`, a backlog is worked off in micro-batches sized to the cluster.
     """
     files.require(spark, path)
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).option("recursiveFileLookup", True)
+    reader = file_stream(spark).schema(schema or spark.read.parquet(path).schema).option("recursiveFileLookup", True)
     if limit_batches:
         reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     if files.is_file(spark, path):

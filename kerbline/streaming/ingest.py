@@ -8,7 +8,7 @@ from kerbline.functions.times import parse_timestamp
 from kerbline.operators.staging import concurrently
 from kerbline.sources import files
 from kerbline.sources.deliveries import LINES_SCHEMA, Deliveries, lines_of_files
-from kerbline.sources.tables import schema_of, stream_table, table_path
+from kerbline.sources.tables import file_stream, schema_of, stream_table, table_path
 from kerbline.sources.versions import BatchTable
 from kerbline.streaming.jobs import StreamJob
 
@@ -48,7 +48,7 @@ class FileIngest(LineIngest):
     """The same for CSV files that are moved into a folder. `line_id` is unique within a file."""
 
     def __init__(self, spark: SparkSession, inbox: str, target: str):
-        super().__init__(spark.readStream.text(inbox).select("value", "_metadata"), target)
+        super().__init__(file_stream(spark).text(inbox).select("value", "_metadata"), target)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(lines_of_files(batch), batch_id)

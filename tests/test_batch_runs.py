@@ -158,3 +158,15 @@ def test_roads_are_told_apart_by_place_and_keep_their_ids_when_the_map_changes(s
 
     after = resolved(way(1, "New", 50, 50, 50.01), after_a_gap, other_town)
     assert (after[3][0], after[4][0], after[14][0]) == (here, there, lost) and after[1][0] > max(here, there, lost)
+
+
+def test_reports_bridge_an_unnamed_stretch_of_a_road(spark, tmp_path):
+    stretches = [way(1, "Ring", 10, 10, 10.1), way(2, None, 10, 10.1, 10.2), way(3, "Ring", 10, 10.2, 10.3)]
+    on_the_gap = [accident(seq, road_name="RING", latitude=10, longitude=10.15) for seq in (11, 12, 13)]
+    reports = [*on_the_gap, accident(14, road_name="ring"), accident(15, road_name="Ring", latitude=20, longitude=20)]
+    ways = [*stretches, way(4, None, 20, 20, 20.1)]
+    data = DataFolder.holding(tmp_path, accidents=reports, ways=ways, road_points=[], stored_roads=[])
+
+    ids = {row.record_id: row.road_uid for row in resolve_road_identity(spark, data.path).collect()}
+
+    assert ids.pop(4) != ids[1] and set(ids.values()) == {ids[1]}

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut into batches, stopped and replayed."""
 
 import json
+import os
 import shutil
 from collections.abc import Iterator
 from concurrent.futures import Future
@@ -135,12 +136,13 @@ def test_a_running_summary_follows_the_topic(table, topic, tmp_path):
     assert (job.read().count(), job.last_rows.read().count()) == (3, 2)
 
 
-def test_real_files_are_ingested_once_and_bad_ones_set_aside(spark, tmp_path):
+def test_real_files_are_ingested_once_however_old_and_bad_ones_set_aside(spark, tmp_path):
     header, inbox = ",".join(REQUIRED_COLUMNS), tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "a.csv").write_text(f'{header}\r\n,1,1, rain\r\n"broken\r\n')
     FileIngest(spark, str(inbox), str(tmp_path / "job")).catch_up()
     (inbox / "b.csv").write_text(f"{header}\n,2,1,fog\n")
+    os.utime(inbox / "b.csv", (1e9, 1e9))
     (inbox / "c.csv").write_text(header.replace("num_units", "units") + "\n1\n")
     job = FileIngest(spark, str(inbox), str(tmp_path / "job")).catch_up()
 
