@@ -15,7 +15,7 @@ from kerbline.functions.numbers import total
 from kerbline.operators.columns import floating_columns, stack_columns, without_nan
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import top_per_group
-from kerbline.operators.staging import materialize, with_known_size
+from kerbline.operators.staging import materialize, materialize_if_large
 from kerbline.session import shuffle_partitions
 
 
@@ -69,7 +69,7 @@ def later_copies(frame: DataFrame, position: str) -> DataFrame:
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content), exact_times), 256))
     digests = materialize(plain.select(position, digest.alias("digest")))
     groups = digests.groupBy("digest").agg(F.min(position).alias("first"), F.count("*").alias("group_size"))
-    copies = skew_join(digests, with_known_size(groups.where("group_size > 1")), ["digest"], left_id=[position])
+    copies = skew_join(digests, materialize_if_large(groups.where("group_size > 1")), ["digest"], left_id=[position])
     return copies.where(F.col(position) > F.col("first")).drop("digest")
 
 

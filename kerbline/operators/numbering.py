@@ -3,6 +3,9 @@
 The rows are cut into ranges of the sort order, one per task, and stored. A row's number is its
 place in its range plus the sizes of the ranges before it. Storing the ranges fixes them, so the
 numbers do not change when an executor is lost.
+
+Spark reads the input once more to choose the ranges, so a large one that is costly to compute is best
+stored first.
 """
 
 import operator
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import ColumnOrName
 from kerbline.operators.joins import equi_join, skew_join
-from kerbline.operators.staging import materialize, with_known_size
+from kerbline.operators.staging import materialize, materialize_if_large
 
 Combine = Callable[[int, int], int]
 
@@ -57,7 +60,7 @@ def number_within(frame: DataFrame, groups: Sequence[str], order: Sequence[Colum
     """
     numbered = number_rows(frame, [*groups, *order], name, start=0)
     extents = numbered.groupBy(*groups).agg(F.min(name).alias("group_start"), F.count("*").alias("group_size"))
-    placed = skew_join(numbered, with_known_size(extents), groups, left_id=[name], nulls_match=True)
+    placed = skew_join(numbered, materialize_if_large(extents), groups, left_id=[name], nulls_match=True)
     return placed.withColumn(name, F.col(name) - F.col("group_start") + 1)
 
 

@@ -117,20 +117,13 @@ class WayIndex:
     def _near_segments(self, points: DataFrame, totals: Sequence[Column] = ()) -> DataFrame:
         """A row per spot and segment in its reach. Grouping these by `cell` too reuses the join's shuffle."""
         located = points.where(geo.is_usable())
-        placement = {"cell": search_cell(self._radius_m), "_scale": geo.longitude_scale()}
-        spots = located.groupBy(*SPOT).agg(*totals) if totals else located.select(*SPOT).distinct()
-        if is_small(points):
+        spots = materialize(located.groupBy(*SPOT).agg(*totals) if totals else located.select(*SPOT).distinct())
+        placed = spots.withColumns({"cell": search_cell(self._radius_m), "_scale": geo.longitude_scale()})
+        if is_small(placed):
             # The map streams past the few spots, and is neither stored nor shuffled by cell.
-            candidates = F.broadcast(spots.withColumns(placement)).join(self._cells, "cell")
+            candidates = F.broadcast(placed).join(self._cells, "cell")
         else:
-            candidates = skew_join(
-                spots.withColumns(placement),
-                self.store()._cells,
-                ["cell"],
-                left_id=SPOT,
-                right_id=["way_id", *_ENDS],
-                keys_like=located.withColumns(placement),
-            )
+            candidates = skew_join(placed, self.store()._cells, ["cell"], left_id=SPOT, right_id=["way_id", *_ENDS])
         distance = geo.distance_to_segment_m(SPOT, _ENDS[:2], _ENDS[2:], "_scale")
         measured = candidates.select(*spots.columns, "cell", "way_id", distance.alias("distance_m"))
         return measured.where(F.col("distance_m") <= self._radius_m)

@@ -42,11 +42,12 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= units.byteStringAsBytes(limit)
 
 
-def with_known_size(frame: DataFrame) -> DataFrame:
+def materialize_if_large(frame: DataFrame) -> DataFrame:
     """The frame, stored unless it is known to be small.
 
-    Spark takes an aggregate to be as large as its input, and would shuffle the whole input to join the
-    two. Once stored, an aggregate that turns out small is broadcast instead.
+    Use it on a costly input of an operator that reads it twice, and on an aggregate that is joined back to
+    its input. Spark takes an aggregate to be as large as its input; once stored, one that turns out small is
+    broadcast.
     """
     return frame if is_small(frame) else materialize(frame)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.tags import pick_tags, speed_kmh, tag
 from kerbline.operators.joins import skew_join
-from kerbline.operators.staging import materialize, with_known_size
+from kerbline.operators.staging import materialize, materialize_if_large
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.models.holdout import is_held_out
 from kerbline.plans.roads.map import only_roads
@@ -38,7 +38,7 @@ def predict_speeds(roads: DataFrame) -> DataFrame:
     for group, min_peers in PEER_GROUPS.items():
         guesses.append(f"by_{'_'.join(group)}")
         peers = training.groupBy(*group).agg(median.alias(guesses[-1]), F.count("*").alias("peers"))
-        trusted = with_known_size(peers.where(F.col("peers") >= min_peers).drop("peers"))
+        trusted = materialize_if_large(peers.where(F.col("peers") >= min_peers).drop("peers"))
         predicted = skew_join(predicted, trusted, group, "left", left_id=["way_id"], keys_like=rows)
     overall = training.agg(F.coalesce(median, F.lit(DEFAULT_KMH))).scalar()
     return predicted.select("way_id", "held_out", "maxspeed_kmh", F.coalesce(*guesses, overall).alias("predicted_kmh"))

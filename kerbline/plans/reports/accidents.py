@@ -13,7 +13,7 @@ from kerbline.functions.times import parse_timestamp
 from kerbline.operators.columns import present_columns
 from kerbline.operators.frequencies import count_values, frequent_combinations
 from kerbline.operators.numbering import number_within, running_max
-from kerbline.operators.staging import materialize, spread
+from kerbline.operators.staging import materialize, materialize_if_large, spread
 from kerbline.plans.etl.inputs import read_inputs
 
 
@@ -98,7 +98,7 @@ def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 7
     dated = spread(accidents, "seq").select("seq", day)
     late_by = F.when(F.col("filed") - F.col("day") > late_after_days, F.col("filed") - F.col("day"))
     return (
-        running_max(dated, ["seq"], "day", "filed")
+        running_max(materialize_if_large(dated), ["seq"], "day", "filed")
         .where("day IS NOT NULL")
         .groupBy(F.trunc(F.date_from_unix_date("day"), "month").alias("month_start"))
         .agg(

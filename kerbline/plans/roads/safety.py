@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
 from kerbline.operators.spatial import way_segments
-from kerbline.operators.staging import materialize, with_known_size
+from kerbline.operators.staging import materialize, materialize_if_large
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.roads.map import only_roads
 from kerbline.plans.roads.matching import accidents_per_road_km, count_by_road
@@ -50,7 +50,7 @@ def accident_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     classes = roads.groupBy("highway").agg(F.expr(rate).alias("rate"), F.expr(dispersion).alias("dispersion"))
     return (
-        skew_join(roads, with_known_size(classes), ["highway"], left_id=["way_id"])
+        skew_join(roads, materialize_if_large(classes), ["highway"], left_id=["way_id"])
         .withColumn("expected", F.expr("rate * length_m"))
         .withColumn("excess", F.expr("(accident_count - expected) * (1 - 1 / (1 + dispersion * expected))"))
         .selectExpr(*roads.columns, "expected", "expected + excess AS estimate", "excess")

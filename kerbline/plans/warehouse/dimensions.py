@@ -14,7 +14,7 @@ from kerbline.functions.times import date_parts, parse_timestamp
 from kerbline.operators.columns import stack_columns
 from kerbline.operators.dimensions import absent_members, build_dimension, distinct_in_order, next_id
 from kerbline.operators.numbering import number_rows, number_within
-from kerbline.operators.staging import concurrently, materialize, spread
+from kerbline.operators.staging import concurrently, materialize, materialize_if_large, spread
 from kerbline.plans.etl.roads import road_measures
 from kerbline.plans.roads.map import only_roads
 from kerbline.plans.warehouse.load import road_attributes
@@ -100,7 +100,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     first_id = next_id(read_stored(spark, data_dir, "stored_facts"), "id_fact")
     accidents = spread(read_table(spark, data_dir, "accidents"), "seq")
     timed = accidents.select("seq", parse_timestamp("crash_date").alias("crash_time"))
-    return number_rows(timed, [F.asc_nulls_last("crash_time"), "seq"], "id_fact", first_id)
+    return number_rows(materialize_if_large(timed), [F.asc_nulls_last("crash_time"), "seq"], "id_fact", first_id)
 
 
 def insert_absent_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

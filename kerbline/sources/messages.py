@@ -48,11 +48,15 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return with_document(texts, "message").withColumn("reason", F.expr(_REASON)).drop("is_object")
 
 
+def usable_messages(messages: DataFrame) -> DataFrame:
+    """The messages that pass `check_messages`."""
+    return check_messages(messages).where("reason IS NULL")
+
+
 def message_members(messages: DataFrame) -> DataFrame:
     """One row of `sent_at`, `field` and `json_type` for every member of every usable message."""
     return (
-        check_messages(messages)
-        .where("reason IS NULL")
+        usable_messages(messages)
         .selectExpr("sent_at", "explode(CAST(document AS MAP<STRING, VARIANT>)) AS (field, member)")
         .selectExpr("sent_at", "field", "left(to_json(member), 1) AS opening")
         .selectExpr("sent_at", "field", f"{_JSON_TYPE} AS json_type")
@@ -62,5 +66,4 @@ def message_members(messages: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
     """`message_id`, `sent_at` and the named fields of each usable message, from a batch or a stream."""
     types = {name: MESSAGE_FIELDS[name] for name in fields}
-    usable = check_messages(messages).where("reason IS NULL")
-    return with_members(usable, types).select("message_id", "sent_at", *types)
+    return with_members(usable_messages(messages), types).select("message_id", "sent_at", *types)

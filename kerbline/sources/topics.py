@@ -16,6 +16,8 @@ DEFAULT_TOPIC = "traffic_accidents"
 
 MESSAGE_SCHEMA = "message_id bigint, sent_at timestamp_ntz, payload binary"
 
+_BATCH_MESSAGES_PER_CORE = 500_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -75,7 +77,11 @@ class KafkaTopic:
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream, from the earliest or from where the reader's checkpoint left off."""
-        reader = self.spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
+        reader = self.spark.readStream.format("kafka").options(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxOffsetsPerTrigger=_BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism,
+        )
         return kafka_messages(reader.options(**self._settings()).load())
 
     def _settings(self) -> dict[str, str]:

@@ -10,10 +10,10 @@ from kerbline.operators.columns import stack_columns
 from kerbline.operators.documents import with_document, with_members
 from kerbline.operators.frequencies import count_values
 from kerbline.operators.numbering import last_rows, top_rows
-from kerbline.operators.staging import concurrently
+from kerbline.operators.staging import concurrently, materialize
 from kerbline.plans.etl.merge import draw_and_join_roads, publish_rows, read_merge_inputs
 from kerbline.sources import files
-from kerbline.sources.messages import MESSAGE_FIELDS, check_messages, decode_messages, message_archive
+from kerbline.sources.messages import MESSAGE_FIELDS, decode_messages, message_archive, usable_messages
 from kerbline.sources.tables import schema_of
 from kerbline.sources.topics import FolderTopic
 from kerbline.sources.versions import Snapshots
@@ -46,15 +46,20 @@ class MessageWindow(Snapshots):
 
 
 class LatestMessages(StreamJob):
-    """Keeps the latest usable messages in `window`."""
+    """Keeps the latest usable messages in `window`.
+
+    Parsing is the costly part, so the newest messages of a batch are checked first, and all of it only if
+    those do not fill the window.
+    """
 
     def __init__(self, messages: DataFrame, target: str, size: int = WINDOW_SIZE):
-        usable = check_messages(messages).where("reason IS NULL").select("message_id", "sent_at", "message")
-        super().__init__(usable, target)
+        super().__init__(messages, target)
+        self._size = size
         self._window = MessageWindow(self.spark, self.path("window"), size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._window.advance(batch, batch_id)
+        newest = materialize(usable_messages(last_rows(batch, ["message_id"], 2 * self._size)).drop("document"))
+        self._window.advance(newest if newest.count() >= self._size else usable_messages(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self._window.read()

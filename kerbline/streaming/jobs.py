@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions import ColumnOrName
-from kerbline.session import session_defaults
+from kerbline.session import is_local, session_defaults
 from kerbline.sources import files
 from kerbline.sources.versions import BatchTable, KeyedTable
 
@@ -49,7 +49,11 @@ class StreamJob(ABC):
         """Start the query, with a batch every `interval` (like `10 seconds`), or else until it has caught up."""
         writer = self._stream.writeStream.outputMode("update").foreachBatch(self._process_and_tidy)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with session_defaults(self.spark, _STATE_ON_DISK if self._large_state else {}):
+        defaults = dict(_STATE_ON_DISK) if self._large_state else {}
+        if is_local(self.spark):
+            # Partitions with state are never merged, and one machine has no use for Spark's 200.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with session_defaults(self.spark, defaults):
             return writer.trigger(**trigger).option("checkpointLocation", self.path("_checkpoint")).start()
 
     def catch_up(self) -> Self:

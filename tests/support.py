@@ -26,10 +26,11 @@ class DataFolder:
     """A folder of input tables, seen without Spark."""
 
     path: str
+    is_generated: bool = False
 
     @classmethod
     def generated(cls, scale: str) -> "DataFolder":
-        return cls(os.path.join(os.environ["TEST_DATA_DIR"], scale))
+        return cls(os.path.join(os.environ["TEST_DATA_DIR"], scale), is_generated=True)
 
     @classmethod
     def holding(cls, path: Path, **tables: list[dict]) -> "DataFolder":

@@ -1,4 +1,7 @@
-"""Streams give the same result however their input is cut into batches, stopped and replayed."""
+"""Streams give the same result however their input is cut into batches, stopped and replayed.
+
+The messages and files here, the broken ones too, are made up for the tests.
+"""
 
 import json
 import os
@@ -15,7 +18,7 @@ import pytest
 from kerbline.catalog import jobs
 from kerbline.fields import REQUIRED_COLUMNS
 from kerbline.sources.topics import FolderTopic
-from kerbline.streaming.dashboard import LiveSummary
+from kerbline.streaming.dashboard import LatestMessages, LiveSummary
 from kerbline.streaming.ingest import FileIngest
 from kerbline.streaming.jobs import StreamJob
 from kerbline.streaming.roads import RoadEpisodes
@@ -117,6 +120,13 @@ def test_a_late_message_joins_two_episodes(table, topic, tmp_path):
     assert_rows(episodes_after(8), [episode(0, 15, 5)])
 
 
+def test_the_window_reaches_back_past_a_run_of_broken_messages(table, topic, tmp_path):
+    payloads = [f'{{"row_id": {number}}}'.encode() for number in range(4)] + [b"{"] * 5 + [b'{"row_id": 9}']
+    topic.publish(table(zip(payloads), "payload binary"), "all")
+    window = LatestMessages(topic.subscribe(), str(tmp_path / "job"), size=2).catch_up().read()
+    assert_rows(window.select("row_id"), [(3,), (9,)])
+
+
 def test_a_running_summary_follows_the_topic(table, topic, tmp_path):
     def send(name: str, *payloads: bytes) -> None:
         topic.publish(table(zip(payloads), "payload binary"), name)
