@@ -45,15 +45,23 @@ def segments(vertices: ColumnOrName) -> Column:
     )
 
 
+def segment_length_m(segment: ColumnOrName) -> Column:
+    """The length of one of the `segments`."""
+    lat1, lon1, lat2, lon2 = (as_column(segment)[name] for name in ("lat1", "lon1", "lat2", "lon2"))
+    return F.hypot(lat2 - lat1, (lon2 - lon1) * longitude_scale((lat1 + lat2) / 2)) * METRES_PER_DEGREE
+
+
 def length_m(vertices: ColumnOrName) -> Column:
     """The length of the line through the vertices; 0 if there are fewer than two."""
+    summed = F.aggregate(segments(vertices), F.lit(0.0), lambda metres, segment: metres + segment_length_m(segment))
+    return F.coalesce(summed, F.lit(0.0))
 
-    def extend(metres: Column, segment: Column) -> Column:
-        north = segment["lat2"] - segment["lat1"]
-        east = (segment["lon2"] - segment["lon1"]) * longitude_scale((segment["lat1"] + segment["lat2"]) / 2)
-        return metres + F.hypot(north, east) * METRES_PER_DEGREE
 
-    return F.coalesce(F.aggregate(segments(vertices), F.lit(0.0), extend), F.lit(0.0))
+def vertex_along(segment: ColumnOrName, fraction: Column) -> Column:
+    """The (lat, lon) that lies a fraction of the way from a segment's start to its end."""
+    segment = as_column(segment)
+    ends = {axis: (segment[f"{axis}1"], segment[f"{axis}2"]) for axis in ("lat", "lon")}
+    return F.struct(*((start + (end - start) * fraction).alias(axis) for axis, (start, end) in ends.items()))
 
 
 def fraction_along(part: Column, whole: Column, default: float) -> Column:

@@ -65,18 +65,20 @@ def store_merged(merged: DataFrame, accidents: DataFrame, folder: str) -> DataFr
     return stored
 
 
-def publish_rows(merged: DataFrame, topic: Topic, name: str | None = None) -> int:
+def publish_rows(merged: DataFrame, topic: Topic, name: str) -> int:
     """Send each row as one keyless JSON message and return their number. `name` identifies the publication."""
-    sent = topic.publish(encode_rows(merged), name or uuid.uuid4().hex)
+    sent = topic.publish(encode_rows(merged), name)
     log.info("sent %d messages", sent)
     return sent
 
 
-def publish_stored(spark: SparkSession, folder: str, topic: Topic, name: str | None = None) -> int:
-    """Publish the `merged` table of an output folder, failing if it is missing."""
+def publish_stored(spark: SparkSession, folder: str, topic: Topic, name: str) -> int:
+    """Publish a folder's `merged` table, failing if it is missing, and note the count in `publish_report.json`."""
     path = files.join(folder, "merged")
     files.require(spark, path)
-    return publish_rows(spark.read.parquet(path), topic, name)
+    sent = publish_rows(spark.read.parquet(path), topic, name)
+    files.write_json(spark, files.join(folder, "publish_report.json"), {"publication": name, "sent": sent})
+    return sent
 
 
 def merge_accidents_roads(
@@ -115,7 +117,7 @@ def publish_merged_rows(
     folder = files.output_folder(spark, output)
     topic = topic or FolderTopic(spark, files.join(folder, "topic"))
     merge_accidents_roads(spark, data_dir, folder, radius_m, seed)
-    publish_stored(spark, folder, topic)
+    publish_stored(spark, folder, topic, uuid.uuid4().hex)
     return (
         topic.read()
         .selectExpr("CAST(payload AS STRING) AS payload")

@@ -106,9 +106,7 @@ class Pipeline:
     def publish(self) -> int:
         topic = self.topic or FolderTopic(self.spark, self._path("topic"))
         publication = files.read_json(self.spark, self._receipt("merge_data"))["edition"]
-        sent = publish_stored(self.spark, self.output, topic, publication)
-        files.write_json(self.spark, self._path("publish_report.json"), {"publication": publication, "sent": sent})
-        return sent
+        return publish_stored(self.spark, self.output, topic, publication)
 
     def _finish(self, stage: Stage, run: int, earlier: dict[str, dict]) -> dict:
         made_from = {

@@ -151,6 +151,8 @@ def road_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A period runs from the first good response with those tags to the next that differs; the current
     one has no `valid_to`. Of responses fetched at the same instant the last stored counts.
+
+    Returns `point_id`, `valid_from`, `valid_to` and the five tags, so that a road can be seen as it was at any time.
     """
     (responses,) = read_inputs(spark, data_dir, "tag_responses")
     answers = (

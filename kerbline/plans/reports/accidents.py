@@ -92,6 +92,8 @@ def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 7
 
     Reports carry no filing date, but none can have been filed before the latest accident that
     precedes it in `seq`. Its delay is at least the distance to that accident's day.
+
+    Returns per `month_start` the `reports`, the `late_reports`, and their `mean_days_late` and `max_days_late`.
     """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     day = F.unix_date(parse_timestamp("crash_date").cast("date")).alias("day")

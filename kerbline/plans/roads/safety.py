@@ -1,13 +1,17 @@
-"""Finding the junctions and roads on which safety work would prevent most accidents."""
+"""Finding the junctions, roads and stretches on which safety work would prevent most accidents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions import geo
+from kerbline.functions.numbers import total
+from kerbline.functions.times import parse_timestamp
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.spatial import way_segments
-from kerbline.operators.staging import materialize, materialize_if_large
+from kerbline.operators.spatial import SPOT, WayIndex, way_segments
+from kerbline.operators.staging import materialize, materialize_if_large, spread
 from kerbline.plans.etl.inputs import read_inputs
+from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
 from kerbline.plans.roads.map import only_roads
 from kerbline.plans.roads.matching import accidents_per_road_km, count_by_road
 
@@ -15,7 +19,8 @@ from kerbline.plans.roads.matching import accidents_per_road_km, count_by_road
 def junction_accidents(spark: SparkSession, data_dir: str, radius_m: float = 30.0) -> DataFrame:
     """Count the accidents at every junction, a vertex from which roads lead on in three or more directions.
 
-    An accident belongs to the nearest junction within the radius. Junctions are numbered from the south.
+    An accident belongs to the nearest junction within the radius. Returns a `junction_id` that counts from
+    the south, its `latitude`, `longitude` and number of `arms`, its `accident_count` and its `severe_count`.
     """
     accidents, ways = read_inputs(spark, data_dir, "accidents", "ways")
     junctions = (
@@ -39,6 +44,8 @@ def accident_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     Ranking by accidents per kilometre favours short roads with bad luck. The empirical Bayes estimate
     (Hauer, 1997) instead pulls each count towards the `expected` one, its class's rate times its
     length. It pulls the harder, the less the roads of that class differ beyond chance.
+
+    Returns `way_id`, `highway`, `length_m`, `accident_count`, `expected`, that `estimate` and the `excess`.
     """
     roads = materialize(accidents_per_road_km(spark, data_dir).where("length_m > 0").drop("severe_count", "per_km"))
     rate = "sum(accident_count) / sum(length_m)"
@@ -55,3 +62,67 @@ def accident_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("excess", F.expr("(accident_count - expected) * (1 - 1 / (1 + dispersion * expected))"))
         .selectExpr(*roads.columns, "expected", "expected + excess AS estimate", "excess")
     )
+
+
+def cut_into_pieces(roads: DataFrame, section_m: float) -> DataFrame:
+    """The `geometry` of each straight piece of each `section` of a road, with the `place` of its segment.
+
+    Sections count from 0 at the road's first vertex, and all but the last are `section_m` long.
+    """
+    # Each window holds the segments of a single row of the map.
+    earlier = Window.partitionBy("way_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    start, length, section = map(F.col, ("start_m", "length_m", "section"))
+    last = F.greatest(F.ceil((start + length) / section_m) - 1, F.lit(0))
+    ends = [geo.fraction_along((section + side) * section_m - start, length, 0.0) for side in (0, 1)]
+    return (
+        spread(roads, "way_id")
+        .withColumn("geometry", geo.usable_vertices())
+        .select("way_id", F.posexplode(geo.segments("geometry")).alias("place", "segment"))
+        .withColumn("length_m", geo.segment_length_m("segment"))
+        .withColumn("start_m", F.zeroifnull(F.sum(length).over(earlier)))
+        .withColumn("section", F.explode(F.sequence(F.least(F.floor(start / section_m), last), last)))
+        .withColumn("geometry", F.array(*(geo.vertex_along("segment", fraction) for fraction in ends)))
+        .select("way_id", "section", "place", "geometry")
+    )
+
+
+def road_section_accidents(
+    spark: SparkSession, data_dir: str, section_m: float = 200.0, radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """Cut every road into sections of equal length and count the accidents nearest to each.
+
+    A rate for a whole road hides the one bend where it all happens, and mappers make ways of any length.
+    Returns `way_id`, the section's `from_m` along it, its `length_m`, `accident_count` and `severe_count`.
+    """
+    accidents, ways = read_inputs(spark, data_dir, "accidents", "ways")
+    pieces = cut_into_pieces(only_roads(ways), section_m).withColumnRenamed("way_id", "road")
+    as_ways = number_rows(pieces, ["road", "section", "place"], "way_id")
+    return (
+        count_by_road(accidents, as_ways, radius_m)
+        .groupBy(F.col("road").alias("way_id"), (F.col("section") * float(section_m)).alias("from_m"))
+        .agg(*(F.sum(name).alias(name) for name in ("length_m", "accident_count", "severe_count")))
+    )
+
+
+def road_accident_trends(
+    spark: SparkSession, data_dir: str, recent_days: int = 365, radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """Show which roads had more or fewer accidents in the latest year than their history leads one to expect.
+
+    Each road's dated accidents are split into `earlier` and `recent` ones. `expected` is its part of the recent
+    ones if it had followed the trend of all roads together, and `z_score` is the departure from that in
+    standard deviations; beyond about 3 it is unlikely to be chance. Roads without accidents are left out.
+    """
+    accidents, ways = read_inputs(spark, data_dir, "accidents", "ways")
+    day = F.unix_date(parse_timestamp("crash_date").cast("date")).alias("day")
+    dated = materialize(spread(accidents, "seq").select(*SPOT, day)).dropna(subset="day")
+    is_recent = F.col("day") > (dated.agg(F.max("day")).first()[0] or 0) - recent_days
+    periods = {"earlier": F.count_if(~is_recent), "recent": F.count_if(is_recent)}
+    spots = WayIndex(only_roads(ways), radius_m).nearest(dated, [each.alias(name) for name, each in periods.items()])
+
+    count = F.col("earlier") + F.col("recent")
+    recent_share = spots.agg(F.try_divide(total("recent"), total(count))).first()[0] or 0.0
+    expected = count * recent_share
+    z_score = F.try_divide(F.col("recent") - expected, F.sqrt(expected * (1 - recent_share)))
+    roads = spots.groupBy("way_id").agg(*(F.sum(name).alias(name) for name in periods))
+    return roads.withColumns({"expected": expected, "z_score": z_score})

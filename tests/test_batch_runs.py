@@ -13,6 +13,7 @@ from kerbline.plans.etl.validation import ValidationError, validate_accidents
 from kerbline.plans.profiling.roads import profile_roads
 from kerbline.plans.reports.facts import worst_roads
 from kerbline.plans.roads.identity import resolve_road_identity
+from kerbline.plans.roads.safety import road_section_accidents
 from kerbline.plans.warehouse import build
 from kerbline.plans.warehouse.database import export_warehouse
 from kerbline.plans.warehouse.integrity import find_violations
@@ -141,6 +142,13 @@ def test_profiling_writes_its_tables_and_a_ranked_road_list(spark, data, output)
     ]
 
 
+def test_accidents_fall_into_the_section_beside_them(spark, tmp_path):
+    reports = [accident(metres, latitude=0.0001, longitude=metres / 111_195) for metres in (-30, 190, 260, 480, 560)]
+    data = DataFolder.holding(tmp_path, accidents=reports, ways=[way(1, "Main", 0, 0, 250 / 111_195, 500 / 111_195)])
+    sections = road_section_accidents(spark, data.path).drop("way_id", "severe_count")
+    assert_rows(sections, [(0.0, 200.0, 2), (200.0, 200.0, 1), (400.0, 100.0, 1)])
+
+
 def test_roads_are_told_apart_by_place_and_keep_their_ids_when_the_map_changes(spark, tmp_path, output):
     def resolved(*ways: dict) -> dict[int, tuple]:
         points = [point(11, " VIA  mayor", 10, 10), point(12, "Vía Mayor"), point(13, None, 30, 30), point(14, "Lost")]
