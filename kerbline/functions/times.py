@@ -1,4 +1,8 @@
-"""Wall-clock times. All results are zone-less, so no time zone or daylight saving can move them."""
+"""Wall-clock times. All results are zone-less, so no time zone or daylight saving can move them.
+
+Impossible times are ruled out beforehand. Spark's `try_` functions would throw and catch an error for each,
+which costs as much as reading hundreds of good ones.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,9 +11,19 @@ from kerbline.fields import DATE_PARTS
 from kerbline.functions import ColumnOrName, as_column
 
 _YEAR = r"(?!0000)\d{4}"
-_MINUTES_SECONDS = r":[0-5]\d:[0-5]\d"
-_24_HOUR_FORM = rf"\A{_YEAR}-\d\d-\d\d (?:[01]\d|2[0-3]){_MINUTES_SECONDS}\z"
-_12_HOUR_FORM = rf"\A\d\d?/\d\d?/{_YEAR} (?:0?[1-9]|1[0-2]){_MINUTES_SECONDS} [AP]M\z"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:0[48]|[2468][048]|[13579][26])00"
+
+# Patterns for the year, month and day of all dates that exist.
+_REAL_DATES = (
+    (_YEAR, "0?[1-9]|1[0-2]", r"0?[1-9]|1\d|2[0-8]"),
+    (_YEAR, "0?[13-9]|1[0-2]", "29|30"),
+    (_YEAR, "0?[13578]|1[02]", "31"),
+    (_LEAP_YEAR, "0?2", "29"),
+)
+_DASHED_DATE = "|".join(f"(?:{year})-(?:{month})-(?:{day})" for year, month, day in _REAL_DATES)
+_SLASHED_DATE = "|".join(f"(?:{month})/(?:{day})/(?:{year})" for year, month, day in _REAL_DATES)
+_24_HOUR_FORM = rf"\A(?=\d{{4}}-\d\d-\d\d)(?:{_DASHED_DATE}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_12_HOUR_FORM = rf"\A(?:{_SLASHED_DATE}) (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
@@ -19,19 +33,12 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     form is checked first and the parts are then cut out of the text.
     """
     text = as_column(text)
-
-    def number(after: str, before: str, occurrence: int = 1) -> Column:
-        return F.substring_index(F.substring_index(text, before, occurrence), after, -1).try_cast("int")
-
-    from_parts = F.try_make_timestamp_ntz(
-        years=number(after="/", before=" "),
-        months=number(after="/", before="/"),
-        days=number(after="/", before="/", occurrence=2),
-        hours=number(after=" ", before=":") % 12 + F.when(text.endswith("PM"), 12).otherwise(0),
-        mins=number(after=":", before=":", occurrence=2),
-        secs=number(after=":", before=" ", occurrence=2),
-    )
-    return F.when(text.rlike(_12_HOUR_FORM), from_parts).when(text.rlike(_24_HOUR_FORM), text.try_cast("timestamp_ntz"))
+    month, day = (F.substring_index(F.substring_index(text, "/", slashes), "/", -1) for slashes in (1, 2))
+    year = _from_end(F.substring_index(text, " ", 1), 4, 4)
+    hour, minute, second = (_from_end(text, back, 2).cast("int") for back in (11, 8, 5))
+    hour_of_day = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    from_parts = F.make_timestamp_ntz(*(part.cast("int") for part in (year, month, day)), hour_of_day, minute, second)
+    return F.when(text.rlike(_12_HOUR_FORM), from_parts).when(text.rlike(_24_HOUR_FORM), text.cast("timestamp_ntz"))
 
 
 def date_parts(time: ColumnOrName) -> dict[str, Column]:
@@ -39,22 +46,26 @@ def date_parts(time: ColumnOrName) -> dict[str, Column]:
     return dict(zip(DATE_PARTS, (F.year(time), F.month(time), F.dayofmonth(time))))
 
 
+def is_real_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
+    """Whether the parts form a date in the years 1 to 9999. Never null."""
+    year, month, day = map(as_column, (year, month, day))
+    fits_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(year.between(1, 9999) & month.between(1, 12) & (day >= 1), fits_month).otherwise(False)
+
+
+def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
+    """The date with these parts; null unless it is a real one."""
+    return F.when(is_real_date(year, month, day), F.make_date(year, month, day))
+
+
 def hour_timestamp(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName, hour: ColumnOrName) -> Column:
-    """The start of that hour; null unless the parts form a real time in the years 1 to 9999."""
-    zero = F.lit(0)
-    return F.when(
-        as_column(year).between(1, 9999), F.try_make_timestamp_ntz(year, month, day, hour, zero, zero)
-    )
+    """The start of that hour; null unless the date is real and the hour is in 0 to 23."""
+    return F.when(is_real_date(year, month, day), _hour_of(year, month, day, hour))
 
 
 def at_hour(time: ColumnOrName, hour: ColumnOrName) -> Column:
     """The day of `time` at `hour` o'clock; null unless the hour is in 0 to 23."""
-    return hour_timestamp(*date_parts(time).values(), hour)
-
-
-def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
-    """The date with these parts; null unless it is a real one in the years 1 to 9999."""
-    return hour_timestamp(year, month, day, F.lit(0)).cast("date")
+    return _hour_of(*date_parts(time).values(), hour)
 
 
 def time_band(hour: ColumnOrName) -> Column:
@@ -67,3 +78,12 @@ def time_band(hour: ColumnOrName) -> Column:
         .when(hour.between(18, 23), "evening")
         .otherwise("unknown")
     )
+
+
+def _hour_of(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName, hour: ColumnOrName) -> Column:
+    return F.when(as_column(hour).between(0, 23), F.make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0)))
+
+
+def _from_end(ascii_text: Column, back: int, length: int) -> Column:
+    """A piece that starts `back` places before the end. Bytes are found at once; characters would be counted."""
+    return F.substring(ascii_text.cast("binary"), -back, length).cast("string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.fields import DATE_PARTS, LABELS
 from kerbline.functions.numbers import flag_to_boolean, nan_to_null
-from kerbline.functions.times import calendar_date, hour_timestamp
+from kerbline.functions.times import hour_timestamp, is_real_date
 from kerbline.operators.dimensions import absent_members, build_dimension, key_index
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
@@ -30,7 +30,7 @@ class IntegrityError(RuntimeError):
 def with_faults(merged: DataFrame, drop_unknown_oneway: bool = False) -> DataFrame:
     """Add a flag for each fault that keeps a row out of the warehouse, and the first one's name as `reason`."""
     faults = {
-        "bad_date": calendar_date(*DATE_PARTS).isNull(),
+        "bad_date": ~is_real_date(*DATE_PARTS),
         "bad_hour": F.expr("(crash_hour BETWEEN 0 AND 23) IS NOT TRUE"),
         "blank_label": F.expr(" OR ".join(f"{name} IS NULL" for name in LABELS)),
     }

@@ -1,5 +1,6 @@
 """Column expressions on hand-picked values."""
 
+import calendar
 from datetime import datetime
 
 import pytest
@@ -34,7 +35,8 @@ TEXT_CASES = {
         "0001-01-01 00:00:00": datetime(1, 1, 1),
         **dict.fromkeys(["2/30/2023 1:00:00 PM", "13/1/2023 1:00:00 PM", "1/1/2023 0:00:00 AM", "1/1/2023 1:00:00 pm"]),
         **dict.fromkeys(["2023-02-29 01:00:00", "2023-01-01 24:00:00", "2023-01-01 01:00:60", "2023-01-01T01:00:00"]),
-        **dict.fromkeys(["2023-01-01 01:00:00\n", "0000-01-01 00:00:00", "2023-01-01", "junk", "", None]),
+        **dict.fromkeys(["2023-01-01 01:00:00\n", "0000-01-01 00:00:00", "2023-1-1 01:00:00", "2023-01-01"]),
+        **dict.fromkeys(["junk", "", None]),
     },
     tags.speed_kmh: {
         **{"30 mph": 48.3, "25 MPH": 40.2, "35mph": 56.3, "50 mph": 80.5, "150 mph": 241.4},
@@ -61,6 +63,19 @@ def test_functions_of_text(table, function):
     assert dict(table(zip(cases), "given string").select("given", function("given")).collect()) == cases
 
 
+def test_exactly_the_days_of_the_calendar_are_accepted(table):
+    years = [1, 4, 100, 400, 1900, 2000, 2012, 2023, 2024, 2100, 9996]
+    candidates = [(year, month, day) for year in years for month in range(14) for day in range(33)]
+    readings = table(candidates, "y int, m int, d int").select(
+        times.parse_timestamp(F.format_string("%04d-%02d-%02d 21:00:00", "y", "m", "d")).alias("dashed"),
+        times.parse_timestamp(F.format_string("%d/%d/%04d 9:00:00 PM", "m", "d", "y")).alias("slashed"),
+        times.hour_timestamp("y", "m", "d", F.lit(21)).alias("built"),
+    )
+    for (year, month, day), found in zip(candidates, readings.collect(), strict=True):
+        exists = 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]
+        assert set(found) == {datetime(year, month, day, 21) if exists else None}
+
+
 def test_hour_timestamp_needs_a_real_time(table):
     parts = [(2024, 2, 29, 23), (2023, 2, 29, 1), (2023, 1, 1, 24), (10_000, 1, 1, 1), (0, 1, 1, 1), (2023, None, 1, 1)]
     built = table(parts, "y int, m int, d int, h int").select(times.hour_timestamp("y", "m", "d", "h"))
