@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.catalog import jobs
 from kerbline.fields import REQUIRED_COLUMNS
-from kerbline.operators.columns import require_columns
+from kerbline.operators.columns import MissingColumnsError, require_columns
+from kerbline.plans.etl.validation import ValidationError
 from kerbline.plans.warehouse.store import Warehouse
 from kerbline.session import get_session
 from kerbline.sources import files
@@ -65,7 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
-    options.action(get_session(options.cores, dict(options.conf)), options)
+    try:
+        options.action(get_session(options.cores, dict(options.conf)), options)
+    except (FileNotFoundError, MissingColumnsError, ValidationError) as error:
+        raise SystemExit(f"kerbline: {error}") from error
 
 
 def _description(name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import seeded_choice
 from kerbline.operators.joins import enrich, equi_join, skew_join
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.staging import materialize
+from kerbline.operators.staging import is_small, materialize
 
 
 def distinct_in_order(rows: DataFrame, attributes: Sequence[str], position: str) -> DataFrame:
@@ -29,6 +29,13 @@ def next_id(table: DataFrame, key: str) -> int:
     return 1 if highest is None else highest + 1
 
 
+def relevant_members(dimension: DataFrame, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """At least those members that the rows match. For a small batch, a large dimension is filtered, not shuffled."""
+    if is_small(dimension) or not is_small(rows):
+        return dimension
+    return equi_join(dimension, rows.select(*attributes).distinct(), attributes, "left_semi", nulls_match=True)
+
+
 def absent_members(
     dimension: DataFrame, rows: DataFrame, attributes: Sequence[str], position: str, key: str
 ) -> DataFrame:
@@ -37,7 +44,7 @@ def absent_members(
     Their ids follow the dimension's highest, in order of first appearance and then of value.
     """
     incoming = distinct_in_order(rows, attributes, position)
-    known = dimension.select(*attributes).distinct()
+    known = relevant_members(dimension, rows, attributes).select(*attributes).distinct()
     unseen = equi_join(incoming, known, attributes, "left_anti", nulls_match=True)
     return number_rows(unseen, [position, *attributes], key, next_id(dimension, key)).select(*dimension.columns)
 

@@ -66,7 +66,8 @@ def number_within(frame: DataFrame, groups: Sequence[str], order: Sequence[Colum
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int, name: str = "rank") -> DataFrame:
     """The first `count` rows in the given order, ranked from 1. Each task passes on only its own best."""
-    return top_per_group(frame.orderBy(*order).limit(count), [], order, count, name)
+    best = frame.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def last_rows(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:

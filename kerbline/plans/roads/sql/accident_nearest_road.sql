@@ -1,13 +1,12 @@
--- uses: measured_roads
+-- uses: banded_segments, measured_roads
 WITH offsets AS (
     SELECT seq, way_id, (lon1 - longitude) * cos(radians(latitude)) AS x, lat1 - latitude AS y,
            (lon2 - lon1) * cos(radians(latitude)) AS dx, lat2 - lat1 AS dy,
            CASE WHEN dx = 0 AND dy = 0 THEN 0
                 ELSE least(1, greatest(0, -(x * dx + y * dy) / (dx * dx + dy * dy))) END AS t,
            111195 * sqrt((x + t * dx) ^ 2 + (y + t * dy) ^ 2) AS metres
-    FROM (FROM accidents WHERE abs(latitude) <= 85 AND abs(longitude) <= 180) JOIN way_segments
-      ON latitude BETWEEN least(lat1, lat2) - 0.0005 AND greatest(lat1, lat2) + 0.0005
-     AND longitude BETWEEN least(lon1, lon2) - 0.006 AND greatest(lon1, lon2) + 0.006
+    FROM (FROM accidents WHERE abs(latitude) <= 85 AND abs(longitude) <= 180) JOIN banded_segments
+      ON floor(1000 * latitude) = band AND longitude BETWEEN least(lon1, lon2) - 0.006 AND greatest(lon1, lon2) + 0.006
 ), tied AS (
     SELECT seq, way_id, metres, road_name, highway, maxspeed
     FROM offsets JOIN measured_roads USING (way_id) WHERE metres <= 51

@@ -8,8 +8,8 @@ WITH segments AS (
 ), tied AS (
     SELECT seq, severe, junction_id,
            111195 * sqrt((lat - latitude) ^ 2 + ((lon - longitude) * cos(radians(latitude))) ^ 2) AS metres
-    FROM (FROM readable_accidents WHERE abs(latitude) <= 85 AND abs(longitude) <= 180) JOIN junctions
-      ON latitude BETWEEN lat - 0.0003 AND lat + 0.0003
+    FROM (FROM readable_accidents WHERE abs(latitude) <= 85 AND abs(longitude) <= 180)
+    JOIN (SELECT *, floor(1000 * lat) + unnest([-1, 0, 1]) AS band FROM junctions) ON floor(1000 * latitude) = band
     WHERE metres <= 30 QUALIFY metres <= min(metres) OVER (PARTITION BY seq) + 0.001
 )
 SELECT junction_id, lat AS latitude, lon AS longitude, arms, count(seq) AS accident_count,

@@ -52,8 +52,8 @@ def warehouse_append(
 ) -> DataFrame:
     """Append to a copy of the stored warehouse the accidents that were reported since the last run.
 
-    A full build costs as much as the whole history; this costs as much as the new reports. Each load's
-    highest `seq` is added to `finished_loads` last of all, so a run that stops midway is simply repeated.
+    A full build rewrites the whole history; this merges and writes only the new reports. Each load's highest
+    `seq` is added to `finished_loads` last of all, so a run that stops midway is simply repeated.
 
     Rows with faults go to `load_rejects`. Returns the facts of this run, with the values of their keys.
     """

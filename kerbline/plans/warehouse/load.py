@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.fields import DATE_PARTS, LABELS
 from kerbline.functions.numbers import flag_to_boolean, nan_to_null
 from kerbline.functions.times import hour_timestamp, is_real_date
-from kerbline.operators.dimensions import absent_members, build_dimension, key_index
+from kerbline.operators.dimensions import absent_members, build_dimension, key_index, relevant_members
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
 from kerbline.operators.staging import concurrently
@@ -125,4 +125,5 @@ def _extended_index(warehouse: Warehouse, dimension: Dimension, rows: DataFrame)
     additions = absent_members(members, rows, dimension.names, "id_fact", dimension.key)
     if not additions.isEmpty():
         warehouse.add_members(dimension, additions)
-    return key_index(members.unionByName(additions), dimension.names, dimension.key).drop("matches")
+    current = relevant_members(members, rows, dimension.names).unionByName(additions)
+    return key_index(current, dimension.names, dimension.key).drop("matches")

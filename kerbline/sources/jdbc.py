@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from kerbline.operators.columns import without_nan
 from kerbline.session import is_local
+from kerbline.sources.tables import literal_table
 
 SETTINGS_PREFIX = "spark.kerbline.jdbc."
 
@@ -57,8 +58,7 @@ class Database:
 
     def create(self, table: str, schema: StructType, key: str) -> None:
         """Create an empty table, replacing an earlier one."""
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        self._write(self.spark.range(0).select(*columns), table)
+        self._write(literal_table(self.spark, [], schema.toNullable()), table)
         with self._statement() as (statement, quote):
             statement.execute(f"CREATE UNIQUE INDEX {table}_key ON {table} ({quote}{key}{quote})")
 

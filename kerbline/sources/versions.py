@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.sources import files
-from kerbline.sources.tables import COMPLETION_MARKER, write_table
+from kerbline.sources.tables import COMPLETION_MARKER, literal_table, write_table
 
 
 class BatchTable:
@@ -39,10 +39,10 @@ class BatchTable:
         return [number for number in numbers if before is None or number < before]
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
-        if batches:
-            reader = reader.option("basePath", self._path)
-        return reader.parquet(*map(self._folder, batches))
+        schema = StructType(list(self.schema)).add("batch", "long")
+        if not batches:
+            return literal_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._folder, batches))
 
     def _discard_before(self, batch_id: int) -> None:
         """Remove the superseded batches that this object created. Those of earlier runs are left alone."""

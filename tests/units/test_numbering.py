@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kerbline.operators import numbering
-from kerbline.operators.dimensions import SeededDraw, absent_members
+from kerbline.operators.dimensions import SeededDraw, absent_members, relevant_members
 from kerbline.sources.tables import literal_table
 from tests.support import assert_rows, physical_plan
 
@@ -61,6 +61,12 @@ def test_top_rows_are_cut_before_the_shuffle(shuffled):
     assert [row.key for row in numbering.last_rows(shuffled, ["key"], 3).collect()] == [197, 198, 199]
 
 
+@pytest.mark.parametrize("count", [5, 500])
+def test_top_rows_are_ranked_whether_or_not_the_limit_bites(shuffled, count):
+    ranked = numbering.top_rows(shuffled.select("key").distinct(), [F.desc("key")], count)
+    assert_rows(ranked, [(200 - rank, rank) for rank in range(1, min(count, 200) + 1)])
+
+
 def test_only_unseen_members_get_new_ids(table):
     dimension = table([(9, "a"), (4, None), (5, "a")], "id bigint, name string")
     rows = table([(1, "c"), (2, None), (3, "b"), (4, "c"), (5, "a")], "seq int, name string")
@@ -69,6 +75,13 @@ def test_only_unseen_members_get_new_ids(table):
     assert absent_members(dimension.union(additions), rows, ["name"], "seq", "id").isEmpty()
 
 
+def test_a_small_batch_filters_a_large_dimension_without_shuffling_it(spark, table):
+    dimension = spark.range(3_000_000).selectExpr("id", "nullif(id, 7) AS code")
+    relevant = relevant_members(dimension, table([(5,), (None,), (-1,)], "code bigint"), ["code"])
+    assert "BroadcastHashJoin" in physical_plan(relevant)
+    assert_rows(relevant, [(5, 5), (7, None)])
+
+
 def test_a_draw_needs_a_candidate(table):
     with pytest.raises(ValueError, match="no name"):
         SeededDraw(table([(1, None)], "id int, name string"), "name", "id", seed=1)
