@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import quoted
-from kerbline.operators.staging import is_small
+from kerbline.operators.staging import is_small, is_tiny
 from kerbline.session import shuffle_partitions
 
 JoinKind = Literal["inner", "left"]
@@ -103,7 +103,7 @@ def _hot_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """
     names = list(map(quoted, on))
     keys = frame.select(*names)
-    if is_small(keys):
+    if is_tiny(keys):
         return None
     spark = frame.sparkSession
     shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.operators.joins import JoinKind, skew_join
-from kerbline.operators.staging import is_small, materialize, spread
+from kerbline.operators.staging import is_small, is_tiny, materialize, spread
 
 SPOT = ("latitude", "longitude")
 CELL = ("cell_lat", "cell_lon")
@@ -117,7 +117,9 @@ class WayIndex:
     def _near_segments(self, points: DataFrame, totals: Sequence[Column] = ()) -> DataFrame:
         """A row per spot and segment in its reach. Grouping these by `cell` too reuses the join's shuffle."""
         located = points.where(geo.is_usable())
-        spots = materialize(located.groupBy(*SPOT).agg(*totals) if totals else located.select(*SPOT).distinct())
+        spots = located.groupBy(*SPOT).agg(*totals) if totals else located.select(*SPOT).distinct()
+        if not is_tiny(spots):
+            spots = materialize(spots)
         placed = spots.withColumns({"cell": search_cell(self._radius_m), "_scale": geo.longitude_scale()})
         if is_small(placed):
             # The map streams past the few spots, and is neither stored nor shuffled by cell.

@@ -1,6 +1,7 @@
 """Storing intermediate results and keeping the cluster's cores busy."""
 
 import math
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -34,12 +35,12 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether the frame is within the session's own size limit for the broadcast side of a join."""
-    spark = frame.sparkSession
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    if limit.startswith("-"):
-        return False
-    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
-    return estimated_bytes(frame) <= units.byteStringAsBytes(limit)
+    return estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+
+
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether the frame is small even if Spark underrates it tenfold, as it may a few columns of a wide table."""
+    return 10 * estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
@@ -52,17 +53,18 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
-def spread(frame: DataFrame, key: str, size: int | None = None) -> DataFrame:
+def spread(frame: DataFrame, *key: str, size: int | None = None) -> DataFrame:
     """Share an input among the cores if it is too small to be scanned by all. A large one stays as it is.
 
     Call it on a table as it was read, before costly work per row; only the columns in use are shuffled.
-    `key` must have many values. `size` is the input's size in bytes where Spark cannot tell it, as for a stream.
+    Rows are hashed by their unique `key`, or dealt out in turn if they have none. `size` is the input's size
+    in bytes where Spark cannot tell it, as for a stream.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame) if size is None else size
     if not _MIN_SHARE_BYTES < size < cores * _MAX_SHARE_BYTES:
         return frame
-    return frame.repartition(min(cores, math.ceil(size / _MIN_SHARE_BYTES)), key)
+    return frame.repartition(min(cores, math.ceil(size / _MIN_SHARE_BYTES)), *key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -70,3 +72,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.search(r"(-?\d+)([kmgt]?)", setting.lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)

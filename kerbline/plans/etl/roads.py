@@ -79,7 +79,7 @@ def tag_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     has a `tag_count` above 0 and any of the five road tags.
     """
     (responses,) = read_inputs(spark, data_dir, "tag_responses")
-    parsed = parse_responses(spread(responses, "response_id"))
+    parsed = parse_responses(spread(responses))
     return parsed.select("response_id", "point_id", "outcome", "tag_count", *ROAD_TAGS).distinct()
 
 
@@ -90,7 +90,7 @@ def roads_from_responses(spark: SparkSession, data_dir: str, output: str | None
     `transform_roads` and the `response_id` used. Older responses never fill the gaps of a newer one.
     """
     points, responses = read_inputs(spark, data_dir, "road_points", "tag_responses")
-    newest = newest_tags(spread(responses, "response_id")).drop("fetched_at")
+    newest = newest_tags(spread(responses)).drop("fetched_at")
     roads = points.select("point_id", "road_name").join(newest, "point_id", "left").withColumns(road_measures())
     return write_table(roads, files.join(files.output_folder(spark, output), "cleaned_roads"))
 
@@ -103,7 +103,7 @@ def lookup_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     points, responses = read_inputs(spark, data_dir, "road_points", "tag_responses")
     history = (
-        parse_responses(spread(responses, "response_id"))
+        parse_responses(spread(responses))
         .select("response_id", "point_id", "fetched_at", "status", "is_good")
         .distinct()
         .groupBy("point_id")
@@ -135,7 +135,7 @@ def road_tag_drift(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT
     out.
     """
     points, ways, responses = read_inputs(spark, data_dir, "road_points", "ways", "tag_responses")
-    stored = newest_tags(spread(responses, "response_id")).alias("old")
+    stored = newest_tags(spread(responses)).alias("old")
     both = stored.join(tag_roads(points, ways, radius_m).alias("new"), "point_id")
     pairs = ", ".join(f"'{key}', old.{key}, new.{key}" for key in ROAD_TAGS)
     kind = "CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END"
@@ -156,7 +156,7 @@ def road_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     (responses,) = read_inputs(spark, data_dir, "tag_responses")
     answers = (
-        parse_responses(spread(responses, "response_id"))
+        parse_responses(spread(responses))
         .where("is_good")
         .groupBy("point_id", F.col("fetched_at").alias("valid_from"))
         .agg(F.max_by(F.struct(*ROAD_TAGS), "response_id").alias("tags"))

@@ -13,8 +13,14 @@ from kerbline.operators.columns import without_nan
 from kerbline.operators.numbering import number_rows
 from kerbline.sources import files
 
-# RFC 4180. By default Spark would escape quotes with backslashes and trim white space.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180. Otherwise Spark escapes quotes with backslashes, trims white space and drops NUL characters.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A file with line breaks inside fields is read by a single task, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000

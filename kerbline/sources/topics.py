@@ -46,7 +46,7 @@ class FolderTopic:
     def subscribe(self, limit_batches: bool = True) -> DataFrame:
         """The messages as a stream, from the earliest or from where the reader's checkpoint left off."""
         stream = tables.stream_table(self.spark, self.path, MESSAGE_SCHEMA, limit_batches)
-        return spread(stream, "message_id", files.size(self.spark, self.path))
+        return spread(stream, "message_id", size=files.size(self.spark, self.path))
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kerbline.fields import MERGED_FIELDS
 from kerbline.operators.documents import with_members
-from kerbline.operators.staging import concurrently
 from kerbline.sources import files
 from kerbline.sources.messages import check_messages, decode_messages, message_archive
 from kerbline.sources.tables import is_complete, write_table
@@ -40,12 +39,8 @@ class MessageLog(StreamJob):
         """Store a batch and return its logged messages."""
         batch.persist()
         try:
-            logged, _ = concurrently(
-                batch.sparkSession,
-                lambda: self._log.write(batch.where("reason IS NULL"), batch_id),
-                lambda: self.rejects.write(batch.where("reason IS NOT NULL"), batch_id),
-            )
-            return logged
+            self.rejects.write(batch.where("reason IS NOT NULL"), batch_id)
+            return self._log.write(batch.where("reason IS NULL"), batch_id)
         finally:
             batch.unpersist()
 

@@ -115,7 +115,7 @@ def stream_tag_cache(spark: SparkSession, data_dir: str, output: str | None = No
     `fetched_at` and the five road tags.
     """
     path = table_path(data_dir, "tag_responses")
-    responses = spread(stream_table(spark, path), "response_id", files.size(spark, path))
+    responses = spread(stream_table(spark, path), size=files.size(spark, path))
     return tag_cache(responses, files.output_folder(spark, output)).catch_up().read()
 
 

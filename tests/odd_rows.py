@@ -11,9 +11,9 @@ from kerbline.fields import CALENDAR, LABELS, REQUIRED_COLUMNS
 from kerbline.plans.warehouse.model import KEYS
 from tests.support import NAN
 
-NAMES = ["Vía Ñu", "Vía Ñu", "VIA NU", "Vía  Ñu ", "Calle Łęgo", "Calle ﬁn", 'El "Alto", 2', "x" * 300]
+NAMES = ["Vía Ñu", "Vía Ñu", "VIA NU", "Vi\u0301a  N\u0303u ", "Calle Łęgo", "Calle ﬁn", 'El "Alto", 2', "x" * 300]
 NO_NAMES = [None, "Sin nombre", "UNKNOWN", " "]
-CATEGORIES = ["RAIN", "rain", " Rain\t", "\xa0fog ", "FOG", "Niebla fría", 'a "b", c', None, "nan", "y" * 260]
+CATEGORIES = ["RAIN", "rain", " Rain\t", "\xa0fog\u2003", "FOG", "Niebla fría", 'a "b", c', None, "nan", "y" * 260]
 INJURIES = ["FATAL", " serious", "Minor\xa0", "NO INJURY", "NO INJURY", "POSSIBLE", "unclear", None, " "]
 DATES = [
     "07/09/2023 01:05:00 PM",
@@ -124,7 +124,7 @@ def _lines(pick) -> list[dict]:
         required,
         ["extra", *reversed(required), "extra", "num_units"],
         [f'"{name}"' for name in (*required, "alignment", "a, b")],
-        [f"﻿{required[0]}", *required[1:], "lighting_condition", ""],
+        [f"\ufeff{required[0]}", *required[1:], "lighting_condition", ""],
         ["Crash_Date", " crash_hour", *required[2:]],
         required[:3],
     ]

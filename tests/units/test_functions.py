@@ -12,20 +12,20 @@ from tests.support import NAN
 TEXT_CASES = {
     text.clean_label: {
         " rain\t": "RAIN",
-        "\xa0a  b　": "A  B",
+        "\xa0a  b\u3000": "A  B",
         "fría": "FRÍA",
         "é": "É",
         "~x~": "~X~",
-        "​x": "​X",
+        "\u200bx": "\u200bX",
         "straße": "STRASSE",
         None: "NAN",
         "": None,
-        "  \n": None,
+        " \u2003\n": None,
     },
     text.known_label: {"fog": "FOG", " nan": None, None: None, " ": None},
     text.is_severe: {" fatal\xa0": True, "Serious": True, "MINOR": False, "": False, None: False},
     text.fold_name: {"Avenida Peñón": "avenida penon", "Łęgo": "łego", "ﬁn": "fin", "№\xa01 ": "No 1 ", None: None},
-    text.name_key: {" Vía\t\xa0Ñu ": "via nu", " ": None, None: None},
+    text.name_key: {" Vi\u0301a\t\xa0Ñu ": "via nu", "\u2028": None, None: None},
     times.parse_timestamp: {
         "2023-07-29 13:00:00": datetime(2023, 7, 29, 13),
         "07/29/2023 01:02:03 PM": datetime(2023, 7, 29, 13, 2, 3),

@@ -37,7 +37,7 @@ FIELDS = {
     '{"row_id": 1, "row_id": 2, "lit": "x", "lit": null, "crash_hour": -0.0}': (2, 0, None, None),
 }
 
-TEXTS = [" a ", "\t", "NA", '"', '""', ",", "\\", '\\"', "a\r\nb", "a\rb\n", "\n", "#x", "﻿x", "ñ" * 99_999]
+TEXTS = [" a ", "\t", "NA", '"', '""', ",", "\\", '\\"', "a\r\nb", "a\rb\n", "\n", "#x", "\ufeffx", "ñ" * 99_999]
 
 
 def test_only_strict_json_objects_are_usable(table):
