@@ -1,6 +1,6 @@
 """Strict JSON: checking text, reading typed members from it, and writing rows as objects.
 
-`from_json` accepts trailing text, turns numbers into strings and refuses `13.0` as an integer, so
+With a typed schema, `from_json` turns numbers into strings and refuses `13.0` as an integer, so
 documents are parsed to Spark's variant type, which keeps the type of each member.
 """
 
@@ -67,6 +67,7 @@ def _member(name: str, data_type: str) -> str:
         return f"CAST(_strings.{name} AS STRING)"
     number = f"try_cast(_spelled.{name} AS {data_type})"
     if data_type != "double":
+        # A number with an exponent is spelled like a double, which the plain cast refuses.
         exact = f"try_cast(_spelled.{name} AS DECIMAL(38, 18))"
         is_whole = f"{exact} % 1 = 0 AND {exact} = try_cast(_spelled.{name} AS DOUBLE)"
         number = f"coalesce({number}, IF({is_whole}, try_cast({exact} AS {data_type}), NULL))"

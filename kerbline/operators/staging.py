@@ -64,7 +64,8 @@ def spread(frame: DataFrame, *key: str, size: int | None = None) -> DataFrame:
     size = estimated_bytes(frame) if size is None else size
     if not _MIN_SHARE_BYTES < size < cores * _MAX_SHARE_BYTES:
         return frame
-    return frame.repartition(min(cores, math.ceil(size / _MIN_SHARE_BYTES)), *key)
+    # A stream may grow, so it gets all cores from the start.
+    return frame.repartition(cores if frame.isStreaming else min(cores, math.ceil(size / _MIN_SHARE_BYTES)), *key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

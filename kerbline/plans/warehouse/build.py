@@ -16,7 +16,6 @@ from kerbline.plans.warehouse.store import Warehouse, working_copy
 from kerbline.sources import files
 from kerbline.sources.messages import decode_messages, message_archive
 from kerbline.sources.tables import literal_table, write_table
-from kerbline.sources.versions import BatchTable
 
 
 def build_warehouse(
@@ -50,34 +49,27 @@ def warehouse_append(
     radius_m: float = DEFAULT_RADIUS_M,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Append to a copy of the stored warehouse the accidents that were reported since the last run.
+    """Append to the warehouse the accidents that were reported since it was last built or extended.
 
-    A full build rewrites the whole history; this merges and writes only the new reports. Each load's highest
-    `seq` is added to `finished_loads` last of all, so a run that stops midway is simply repeated.
+    A full build rewrites the whole history; this merges and writes only the reports above the highest `seq`
+    loaded so far. That is noted last of all, so a run that stops midway is simply repeated. An output
+    folder without a `warehouse` starts from a copy of the stored one.
 
     Rows with faults go to `load_rejects`. Returns the facts of this run, with the values of their keys.
     """
     folder = files.output_folder(spark, output)
     accidents, points, ways = read_merge_inputs(spark, data_dir)
-    finished = BatchTable(spark, files.join(folder, "finished_loads"), "last_seq bigint")
-    number, last_seq = finished.read().agg(F.count("*"), F.max("last_seq")).first()
-    if number:
-        accidents = accidents.where(F.col("seq") > last_seq)
-    warehouse, checked = concurrently(
-        spark,
-        lambda: working_copy(spark, data_dir, folder),
-        lambda: materialize(with_faults(draw_and_join_roads(accidents, points, ways, radius_m, seed))),
-    )
-
-    load = f"accidents-{number}"
-    rejects = BatchTable(spark, files.join(folder, "load_rejects"), checked.schema)
-    if not checked.isEmpty():
-        concurrently(
-            spark,
-            lambda: append_rows(warehouse, number_accepted(checked, MERGED_ORDER, warehouse.first_id_of(load)), load),
-            lambda: rejects.write(checked.where("reason IS NOT NULL"), number),
-        )
-        finished.write(checked.agg(F.max("seq").alias("last_seq")), number)
+    warehouse = working_copy(spark, data_dir, folder)
+    load = "first-reports"
+    if (loaded := warehouse.reached("seq")) is not None:
+        load, accidents = f"reports-after-{loaded}", accidents.where(F.col("seq") > loaded)
+
+    with files.scratch_scope(spark):
+        checked = materialize(with_faults(draw_and_join_roads(accidents, points, ways, radius_m, seed)))
+        if (last_seq := checked.agg(F.max("seq")).first()[0]) is not None:
+            write_table(checked.where("reason IS NOT NULL"), files.join(folder, "load_rejects", f"load={load}"))
+            append_rows(warehouse, number_accepted(checked, MERGED_ORDER, warehouse.first_id_of(load)), load)
+            warehouse.finish(load, {"seq": last_seq})
     appended = warehouse.read().describe(warehouse.facts().where(F.col("load") == load), SHOWN_ATTRIBUTES)
     return appended.select("id_fact", "crash_date", "num_units", *SHOWN_ATTRIBUTES)
 

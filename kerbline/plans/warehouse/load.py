@@ -94,10 +94,11 @@ def load_warehouse(merged: DataFrame, order: Sequence[str], folder: str, drop_un
     spark = merged.sparkSession
     warehouse = Warehouse(spark, files.join(folder, "warehouse"))
     checked = with_faults(merged, drop_unknown_oneway)
+    reached = {order[0]: merged.agg(F.max(order[0])).first()[0]}
     with files.scratch_scope(spark):
         concurrently(
             spark,
-            lambda: warehouse.replace(build_star(checked, order)),
+            lambda: warehouse.replace(build_star(checked, order), reached),
             lambda: write_table(checked.where("reason IS NOT NULL"), files.join(folder, "rejects")),
         )
     star = warehouse.read()

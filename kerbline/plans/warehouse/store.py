@@ -11,31 +11,36 @@ from kerbline.operators.dimensions import next_id
 from kerbline.operators.staging import concurrently
 from kerbline.plans.warehouse.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, Dimension, Star, stored_star
 from kerbline.sources import files
-from kerbline.sources.tables import is_complete, literal_table, schema_of
+from kerbline.sources.tables import literal_table, schema_of
+
+# The highest value of each position column, such as `seq`, that a load has taken in.
+Position = dict[str, int | None]
 
 _FULL_LOAD = "full"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The facts are partitioned by the `load` that brought them and by `crash_year`."""
+    """The facts are partitioned by the `load` that brought them and by `crash_year`.
+
+    A load's folder also holds the note of how far into its input it reached, so both are replaced together.
+    """
 
     spark: SparkSession
     path: str
 
-    def replace(self, star: Star) -> None:
+    def replace(self, star: Star, reached: Position | None = None) -> None:
         """Replace all tables. The old facts go first and the new ones come last, so none is ever an orphan."""
         no_facts = literal_table(self.spark, [], schema_of(FACT_COLUMNS | {"load": "string"}))
-        no_facts.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self._table(FACT_TABLE), partitionBy="load"
-        )
+        _overwrite(no_facts, self._table(FACT_TABLE), "load")
         writes = [partial(self._write_members, each, star.dimensions[each], "overwrite") for each in DIMENSIONS]
         concurrently(self.spark, *writes)
         self.add_facts(star.facts, _FULL_LOAD)
+        self.finish(_FULL_LOAD, reached or {})
 
     def is_filled(self) -> bool:
         """Whether the latest `replace` ran to its end."""
-        return is_complete(self.spark, self._load(_FULL_LOAD))
+        return files.read_json(self.spark, self._note(_FULL_LOAD)) is not None
 
     def add_members(self, dimension: Dimension, members: DataFrame) -> None:
         """Append rows to a dimension."""
@@ -44,9 +49,16 @@ class Warehouse:
     def add_facts(self, facts: DataFrame, load: str) -> None:
         """Store the facts of the named load, in place of any that an earlier attempt at it left."""
         typed = facts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items()))
-        typed.withColumn("crash_year", F.year("crash_date")).write.mode("overwrite").options(
-            **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        ).parquet(self._load(load), partitionBy="crash_year")
+        _overwrite(typed.withColumn("crash_year", F.year("crash_date")), self._load(load), "crash_year")
+
+    def finish(self, load: str, reached: Position) -> None:
+        """Note that a load is complete, and how far into its input it reached."""
+        files.write_json(self.spark, self._note(load), reached)
+
+    def reached(self, column: str) -> int | None:
+        """The highest value of a position column that any finished load has taken in."""
+        notes = [files.read_json(self.spark, path) or {} for path in files.matching(self.spark, self._note("*"))]
+        return max((note[column] for note in notes if note.get(column) is not None), default=None)
 
     def members(self, dimension: Dimension) -> DataFrame:
         """A dimension, with its fact key and attribute names as columns."""
@@ -85,6 +97,9 @@ class Warehouse:
     def _load(self, load: str) -> str:
         return files.join(self.path, FACT_TABLE, f"load={load}")
 
+    def _note(self, load: str) -> str:
+        return files.join(self._load(load), "_reached.json")
+
 
 def open_star(spark: SparkSession, folder: str, by_id_alone: bool = True) -> Star:
     """The `warehouse` that a load left in the folder, or else the folder's stored copy of one."""
@@ -98,3 +113,8 @@ def working_copy(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
     if not warehouse.is_filled():
         warehouse.replace(stored_star(spark, data_dir))
     return warehouse
+
+
+def _overwrite(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace all partitions at a path, even in a session that would keep those without new rows."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition)

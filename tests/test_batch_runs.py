@@ -98,11 +98,12 @@ def test_stages_are_retried_once_and_redone_only_when_stale(spark, data, output,
     assert pq.read_table(output / "topic").num_rows == 6
 
     assert runs(seed=7, stop_after="merge_data") == [1, 1, 4, 2, 4, None, None]
+    # This damage to a finished output is made up for the test.
     next((output / "cleaned_roads").glob("*.parquet")).write_bytes(b"cut off")
     assert runs(seed=7, stop_after="merge_data") == [1, 1, 4, 5, 5, None, None]
 
 
-def test_appending_takes_each_report_once_even_after_a_failure(spark, data, output, tmp_path, monkeypatch):
+def test_appending_to_a_build_takes_each_report_once_even_after_a_failure(spark, data, output, tmp_path, monkeypatch):
     def appended() -> list[int]:
         return sorted(row.id_fact for row in build.warehouse_append(spark, data.path, str(output)).collect())
 
@@ -110,7 +111,7 @@ def test_appending_takes_each_report_once_even_after_a_failure(spark, data, outp
         append(*arguments)
         raise OSError("failed on purpose")
 
-    assert appended() == [1, 2, 3, 4]
+    build.build_warehouse(spark, data.path, str(output))
     DataFolder.holding(tmp_path / "data", accidents=[*data.records("accidents"), accident(4, weather_condition="hail")])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
         patch.setattr(build, "append_rows", append_and_fail)
