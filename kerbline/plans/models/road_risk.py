@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.tags import pick_tags, speed_band, speed_kmh, tag, yes_no_flag
-from kerbline.operators.staging import materialize
+from kerbline.operators.joins import skew_join
+from kerbline.operators.staging import materialize, materialize_if_large
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.models.holdout import is_held_out
 from kerbline.plans.roads.map import only_roads
@@ -16,6 +17,10 @@ _HASHED_FEATURES = 256
 _RIDGE = 0.001
 _LEAST_EXPECTED = 0.001
 
+# No road teaches more than this many busy ones of its class. One with a mass of copied or misplaced reports
+# should stand out, not raise what is expected of all roads like it.
+_OUTLIER_FACTOR = 20
+
 
 def expect_accidents(counted: DataFrame) -> DataFrame:
     """`way_id`, `held_out`, `observed` and the `expected` accidents from a Poisson regression.
@@ -35,7 +40,12 @@ def expect_accidents(counted: DataFrame) -> DataFrame:
     result, predictors = kinds.columns[:3], kinds.columns[3:]
     kinds = materialize(kinds)
     training = kinds.where("NOT held_out")
-    cases = materialize(training.groupBy(*predictors).agg(F.avg("observed").alias("label"), F.count("*").alias("n")))
+    busy_roads = training.groupBy("highway").agg(F.percentile_approx("observed", 0.9).alias("busy"))
+    cases = materialize(
+        skew_join(training, materialize_if_large(busy_roads), ["highway"], left_id=["way_id"])
+        .groupBy(*predictors)
+        .agg(F.avg(F.least("observed", _OUTLIER_FACTOR * (F.col("busy") + 1))).alias("label"), F.count("*").alias("n"))
+    )
     mean, varies = cases.selectExpr("sum(label * n) / sum(n)", "min(label) < max(label)").first()
     if varies:
         hasher = FeatureHasher(inputCols=predictors, outputCol="features", numFeatures=_HASHED_FEATURES)

@@ -1,4 +1,4 @@
-"""No model learns from the rows it is judged on: changing their outcomes changes no prediction."""
+"""No model learns from the rows it is judged on, and none is bent by a mass of copied reports."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +52,17 @@ def test_the_forecast_ignores_the_period_it_is_for(accidents):
     recent = accidents.where("crash_date LIKE '2024-1%'")
     assert not recent.isEmpty()
     assert_same_predictions(forecast_hours, accidents, accidents.union(recent))
+
+
+def test_copies_of_one_report_hardly_move_the_forecast(accidents):
+    copies = accidents.withColumn("crash_date", F.lit("2023-05-05 05:00:00"))
+    plain, flooded = (forecast_hours(rows).agg(F.max("forecast")) for rows in (accidents, accidents.union(copies)))
+    assert flooded.first()[0] == pytest.approx(plain.first()[0], rel=0.1)
+
+
+def test_a_flooded_road_stands_out_from_its_expectation(roads):
+    streets = with_length(roads).where("tags['highway'] = 'residential'")
+    flooded = F.col("way_id") == streets.where(~is_held_out("way_id")).first().way_id
+    counted = streets.withColumn("accident_count", F.when(flooded, 1_000_000).otherwise(2))
+    observed, expected = expect_accidents(counted).agg(F.max("observed"), F.max("expected")).first()
+    assert observed == 1_000_000 and expected < 100
