@@ -92,14 +92,14 @@ def frequent_combinations(frame: DataFrame, names: Sequence[str], flag: str, min
         for name in names
     }
     # The cube leaves a column null both where it is open and where the value is missing.
-    set_size = F.size(F.array_compact(F.array(*names)))
+    set_size = F.expr(" + ".join(f"INT({quoted(name)} IS NOT NULL)" for name in names))
     # The cube multiplies its rows, so they are shared among more tasks than their size suggests.
     tasks = shuffle_partitions(frame.sparkSession)
     return (
         rows.withColumns(kept)
         .groupBy(*names)
         .agg(*sums)
-        .repartition(tasks, *names)
+        .repartition(tasks)
         .cube(*names)
         .agg(*sums, (len(names) - F.bit_count(F.grouping_id())).alias("set_size"))
         .where(is_frequent & (F.col("set_size") > 0) & (F.col("set_size") == set_size))

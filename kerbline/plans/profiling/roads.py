@@ -27,24 +27,24 @@ _SAMPLE_CELLS_PER_DEGREE = 10
 
 
 def describe_points(points: DataFrame, ways: DataFrame, radius_m: float = PROFILE_RADIUS_M) -> DataFrame:
-    """Each point with its folded name, all `tags` of its first way within the radius, and `maxspeed_numeric`."""
+    """Each point with all `tags` of its first way within the radius, and the `maxspeed_numeric` among them."""
     listed = without_nan(points.select("point_id", *_LIST_COLUMNS))
     tagged = attach(listed, ["point_id"], WayIndex(ways, radius_m).first(points), ways.select("way_id", "tags"))
     return tagged.select(
         "point_id",
-        fold_name("road_name").alias("road_name"),
-        *SPOT,
+        *_LIST_COLUMNS,
         F.coalesce("tags", F.create_map()).alias("tags"),
         speed_token(tag("maxspeed")).alias("maxspeed_numeric"),
     )
 
 
 def export_most_complete(described: DataFrame, folder: str, count: int = ROAD_LIST_LENGTH) -> DataFrame:
-    """Write the points with the most non-null values to `road_list` as CSV, best first, and return them."""
+    """Write the points with the most non-null values to `road_list` as CSV, best first and with folded names."""
     filled = [f"CAST({name} IS NOT NULL AS INT)" for name in (*_LIST_COLUMNS, "maxspeed_numeric")]
     score = " + ".join([*filled, "size(array_compact(map_values(tags)))"])
     scored = described.selectExpr("point_id", *_LIST_COLUMNS, f"{score} AS non_null_count")
-    best = materialize(top_rows(scored, [F.desc("non_null_count"), "point_id"], count))
+    ranked = top_rows(scored, [F.desc("non_null_count"), "point_id"], count)
+    best = materialize(ranked.withColumn("road_name", fold_name("road_name")))
     write_csv(best.orderBy("rank").limit(count).select(*_LIST_COLUMNS), files.join(folder, "road_list"))
     return best.select("point_id", "rank", *_LIST_COLUMNS, "non_null_count")
 
@@ -82,7 +82,8 @@ def profile_roads(
     """
     folder = files.output_folder(spark, output)
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    described = materialize(describe_points(points, ways, radius_m))
+    as_listed = materialize(describe_points(points, ways, radius_m).withColumn("folded", fold_name("road_name")))
+    described = as_listed.withColumn("road_name", F.col("folded"))
 
     def store(name: str, table: DataFrame) -> DataFrame:
         return write_table(table, files.join(folder, name))
@@ -104,7 +105,7 @@ def profile_roads(
         lambda: frequencies.duplicate_count(described.selectExpr(*_LIST_COLUMNS, filled_tags)),
         lambda: store("speed_histogram", statistics.histogram(described, "maxspeed_numeric")),
         lambda: store("correlations", statistics.correlations(described, [*SPOT, "maxspeed_numeric"])),
-        lambda: export_most_complete(described, folder),
+        lambda: export_most_complete(as_listed, folder),
     )
     typed = [texts.withColumn("data_type", F.lit("string")), numbers.withColumn("data_type", F.lit("double"))]
     profile = union_all(typed).selectExpr(

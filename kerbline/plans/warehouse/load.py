@@ -94,13 +94,14 @@ def load_warehouse(merged: DataFrame, order: Sequence[str], folder: str, drop_un
     spark = merged.sparkSession
     warehouse = Warehouse(spark, files.join(folder, "warehouse"))
     checked = with_faults(merged, drop_unknown_oneway)
-    reached = {order[0]: merged.agg(F.max(order[0])).first()[0]}
     with files.scratch_scope(spark):
-        concurrently(
+        built, last_position, _ = concurrently(
             spark,
-            lambda: warehouse.replace(build_star(checked, order), reached),
+            lambda: build_star(checked, order),
+            lambda: merged.agg(F.max(order[0])).first()[0],
             lambda: write_table(checked.where("reason IS NOT NULL"), files.join(folder, "rejects")),
         )
+        warehouse.replace(built, reached={order[0]: last_position})
     star = warehouse.read()
     findings = [row.asDict() for row in find_violations(star).where("violations > 0").collect()]
     files.write_json(spark, files.join(folder, "integrity_report.json"), {"findings": findings})
