@@ -53,7 +53,8 @@ def connected_components(
         else:
             order = [*locality, "a", "b"]
             blocks = max(blocks, min(cores, math.ceil(count / _SMALL_BLOCK)))
-        parts = _parts_of_blocks(edges.repartitionByRange(blocks, *order).select("a", "b", *hashes))
+        in_blocks = edges.repartitionByRange(blocks, *order) if blocks > 1 else edges.coalesce(1)
+        parts = _parts_of_blocks(in_blocks.select("a", "b", *hashes))
         if blocks == 1:
             levels.append(parts)
             break

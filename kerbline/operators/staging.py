@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, files.scratch_folder(frame.sparkSession))
 
 
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result and then remove the tables that it stored on the way.
+
+    The operator's first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def stored(frame: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        path = files.scratch_folder(frame.sparkSession)
+        with files.scratch_scope(frame.sparkSession):
+            return write_table(operator(frame, *args, **kwargs), path)
+
+    return stored
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that `explain("cost")` shows for a frame. Runs no job."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
