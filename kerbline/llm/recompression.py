@@ -16,6 +16,7 @@ import numpy as np
 from kerbline.llm.arrays import combine, owners, run_starts
 
 _INDEX_BITS = 32
+_LAST_INDEX = (1 << _INDEX_BITS) - 1
 
 
 def recompress(symbols: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +42,7 @@ def anchors(symbols: np.ndarray, weights: np.ndarray, starts: np.ndarray, width:
     Equal windows have the same anchor at the same place. Heavy symbols are rare, and anchor several windows in a row.
     """
     levels, known = [symbols], len(symbols)
-    best = starts.copy()
+    best = _LAST_INDEX - starts
     windows, first, last = np.arange(len(starts)), starts, starts + width - 1
     for level in count():
         if not len(windows):
@@ -53,12 +54,13 @@ def anchors(symbols: np.ndarray, weights: np.ndarray, starts: np.ndarray, width:
         has_interior = first <= last
         windows, first, last = windows[has_interior], first[has_interior], last[has_interior]
 
-        ranks = weights << _INDEX_BITS | np.arange(known, known + len(symbols))
+        # The first of equally heavy symbols wins, so one that outlasts a round stays one occurrence.
+        ranks = weights << _INDEX_BITS | _LAST_INDEX - np.arange(known, known + len(symbols))
         heaviest = np.maximum.reduceat(ranks, np.column_stack([first, last + 1]).ravel())[::2]
         best[windows] = np.maximum(best[windows], heaviest)
         levels.append(symbols)
         known += len(symbols)
-    occurrences = best & (1 << _INDEX_BITS) - 1
+    occurrences = _LAST_INDEX - (best & _LAST_INDEX)
     return np.concatenate(levels)[occurrences], occurrences
 
 
