@@ -47,7 +47,8 @@ def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray,
     lengths, names = words.ends - words.starts, words.names()
     kinds = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8)
     in_text, in_passage = (combine(group.view(np.uint64), names) for group in (text[passage], passage))
-    phrases = combine(combine(in_text, np.roll(in_text, 1)), np.roll(in_text, 2) * (ranges(0, words.counts) >= 2))
+    place = ranges(0, words.counts)
+    phrases = combine(combine(in_text, np.roll(names, 1) * (place >= 1)), np.roll(names, 2) * (place >= 2))
     repeats = (~changes(in_text), _seen_before(in_passage), _seen_before(phrases))
     features = [
         np.sqrt(mix(np.repeat(passage, lengths), kinds[kinds > 0], _KINDS)),
