@@ -75,18 +75,13 @@ def infer_format(examples: Iterable[str], significance: float = 0.05) -> Automat
             parent.branches[branch] = twin
             _fold(state, twin)
 
-    counts = np.array([state.counts for state in settled])
-    per_kind = np.bincount(_KIND_OF_SYMBOL, counts[:, :END].sum(axis=0)) + 0.01
-    usual = (per_kind / per_kind.sum() / np.bincount(_KIND_OF_SYMBOL))[_KIND_OF_SYMBOL]
     successors = [[numbers.get(state.branches.get(branch)) for branch in _BRANCH_OF_SYMBOL] for state in settled]
-    return Automaton([np.log(_smoothed(row, usual)).tolist() for row in counts], successors)
+    return Automaton(_log_chances(np.array([state.counts for state in settled])), successors)
 
 
 def markov_chain(pairs: np.ndarray) -> Automaton:
     """The automaton that knows only the last symbol, from counts of adjacent symbols. `END` also precedes a token."""
-    counts = np.roll(pairs, 1, axis=0) + 0.5
-    chances = counts / counts.sum(axis=1, keepdims=True)
-    return Automaton(np.log(chances).tolist(), [list(range(1, END + 1))] * (END + 1))
+    return Automaton(_log_chances(np.roll(pairs, 1, axis=0)), [list(range(1, END + 1))] * (END + 1))
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
@@ -135,6 +130,12 @@ def _fold(subtree: _State, state: _State) -> None:
         kept.branches = merged.branches | kept.branches
 
 
+def _log_chances(counts: np.ndarray) -> list[list[float]]:
+    per_kind = np.bincount(_KIND_OF_SYMBOL, counts[:, :END].sum(axis=0)) + 0.01
+    usual = (per_kind / per_kind.sum() / np.bincount(_KIND_OF_SYMBOL))[_KIND_OF_SYMBOL]
+    return [np.log(_smoothed(row, usual)).tolist() for row in counts]
+
+
 def _smoothed(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """A state's chances. Its characters are drawn towards the `usual` ones as far as predicts left-out ones best."""
     seen = counts[:END]
