@@ -109,14 +109,16 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = read_manifest(spark, folder)
     one_each = manifest.repartitionByRange(max(manifest.count(), 1), "file")
-    return one_each.mapInArrow(partial(_read_files, folder=_qualified(spark, folder)), from_arrow_schema(_RECORD_SCHEMA))
+    read = partial(_read_files, folder=_qualified(spark, folder))
+    return one_each.mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
 
 
 def _with_originals(index: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the `original` (id and address) that a page revisits, or null."""
     copies = index.where(f"id IS NOT NULL AND size >= {min_revisit_bytes}").groupBy("content")
     firsts = copies.agg(F.min(F.struct("id", "url")).alias("original"), F.count("*").alias("count"))
-    joined = skew_join(index, materialize(firsts.where("count > 1").drop("count")), ["content"], "left", left_id=["id"])
+    repeated = materialize(firsts.where("count > 1").drop("count"))
+    joined = skew_join(index, repeated, ["content"], "left", left_id=["id"])
     return materialize(joined.selectExpr("id", "content", "size", "IF(id > original.id, original, NULL) AS original"))
 
 
