@@ -1,6 +1,5 @@
 """Operators on a table's columns: checking, choosing, pruning, widening and stacking them."""
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -10,7 +9,6 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from kerbline.functions import quoted
 from kerbline.functions.numbers import nan_to_null
-from kerbline.functions.tags import tag
 from kerbline.sources.tables import literal_table
 
 
@@ -106,30 +104,3 @@ def prune_zero_columns(frame: DataFrame, keep: Iterable[str] = ()) -> tuple[Data
     columns = count_per_column(frame, is_zero, "zeros").collect()
     all_zero = {column.column_name for column in columns if 0 < column.row_count == column.zeros}
     return frame.drop(*all_zero.difference(keep)), {column.column_name: column.zeros for column in columns}
-
-
-def widen_map(frame: DataFrame, column: str, max_keys: int = 10_000) -> tuple[DataFrame, dict[str, str]]:
-    """Replace a map column by one column per key; also return the column name that each key got.
-
-    Names are plain identifiers that differ, ignoring case, from each other and from the other
-    columns. No table can have a column for each of very many keys, so more than `max_keys` is an error.
-    """
-    found = frame.select(F.explode(F.map_keys(column)).alias("key")).distinct().take(max_keys + 1)
-    if len(found) > max_keys:
-        raise ValueError(f"{column} has more than {max_keys} different keys")
-    others = [name for name in frame.columns if name != column]
-    taken = {name.lower() for name in others}
-    names = {}
-    for key in sorted((row.key for row in found), key=lambda key: (_identifier(key) != key, key)):
-        name, copy = f"tag_{_identifier(key)}", 1
-        while name in taken:
-            copy += 1
-            name = f"tag_{_identifier(key)}_{copy}"
-        taken.add(name)
-        names[key] = name
-    wide = frame.select(*map(quoted, others), *(tag(key, column).alias(name) for key, name in names.items()))
-    return wide, names
-
-
-def _identifier(key: str) -> str:
-    return re.sub("[^a-z0-9]", "_", key.lower())

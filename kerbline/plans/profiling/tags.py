@@ -5,24 +5,36 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.tags import speed_kmh, speed_token, tag
 from kerbline.operators import frequencies, statistics
-from kerbline.operators.columns import widen_map
 from kerbline.operators.sketches import distinct_estimate
+from kerbline.operators.widening import GROUP_COLUMNS, WideTable
 from kerbline.sources import files
-from kerbline.sources.tables import literal_table, read_table, write_table
+from kerbline.sources.tables import read_table, write_table
 
 
-def widen_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def widen_tags(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_columns: int = GROUP_COLUMNS
+) -> DataFrame:
     """Write the ways to `wide_ways` with one column per tag key, and report how well each is filled.
 
-    The table serves tools that cannot read maps. Returns per `tag_key` the `column_name` that it got, and
-    that column's `filled`, `nulls` and `distinct_values`.
+    The table serves tools that cannot read maps. Keys beyond the `table_columns` commonest continue in
+    `wide_ways_1`, `wide_ways_2` and so on, which join it on `way_id`; `tag_columns` tells where each key is.
+
+    Returns per `tag_key` the `column_name` that it got, and that column's `filled`, `nulls` and `distinct_values`.
     """
-    wide, names = widen_map(read_table(spark, data_dir, "ways").select("way_id", "tags"), "tags")
-    stored = write_table(wide, files.join(files.output_folder(spark, output), "wide_ways"))
-    keys = literal_table(spark, names.items(), "tag_key string, column_name string")
-    return keys.join(statistics.describe_texts(stored, list(names.values())), "column_name").selectExpr(
-        "tag_key", "column_name", "n AS filled", f"{stored.count()}L - n AS nulls", "distinct_values"
-    )
+    folder = files.output_folder(spark, output)
+    ways = read_table(spark, data_dir, "ways")
+    with files.scratch_scope(spark):
+        wide = WideTable(ways, "way_id", "tags", table_columns)
+        measures = files.scratch_folder(spark)
+        for group in range(wide.groups):
+            name = f"wide_ways_{group}" if group else "wide_ways"
+            stored = write_table(wide.group(group), files.join(folder, name))
+            described = statistics.describe_texts(stored, stored.columns[1:]).withColumn("table_name", F.lit(name))
+            described.write.mode("append").parquet(measures)
+        measured = wide.keys.join(spark.read.schema(described.schema).parquet(measures), "column_name")
+        figures = ["n AS filled", f"{ways.count()}L - n AS nulls", "distinct_values"]
+        report = measured.selectExpr("key AS tag_key", "column_name", *figures, "table_name")
+        return write_table(report, files.join(folder, "tag_columns")).drop("table_name")
 
 
 def top_tag_values(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -23,14 +23,6 @@ def test_only_columns_of_nothing_but_zeros_are_pruned(table):
     assert pruned.columns == frame.columns[1:] and list(zeros.values()) == [2, 1, 1, 0, 2]
 
 
-def test_widening_keeps_clashing_keys_apart(table):
-    frame = table([(1, {"a": "x", "A": "y", "a_2": "z"}), (2, None)], "TAG_A int, tags map<string, string>")
-    wide, names = columns.widen_map(frame, "tags")
-    assert_rows(wide.select("TAG_A", names["a"], names["A"], names["a_2"]), [(1, "x", "y", "z"), (2, None, None, None)])
-    with pytest.raises(ValueError, match="more than 2"):
-        columns.widen_map(frame, "tags", max_keys=2)
-
-
 def test_copies_are_told_from_rows_with_shifted_nulls(table):
     rows = [(1, "a", None, NAN), (2, None, "a", None), (3, "a", None, None), (4, "a", "", None), (5, "a", None, None)]
     frame = table(rows, "seq int, x string, y string, z double")
