@@ -11,9 +11,6 @@ from kerbline.operators.staging import materialize
 
 Profile = tuple[str, ...]
 
-# The first profiles are picked among this many commonest combinations; all rows then refine them.
-_SEED_CANDIDATES = 256
-
 
 def fit_modes(frame: DataFrame, names: Sequence[str], clusters: int) -> list[Profile]:
     """Different profiles over the named non-null text columns, each the commonest values of its nearest rows.
@@ -22,8 +19,7 @@ def fit_modes(frame: DataFrame, names: Sequence[str], clusters: int) -> list[Pro
     changes only if that lowers the total of mismatches, so the search always ends.
     """
     combinations = materialize(frame.groupBy(*map(quoted, names)).agg(F.count("*").alias("rows")))
-    commonest = combinations.orderBy(F.desc("rows"), *map(quoted, names)).take(max(_SEED_CANDIDATES, clusters))
-    profiles = _spread_out({tuple(row[:-1]): row[-1] for row in commonest}, clusters)
+    profiles = _spread_out(combinations, names, clusters)
     while profiles:
         assigned = assign_modes(combinations, names, profiles)
         modes = _commonest_values(assigned, names)
@@ -51,16 +47,15 @@ def assign_modes(frame: DataFrame, names: Sequence[str], profiles: Sequence[Prof
     )
 
 
-def _spread_out(weights: dict[Profile, int], count: int) -> list[Profile]:
-    """Pick again and again the combination whose rows are worst described by those picked so far."""
+def _spread_out(combinations: DataFrame, names: Sequence[str], count: int) -> list[Profile]:
+    """Pick again and again, among all combinations, the one whose rows are worst described by those picked so far."""
     picked: list[Profile] = []
-
-    def misfit(candidate: Profile) -> int:
-        distances = (sum(one != other for one, other in zip(candidate, profile)) for profile in picked)
-        return weights[candidate] * min(distances, default=1) ** 2
-
-    while len(picked) < min(count, len(weights)):
-        picked.append(max(weights, key=misfit))
+    while len(picked) < count:
+        rated = assign_modes(combinations, names, picked).fillna(1, "mismatches").where("mismatches > 0")
+        worst = rated.orderBy(F.expr("-`rows` * mismatches * mismatches"), *map(quoted, names)).first()
+        if worst is None:
+            break
+        picked.append(tuple(worst[name] for name in names))
     return picked
 
 

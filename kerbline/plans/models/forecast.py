@@ -22,9 +22,6 @@ _FACTORS = {"month": ["month"], "weekday": ["weekday"], "kind": ["weekend"], "ho
 # Each factor starts from this many made-up accidents that agree with the mean, which steadies thin history.
 _PRIOR_ACCIDENTS = 5
 
-# No hour teaches more than this many of the busiest, so a default date or a mass of copies cannot bend the factors.
-_OUTLIER_FACTOR = 2
-
 
 def forecast_hours(accidents: DataFrame, days: int = _YEAR_DAYS) -> DataFrame:
     """`hour_start`, `actual` and `forecast` for the last `days` days with accidents, learned from those before."""
@@ -41,8 +38,6 @@ def forecast_hours(accidents: DataFrame, days: int = _YEAR_DAYS) -> DataFrame:
     hours = _calendar(spark, last_day, max((last_day - first_day).days + 1, days))
     hours = materialize(hours.join(counts, ["day", "hour"], "left").fillna(0, ["actual"]))
     history, future = hours.where(F.col("days_ago") >= days), hours.where(F.col("days_ago") < days)
-    busy_hour = history.agg(F.percentile_approx("actual", 0.999)).first()[0] or 0
-    history = history.withColumn("actual", F.least("actual", F.lit(_OUTLIER_FACTOR * (busy_hour + 1))))
     mean, level = history.selectExpr(
         "coalesce(avg(actual), 0D)", f"coalesce(avg(IF(days_ago < {days + _YEAR_DAYS}, actual, NULL)), 0D)"
     ).first()

@@ -2,11 +2,9 @@
 
 The model is a scorecard. Each value of a circumstance gets its weight of evidence, which is how far it moves
 the log odds of a severe outcome when taken alone. A logistic regression then weighs the circumstances against
-each other. Scoring is a plain expression, and rare, free-text or unseen values are simply no evidence.
+each other. Every combination of circumstances is scored once, and a value never seen is simply no evidence.
 """
 
-import json
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,18 +16,15 @@ from kerbline.fields import CIRCUMSTANCES, LIGHT_INJURIES, SEVERE_INJURIES
 from kerbline.functions.text import MISSING_LABEL, clean_label, clean_labels
 from kerbline.functions.times import time_band
 from kerbline.operators.columns import present_columns, stack_columns
+from kerbline.operators.joins import skew_join
 from kerbline.operators.staging import materialize, spread
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.models.holdout import is_held_out
 
-# A value needs one in this many accidents to get a weight, which also bounds the values per circumstance.
-_RAREST = 1_000
-
 # Each value starts from this many made-up accidents of average severity, which steadies the rare ones.
 _PRIOR_ACCIDENTS = 50
 
 _RIDGE = 0.001
-_MANY_UNITS = 4
 
 
 def score_severity(accidents: DataFrame) -> DataFrame:
@@ -37,22 +32,19 @@ def score_severity(accidents: DataFrame) -> DataFrame:
     predictors = clean_labels(present_columns(accidents, CIRCUMSTANCES)) | {
         "time_band": time_band("crash_hour"),
         "weekend": F.expr("STRING(crash_day_of_week IN (1, 7))"),
-        "units": F.expr(f"STRING(IF(num_units > {_MANY_UNITS}, {_MANY_UNITS}, num_units))"),
+        "units": F.col("num_units").cast("string"),
     }
     injury = F.col("injury")
     outcome = F.when(injury.isin(*SEVERE_INJURIES), True).when(injury.isin(*LIGHT_INJURIES), False)
-    rows = (
+    rows = materialize(
         accidents.withColumns({**predictors, "injury": clean_label("most_severe_injury")})
         .select("seq", is_held_out("seq").alias("held_out"), outcome.alias("severe"), *predictors)
         .fillna(MISSING_LABEL)
     )
-    cases = materialize(
-        rows.where("NOT held_out")
-        .groupBy(*predictors)
-        .agg(F.count("severe").alias("n"), F.avg(F.col("severe").cast("double")).alias("label"))
-        .where("n > 0")
-    )
-    return rows.select("seq", "held_out", "severe", _fit_scorecard(cases, list(predictors)).alias("probability"))
+    taught = F.when(~F.col("held_out"), F.col("severe").cast("double"))
+    cases = materialize(rows.groupBy(*predictors).agg(F.count(taught).alias("n"), F.avg(taught).alias("label")))
+    scored = materialize(_score_cases(cases, list(predictors)).select(*predictors, "probability"))
+    return skew_join(rows, scored, list(predictors), left_id=["seq"]).drop(*predictors)
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,31 +57,28 @@ def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_severity(spread(accidents, "seq"))
 
 
-def _fit_scorecard(cases: DataFrame, names: Sequence[str]) -> Column:
-    """The probability as an expression of the named columns. Each case has `n` accidents and their severe `label`."""
-    count, base_rate = cases.selectExpr("sum(n)", "sum(label * n) / sum(n)").first()
+def _score_cases(cases: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the `probability`. Each case has `n` accidents to learn from, of which the share `label` is severe."""
+    base_rate = cases.selectExpr("try_divide(sum(label * n), sum(n))").first()[0]
     if base_rate in (None, 0, 1):
-        return F.lit(float(base_rate or 0))
-    rates = (
-        stack_columns(cases, names, "string", keep=["n", "label"])
+        return cases.withColumn("probability", F.lit(float(base_rate or 0)))
+    rate = (F.expr("sum(label * n)") + _PRIOR_ACCIDENTS * base_rate) / (F.sum("n") + _PRIOR_ACCIDENTS)
+    weights = materialize(
+        stack_columns(cases.where("n > 0"), names, "string", keep=["n", "label"])
         .groupBy("column_name", "value")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")))
-        .where(F.col("n") * _RAREST >= count)
+        .agg((_log_odds(rate) - _log_odds(F.lit(base_rate))).alias("weight"))
     )
-    weights: dict[str, dict[str, float]] = {name: {} for name in names}
-    for name, value, accidents, severe in rates.collect():
-        rate = (severe + _PRIOR_ACCIDENTS * base_rate) / (accidents + _PRIOR_ACCIDENTS)
-        weights[name][value] = _log_odds(rate) - _log_odds(base_rate)
-    evidence = {
-        name: F.zeroifnull(F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, double>"), name))
-        for name, table in weights.items()
-    }
+    weighed, evidence = cases, [f"{name}_evidence" for name in names]
+    for name, weight in zip(names, evidence):
+        own = weights.where(F.col("column_name") == name).drop("column_name").toDF(name, weight)
+        weighed = skew_join(weighed, own, [name], "left", left_id=names, keys_like=cases)
+    weighed = materialize(weighed.fillna(0.0, evidence))
 
-    features = VectorAssembler(inputCols=names, outputCol="features").transform(cases.withColumns(evidence))
+    features = VectorAssembler(inputCols=evidence, outputCol="features").transform(weighed.where("n > 0"))
     model = GeneralizedLinearRegression(family="binomial", weightCol="n", regParam=_RIDGE, tol=0.01).fit(features)
-    points = [float(factor) * each for factor, each in zip(model.coefficients, evidence.values())]
-    return 1 / (1 + F.exp(-sum(points, F.lit(model.intercept))))
+    points = [float(factor) * F.col(each) for factor, each in zip(model.coefficients, evidence)]
+    return weighed.withColumn("probability", 1 / (1 + F.exp(-sum(points, F.lit(model.intercept)))))
 
 
-def _log_odds(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+def _log_odds(probability: Column) -> Column:
+    return F.log(probability / (1 - probability))

@@ -1,4 +1,4 @@
-"""No model learns from the rows it is judged on, and none is bent by a mass of copied reports."""
+"""No model learns from the rows it is judged on, and each learns from all the others as they are."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,15 +54,25 @@ def test_the_forecast_ignores_the_period_it_is_for(accidents):
     assert_same_predictions(forecast_hours, accidents, accidents.union(recent))
 
 
-def test_copies_of_one_report_hardly_move_the_forecast(accidents):
-    copies = accidents.withColumn("crash_date", F.lit("2023-05-05 05:00:00"))
-    plain, flooded = (forecast_hours(rows).agg(F.max("forecast")) for rows in (accidents, accidents.union(copies)))
-    assert flooded.first()[0] == pytest.approx(plain.first()[0], rel=0.1)
+def test_the_forecast_learns_from_every_repeat(table):
+    times = ["2021-01-01 00:00:00", *["2022-06-06 05:00:00"] * 5200, "2023-12-31 00:00:00"]
+    assert forecast_hours(table(zip(times), "crash_date string")).agg(F.sum("forecast")).first()[0] > 4000
 
 
-def test_a_flooded_road_stands_out_from_its_expectation(roads):
-    streets = with_length(roads).where("tags['highway'] = 'residential'")
-    flooded = F.col("way_id") == streets.where(~is_held_out("way_id")).first().way_id
-    counted = streets.withColumn("accident_count", F.when(flooded, 1_000_000).otherwise(2))
-    observed, expected = expect_accidents(counted).agg(F.max("observed"), F.max("expected")).first()
-    assert observed == 1_000_000 and expected < 100
+def test_expected_accidents_add_up_to_the_true_counts(roads):
+    streets = with_length(roads).where("tags['highway'] = 'residential'").where(~is_held_out("way_id"))
+    counted = streets.withColumn("accident_count", F.when(F.col("way_id") == streets.first().way_id, 5000).otherwise(2))
+    observed, expected = expect_accidents(counted).agg(F.sum("observed"), F.sum("expected")).first()
+    assert expected == pytest.approx(observed, rel=0.02)
+
+
+def test_a_rare_circumstance_still_moves_the_severity(spark):
+    reports = spark.range(60_000).selectExpr(
+        "id AS seq",
+        "12 AS crash_hour",
+        "1 AS crash_day_of_week",
+        "IF(id < 50, 9, 5) AS num_units",
+        "IF(id < 50 OR id % 20 = 0, 'FATAL', 'MINOR') AS most_severe_injury",
+    )
+    rare, usual = (row.probability for row in sorted(score_severity(reports).where("seq IN (0, 99)").collect()))
+    assert rare > 1.3 * usual
