@@ -35,6 +35,12 @@ def search_cell(radius_m: float) -> Column:
     return _cell_number(*geo.grid_cell(_cells_per_degree(radius_m)).values())
 
 
+def touching_cells(cell: str) -> Column:
+    """The four of a search cell's eight neighbours that have higher numbers, which lists each touching pair once."""
+    steps = [(0, 1), (1, -1), (1, 0), (1, 1)]
+    return F.array(*(F.col(cell) + _cell_number(F.lit(rows).cast("bigint"), F.lit(columns)) for rows, columns in steps))
+
+
 def cover_cells(segments: DataFrame, radius_m: float) -> DataFrame:
     """Repeat each segment for every `cell` with a spot that may be within the radius of it.
 
@@ -71,20 +77,20 @@ class WayIndex:
     """The segments of some ways by grid cell, to be searched by any number of point tables.
 
     Searches give rows per spot (`latitude`, `longitude`); `attach` carries them back to the points.
-    A line that is mapped several times is kept for its lowest `way_id` only, since the copies can
+    A segment that is mapped several times is kept for its lowest `way_id` only, since the copies can
     win no search, unless `every_way` asks for all of them.
     """
 
     def __init__(self, ways: DataFrame, radius_m: float, every_way: bool = False):
-        lines = ways if every_way else ways.groupBy("geometry").agg(F.min("way_id").alias("way_id"))
-        self._cells = cover_cells(way_segments(lines), radius_m)
+        self._cells = cover_cells(way_segments(ways), radius_m)
+        self._every_way = every_way
         self._is_stored = False
         self._radius_m = radius_m
 
     def store(self) -> Self:
         """Work out the cells now and keep them, which pays if there is more than one search."""
         if not self._is_stored:
-            self._cells, self._is_stored = materialize(self._cells), True
+            self._cells, self._is_stored = materialize(self._without_copies(self._cells)), True
         return self
 
     def within(self, points: DataFrame) -> DataFrame:
@@ -121,15 +127,30 @@ class WayIndex:
         if not is_tiny(spots):
             spots = materialize(spots)
         placed = spots.withColumns({"cell": search_cell(self._radius_m), "_scale": geo.longitude_scale()})
+        segments = self._segments_near(placed)
         if is_small(placed):
-            # The map streams past the few spots, and is neither stored nor shuffled by cell.
-            candidates = F.broadcast(placed).join(self._cells, "cell")
+            candidates = F.broadcast(placed).join(segments, "cell")
         else:
-            candidates = skew_join(placed, self.store()._cells, ["cell"], left_id=SPOT, right_id=["way_id", *_ENDS])
+            segments = segments if self._is_stored else materialize(segments)
+            candidates = skew_join(placed, segments, ["cell"], left_id=SPOT, right_id=["way_id", *_ENDS])
         distance = geo.distance_to_segment_m(SPOT, _ENDS[:2], _ENDS[2:], "_scale")
         measured = candidates.select(*spots.columns, "cell", "way_id", distance.alias("distance_m"))
         return measured.where(F.col("distance_m") <= self._radius_m)
 
+    def _segments_near(self, spots: DataFrame) -> DataFrame:
+        """At least the segments in the spots' cells. If those cells are few, the rest of the map is never shuffled."""
+        if self._is_stored:
+            return self._cells
+        occupied = spots.select("cell") if is_small(spots) else materialize(spots.select("cell").distinct())
+        if not is_small(occupied):
+            return self.store()._cells
+        return self._without_copies(self._cells.join(F.broadcast(occupied), "cell", "semi"))
+
+    def _without_copies(self, segments: DataFrame) -> DataFrame:
+        if self._every_way:
+            return segments
+        return segments.groupBy("cell", *_ENDS).agg(F.min("way_id").alias("way_id"))
+
 
 def attach(
     points: DataFrame, point_id: Sequence[str], found: DataFrame, ways: DataFrame, how: JoinKind = "left"
