@@ -8,9 +8,8 @@ Spark reads the input once more to choose the ranges, so a large one that is cos
 stored first.
 """
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +18,6 @@ from kerbline.functions import ColumnOrName
 from kerbline.operators.joins import equi_join, skew_join
 from kerbline.operators.staging import materialize, materialize_if_large
 
-Combine = Callable[[int, int], int]
-
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
@@ -28,20 +25,20 @@ _PLACE_MASK = (1 << 33) - 1
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from `start` in the given order, which must leave no ties."""
     ranges = _sorted_ranges(frame, order)
-    before = F.coalesce(_of_own_range(_before_ranges(ranges, F.count("*"), operator.add)), F.lit(0))
+    before = _of_own_range(_before_ranges(ranges, F.count("*")))
     return ranges.withColumn(name, before + F.col("_place") + start).drop("_range", "_place")
 
 
 def running_total(frame: DataFrame, order: Sequence[ColumnOrName], column: str, name: str) -> DataFrame:
     """Add the sum of a whole-number column over each row and all rows before it."""
-    parts = _running_parts(frame, order, F.sum(column), operator.add)
-    return parts.withColumn(name, F.zeroifnull("_before") + F.zeroifnull("_within")).drop("_before", "_within")
-
-
-def running_max(frame: DataFrame, order: Sequence[ColumnOrName], column: str, name: str) -> DataFrame:
-    """Add the greatest value of a whole-number column in each row and all rows before it."""
-    parts = _running_parts(frame, order, F.max(column), max)
-    return parts.withColumn(name, F.greatest("_before", "_within")).drop("_before", "_within")
+    ranges = _sorted_ranges(frame, order)
+    before = _before_ranges(ranges, F.sum(column))
+    if len(before) > 1:
+        # The window would hash the ranges, which gives some tasks several and others none.
+        ranges = ranges.repartitionById(len(before), "_range")
+    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    total = _of_own_range(before) + F.zeroifnull(F.sum(column).over(so_far))
+    return ranges.withColumn(name, total).drop("_range", "_place")
 
 
 def with_neighbour(
@@ -95,29 +92,12 @@ def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     )
 
 
-def _running_parts(frame: DataFrame, order: Sequence[ColumnOrName], measure: Column, combine: Combine) -> DataFrame:
-    """Add a measure over the ranges `_before` a row's own, and `_within` its own range up to the row."""
-    ranges = _sorted_ranges(frame, order)
-    before = _before_ranges(ranges, measure, combine)
-    if len(before) > 1:
-        # The window would hash the ranges, which gives some tasks several and others none.
-        ranges = ranges.repartitionById(len(before), "_range")
-    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    parts = {"_before": _of_own_range(before), "_within": measure.over(so_far)}
-    return ranges.withColumns(parts).drop("_range", "_place")
-
-
-def _before_ranges(ranges: DataFrame, measure: Column, combine: Combine) -> list[int | None]:
-    """For each range, a measure combined over those before it, or None. Collects one number per range."""
+def _before_ranges(ranges: DataFrame, measure: Column) -> list[int]:
+    """For each range, the total of a measure over those before it. Collects one number per range."""
     is_split = len(ranges.inputFiles()) > 1
     measured = dict(ranges.groupBy("_range").agg(measure).collect()) if is_split else {}
-    before: list[int | None] = [None]
-    for index in range(max(measured, default=0)):
-        known = [number for number in (before[-1], measured.get(index)) if number is not None]
-        before.append(reduce(combine, known) if known else None)
-    return before
+    return list(accumulate((measured.get(index) or 0 for index in range(max(measured, default=0))), initial=0))
 
 
-def _of_own_range(numbers: Sequence[int | None]) -> Column:
-    literals = ", ".join("BIGINT(NULL)" if number is None else f"{number}L" for number in numbers)
-    return F.expr(f"get(array({literals}), _range)")
+def _of_own_range(numbers: Sequence[int]) -> Column:
+    return F.expr(f"coalesce(get(array({', '.join(f'{number}L' for number in numbers)}), _range), 0)")

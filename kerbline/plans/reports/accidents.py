@@ -12,8 +12,8 @@ from kerbline.functions.text import clean_label, is_severe, known_label
 from kerbline.functions.times import parse_timestamp
 from kerbline.operators.columns import present_columns
 from kerbline.operators.frequencies import count_values, frequent_combinations
-from kerbline.operators.numbering import number_within, running_max
-from kerbline.operators.staging import materialize, materialize_if_large, spread
+from kerbline.operators.numbering import number_rows, number_within
+from kerbline.operators.staging import materialize, spread
 from kerbline.plans.etl.inputs import read_inputs
 
 
@@ -87,21 +87,23 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
+def reporting_delay(spark: SparkSession, data_dir: str, late_after_days: int = 7, block: int = 15) -> DataFrame:
     """Show per month of accident how many reports came late and by how much, and so when a month is final.
 
-    Reports carry no filing date, but none can have been filed before the latest accident that
-    precedes it in `seq`. Its delay is at least the distance to that accident's day.
+    Reports carry no filing date, but most are filed at once. The dated reports are cut into blocks in order of
+    `seq`, and each is taken as filed on the median accident day of the block before its own, which a mistyped
+    date cannot move far. Those of the first block count as timely.
 
     Returns per `month_start` the `reports`, the `late_reports`, and their `mean_days_late` and `max_days_late`.
     """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
     day = F.unix_date(parse_timestamp("crash_date").cast("date")).alias("day")
-    dated = spread(accidents, "seq").select("seq", day)
+    dated = materialize(spread(accidents, "seq").select("seq", day)).dropna()
+    blocks = number_rows(dated, ["seq"], "place", start=0).selectExpr(f"place DIV {block} AS block", "day")
+    filed = blocks.groupBy(F.expr("block + 1")).agg(F.median("day").cast("int")).toDF("block", "filed")
     late_by = F.when(F.col("filed") - F.col("day") > late_after_days, F.col("filed") - F.col("day"))
     return (
-        running_max(materialize_if_large(dated), ["seq"], "day", "filed")
-        .where("day IS NOT NULL")
+        blocks.join(filed, "block", "left")
         .groupBy(F.trunc(F.date_from_unix_date("day"), "month").alias("month_start"))
         .agg(
             F.count("*").alias("reports"),

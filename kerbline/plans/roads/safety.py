@@ -1,5 +1,7 @@
 """Finding the junctions, roads and stretches on which safety work would prevent most accidents."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
 from kerbline.plans.roads.map import only_roads
 from kerbline.plans.roads.matching import accidents_per_road_km, count_by_road
 
+_USUAL_PERCENT = 99
+_LONGEST_LULL_DAYS = 7
+
 
 def junction_accidents(spark: SparkSession, data_dir: str, radius_m: float = 30.0) -> DataFrame:
     """Count the accidents at every junction, a vertex from which roads lead on in three or more directions.
@@ -105,19 +110,30 @@ def road_section_accidents(
 
 
 def road_accident_trends(
-    spark: SparkSession, data_dir: str, recent_days: int = 365, radius_m: float = DEFAULT_RADIUS_M
+    spark: SparkSession,
+    data_dir: str,
+    recent_days: int = 365,
+    radius_m: float = DEFAULT_RADIUS_M,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Show which roads had more or fewer accidents in the latest year than their history leads one to expect.
 
     Each road's dated accidents are split into `earlier` and `recent` ones. `expected` is its part of the recent
     ones if it had followed the trend of all roads together, and `z_score` is the departure from that in
     standard deviations; beyond about 3 it is unlikely to be chance. Roads without accidents are left out.
+
+    The year ends on the day `as_of`, by default where the reports break off for over a week once 99% of them are
+    in. Accidents dated after it, as by a mistyped year, are only counted as `later`.
     """
     accidents, ways = read_inputs(spark, data_dir, "accidents", "ways")
-    day = F.unix_date(parse_timestamp("crash_date").cast("date")).alias("day")
+    day = parse_timestamp("crash_date").cast("date").alias("day")
     dated = materialize(spread(accidents, "seq").select(*SPOT, day)).dropna(subset="day")
-    is_recent = F.col("day") > (dated.agg(F.max("day")).first()[0] or 0) - recent_days
-    periods = {"earlier": F.count_if(~is_recent), "recent": F.count_if(is_recent)}
+    age = F.date_diff(F.lit(date.fromisoformat(as_of) if as_of else _last_usual_day(dated)), "day")
+    periods = {
+        "earlier": F.count_if(age >= recent_days),
+        "recent": F.count_if(age.between(0, recent_days - 1)),
+        "later": F.count_if(age < 0),
+    }
     spots = WayIndex(only_roads(ways), radius_m).nearest(dated, [each.alias(name) for name, each in periods.items()])
 
     count = F.col("earlier") + F.col("recent")
@@ -126,3 +142,14 @@ def road_accident_trends(
     z_score = F.try_divide(F.col("recent") - expected, F.sqrt(expected * (1 - recent_share)))
     roads = spots.groupBy("way_id").agg(*(F.sum(name).alias(name) for name in periods))
     return roads.withColumns({"expected": expected, "z_score": z_score})
+
+
+def _last_usual_day(dated: DataFrame) -> date | None:
+    """Collects one count for each day of the calendar that has accidents."""
+    counts = sorted(dated.groupBy("day").count().collect())
+    missing, last = sum(count for _, count in counts) * _USUAL_PERCENT // 100, None
+    for day, count in counts:
+        if last and missing <= 0 and (day - last).days > _LONGEST_LULL_DAYS:
+            break
+        missing, last = missing - count, day
+    return last

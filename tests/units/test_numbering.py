@@ -37,10 +37,9 @@ def test_numbers_survive_tasks_that_fail_halfway(shuffled):
     assert_rows(numbering.number_rows(flaky, ["key"], "id"), [(*row, number) for number, row in enumerate(ROWS, 1)])
 
 
-@pytest.mark.parametrize("operator, combine", [(numbering.running_total, None), (numbering.running_max, max)])
-def test_running_measures(shuffled, operator, combine):
-    so_far = accumulate((row[2] for row in ROWS), combine)
-    assert_rows(operator(shuffled, ["key"], "amount", "so_far"), [(*row, each) for row, each in zip(ROWS, so_far)])
+def test_running_total(shuffled):
+    expected = [(*row, total) for row, total in zip(ROWS, accumulate(row[2] for row in ROWS))]
+    assert_rows(numbering.running_total(shuffled, ["key"], "amount", "so_far"), expected)
 
 
 def test_numbers_within_groups(shuffled):
