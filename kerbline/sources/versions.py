@@ -4,7 +4,7 @@ Each batch has a folder of its own that counts only once it is complete. Writing
 replaces that folder, which turns a stream's replay of its last batch into exactly-once output.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,25 +13,27 @@ from pyspark.sql.types import StructType
 from kerbline.sources import files
 from kerbline.sources.tables import COMPLETION_MARKER, literal_table, write_table
 
+# A merge rewrites its rows inside one micro-batch, so it may be about as large as one.
+_MERGE_BYTES_PER_CORE = 256 << 20
 
-class BatchTable:
-    """An append-only table: the rows of all its batches."""
+
+class _Batches:
+    """The numbered folders of one table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
         self._path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._created: set[int] = set()
+        self._created: dict[str, int] = {}
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        if not files.exists(self._spark, self._folder(batch_id)):
-            self._created.add(batch_id)
-        return write_table(rows.select(*self.schema.names), self._folder(batch_id))
+        return self._store(rows, self._folder(batch_id), batch_id)
 
-    def read(self) -> DataFrame:
-        """The table's present rows."""
-        return self._read(self._batches()).drop("batch")
+    def _store(self, rows: DataFrame, folder: str, last_batch: int) -> DataFrame:
+        if not files.exists(self._spark, folder):
+            self._created[folder] = last_batch
+        return write_table(rows.select(*self.schema.names), folder)
 
     def _batches(self, before: int | None = None) -> list[int]:
         markers = files.matching(self._spark, files.join(self._path, "batch=*", COMPLETION_MARKER))
@@ -44,18 +46,73 @@ class BatchTable:
             return literal_table(self._spark, [], schema)
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._folder, batches))
 
-    def _discard_before(self, batch_id: int) -> None:
-        """Remove the superseded batches that this object created. Those of earlier runs are left alone."""
-        for old in [number for number in self._created if number < batch_id]:
-            file_system, location = files.locate(self._spark, self._folder(old))
+    def _discard_before(self, batch_id: int, keep: Container[str] = ()) -> None:
+        """Remove the superseded folders that this object created. Those of earlier runs are left alone."""
+        for old in [folder for folder, number in self._created.items() if number < batch_id and folder not in keep]:
+            file_system, location = files.locate(self._spark, old)
             file_system.delete(location, True)
-            self._created.remove(old)
+            del self._created[old]
 
     def _folder(self, batch_id: int) -> str:
         return files.join(self._path, f"batch={batch_id}")
 
 
-class Snapshots(BatchTable):
+class BatchTable(_Batches):
+    """An append-only table: the rows of all its batches.
+
+    Every `merge_every` batches are merged into one folder, as many of those into one again, and so on while that
+    stays a small job. The folders to read thus follow the size of the table and not its age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge_every: int = 100):
+        super().__init__(spark, path, schema)
+        self._merge_every = merge_every
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch and return them as stored. All earlier batches must be final."""
+        width = 1
+        while batch_id and batch_id % (width * self._merge_every) == 0:
+            width *= self._merge_every
+        if width > 1:
+            self._merge_before(batch_id, width)
+        return super().write(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """The table's present rows."""
+        return self._rows_in(self._live_folders())
+
+    def _merge_before(self, batch_id: int, width: int) -> None:
+        live = self._live_folders()
+        # What the previous merge superseded has been left until now for slow readers.
+        self._discard_before(batch_id, keep=live)
+        limit = _MERGE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        while len(parts := [folder for folder, first in live.items() if batch_id - width <= first < batch_id]) > 1:
+            if sum(files.size(self._spark, part) for part in parts) <= limit:
+                merged = files.join(self._path, f"batch={batch_id - width}-{batch_id - 1}")
+                self._store(self._rows_in(parts), merged, batch_id - 1)
+                return
+            width //= self._merge_every
+
+    def _live_folders(self) -> dict[str, int]:
+        """The complete folders that no merged one covers, each with its first batch."""
+        spans = []
+        for marker in files.matching(self._spark, files.join(self._path, "batch=*", COMPLETION_MARKER)):
+            name = marker.split("/")[-2]
+            numbers = [int(number) for number in name.removeprefix("batch=").split("-")]
+            spans.append((numbers[0], numbers[-1], files.join(self._path, name)))
+        live, reached = {}, -1
+        for first, last, folder in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if first > reached:
+                live[folder], reached = first, last
+        return live
+
+    def _rows_in(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self._spark, [], self.schema)
+        return self._spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+
+class Snapshots(_Batches):
     """A small table that every batch writes whole. The previous version stays for replays and slow readers."""
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -71,7 +128,7 @@ class Snapshots(BatchTable):
         return self._read(self._batches(before)[-1:]).drop("batch")
 
 
-class KeyedTable(BatchTable):
+class KeyedTable(_Batches):
     """A table in which the rows of a batch replace all earlier rows with the same key.
 
     A batch writes only its changes, so its cost does not grow with the table. Every `compact_every`

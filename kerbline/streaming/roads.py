@@ -21,14 +21,16 @@ from kerbline.sources.tables import stream_table, table_path
 from kerbline.sources.versions import KeyedTable, Snapshots
 from kerbline.streaming.jobs import StreamJob, UpsertJob, new_groups
 
+_PART_KEY = ["month", "road_name"]
+
 
 class RoadEpisodes(StreamJob):
     """Keeps in `episodes` the runs of accidents that follow each other on one road within `gap_hours`.
 
     A message may come years late and join two old episodes, which a streaming session window with a
-    watermark cannot allow. Each batch therefore counts its new accidents per road and hour, and merges
-    those hours into the stored episodes of their roads. However busy a road is, that takes at most one row
-    per hour of the calendar. Lone accidents are stored too, since another may yet join them.
+    watermark cannot allow. Episodes are therefore stored in parts, by road and month, lone accidents included. A
+    batch counts its new accidents per road and hour and rewrites only the parts of those roads and months, so its
+    cost does not follow a road's history and a busy road is shared among tasks. Reading joins parts across months.
     """
 
     def __init__(self, messages: DataFrame, target: str, gap_hours: int = 6):
@@ -39,24 +41,31 @@ class RoadEpisodes(StreamJob):
         )
         super().__init__(new_groups(accidents, accidents.columns), target, large_state=True)
         self._gap_hours = gap_hours
-        schema = "road_name string, first_time timestamp_ntz, last_time timestamp_ntz, accident_count bigint"
-        self._episodes = KeyedTable(self.spark, self.path("episodes"), schema, ["road_name"])
+        times = "first_time timestamp_ntz, last_time timestamp_ntz"
+        schema = f"month date, road_name string, {times}, accident_count bigint"
+        self._parts = KeyedTable(self.spark, self.path("episodes"), schema, _PART_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = materialize(batch.groupBy("road_name", "hour").count())
-        earlier = self._episodes.read(before=batch_id).join(hours.select("road_name").distinct(), "road_name")
-        spans = earlier.union(hours.select("road_name", "hour", "hour", "count"))
+        month = F.trunc(F.col("hour").cast("date"), "month")
+        hours = materialize(batch.withColumn("month", month).groupBy(*_PART_KEY, "hour").count())
+        months = [row.month for row in hours.select("month").distinct().collect()]
+        # Parts are written in order of month, so that this filter skips most of them unread.
+        near = self._parts.read(before=batch_id).where(F.col("month").isin(months))
+        spans = near.join(hours, _PART_KEY, "semi").union(hours.select(*_PART_KEY, "hour", "hour", "count"))
+        self._parts.write(self._joined(spans, _PART_KEY).sortWithinPartitions("month"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._joined(self._parts.read(), ["road_name"]).where("accident_count >= 2")
+
+    def _joined(self, spans: DataFrame, key: list[str]) -> DataFrame:
         duration = F.timestamp_diff("HOUR", "first_time", "last_time")
         reach = F.make_interval(hours=duration + self._gap_hours, secs=F.lit(1))
-        episodes = spans.groupBy("road_name", F.session_window("first_time", reach)).agg(
+        episodes = spans.groupBy(*key, F.session_window("first_time", reach)).agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
             F.sum("accident_count").alias("accident_count"),
         )
-        self._episodes.write(episodes.drop("session_window"), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._episodes.read().where("accident_count >= 2")
+        return episodes.drop("session_window")
 
 
 class RoadClassCounts(StreamJob):

@@ -143,6 +143,16 @@ def test_a_batch_counts_once_and_only_when_complete(spark, table, tmp_path):
     assert_rows(log.read(), [(0,), (1,)])
 
 
+def test_a_long_log_keeps_few_folders_across_replays_and_restarts(spark, table, tmp_path):
+    for batches in (range(10), range(9, 31)):
+        log = BatchTable(spark, str(tmp_path), "n int", merge_every=3)
+        for batch_id in batches:
+            log.write(table([(batch_id,)], "n int"), batch_id)
+        assert_rows(log.read(), zip(range(batches.stop)))
+    assert {path.split("/")[-2] for path in log.read().inputFiles()} == {"batch=0-26", "batch=27-29", "batch=30"}
+    assert len(os.listdir(tmp_path)) < 15
+
+
 def test_keyed_table_across_compactions_and_replays(spark, table, tmp_path):
     schema, current = "key string, n int", {}
     keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
