@@ -7,6 +7,7 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.fields import MERGED_FIELDS, MERGED_ORDER
 from kerbline.operators.columns import present_columns
@@ -15,7 +16,7 @@ from kerbline.operators.joins import enrich
 from kerbline.operators.staging import concurrently
 from kerbline.plans.etl.accidents import DEFAULT_SEED, clean_accidents, road_draw
 from kerbline.plans.etl.inputs import read_inputs
-from kerbline.plans.etl.roads import DEFAULT_RADIUS_M, clean_roads, tag_roads
+from kerbline.plans.etl.roads import DEFAULT_RADIUS_M, clean_roads, kept_roads, tag_roads
 from kerbline.sources import files
 from kerbline.sources.tables import write_table
 from kerbline.sources.topics import FolderTopic, Topic
@@ -53,6 +54,11 @@ def draw_and_join_roads(
     return draw.assign_and_enrich(accidents, "seq", roads, "point_id", _SUFFIXES)
 
 
+def draw_from_roads(accidents: DataFrame, roads: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """What `draw_and_join_roads` gives, for roads that have been looked up and cleaned already."""
+    return road_draw(roads, seed).assign_and_enrich(accidents, "seq", roads, "point_id", _SUFFIXES)
+
+
 def store_merged(merged: DataFrame, accidents: DataFrame, folder: str) -> DataFrame:
     """Write `merged`, and to `merge_report.json` the rows before and after and the columns added."""
     spark = merged.sparkSession
@@ -81,6 +87,32 @@ def publish_stored(spark: SparkSession, folder: str, topic: Topic, name: str) ->
     return sent
 
 
+def publish_new_rows(spark: SparkSession, data_dir: str, folder: str, topic: FolderTopic) -> None:
+    """Merge and publish the reports above the highest `seq` that the topic holds.
+
+    A publication is named after the position that it starts from, and the next position is read from its stored
+    messages. A run that stopped anywhere in between therefore neither repeats nor skips a row.
+    """
+    (accidents,) = read_inputs(spark, data_dir, "accidents")
+    files.make_folder(spark, topic.path)
+    note = files.join(topic.path, "_reached.json")
+    while True:
+        name, reports = reports_after(accidents, (files.read_json(spark, note) or {}).get("seq"))
+        if reports.isEmpty():
+            return
+        with files.scratch_scope(spark):
+            publish_rows(draw_from_roads(clean_accidents(reports), kept_roads(spark, folder, data_dir)), topic, name)
+        seq = F.get_json_object(F.col("payload").cast("string"), "$.seq").cast("bigint")
+        files.write_json(spark, note, {"seq": topic.read(name).agg(F.max(seq)).first()[0]})
+
+
+def reports_after(accidents: DataFrame, seq: int | None) -> tuple[str, DataFrame]:
+    """A name for the reports above a position, which is None at the start, and those reports."""
+    if seq is None:
+        return "first-reports", accidents
+    return f"reports-after-{seq}", accidents.where(F.col("seq") > seq)
+
+
 def merge_accidents_roads(
     spark: SparkSession,
     data_dir: str,
@@ -95,8 +127,9 @@ def merge_accidents_roads(
     standard columns, one row per `seq` and `point_id`.
     """
     accidents, points, ways = read_merge_inputs(spark, data_dir)
-    merged = draw_and_join_roads(accidents, points, ways, radius_m, seed)
-    stored = store_merged(merged, accidents, files.output_folder(spark, output))
+    folder = files.output_folder(spark, output)
+    with files.scratch_scope(spark):
+        stored = store_merged(draw_and_join_roads(accidents, points, ways, radius_m, seed), accidents, folder)
     return stored.select(*present_columns(stored, [*MERGED_ORDER, *MERGED_FIELDS]))
 
 
@@ -110,16 +143,17 @@ def publish_merged_rows(
 ) -> DataFrame:
     """Merge the inputs and send every merged row as a JSON message, by default to the folder `topic`.
 
-    Each message is one flat object without a key, in which a missing value is an explicit null. Returns the
-    topic's messages as read back: `seq`, `point_id`, the `payload`, its number of `members` and its
+    Each message is one flat object without a key, in which a missing value is an explicit null. Returns this
+    run's messages as read back: `seq`, `point_id`, the `payload`, its number of `members` and its
     `null_members`.
     """
     folder = files.output_folder(spark, output)
     topic = topic or FolderTopic(spark, files.join(folder, "topic"))
     merge_accidents_roads(spark, data_dir, folder, radius_m, seed)
-    publish_stored(spark, folder, topic, uuid.uuid4().hex)
+    publication = uuid.uuid4().hex
+    publish_stored(spark, folder, topic, publication)
     return (
-        topic.read()
+        topic.read(publication)
         .selectExpr("CAST(payload AS STRING) AS payload")
         .selectExpr("payload", "from_json(payload, 'map<string, string>') AS content")
         .selectExpr(

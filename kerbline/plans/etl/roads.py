@@ -13,7 +13,7 @@ from kerbline.operators.staging import spread
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.sources import files
 from kerbline.sources.responses import newest_tags, parse_responses
-from kerbline.sources.tables import write_table
+from kerbline.sources.tables import is_complete, table_path, write_table
 
 DEFAULT_RADIUS_M = 51.0
 
@@ -43,6 +43,18 @@ def clean_roads(tagged: DataFrame) -> DataFrame:
     return prune_zero_columns(roads, protected)[0]
 
 
+def kept_roads(spark: SparkSession, folder: str, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """The cleaned roads, from the folder's `looked_up_roads` unless road list, map or radius have changed since."""
+    names, path = ("road_points", "ways"), files.join(folder, "looked_up_roads")
+    made_from = {name: files.fingerprint(spark, table_path(data_dir, name)) for name in names} | {"radius_m": radius_m}
+    note = files.join(path, "_made_from.json")
+    if not is_complete(spark, path) or files.read_json(spark, note) != made_from:
+        with files.scratch_scope(spark):
+            write_table(clean_roads(tag_roads(*read_inputs(spark, data_dir, *names), radius_m)), path)
+        files.write_json(spark, note, made_from)
+    return spark.read.parquet(path)
+
+
 def extract_road_tags(
     spark: SparkSession, data_dir: str, output: str | None = None, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
@@ -53,8 +65,9 @@ def extract_road_tags(
     and `maxspeed`. A point off the map or far from any way gets nulls.
     """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    tagged = tag_roads(points, ways, radius_m)
-    return write_table(tagged, files.join(files.output_folder(spark, output), "tagged_roads"))
+    path = files.join(files.output_folder(spark, output), "tagged_roads")
+    with files.scratch_scope(spark):
+        return write_table(tag_roads(points, ways, radius_m), path)
 
 
 def transform_roads(
@@ -67,8 +80,9 @@ def transform_roads(
     stays null.
     """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    roads = clean_roads(tag_roads(points, ways, radius_m))
-    return write_table(roads, files.join(files.output_folder(spark, output), "cleaned_roads"))
+    path = files.join(files.output_folder(spark, output), "cleaned_roads")
+    with files.scratch_scope(spark):
+        return write_table(clean_roads(tag_roads(points, ways, radius_m)), path)
 
 
 def tag_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = locate(spark, pattern)

@@ -5,18 +5,19 @@ Both hand out rows of `message_id` (higher means later), `sent_at` and the binar
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.dimensions import next_id
 from kerbline.operators.staging import spread
 from kerbline.sources import files, tables
 
-DEFAULT_TOPIC = "traffic_accidents"
+DEFAULT_TOPIC = "merged_rows"
 
 MESSAGE_SCHEMA = "message_id bigint, sent_at timestamp_ntz, payload binary"
 
 _BATCH_MESSAGES_PER_CORE = 500_000
+_PUBLICATION_HEADER = "publication"
 
 
 @dataclass(frozen=True)
@@ -33,23 +34,38 @@ class FolderTopic:
         """
         folder = files.join(self.path, name)
         if not tables.is_complete(self.spark, folder):
-            first = next_id(self._stored(), "message_id") if files.exists(self.spark, self.path) else 1
+            first, written = self._next_id(), Observation()
             numbered = (F.monotonically_increasing_id() + first).alias("message_id")
-            tables.write_table(payloads.select(numbered, F.localtimestamp().alias("sent_at"), "payload"), folder)
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(folder).count()
-
-    def read(self) -> DataFrame:
-        """All messages so far."""
-        files.require(self.spark, self.path)
-        return spread(self._stored(), "message_id")
+            messages = payloads.select(numbered, F.localtimestamp().alias("sent_at"), "payload")
+            tables.write_table(messages.observe(written, F.max("message_id").alias("last")), folder)
+            note = {"parts": self._parts(), "next_id": (written.get["last"] or first) + 1}
+            files.write_json(self.spark, self._note(), note)
+        return self._stored(folder).count()
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """All messages so far, or those of the named publication."""
+        path = files.join(self.path, name) if name else self.path
+        files.require(self.spark, path)
+        return spread(self._stored(path), "message_id")
 
     def subscribe(self, limit_batches: bool = True) -> DataFrame:
         """The messages as a stream, from the earliest or from where the reader's checkpoint left off."""
         stream = tables.stream_table(self.spark, self.path, MESSAGE_SCHEMA, limit_batches)
         return spread(stream, "message_id", size=files.size(self.spark, self.path))
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+    def _stored(self, path: str) -> DataFrame:
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(path, recursiveFileLookup=True)
+
+    def _next_id(self) -> int:
+        """What the last publication noted. The topic is scanned only if something has been added since."""
+        note = files.read_json(self.spark, self._note()) or {"parts": 0, "next_id": 1}
+        return note["next_id"] if note["parts"] == self._parts() else next_id(self._stored(self.path), "message_id")
+
+    def _parts(self) -> int:
+        return len(files.matching(self.spark, files.join(self.path, "[^_.]*")))
+
+    def _note(self) -> str:
+        return files.join(self.path, "_next_id.json")
 
 
 @dataclass(frozen=True)
@@ -64,16 +80,19 @@ class KafkaTopic:
     def publish(self, payloads: DataFrame, name: str) -> int:
         """Send the payloads without keys and return their number once all replicas have them.
 
-        Kafka keeps no record of the publication's `name`, so a retry may send messages again.
+        The publication's `name` goes into a header. Kafka does not check it, so a retry may send messages again.
         """
         sent = Observation(name)
-        counted = payloads.select(F.col("payload").alias("value")).observe(sent, F.count("*").alias("messages"))
+        records = payloads.select(F.col("payload").alias("value"), F.array(_header(name)).alias("headers"))
+        counted = records.observe(sent, F.count("*").alias("messages"))
         counted.write.format("kafka").options(**self._settings(), topic=self.name).option("kafka.acks", "all").save()
         return sent.get["messages"]
 
-    def read(self) -> DataFrame:
-        """All messages that the brokers still hold."""
-        return kafka_messages(self.spark.read.format("kafka").options(**self._settings(), subscribe=self.name).load())
+    def read(self, name: str | None = None) -> DataFrame:
+        """All messages that the brokers still hold, or those of the named publication."""
+        reader = self.spark.read.format("kafka").options(**self._settings(), subscribe=self.name, includeHeaders=True)
+        records = reader.load()
+        return kafka_messages(records.where(F.array_contains("headers", _header(name))) if name else records)
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream, from the earliest or from where the reader's checkpoint left off."""
@@ -98,3 +117,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         "CAST(`timestamp` AS TIMESTAMP_NTZ) AS sent_at",
         "value AS payload",
     )
+
+
+def _header(publication: str) -> Column:
+    return F.struct(F.lit(_PUBLICATION_HEADER).alias("key"), F.lit(publication.encode()).alias("value"))

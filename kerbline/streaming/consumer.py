@@ -9,8 +9,6 @@ from kerbline.fields import MERGED_FIELDS
 from kerbline.operators.documents import with_members
 from kerbline.sources import files
 from kerbline.sources.messages import check_messages, decode_messages, message_archive
-from kerbline.sources.tables import is_complete, write_table
-from kerbline.sources.topics import FolderTopic
 from kerbline.sources.versions import BatchTable
 from kerbline.streaming.jobs import AppendJob, StreamJob, UpsertJob, new_groups
 
@@ -85,18 +83,13 @@ def current_rows(messages: DataFrame, target: str) -> UpsertJob:
 def stream_append_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append every usable archived message to a log, across a stop and a restart of the consumer.
 
-    This is a recovery drill: the archive is replayed into `topic` in two halves, and a new consumer catches
-    up after each. Returns the log: each `message_id` once, with `sent_at`, the `message` and its number of
-    `members`.
+    The consumer stops after its first micro-batch, and a new one takes the rest from the saved position, as does
+    any later run on the same output. Returns the log: each `message_id` once, with `sent_at`, the `message` and its
+    number of `members`.
     """
-    folder = files.output_folder(spark, output)
-    archived = message_archive(spark, data_dir).read()
-    topic = FolderTopic(spark, files.join(folder, "topic"))
-    middle = archived.selectExpr("coalesce(percentile_approx(message_id, 0.5, 100), 0)").first()[0]
-    for half, condition in {"earlier": f"message_id <= {middle}", "later": f"message_id > {middle}"}.items():
-        if not is_complete(spark, files.join(topic.path, half)):
-            write_table(archived.where(condition), files.join(topic.path, half))
-        consumer = MessageLog(topic.subscribe(), folder).catch_up()
+    folder, archive = files.output_folder(spark, output), message_archive(spark, data_dir)
+    MessageLog(archive.subscribe(), folder).catch_up(max_batches=1)
+    consumer = MessageLog(archive.subscribe(), folder).catch_up()
     return consumer.read().withColumn("members", F.size(F.array_distinct(F.json_object_keys("message"))))
 
 

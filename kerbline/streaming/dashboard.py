@@ -11,7 +11,7 @@ from kerbline.operators.documents import with_document, with_members
 from kerbline.operators.frequencies import count_values
 from kerbline.operators.numbering import last_rows, top_rows
 from kerbline.operators.staging import concurrently, materialize
-from kerbline.plans.etl.merge import draw_and_join_roads, publish_rows, read_merge_inputs
+from kerbline.plans.etl.merge import publish_new_rows
 from kerbline.sources import files
 from kerbline.sources.messages import MESSAGE_FIELDS, decode_messages, message_archive, usable_messages
 from kerbline.sources.tables import schema_of
@@ -117,14 +117,14 @@ def live_summary(spark: SparkSession, data_dir: str, output: str | None = None,
 def etl_to_live_panels(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = WINDOW_SIZE
 ) -> DataFrame:
-    """Merge the raw inputs, publish the rows to `topic` once, consume them and show the dashboard's counts.
+    """Merge the raw inputs, publish the new rows to `topic`, consume them and show the dashboard's counts.
 
     Many tasks publish at once, so the latest rows are those with the highest `seq` and `point_id` rather than
     the last to arrive. Returns the panels as `live_summary` does.
     """
     folder = files.output_folder(spark, output)
     topic = FolderTopic(spark, files.join(folder, "topic"))
-    publish_rows(draw_and_join_roads(*read_merge_inputs(spark, data_dir)), topic, "merged")
+    publish_new_rows(spark, data_dir, folder, topic)
     return LiveSummary(topic.subscribe(), folder, size, MERGED_ORDER).catch_up().panels.read()
 
 

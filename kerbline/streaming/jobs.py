@@ -1,9 +1,11 @@
 """What all streaming jobs share, and the two common kinds: appending rows and upserting them."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +38,7 @@ class StreamJob(ABC):
         self._stream = stream
         self._target = target
         self._large_state = large_state
+        self._batches_left = math.inf
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -56,9 +59,16 @@ class StreamJob(ABC):
         with session_defaults(self.spark, defaults):
             return writer.trigger(**trigger).option("checkpointLocation", self.path("_checkpoint")).start()
 
-    def catch_up(self) -> Self:
-        """Process everything that has arrived, then stop."""
-        self.start().awaitTermination()
+    def catch_up(self, max_batches: float = math.inf) -> Self:
+        """Process everything that has arrived, or only so many micro-batches of it, then stop."""
+        self._batches_left = max_batches
+        try:
+            self.start().awaitTermination()
+        except StreamingQueryException:
+            if self._batches_left >= 0:
+                raise
+        finally:
+            self._batches_left = math.inf
         return self
 
     def path(self, name: str) -> str:
@@ -66,6 +76,10 @@ class StreamJob(ABC):
         return files.join(self._target, name)
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        self._batches_left -= 1
+        if self._batches_left < 0:
+            # Refusing a batch ends the query between two batches, which stopping it from outside cannot ensure.
+            raise InterruptedError(f"batch {batch_id} is left for the next start")
         with files.scratch_scope(self.spark):
             self.process(batch, batch_id)
 

@@ -17,7 +17,8 @@ import pytest
 
 from kerbline.catalog import jobs
 from kerbline.fields import REQUIRED_COLUMNS
-from kerbline.sources.topics import FolderTopic
+from kerbline.sources.topics import MESSAGE_SCHEMA, FolderTopic
+from kerbline.streaming.consumer import MessageLog
 from kerbline.streaming.dashboard import LatestMessages, LiveSummary
 from kerbline.streaming.ingest import FileIngest
 from kerbline.streaming.jobs import StreamJob
@@ -31,7 +32,10 @@ ARRIVING = {
     "stream_road_class_counts": "accidents",
     "stream_csv_ingest": "accident_lines",
     "stream_tag_cache": "tag_responses",
+    "etl_to_live_panels": "accidents",
     "live_summary": "accident_messages",
+    "stream_append_log": "accident_messages",
+    "stream_approx_distinct": "accident_messages",
     "stream_decode": "accident_messages",
     "stream_rejects": "accident_messages",
     "stream_last_n": "accident_messages",
@@ -46,12 +50,12 @@ ARRIVING = {
 
 
 def installments(job: str, rows: pa.Table) -> list[pa.Table]:
-    """Three parts of a table: out of order, except for the job that promises the first of each row."""
+    """Three parts of a table: out of order, except for the jobs that rely on the order of arrival."""
     if job == "stream_csv_ingest":
         return [rows.filter(pc.field("file_id").isin(ids)) for ids in ([4, 1], [0, 5], [2, 3])]
     rows, third = rows.sort_by(rows.column_names[0]), rows.num_rows // 3
     parts = [rows[:third], rows[third : 2 * third], rows[2 * third :]]
-    return parts if job == "stream_replay_dedup" else [parts[2], parts[0], parts[1]]
+    return parts if job in ("stream_replay_dedup", "etl_to_live_panels") else [parts[2], parts[0], parts[1]]
 
 
 @pytest.fixture(scope="module")
@@ -97,11 +101,13 @@ def topic(spark, tmp_path) -> FolderTopic:
 
 
 @of_jobs(*ARRIVING)
-def test_a_crash_and_restarts_change_nothing(job, interrupted, odd):
+def test_a_crash_and_restarts_change_nothing(job, interrupted, odd, spark):
     result = interrupted[job].result()
     if job == "stream_warehouse_load":
         assert len(result["id_fact"].unique()) == result.num_rows
         assert_rows(result.drop_columns("id_fact"), odd.stated("loadable_messages"))
+    elif job == "stream_approx_distinct":
+        assert_rows(result, jobs()[job](spark, odd.path))
     else:
         assert_rows(result, odd.stated(job))
 
@@ -120,6 +126,28 @@ def test_a_late_message_joins_two_episodes(table, topic, tmp_path):
     assert_rows(episodes_after(8), [episode(0, 15, 5)])
 
 
+def test_a_new_accident_rewrites_only_the_episodes_near_it(table, topic, tmp_path):
+    def episodes_after(name: str, times: list[tuple]):
+        fields = ("crash_year", "crash_month_num", "crash_day", "crash_hour")
+        payloads = [(json.dumps({"road_name": "A", **dict(zip(fields, time))}).encode(),) for time in times]
+        topic.publish(table(payloads, "payload binary"), name)
+        return RoadEpisodes(topic.subscribe(), str(tmp_path / "job")).catch_up().read()
+
+    history = [(year, month, 1, hour) for year in range(2015, 2025) for month in range(1, 13) for hour in (1, 2)]
+    assert episodes_after("history", history).count() == 120
+    grown = episodes_after("new", [(2019, 12, 31, 22)]).where("accident_count > 2")
+    assert_rows(grown, [("A", datetime(2019, 12, 31, 22), datetime(2020, 1, 1, 2), 3)])
+    assert pq.read_table(tmp_path / "job" / "episodes" / "batch=1").num_rows == 1
+
+
+def test_a_consumer_stops_between_batches_and_the_next_goes_on(spark, table, topic, tmp_path):
+    for number in range(3):
+        topic.publish(table([(b"{}",)], "payload binary"), f"part-{number}")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{topic.path}/part-*")
+    assert MessageLog(stream, str(tmp_path / "job")).catch_up(max_batches=1).read().count() == 1
+    assert_rows(MessageLog(stream, str(tmp_path / "job")).catch_up().read().select("message_id"), [(1,), (2,), (3,)])
+
+
 def test_the_window_reaches_back_past_a_run_of_broken_messages(table, topic, tmp_path):
     payloads = [f'{{"row_id": {number}}}'.encode() for number in range(4)] + [b"{"] * 5 + [b'{"row_id": 9}']
     topic.publish(table(zip(payloads), "payload binary"), "all")
