@@ -1,6 +1,6 @@
 """Distinct values with ids: building a dimension, extending one, and drawing from one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,24 @@ def build_dimension(
     return number_rows(distinct_in_order(rows, attributes, position), [position], key, start)
 
 
+def build_dimensions(
+    rows: DataFrame, attributes: Mapping[str, Sequence[str]], order: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Several dimensions from one scan and one sort: for each key name, that key and its attributes.
+
+    Members are numbered from 1 by their lowest value of each `order` column in turn. That is the order of first
+    appearance if every member has a row in which those values meet. No two dimensions may share an attribute.
+    """
+    every = [name for names in attributes.values() for name in names]
+    owner = F.coalesce(*(F.when(F.grouping(names[0]) == 0, key) for key, names in attributes.items()))
+    firsts = [F.min(name).alias(name) for name in order]
+    members = materialize(rows.groupingSets(list(attributes.values()), *every).agg(owner.alias("_key"), *firsts))
+    numbered = number_rows(members, ["_key", *order], "_number")
+    starts = dict(numbered.groupBy("_key").agg(F.min("_number")).collect())
+    ids = {key: (F.col("_number") - starts.get(key, 0) + 1).alias(key) for key in attributes}
+    return {key: numbered.where(F.col("_key") == key).select(ids[key], *names) for key, names in attributes.items()}
+
+
 def next_id(table: DataFrame, key: str) -> int:
     """One above the table's highest id; 1 for an empty table."""
     highest = table.agg(F.max(key)).first()[0]

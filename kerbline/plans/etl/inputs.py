@@ -10,6 +10,7 @@ INPUT_COLUMNS = {
     "accidents": ("seq", *REQUIRED_COLUMNS),
     "road_points": ("point_id", "road_name", "latitude", "longitude"),
     "ways": ("way_id", "geometry", "tags"),
+    "ways_revised": ("way_id", "geometry", "tags"),
     "tag_responses": ("response_id", "point_id", "fetched_at", "status", "body"),
 }
 

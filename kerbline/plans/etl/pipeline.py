@@ -14,6 +14,7 @@ from kerbline.plans.etl.accidents import DEFAULT_SEED, transform_accidents
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.merge import join_roads, publish_stored, store_merged
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M, clean_roads, extract_road_tags
+from kerbline.plans.etl.validation import require_valid
 from kerbline.plans.warehouse.load import load_warehouse
 from kerbline.sources import files
 from kerbline.sources.tables import literal_table, table_path, write_table
@@ -155,13 +156,16 @@ def run_etl(
     seed: int = DEFAULT_SEED,
     topic: Topic | None = None,
     stop_after: str | None = None,
+    max_share: float | None = None,
 ) -> DataFrame:
     """Run the seven batch stages, skipping those whose output is up to date.
 
     A failed stage is tried once more before the run fails. `stop_after` names a stage after which to pause.
+    If over `max_share` of the reports break one validation rule, the run fails before its first stage.
     Returns each finished `stage` with its `row_count` and the number of the run that wrote it as
     `finished_in_run`.
     """
+    require_valid(*read_inputs(spark, data_dir, "accidents"), max_share)
     return Pipeline(spark, data_dir, files.output_folder(spark, output), radius_m, seed, topic).run(stop_after)
 
 

@@ -17,5 +17,5 @@ WITH faults AS (
            (9, 'injury_on_scale')
 )
 SELECT rule, count(*) FILTER (broken[place]) AS violations, violations / count(*) AS share,
-       min(seq) FILTER (broken[place]) AS first_seq
+       min(seq) FILTER (broken[place]) AS first_seq, share > 0.2 AS blocks
 FROM rules LEFT JOIN faults ON true GROUP BY rule

@@ -1,6 +1,6 @@
 """Checking the values of raw accident reports against rules, before they are loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from kerbline.sources.tables import literal_table, write_table
 # More road users than this in one accident is taken for a placeholder or a slip.
 MAX_UNITS = 50
 
+# Reports are not loaded if more than this share of them breaks any one rule.
+DEFAULT_MAX_SHARE = 0.2
+
 
 class ValidationError(ValueError):
     """Too many reports break a rule."""
@@ -42,36 +45,45 @@ def accident_rules() -> dict[str, Column]:
     }
 
 
-def broken_rules(rows: DataFrame, rules: Mapping[str, Column], row_id: str) -> DataFrame:
-    """One row of `row_id` and `rule` for every rule that a row breaks. All rules share one scan."""
-    names = F.array(*(F.when(~holds, name) for name, holds in rules.items()))
-    return rows.select(row_id, F.explode(names).alias("rule")).where("rule IS NOT NULL")
+def broken_rules(accidents: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
+    """One row of the `keep` columns and `rule` for every rule that a raw report breaks. All rules share one scan."""
+    labelled = accidents.withColumns({name: known_label(name) for name in LABELS})
+    readable = labelled.withColumn("crash_time", computed_once(parse_timestamp("crash_date")))
+    names = F.array(*(F.when(~holds, name) for name, holds in accident_rules().items()))
+    return readable.select(*keep, F.explode(names).alias("rule")).where("rule IS NOT NULL")
+
+
+def blocking_rules(accidents: DataFrame, max_share: float, group: str) -> DataFrame:
+    """Each `group` that may not be loaded, with the sorted `rules` that over `max_share` of its reports break."""
+    violations = broken_rules(accidents, [group]).groupBy(group, "rule").count()
+    judged = violations.join(accidents.groupBy(group).agg(F.count("*").alias("reports")), group)
+    blocking = judged.where(F.col("count") / F.col("reports") > max_share)
+    return blocking.groupBy(group).agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+
+
+def require_valid(accidents: DataFrame, max_share: float | None) -> None:
+    """Raise ValidationError if more than `max_share` of the raw reports break any one rule. None checks nothing."""
+    if max_share is None:
+        return
+    if blocked := blocking_rules(spread(accidents, "seq").withColumn("load", F.lit(0)), max_share, "load").first():
+        raise ValidationError(f"over {max_share:.1%} of the reports break {', '.join(blocked.rules)}")
 
 
 def validate_accidents(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_share: float = 1.0
+    spark: SparkSession, data_dir: str, output: str | None = None, max_share: float = DEFAULT_MAX_SHARE
 ) -> DataFrame:
     """Check every accident report against the validation rules and count the reports that break each.
 
-    Writes every `seq` and `rule` at fault to `violations`, for whoever corrects the reports. If more than
-    `max_share` of the reports break any one rule the job fails, so that a bad export can stop a load.
-
-    Returns per `rule` the `violations`, their `share` of all reports and the `first_seq` among them.
+    Writes every `seq` and `rule` at fault to `violations`, for whoever corrects the reports. Returns per `rule`
+    the `violations`, their `share` of all reports, the `first_seq` among them, and whether it `blocks`: a load
+    that is given the same `max_share` then stops before it writes anything.
     """
     (accidents,) = read_inputs(spark, data_dir, "accidents")
-    readable = (
-        spread(accidents, "seq")
-        .withColumns({name: known_label(name) for name in LABELS})
-        .withColumn("crash_time", computed_once(parse_timestamp("crash_date")))
-    )
-    rules = accident_rules()
     path = files.join(files.output_folder(spark, output), "violations")
-    violations = write_table(broken_rules(readable, rules, "seq"), path)
+    violations = write_table(broken_rules(spread(accidents, "seq")), path)
     counted = violations.groupBy("rule").agg(F.count("*"), F.min("seq")).collect()
-    found = dict.fromkeys(rules, (0, None)) | {rule: (count, first_seq) for rule, count, first_seq in counted}
+    found = dict.fromkeys(accident_rules(), (0, None)) | {rule: (count, first) for rule, count, first in counted}
 
     reports = max(accidents.count(), 1)
-    if failed := [rule for rule, (count, _) in found.items() if count > max_share * reports]:
-        raise ValidationError(f"over {max_share:.1%} of the reports break {', '.join(failed)}; see {path}")
-    rows = [(rule, count, count / reports, first_seq) for rule, (count, first_seq) in found.items()]
-    return literal_table(spark, rows, "rule string, violations bigint, share double, first_seq bigint")
+    rows = [(rule, n, n / reports, first, n / reports > max_share) for rule, (n, first) in found.items()]
+    return literal_table(spark, rows, "rule string, violations bigint, share double, first_seq bigint, blocks boolean")

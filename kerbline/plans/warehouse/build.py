@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from kerbline.fields import MERGED_FIELDS, MERGED_ORDER
 from kerbline.functions.numbers import total
 from kerbline.operators.staging import concurrently, materialize
-from kerbline.plans.etl.accidents import DEFAULT_SEED
-from kerbline.plans.etl.merge import draw_and_join_roads, read_merge_inputs, store_merged
-from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
+from kerbline.plans.etl.accidents import DEFAULT_SEED, clean_accidents
+from kerbline.plans.etl.inputs import read_inputs
+from kerbline.plans.etl.merge import (
+    draw_and_join_roads,
+    draw_from_roads,
+    read_merge_inputs,
+    reports_after,
+    store_merged,
+)
+from kerbline.plans.etl.roads import DEFAULT_RADIUS_M, kept_roads
+from kerbline.plans.etl.validation import require_valid
 from kerbline.plans.profiling.roads import describe_points, export_most_complete, read_road_list
 from kerbline.plans.warehouse.load import append_rows, load_warehouse, number_accepted, with_faults
 from kerbline.plans.warehouse.model import FACT_COLUMNS, ROAD, SHOWN_ATTRIBUTES, stored_star
@@ -25,19 +33,24 @@ def build_warehouse(
     radius_m: float = DEFAULT_RADIUS_M,
     seed: int = DEFAULT_SEED,
     drop_unknown_oneway: bool = False,
+    max_share: float | None = None,
 ) -> DataFrame:
     """Build the warehouse from raw accidents, road points and ways.
 
     A merged row without a real date and hour, or with a blank label, is rejected with its reason; so is one
     on a road of unknown direction if `drop_unknown_oneway` is set. The others become facts. All ids count
-    from 1 in order of first appearance, so the same inputs always give the same tables.
+    from 1 in order of first appearance, so the same inputs always give the same tables. If over `max_share` of
+    the reports break one validation rule, the job fails before it writes anything.
 
     Writes `merged`, `rejects`, `warehouse` and two reports, replacing earlier ones. Returns the stored facts,
     one row per `id_fact`, together with the values that their keys lead to.
     """
     folder = files.output_folder(spark, output)
-    accidents, points, ways = read_merge_inputs(spark, data_dir)
-    merged = store_merged(draw_and_join_roads(accidents, points, ways, radius_m, seed), accidents, folder)
+    accidents, points, ways = read_inputs(spark, data_dir, "accidents", "road_points", "ways")
+    require_valid(accidents, max_share)
+    cleaned = clean_accidents(accidents)
+    with files.scratch_scope(spark):
+        merged = store_merged(draw_and_join_roads(cleaned, points, ways, radius_m, seed), cleaned, folder)
     star = load_warehouse(merged, MERGED_ORDER, folder, drop_unknown_oneway)
     return star.describe(star.facts, SHOWN_ATTRIBUTES).select(*FACT_COLUMNS, *SHOWN_ATTRIBUTES)
 
@@ -48,28 +61,30 @@ def warehouse_append(
     output: str | None = None,
     radius_m: float = DEFAULT_RADIUS_M,
     seed: int = DEFAULT_SEED,
+    max_share: float | None = None,
 ) -> DataFrame:
     """Append to the warehouse the accidents that were reported since it was last built or extended.
 
     A full build rewrites the whole history; this merges and writes only the reports above the highest `seq`
     loaded so far. That is noted last of all, so a run that stops midway is simply repeated. An output
-    folder without a `warehouse` starts from a copy of the stored one.
+    folder without a `warehouse` starts from a copy of the stored one. The map is searched again only if it or the
+    road list has changed. If over `max_share` of the new reports break one validation rule, none is loaded.
 
     Rows with faults go to `load_rejects`. Returns the facts of this run, with the values of their keys.
     """
     folder = files.output_folder(spark, output)
-    accidents, points, ways = read_merge_inputs(spark, data_dir)
+    (accidents,) = read_inputs(spark, data_dir, "accidents")
+    load, reports = reports_after(accidents, Warehouse(spark, files.join(folder, "warehouse")).reached("seq"))
+    require_valid(reports, max_share)
     warehouse = working_copy(spark, data_dir, folder)
-    load = "first-reports"
-    if (loaded := warehouse.reached("seq")) is not None:
-        load, accidents = f"reports-after-{loaded}", accidents.where(F.col("seq") > loaded)
 
-    with files.scratch_scope(spark):
-        checked = materialize(with_faults(draw_and_join_roads(accidents, points, ways, radius_m, seed)))
-        if (last_seq := checked.agg(F.max("seq")).first()[0]) is not None:
+    if (last_seq := reports.agg(F.max("seq")).first()[0]) is not None:
+        roads = kept_roads(spark, folder, data_dir, radius_m)
+        with files.scratch_scope(spark):
+            checked = materialize(with_faults(draw_from_roads(clean_accidents(reports), roads, seed)))
             write_table(checked.where("reason IS NOT NULL"), files.join(folder, "load_rejects", f"load={load}"))
             append_rows(warehouse, number_accepted(checked, MERGED_ORDER, warehouse.first_id_of(load)), load)
-            warehouse.finish(load, {"seq": last_seq})
+        warehouse.finish(load, {"seq": last_seq})
     appended = warehouse.read().describe(warehouse.facts().where(F.col("load") == load), SHOWN_ATTRIBUTES)
     return appended.select("id_fact", "crash_date", "num_units", *SHOWN_ATTRIBUTES)
 
@@ -122,7 +137,8 @@ def fact_rejects(
     Writes them with all their columns to `rejects`. Returns per `seq` and `point_id` the flags `bad_date`,
     `bad_hour`, `blank_label` and `unknown_oneway`, and the name of the first that is set as `reason`.
     """
-    merged = draw_and_join_roads(*read_merge_inputs(spark, data_dir), radius_m, seed)
-    rejects = with_faults(merged, drop_unknown_oneway=True).where("reason IS NOT NULL")
-    stored = write_table(rejects, files.join(files.output_folder(spark, output), "rejects"))
+    path = files.join(files.output_folder(spark, output), "rejects")
+    with files.scratch_scope(spark):
+        merged = draw_and_join_roads(*read_merge_inputs(spark, data_dir), radius_m, seed)
+        stored = write_table(with_faults(merged, drop_unknown_oneway=True).where("reason IS NOT NULL"), path)
     return stored.select(*MERGED_ORDER, "reason", "bad_date", "bad_hour", "blank_label", "unknown_oneway")

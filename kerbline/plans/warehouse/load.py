@@ -4,18 +4,18 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbline.fields import DATE_PARTS, LABELS
 from kerbline.functions.numbers import flag_to_boolean, nan_to_null
 from kerbline.functions.times import hour_timestamp, is_real_date
-from kerbline.operators.dimensions import absent_members, build_dimension, key_index, relevant_members
+from kerbline.operators.dimensions import absent_members, build_dimensions, key_index, relevant_members
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.staging import concurrently
+from kerbline.operators.staging import concurrently, materialize
 from kerbline.plans.warehouse.integrity import find_violations
-from kerbline.plans.warehouse.model import ATTRIBUTES, DIMENSIONS, FACT_COLUMNS, Dimension, Star
+from kerbline.plans.warehouse.model import ATTRIBUTES, DIMENSIONS, Dimension, Star
 from kerbline.plans.warehouse.store import Warehouse
 from kerbline.sources import files
 from kerbline.sources.tables import write_table
@@ -50,10 +50,14 @@ def road_attributes() -> dict[str, Column]:
     }
 
 
+def accepted_rows(checked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows without faults, cut down to their order and what the warehouse needs."""
+    return checked.where("reason IS NULL").withColumns(road_attributes()).select(*order, "num_units", *ATTRIBUTES)
+
+
 def number_accepted(checked: DataFrame, order: Sequence[str], first_id: int = 1) -> DataFrame:
-    """The rows without faults, cut down to what the warehouse needs, with an `id_fact` in the given order."""
-    accepted = checked.where("reason IS NULL").withColumns(road_attributes())
-    return number_rows(accepted.select(*order, "num_units", *ATTRIBUTES), order, "id_fact", first_id)
+    """The accepted rows with an `id_fact` in the given order."""
+    return number_rows(accepted_rows(checked, order), order, "id_fact", first_id)
 
 
 def with_keys(rows: DataFrame, indexes: Mapping[Dimension, DataFrame], row_id: Sequence[str]) -> DataFrame:
@@ -67,21 +71,10 @@ def with_keys(rows: DataFrame, indexes: Mapping[Dimension, DataFrame], row_id: S
     return keyed
 
 
-def fact_table(rows: DataFrame, indexes: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The facts of numbered rows: their seven keys, their time to the hour and their units."""
-    timed = with_keys(rows, indexes, ["id_fact"]).withColumn("crash_date", hour_timestamp(*DATE_PARTS, "crash_hour"))
-    return timed.select(*FACT_COLUMNS)
-
-
-def build_star(checked: DataFrame, order: Sequence[str]) -> Star:
-    """A new star of the rows without faults. All ids count from 1 in order of first appearance."""
-    rows = number_accepted(checked, order)
-    builds = [partial(build_dimension, rows, each.names, "id_fact", each.key) for each in DIMENSIONS]
-    dimensions = {
-        dimension: members.select(dimension.key, *dimension.names)
-        for dimension, members in zip(DIMENSIONS, concurrently(rows.sparkSession, *builds))
-    }
-    return Star(dimensions, fact_table(rows, dimensions))
+def fact_table(rows: DataFrame, indexes: Mapping[Dimension, DataFrame], row_id: Sequence[str]) -> DataFrame:
+    """Accepted rows with their seven keys and their time to the hour in place of their attributes."""
+    timed = with_keys(rows, indexes, row_id).withColumn("crash_date", hour_timestamp(*DATE_PARTS, "crash_hour"))
+    return timed.drop(*ATTRIBUTES)
 
 
 def load_warehouse(merged: DataFrame, order: Sequence[str], folder: str, drop_unknown_oneway: bool = False) -> Star:
@@ -94,14 +87,18 @@ def load_warehouse(merged: DataFrame, order: Sequence[str], folder: str, drop_un
     spark = merged.sparkSession
     warehouse = Warehouse(spark, files.join(folder, "warehouse"))
     checked = with_faults(merged, drop_unknown_oneway)
+    rows, reached = accepted_rows(checked, order), Observation()
+    rejects = checked.observe(reached, F.max(order[0]).alias(order[0])).where("reason IS NOT NULL")
     with files.scratch_scope(spark):
-        built, last_position, _ = concurrently(
+        # An accident comes with every point of its road name, so a member's lowest `seq` and `point_id` meet.
+        members, _ = concurrently(
             spark,
-            lambda: build_star(checked, order),
-            lambda: merged.agg(F.max(order[0])).first()[0],
-            lambda: write_table(checked.where("reason IS NOT NULL"), files.join(folder, "rejects")),
+            lambda: build_dimensions(rows, {each.key: each.names for each in DIMENSIONS}, order),
+            lambda: write_table(rejects, files.join(folder, "rejects")),
         )
-        warehouse.replace(built, reached={order[0]: last_position})
+        warehouse.restart({each: members[each.key] for each in DIMENSIONS})
+        facts = materialize(fact_table(rows, warehouse.read().dimensions, order))
+        warehouse.fill(number_rows(facts, order, "id_fact"), reached.get)
     star = warehouse.read()
     findings = [row.asDict() for row in find_violations(star).where("violations > 0").collect()]
     files.write_json(spark, files.join(folder, "integrity_report.json"), {"findings": findings})
@@ -117,11 +114,11 @@ def append_rows(warehouse: Warehouse, rows: DataFrame, load: str) -> None:
 
     Stored rows never change. A second attempt finds its dimension rows present and replaces its own facts.
     """
-    indexes = concurrently(rows.sparkSession, *(partial(_extended_index, warehouse, each, rows) for each in DIMENSIONS))
-    warehouse.add_facts(fact_table(rows, dict(zip(DIMENSIONS, indexes))), load)
+    indexes = concurrently(rows.sparkSession, *(partial(extended_index, warehouse, each, rows) for each in DIMENSIONS))
+    warehouse.add_facts(fact_table(rows, dict(zip(DIMENSIONS, indexes)), ["id_fact"]), load)
 
 
-def _extended_index(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
+def extended_index(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """Add the rows' unseen members to a dimension, and return the id of each of its combinations."""
     members = warehouse.members(dimension)
     additions = absent_members(members, rows, dimension.names, "id_fact", dimension.key)

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.fields import LABELS
+from kerbline.fields import LABELS, MERGED_ORDER
 from kerbline.operators.joins import skew_join
 from kerbline.sources import files
-from kerbline.sources.tables import schema_of, table_path
+from kerbline.sources.tables import literal_table, schema_of, table_path
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,9 @@ SHOWN_ATTRIBUTES = (*LABELS, *ROAD.names, "crash_day_of_week")
 FACT_TABLE = "fact_accidents"
 FACT_COLUMNS = {"id_fact": "bigint", "crash_date": "timestamp_ntz", "num_units": "int"} | dict.fromkeys(KEYS, "bigint")
 
+# What a stored fact also keeps of its merged row, so that it can be traced and corrected. Other facts have nulls.
+ORIGIN_COLUMNS = dict.fromkeys(MERGED_ORDER, "bigint")
+
 # A copy of a warehouse in a data folder. It holds all five label dimensions in one table.
 STORED_TABLES = {
     "stored_labels": {"label_id": "bigint", "dim_name": "string", "label_text": "string"},
@@ -143,3 +146,12 @@ def stored_star(spark: SparkSession, data_dir: str, by_id_alone: bool = False) -
     """The warehouse copy in a data folder. Nothing in it is guaranteed unique but the dimensions' ids."""
     labels, roads, times, facts = (read_stored(spark, data_dir, name) for name in STORED_TABLES)
     return Star({**split_labels(labels, by_id_alone), ROAD: roads, TIME: times}, facts)
+
+
+def empty_star(spark: SparkSession) -> Star:
+    """A warehouse without any rows."""
+    dimensions = {
+        each: literal_table(spark, [], schema_of(each.stored_columns)).toDF(each.key, *each.names)
+        for each in DIMENSIONS
+    }
+    return Star(dimensions, literal_table(spark, [], schema_of(FACT_COLUMNS)))

@@ -1,5 +1,6 @@
 """A warehouse as eight Parquet tables in one folder. It takes one writer at a time."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,14 +10,26 @@ from pyspark.sql import functions as F
 from kerbline.operators.columns import union_all
 from kerbline.operators.dimensions import next_id
 from kerbline.operators.staging import concurrently
-from kerbline.plans.warehouse.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, Dimension, Star, stored_star
+from kerbline.plans.warehouse.model import (
+    DIMENSIONS,
+    FACT_COLUMNS,
+    FACT_TABLE,
+    ORIGIN_COLUMNS,
+    Dimension,
+    Star,
+    stored_star,
+)
 from kerbline.sources import files
-from kerbline.sources.tables import literal_table, schema_of
+from kerbline.sources.tables import literal_table, schema_of, write_table
 
 # The highest value of each position column, such as `seq`, that a load has taken in.
 Position = dict[str, int | None]
 
+FACT_PARTITIONS = {"load": "string", "crash_year": "int"}
+
+_STORED_FACTS = schema_of(FACT_COLUMNS | ORIGIN_COLUMNS | FACT_PARTITIONS)
 _FULL_LOAD = "full"
+_CORRECTION = "correction"
 
 
 @dataclass(frozen=True)
@@ -31,11 +44,19 @@ class Warehouse:
 
     def replace(self, star: Star, reached: Position | None = None) -> None:
         """Replace all tables. The old facts go first and the new ones come last, so none is ever an orphan."""
+        self.restart(star.dimensions)
+        self.fill(star.facts, reached)
+
+    def restart(self, dimensions: Mapping[Dimension, DataFrame]) -> None:
+        """The first half of `replace`: drop all facts and replace the dimensions."""
         no_facts = literal_table(self.spark, [], schema_of(FACT_COLUMNS | {"load": "string"}))
         _overwrite(no_facts, self._table(FACT_TABLE), "load")
-        writes = [partial(self._write_members, each, star.dimensions[each], "overwrite") for each in DIMENSIONS]
+        writes = [partial(self._write_members, each, dimensions[each], "overwrite") for each in DIMENSIONS]
         concurrently(self.spark, *writes)
-        self.add_facts(star.facts, _FULL_LOAD)
+
+    def fill(self, facts: DataFrame, reached: Position | None = None) -> None:
+        """The second half of `replace`: store the facts."""
+        self.add_facts(facts, _FULL_LOAD)
         self.finish(_FULL_LOAD, reached or {})
 
     def is_filled(self) -> bool:
@@ -48,9 +69,29 @@ class Warehouse:
 
     def add_facts(self, facts: DataFrame, load: str) -> None:
         """Store the facts of the named load, in place of any that an earlier attempt at it left."""
-        typed = facts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items()))
+        columns = FACT_COLUMNS | {name: kind for name, kind in ORIGIN_COLUMNS.items() if name in facts.columns}
+        typed = facts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
         _overwrite(typed.withColumn("crash_year", F.year("crash_date")), self._load(load), "crash_year")
 
+    def correct_facts(self, facts: DataFrame) -> None:
+        """Replace the partitions that the given rows of `facts()` fall into by those rows.
+
+        The rows are stored aside and noted first, so that `recover` can finish the swap after a stop.
+        """
+        write_table(facts, self._table(_CORRECTION))
+        files.write_json(self.spark, self._correction_note(), {"pending": True})
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a correction that has been noted as pending, if there is one."""
+        if not (files.read_json(self.spark, self._correction_note()) or {}).get("pending"):
+            return
+        corrected = self.spark.read.schema(_STORED_FACTS).parquet(self._table(_CORRECTION))
+        writer = corrected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._table(FACT_TABLE), partitionBy=list(FACT_PARTITIONS))
+        files.write_json(self.spark, self._correction_note(), {"pending": False})
+        write_table(literal_table(self.spark, [], _STORED_FACTS), self._table(_CORRECTION))
+
     def finish(self, load: str, reached: Position) -> None:
         """Note that a load is complete, and how far into its input it reached."""
         files.write_json(self.spark, self._note(load), reached)
@@ -67,8 +108,7 @@ class Warehouse:
 
     def facts(self) -> DataFrame:
         """The fact table, with the `load` and `crash_year` of each row. Filters on these skip files."""
-        schema = schema_of(FACT_COLUMNS | {"load": "string", "crash_year": "int"})
-        return self.spark.read.schema(schema).parquet(self._table(FACT_TABLE))
+        return self.spark.read.schema(_STORED_FACTS).parquet(self._table(FACT_TABLE))
 
     def first_id_of(self, load: str) -> int:
         """The id for the first fact of a load: one above those of all other loads."""
@@ -97,6 +137,10 @@ class Warehouse:
     def _load(self, load: str) -> str:
         return files.join(self.path, FACT_TABLE, f"load={load}")
 
+    def _correction_note(self) -> str:
+        # It lies among the facts, so that a `replace` voids it.
+        return files.join(self.path, FACT_TABLE, f"_{_CORRECTION}.json")
+
     def _note(self, load: str) -> str:
         return files.join(self._load(load), "_reached.json")
 

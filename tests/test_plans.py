@@ -1,11 +1,14 @@
 """The physical plans of the jobs that scan the largest tables."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbline.catalog import jobs
 from kerbline.functions import geo
+from kerbline.session import session_defaults
 from kerbline.sources.messages import decode_messages, message_archive
 from kerbline.sources.tables import read_table
 from tests.support import DataFolder, of_jobs, physical_plan
@@ -16,6 +19,20 @@ def data_dir() -> str:
     return DataFolder.generated("sf0.001").path
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> Iterator[list[str]]:
+    """The plans of all tables that are written during a test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with session_defaults(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        yield plans
+
+
 @of_jobs(
     "weather_severity_summary",
     "calendar_audit",
@@ -34,6 +51,22 @@ def test_no_python_no_product_and_no_single_task(huge, data_dir, job):
     assert not re.findall("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@of_jobs("extract_road_tags", "accident_nearest_road")
+def test_the_map_is_never_shuffled_by_its_geometry(spark, data_dir, stored_plans, job):
+    jobs()[job](spark, data_dir)
+    assert not re.findall(r"partitioning\(.*geometry|Cartesian|NestedLoop", "\n".join(stored_plans))
+    search = next(plan for plan in stored_plans if "partial_min(way_id" in plan and "lat1" in plan)
+    assert "LeftSemi" in search
+
+
+def test_a_load_scans_the_merged_rows_three_times_and_sorts_only_keys(spark, data_dir, stored_plans):
+    jobs()["build_warehouse"](spark, data_dir)
+    scans = [line for plan in stored_plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("crash_year" in line and "lit_bin" in line for line in scans) == 3
+    (fact_sort,) = (plan for plan in stored_plans if "rangepartitioning(seq" in plan)
+    assert "road_id" in fact_sort and "road_name" not in fact_sort
+
+
 def test_a_report_reads_only_its_columns_and_aggregates_before_shuffling(spark, data_dir):
     plan = physical_plan(jobs()["weather_severity_summary"](spark, data_dir))
     assert "ReadSchema: struct<weather_condition:string,num_units:int,most_severe_injury:string>" in plan
