@@ -20,6 +20,9 @@ WHITE_SPACE = (
 # The category of a label that was never filled in.
 MISSING_LABEL = "NAN"
 
+_LONGEST_ABBREVIATION = 4
+_SHORTEST_MISSPELLING = 10
+
 
 def clean_label(text: ColumnOrName) -> Column:
     """Strip and upper-case a label. Null becomes the category NAN; blank text becomes null."""
@@ -68,3 +71,22 @@ def name_key(text: ColumnOrName) -> Column:
     """The folded name with single inner spaces and no outer ones; null if nothing is left."""
     spaced = F.regexp_replace(fold_name(text), f"[{WHITE_SPACE}]+", " ")
     return F.nullif(F.trim(spaced), F.lit(""))
+
+
+def are_similar_names(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """Whether two name keys differ only by abbreviations, as `av. sol` and `avenida sol`, or by one slip of a letter.
+
+    At least one word must be written out alike, a slip counts only in a long name, and numbers must agree.
+    """
+
+    def fits(first: Column, second: Column) -> Column:
+        in_order = F.length(first) <= F.length(second)
+        short, full = F.when(in_order, first).otherwise(second), F.when(in_order, second).otherwise(first)
+        letters_in_turn = F.concat(F.lit("^"), F.regexp_replace(short, "(.)", "$1.*"))
+        return (short == full) | F.when(F.length(short) <= _LONGEST_ABBREVIATION, F.regexp_like(full, letters_in_turn))
+
+    words = [F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0) for name in (one, other)]
+    numbers = [F.regexp_extract_all(name, F.lit(r"\p{N}+"), 0) for name in (one, other)]
+    abbreviated = F.forall(F.zip_with(*words, fits), lambda fit: fit.eqNullSafe(True)) & F.arrays_overlap(*words)
+    misspelled = (F.length(one) >= _SHORTEST_MISSPELLING) & (F.levenshtein(one, other, 1) >= 0)
+    return (numbers[0] == numbers[1]) & (abbreviated | misspelled)

@@ -5,15 +5,22 @@ same name. So a *mapped road* is a set of ways with the same normalized name tha
 a kilometre of one another, gaps in the mapping included. A way that was left without a name borrows
 the one on which the records located on it agree.
 
-Every other record is a *mention*, which is matched by the first rule that applies:
+Every other record is a *mention*, which is matched by the first rule that applies. One with usable coordinates is
+never given a road that lies elsewhere:
 
     name_and_place  its name is that of a mapped road near its coordinates
+    similar_name    its name abbreviates or misspells that of the nearest way within the lookup radius
     place           it has no name, and a mapped road is within the lookup radius
-    unique_name     exactly one mapped road has its name
+    unmapped_place  it has a name; such mentions of one name are one road as far as they lie close together
+
+One without coordinates has only its name to go by:
+
+    unique_name     exactly one mapped road has its name, or else none and exactly one unmapped place
     name_and_class  exactly one mapped road has its name and its highway class
-    unmapped_name   no mapped road has its name; all such mentions of a name are one road
-    ambiguous       several mapped roads have its name; it gets no road rather than a guess
-    unnamed         it has neither a name nor a road nearby
+    unmapped_name   no road and no place has its name; all such mentions of a name are one road
+    ambiguous       several have its name; it gets no road rather than a guess
+
+A mention with neither a name nor a road nearby is `unnamed`.
 """
 
 from collections.abc import Sequence
@@ -23,12 +30,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.tags import pick_tags, tag
+from kerbline.functions.text import are_similar_names
 from kerbline.operators.columns import union_all
 from kerbline.operators.dimensions import next_id
 from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.spatial import SPOT, WayIndex, cover_cells, search_cell, way_segments
+from kerbline.operators.spatial import SPOT, WayIndex, cover_cells, search_cell, touching_cells, way_segments
 from kerbline.operators.staging import materialize
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M
@@ -46,7 +54,7 @@ _MIN_AGREEING = 3
 
 _REGISTRY_SCHEMA = "anchor string, road_uid bigint"
 _SOURCES = ("ways", "road_points", "accidents", "stored_roads")
-_MATCH_COLUMNS = ("source", "record_id", "road_name", "name_key", "matched_by", "road")
+_MATCH_COLUMNS = ("source", "record_id", "road_name", "name_key", "matched_by", "road", "anchor")
 _SITE = ("name_key", "cell")
 
 
@@ -69,32 +77,37 @@ def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None
         stored.selectExpr("'stored_roads' AS source", "road_id AS record_id", "road_name", "highway"),
     ]
     matched = materialize(match_records(union_all(mentions), roads))
-    anchors = matched.where("matched_by IN ('mapped', 'unmapped_name')").selectExpr(
-        "IF(matched_by = 'mapped', 'way:' || record_id, road) AS anchor", "road"
-    )
+    anchors = matched.where("anchor IS NOT NULL").select("anchor", "road")
     ids = lasting_ids(anchors.distinct(), Snapshots(spark, files.join(folder, "road_registry"), _REGISTRY_SCHEMA))
-    identified = skew_join(matched, ids, ["road"], "left", left_id=["record_id"]).drop("road")
+    identified = skew_join(matched, ids, ["road"], "left", left_id=["record_id"]).drop("road", "anchor")
     links = write_table(identified, files.join(folder, "road_links"))
     write_table(road_directory(links), files.join(folder, "roads"))
     return links
 
 
 def match_records(mentions: DataFrame, roads: DataFrame) -> DataFrame:
-    """The ways and the mentions, each with the rule it was `matched_by` and a label of its `road` for this run."""
+    """The ways and the mentions, each with the rule it was `matched_by` and a label of its `road` for this run.
+
+    The records that make up a road, rather than refer to one, also have an `anchor` by which later runs know it.
+    """
     nearest = WayIndex(roads, DEFAULT_RADIUS_M).nearest(mentions).select(*SPOT, "way_id")
     located = skew_join(mentions, nearest, SPOT, "left", left_id=["record_id"])
-    cell = F.when(geo.is_usable(), search_cell(_NAME_REACH_M))
+    # Devices without a position report (0, 0).
+    cell = F.when(geo.is_usable() & F.expr("latitude != 0 OR longitude != 0"), search_cell(_NAME_REACH_M))
     mentions = materialize(with_name_key(located.withColumn("cell", cell).drop(*SPOT)))
 
     borrowed = agreed_names(mentions.groupBy("way_id", "name_key").count(), _MIN_AGREEING)
     names = {"own_key": F.col("name_key"), "name_key": F.coalesce("name_key", "suggested_name")}
     ways, sites = _map_roads(materialize(with_name_key(roads).join(borrowed, "way_id", "left").withColumns(names)))
 
-    unnamed = mentions.where("name_key IS NULL")
-    by_place = skew_join(unnamed, ways.select("way_id", "road"), ["way_id"], "left", left_id=["record_id"])
+    beside = ways.selectExpr("way_id", "road AS near_road", "name_key AS near_key")
+    mentions = skew_join(mentions, beside, ["way_id"], "left", left_id=["record_id"])
+    similar = F.when(are_similar_names("name_key", "near_key"), F.col("near_road"))
+    mentions = materialize(mentions.withColumn("similar_road", similar))
+    by_place = mentions.where("name_key IS NULL").withColumns({"road": F.col("near_road"), "anchor": F.lit(None)})
     mapped = ways.selectExpr("'ways' AS source", "way_id AS record_id", "road_name", "own_key AS name_key", "road")
     matched = [
-        mapped.withColumn("matched_by", F.lit("mapped")),
+        mapped.withColumns({"matched_by": F.lit("mapped"), "anchor": F.expr("'way:' || record_id")}),
         by_place.withColumn("matched_by", F.expr("IF(road IS NULL, 'unnamed', 'place')")),
         _match_by_name(mentions.where("name_key IS NOT NULL"), ways, sites),
     ]
@@ -155,23 +168,44 @@ def _map_roads(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _match_by_name(named: DataFrame, ways: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add `matched_by` and `road`. Each different set of clues is decided once, and then joined back."""
-    clues = [*_SITE, "highway"]
+    """Add `matched_by`, `road` and `anchor`. Each different set of clues is decided once, and then joined back."""
+    clues = [*_SITE, "highway", "similar_road"]
+
+    def with_evidence(cases: DataFrame, name: str, keys: Sequence[str], evidence: DataFrame) -> DataFrame:
+        return skew_join(cases, _sole_road(evidence, keys, name), keys, "left", left_id=clues, keys_like=named)
+
+    cases = materialize(with_evidence(named.select(*clues).distinct(), "site", _SITE, sites))
+    places = _unmapped_places(cases.where("cell IS NOT NULL AND site IS NULL AND similar_road IS NULL"))
+    cases = with_evidence(cases, "place", _SITE, places)
+    cases = with_evidence(cases, "any_place", ["name_key"], places)
+    cases = with_evidence(cases, "any_way", ["name_key"], ways)
+    cases = with_evidence(cases, "of_class", ["name_key", "highway"], ways)
     rules = {
-        "name_and_place": (_SITE, sites),
-        "unique_name": (["name_key"], ways),
-        "name_and_class": (["name_key", "highway"], ways),
+        "name_and_place": "site.road",
+        "similar_name": "similar_road",
+        "unmapped_place": "place.road",
+        "unique_name": "coalesce(any_way, any_place).road",
+        "name_and_class": "of_class.road",
+        "unmapped_name": "IF(coalesce(any_way, any_place) IS NULL, 'name:' || name_key, NULL)",
     }
-    cases = named.select(*clues).distinct()
-    for rule, (keys, evidence) in rules.items():
-        cases = skew_join(cases, _sole_road(evidence, keys, rule), keys, "left", left_id=clues, keys_like=named)
-    outcomes = {rule: F.col(f"{rule}.road") for rule in rules}
-    outcomes["unmapped_name"] = F.expr("IF(unique_name IS NULL, 'name:' || name_key, NULL)")
-    applied = F.coalesce(*(F.when(road.isNotNull(), rule) for rule, road in outcomes.items()), F.lit("ambiguous"))
-    decided = cases.select(*clues, applied.alias("matched_by"), F.coalesce(*outcomes.values()).alias("road"))
+    applied = " ".join(f"WHEN {road} IS NOT NULL THEN '{rule}'" for rule, road in rules.items())
+    decided = cases.selectExpr(
+        *clues, f"CASE {applied} ELSE 'ambiguous' END AS matched_by", f"coalesce({', '.join(rules.values())}) AS road"
+    )
+    anchor = F.when(F.col("matched_by").startswith("unmapped"), F.concat_ws(":", F.lit("name"), *_SITE))
+    decided = decided.withColumn("anchor", anchor)
     return skew_join(named, decided, clues, "left", left_id=["record_id"], nulls_match=True)
 
 
+def _unmapped_places(cases: DataFrame) -> DataFrame:
+    """A `road` for each site of the cases. Sites of one name in touching cells are one road."""
+    sites = materialize(cases.select(*_SITE).distinct().withColumn("node", F.xxhash64(*_SITE)))
+    reaching = sites.select("name_key", F.explode(touching_cells("cell")).alias("cell"), F.col("node").alias("a"))
+    components = connected_components(reaching.join(sites.withColumnRenamed("node", "b"), list(_SITE)), ["name_key"])
+    labelled = sites.join(components, "node", "left")
+    return materialize(labelled.selectExpr(*_SITE, "'place:' || coalesce(component, node) AS road"))
+
+
 def _sole_road(evidence: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per key, a struct `name` with the `road` that has it, or with null if several do."""
     return evidence.groupBy(*keys).agg(F.expr(f"struct(IF(min(road) = max(road), min(road), NULL) AS road) AS {name}"))

@@ -6,9 +6,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from kerbline.fields import LABELS
 from kerbline.operators.columns import MissingColumnsError
 from kerbline.plans.etl.pipeline import STAGE_NAMES, Pipeline, run_etl
+from kerbline.plans.etl.roads import kept_roads
 from kerbline.plans.etl.validation import ValidationError, validate_accidents
 from kerbline.plans.profiling.roads import profile_roads
 from kerbline.plans.reports.facts import worst_roads
@@ -19,23 +19,10 @@ from kerbline.plans.warehouse.database import export_warehouse
 from kerbline.plans.warehouse.integrity import find_violations
 from kerbline.plans.warehouse.model import STORED_TABLES
 from kerbline.plans.warehouse.store import open_star
+from tests.records import accident, point, way
 from tests.support import DataFolder, assert_rows
 
 
-def accident(seq: int, **changed) -> dict:
-    usual = {"crash_date": "2023-07-09 13:05:00", "crash_hour": 13, "crash_day_of_week": 1, "num_units": 2}
-    return {"seq": seq, **usual, **dict.fromkeys(LABELS, "fatal"), **changed}
-
-
-def way(way_id: int, name: str | None, latitude: float, *longitudes: float) -> dict:
-    geometry = [{"lat": latitude, "lon": longitude} for longitude in longitudes]
-    return {"way_id": way_id, "geometry": geometry, "tags": {"highway": "primary", "name": name, "maxspeed": "50"}}
-
-
-def point(point_id: int, name: str | None, latitude: float | None = None, longitude: float | None = None) -> dict:
-    return {"point_id": point_id, "road_name": name, "latitude": latitude, "longitude": longitude}
-
-
 @pytest.fixture
 def data(tmp_path) -> DataFolder:
     """Three accidents, one of them undated, and one road that is listed twice."""
@@ -124,12 +111,26 @@ def test_appending_to_a_build_takes_each_report_once_even_after_a_failure(spark,
     assert find_violations(star).where("violations > 0 AND check_name != 'too_long'").isEmpty()
 
 
-def test_too_many_violations_fail_the_validation(spark, data, output):
-    with pytest.raises(ValidationError, match="date_is_real, labels_fit;"):
-        validate_accidents(spark, data.path, str(output), max_share=0.3)
+def test_too_many_violations_are_reported_as_blocking(spark, data, output):
+    report = validate_accidents(spark, data.path, str(output), max_share=0.3)
+    assert_rows(report.where("blocks").select("rule"), [("date_is_real",), ("labels_fit",)])
     assert_rows(pq.read_table(output / "violations"), [(2, "labels_fit"), (3, "date_is_real")])
 
 
+@pytest.mark.parametrize("load", [run_etl, build.build_warehouse, build.warehouse_append])
+def test_too_many_violations_stop_a_load_before_it_writes(spark, data, output, load):
+    with pytest.raises(ValidationError, match="date_is_real, labels_fit"):
+        load(spark, data.path, str(output), max_share=0.3)
+    assert not output.exists()
+
+
+def test_the_map_is_searched_again_only_when_it_changes(spark, data, output, tmp_path):
+    first = kept_roads(spark, str(output), data.path).inputFiles()
+    assert kept_roads(spark, str(output), data.path).inputFiles() == first
+    DataFolder.holding(tmp_path / "data", ways=[way(1, "Main", 20, 20, 20.01)])
+    assert_rows(kept_roads(spark, str(output), data.path).select("point_id", "highway"), [(1, "primary"), (2, None)])
+
+
 def test_profiling_writes_its_tables_and_a_ranked_road_list(spark, data, output):
     profile_roads(spark, data.path, str(output))
     sizes = {"columns": 6, "text_summary": 4, "numeric_summary": 2, "speed_histogram": 10, "correlations": 9}
@@ -178,4 +179,26 @@ def test_reports_bridge_an_unnamed_stretch_of_a_road(spark, tmp_path):
 
     ids = {row.record_id: row.road_uid for row in resolve_road_identity(spark, data.path).collect()}
 
-    assert ids.pop(4) != ids[1] and set(ids.values()) == {ids[1]}
+    assert ids[1] not in (ids.pop(4), ids.pop(15)) and set(ids.values()) == {ids[1]}
+
+
+def test_hand_labelled_roads_are_resolved_with_full_precision_and_recall(spark, tmp_path):
+    ways = [way(1, "Avenida Sol", 10, 10, 10.01), way(2, "Calle 12", 11, 11, 11.01), way(3, "Ring", 12, 12, 12.01)]
+    real_roads = {
+        1: [("Av. Sol", 10, 10.005), ("AVDA SOL", 10, 10), ("Avenida Sool", 10, 10), ("avenida sol", 0, 0)],
+        2: [("C. 12", 11, 11), ("Calle 12",)],
+        3: [("ring", 12.001, 12), (None, 12, 12)],
+        4: [("Avenida Sol", 40, 40), ("Avenida Sol", 40.005, 40.005)],
+        5: [("Camino Viejo", 20, 20)],
+        6: [("Camino Viejo", -30, 60)],
+        7: [("Calle 13", 11, 11)],
+        8: [("Avenida Luna", 10, 10), ("Avenida Luna",)],
+        9: [("Nowhere",), ("NOWHERE",)],
+    }
+    points = [point(10 * road + place, *row) for road, rows in real_roads.items() for place, row in enumerate(rows)]
+    data = DataFolder.holding(tmp_path, accidents=[], ways=ways, road_points=points, stored_roads=[])
+
+    links = resolve_road_identity(spark, data.path).collect()
+
+    pairs = {(int(str(row.record_id)[0]), row.road_uid) for row in links}
+    assert len(pairs) == len({found for _, found in pairs} - {None}) == len(real_roads)
