@@ -11,7 +11,17 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = {
     "plans.etl": ("deliveries", "validation", "accidents", "roads", "merge", "pipeline"),
-    "plans.warehouse": ("build", "dimensions", "lookups", "integrity", "drift", "repair", "database"),
+    "plans.warehouse": (
+        "build",
+        "intake",
+        "map_update",
+        "dimensions",
+        "lookups",
+        "integrity",
+        "drift",
+        "repair",
+        "database",
+    ),
     "plans.profiling": ("roads", "tags", "names", "accidents"),
     "plans.reports": ("accidents", "facts"),
     "plans.roads": ("matching", "network", "hotspots", "safety", "checks", "identity"),

@@ -26,15 +26,15 @@ def lines_of_files(text: DataFrame) -> DataFrame:
 
 
 class Deliveries:
-    """Some delivered files, checked against the names and types of the required columns.
+    """Some delivered files, checked against the names and types of the required and optional columns.
 
     `files` has a row per file: its header's `columns`, the `missing_columns`, and whether it is
     `accepted`. A header with broken quoting names no columns.
     """
 
-    def __init__(self, lines: DataFrame, required: Mapping[str, str]):
+    def __init__(self, lines: DataFrame, required: Mapping[str, str], optional: Mapping[str, str] | None = None):
         self._lines = spread(lines, "line_id")
-        self._required = required
+        self._wanted = {**required, **(optional or {})}
         header = F.regexp_replace("header.line_text", r"\A\x{FEFF}", "")
         names = F.transform(csv_fields.split_line(header), lambda field: csv_fields.unquote(field))
         self.files = materialize(
@@ -52,7 +52,7 @@ class Deliveries:
 
     def body_lines(self) -> DataFrame:
         """The lines after the headers, with their `fields` and `kind`: empty, malformed or record."""
-        places = F.array(*(F.array_position("columns", name).cast("int") for name in self._required))
+        places = F.array(*(F.array_position("columns", name).cast("int") for name in self._wanted))
         layouts = self.files.select(
             "file_id", "header_id", "accepted", F.size("columns").alias("width"), places.alias("places")
         )
@@ -64,11 +64,11 @@ class Deliveries:
         )
 
     def records(self) -> DataFrame:
-        """`line_id`, `file_id` and the typed required columns of each record of the accepted files."""
-        fields = [f"get(fields, places[{index}] - 1) AS {name}" for index, name in enumerate(self._required)]
+        """`line_id`, `file_id` and the typed columns of each record of the accepted files; null where absent."""
+        fields = [f"get(fields, places[{index}] - 1) AS {name}" for index, name in enumerate(self._wanted)]
         values = {
             name: csv_fields.typed_value(csv_fields.field_value(name), data_type)
-            for name, data_type in self._required.items()
+            for name, data_type in self._wanted.items()
         }
         good = self.body_lines().where("accepted AND kind = 'record'")
         return good.selectExpr("line_id", "file_id", *fields).withColumns(values)

@@ -55,6 +55,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "stored_roads": _numbered("road_id", [_stored_road(pick) for _ in range(60)]),
         "stored_times": _numbered("time_id", _stored_times()),
         "stored_facts": _with_copies([_fact(pick, number) for number in range(120)]),
+        "ways_revised": _numbered("way_id", [{"geometry": line, "tags": _tags(pick)} for line in _geometries()[1:]]),
     }
 
 
