@@ -30,6 +30,8 @@ class DataFolder:
 
     @classmethod
     def generated(cls, scale: str) -> "DataFolder":
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("set TEST_DATA_DIR to the folder of the generated tables")
         return cls(os.path.join(os.environ["TEST_DATA_DIR"], scale), is_generated=True)
 
     @classmethod
