@@ -35,11 +35,14 @@ def recompress(symbols: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]
     return named[stays], starts[stays]
 
 
-def anchors(symbols: np.ndarray, weights: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors(
+    symbols: np.ndarray, weights: np.ndarray, starts: np.ndarray, width: int, enough: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of each window of `width` symbols: its name, and a number that tells its occurrences apart.
 
-    The anchor is the heaviest interior symbol of any round, or the window's first symbol if it has no interior.
-    Equal windows have the same anchor at the same place. Heavy symbols are rare, and anchor several windows in a row.
+    The anchor is the heaviest interior symbol of the first round in which one weighs `enough`, or else of all
+    rounds, or else the window's first symbol. Equal windows have the same anchor at the same place. Heavy symbols
+    are rare in a corpus, and those of early rounds are interior to many windows, which then share them.
     """
     levels, known = [symbols], len(symbols)
     best = _LAST_INDEX - starts
@@ -58,6 +61,8 @@ def anchors(symbols: np.ndarray, weights: np.ndarray, starts: np.ndarray, width:
         ranks = weights << _INDEX_BITS | _LAST_INDEX - np.arange(known, known + len(symbols))
         heaviest = np.maximum.reduceat(ranks, np.column_stack([first, last + 1]).ravel())[::2]
         best[windows] = np.maximum(best[windows], heaviest)
+        is_light = heaviest >> _INDEX_BITS < enough
+        windows, first, last = windows[is_light], first[is_light], last[is_light]
         levels.append(symbols)
         known += len(symbols)
     occurrences = _LAST_INDEX - (best & _LAST_INDEX)

@@ -1,7 +1,7 @@
 """Removing repeated word sequences by recompression.
 
 1. All texts are recompressed, which gives each window an anchor: a high-level symbol that every equal window has
-   too. Consecutive windows with one anchor form a stretch, so only about one row in five words leaves a task.
+   too. The windows around one anchor form a stretch, so only about one row in six words leaves a task.
 2. The stretches are sorted by anchor. One whose anchor occurs nowhere else holds no repeat. One that has the same
    anchor and the same name as an earlier one is a repeat throughout.
 3. What remains are different stretches around one anchor, as at the edges of a repeat. Only their windows are named
@@ -35,13 +35,14 @@ _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def dedup_substrings(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window_words: int = 20
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window_words: int = 20, anchor_bytes: int = 16
 ) -> DataFrame:
     """Remove each word in a window of `window_words` that also starts earlier: under a lower id, or in the same text.
 
     Rewrites the text and adds `removed_words` (spans of word numbers from 0, end exclusive) and `n_removed_words`.
     Words are separated by ASCII white space and compared exactly; a word goes with the white space after it.
-    Windows are judged on the input, not on what is left.
+    Windows are judged on the input, not on what is left. `anchor_bytes` changes only the cost: longer anchors give
+    more stretches, of which fewer are shared by chance.
 
     Null, empty and shorter texts stay as they are, and a text of any length is read whole. An empty table gives no
     rows. Null or repeated ids and clashing columns are treated as `kerbline.llm.frames` says.
@@ -50,15 +51,15 @@ def dedup_substrings(
         raise ValueError("window_words must be positive")
     docs = one_per_id(docs, id_col)
     with session_defaults(docs.sparkSession, _EARLY_CLEANUP):
-        repeats = _repeats(texts_of(docs, id_col, text_col), window_words)
+        repeats = _repeats(texts_of(docs, id_col, text_col), window_words, anchor_bytes)
     marked = with_results(docs, id_col, repeats, removed_words=no_spans())
     rest = F.arrow_udf(_without_spans, "string")(column(text_col).cast("string"), "removed_words")
     return marked.withColumns({text_col: rest, "n_removed_words": covered("removed_words")})
 
 
 @stores_result
-def _repeats(texts: DataFrame, width: int) -> DataFrame:
-    shared = _shared_stretches(texts, width)
+def _repeats(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
+    shared = _shared_stretches(texts, width, anchor_bytes)
     edges = shared.where("NOT is_repeat").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")))
     opened = texts.join(edges.toDF("id", "stretches").hint("shuffle_hash"), "id")
     windows = materialize(opened.mapInArrow(partial(_name_windows, width=width), _STRETCH))
@@ -74,23 +75,26 @@ def _repeats(texts: DataFrame, width: int) -> DataFrame:
 
 
 @stores_result
-def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
     """The stretches that may hold a repeated window. `is_repeat` marks those that are known to repeat whole."""
-    stretches = materialize(texts.mapInArrow(partial(_name_stretches, width=width), _STRETCH))
+    name = partial(_name_stretches, width=width, anchor_bytes=anchor_bytes)
+    stretches = materialize(texts.mapInArrow(name, _STRETCH))
     order = ["anchor", "name", "id", "start"]
     in_order = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.mapInArrow(_compare_neighbours, f"{_STRETCH}, is_repeat boolean")
 
 
-def _name_stretches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _name_stretches(batches: Iterable[pa.RecordBatch], width: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words(batch["text"], _WORDS)
         symbols = words.names()
         windows = ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
-        names, occurrences = anchors(symbols, words.ends - words.starts, windows, width)
-        heads = run_starts(occurrences)
-        ends = windows[heads] + np.diff(heads, append=len(windows)) + width - 1
-        yield _stretch_rows(batch["id"], words, symbols, names[heads].view(np.int64), windows[heads], ends)
+        names, occurrences = anchors(symbols, words.ends - words.starts, windows, width, anchor_bytes)
+        by_anchor = np.argsort(occurrences, kind="stable")
+        heads = run_starts(occurrences[by_anchor])
+        first, last = by_anchor[heads], np.maximum.reduceat(by_anchor, heads)
+        anchor = names[first].view(np.int64)
+        yield _stretch_rows(batch["id"], words, symbols, anchor, windows[first], windows[last] + width)
 
 
 def _name_windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from tests.support import assert_rows
 
 def window_anchors(sequence: list[str]) -> tuple[np.ndarray, np.ndarray]:
     split = Words(pa.array([" ".join(sequence)]), word_table(SPACED_WORD))
-    return anchors(split.names(), split.ends - split.starts, np.arange(len(sequence) - 19), 20)
+    return anchors(split.names(), split.ends - split.starts, np.arange(len(sequence) - 19), 20, enough=16)
 
 
 @pytest.mark.parametrize("vocabulary", [2, 5, 1000])
