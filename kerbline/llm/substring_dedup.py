@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,14 +135,13 @@ def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rests = []
-    for cut in text_cuts(texts):
-        words = Words(texts[cut], _WORDS)
-        for index, (text, removed) in enumerate(zip(words.texts, spans[cut].to_pylist())):
-            if removed:
-                starts = words.starts[words.bounds[index] : words.bounds[index + 1]] - words.origins[index]
-                offsets = np.append(starts, len(text))[[edge for span in removed for edge in span.values()]]
-                edges = [0, *offsets.tolist(), len(text)]
-                text = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-            rests.append(text)
-    return pa.array(rests, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False)).view(pa.string())
+    changed = pc.greater(spans.value_lengths(), 0).fill_null(False)
+    old, removals, rests = texts.filter(changed), spans.filter(changed), []
+    for cut in text_cuts(old):
+        words = Words(old[cut], _WORDS)
+        for index, (text, removed) in enumerate(zip(words.texts, removals[cut].to_pylist())):
+            starts = words.starts[words.bounds[index] : words.bounds[index + 1]] - words.origins[index]
+            offsets = np.append(starts, len(text))[[edge for span in removed for edge in span.values()]]
+            edges = [0, *offsets.tolist(), len(text)]
+            rests.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
+    return pc.replace_with_mask(texts, changed, pa.array(rests, pa.binary()).view(pa.string()).cast(texts.type))
