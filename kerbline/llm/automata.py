@@ -27,6 +27,8 @@ _SYMBOL_OF_BYTE = bytes(max(ALPHABET.find(chr(byte)), 0) for byte in range(256))
 _KIND_OF_SYMBOL = np.repeat(np.arange(len(_KINDS)), [len(kind) for kind in _KINDS])
 _BRANCH_OF_SYMBOL = [_SEPARATORS.find(char) + 1 for char in ALPHABET]
 _SMOOTHING_WEIGHTS = 10.0 ** np.arange(-1, 5)
+# Less smoothing must raise the log likelihood by more than luck would.
+_CHANCE_GAIN = 4.0
 
 
 def symbols(token: str) -> bytes:
@@ -131,7 +133,9 @@ def _fold(subtree: _State, state: _State) -> None:
 
 
 def _log_chances(counts: np.ndarray) -> list[list[float]]:
-    per_kind = np.bincount(_KIND_OF_SYMBOL, counts[:, :END].sum(axis=0)) + 0.01
+    # A state with a fixed character, as in a prefix, says nothing about the random parts.
+    varied = counts[2 * counts[:, :END].max(axis=1) <= counts.sum(axis=1)]
+    per_kind = np.bincount(_KIND_OF_SYMBOL, varied[:, :END].sum(axis=0) + 0.01)
     usual = (per_kind / per_kind.sum() / np.bincount(_KIND_OF_SYMBOL))[_KIND_OF_SYMBOL]
     return [np.log(_smoothed(row, usual)).tolist() for row in counts]
 
@@ -144,5 +148,6 @@ def _smoothed(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
     def left_out_fit(weight: float) -> float:
         return seen @ np.log((np.maximum(seen - 1, 0) + weight * usual) / (max(seen.sum() - 1, 0) + weight))
 
-    weight = max(_SMOOTHING_WEIGHTS, key=left_out_fit)
+    fits = np.array([left_out_fit(weight) for weight in _SMOOTHING_WEIGHTS])
+    weight = _SMOOTHING_WEIGHTS[fits >= fits.max() - _CHANCE_GAIN].max()
     return np.append((1 - ending) * (seen + weight * usual) / (seen.sum() + weight), ending)

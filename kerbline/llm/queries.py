@@ -12,6 +12,7 @@ from kerbline.llm.embedding_dedup import dedup_embeddings
 from kerbline.llm.language_id import fit_language_model, identify_languages
 from kerbline.llm.line_dedup import dedup_lines
 from kerbline.llm.mixing import cyclic_weights, mix_sources, word_count
+from kerbline.llm.public_formats import public_examples
 from kerbline.llm.quality import QualityModel, fit_quality_model, score_quality
 from kerbline.llm.secret_scan import LEARNED_KIND, RULES, scan_secrets
 from kerbline.llm.simhash_dedup import dedup_simhash
@@ -83,7 +84,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of those that the fixed rules find."""
-    found = scan_secrets(read_table(spark, data_dir, "documents"))
+    found = scan_secrets(read_table(spark, data_dir, "documents"), public_examples(spark))
     listed = "array_join(transform({}, secret -> concat_ws(':', secret.kind, secret.start, secret.end)), ',')"
     by_rules = f"filter(secrets, secret -> secret.kind != '{LEARNED_KIND}')"
     return found.selectExpr(

@@ -7,6 +7,7 @@ import string
 import numpy as np
 
 from kerbline.llm.automata import infer_format, symbols
+from kerbline.llm.public_formats import public_examples
 from kerbline.llm.secret_scan import scan_secrets
 from tests.llm.samples import DOCS
 from tests.support import assert_rows
@@ -50,6 +51,13 @@ def test_formats_seen_in_assignments_or_given_are_found_bare(scattered):
     assert sum(kind == "assign" for kind, _ in found) == len(assigned)
 
 
+def test_public_formats_are_found_among_look_alikes(spark, table):
+    unseen = [row.value for row in public_examples(spark, per_kind=3, seed=2).collect()]
+    look_alikes = [token(seed, len(value)) for seed, value in enumerate(unseen)] + ["ghp_too_short_1", "ASIANCOUNTRIES"]
+    result = scan_secrets(table([(1, text := ", ".join(unseen + look_alikes))], DOCS), public_examples(spark))
+    assert [text[each.start : each.end] for each in result.first().secrets] == unseen
+
+
 def test_rules_and_odd_rows(table):
     cases = [
         (1, "😀 ToKeN\" : '" + "ab" * 16, [(12, 44, "assign"), (12, 44, "hex")]),
