@@ -81,15 +81,15 @@ def write_warc(
         F.coalesce(column(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
 
-    file_system, location = files.locate(spark, folder)
-    file_system.mkdirs(location)
+    files.make_folder(spark, folder)
     write = partial(_write_shards, folder=_qualified(spark, folder), file_bytes=file_bytes, date=date)
-    staged = files.join(folder, f"_{MANIFEST}-{uuid.uuid4().hex}")
+    staged = files.join(folder, f"{MANIFEST}.{uuid.uuid4().hex}.open")
     with files.scratch_scope(spark):
         index = materialize(rows.withColumn("size", F.length("payload")).drop("payload"))
         index = _with_originals(index, min_revisit_bytes)
         write_table(_in_shards(rows, index, shard_bytes).mapInArrow(write, _MANIFEST_COLUMNS), staged)
-    if not file_system.rename(files.locate(spark, staged)[1], files.locate(spark, manifest)[1]):
+    file_system, location = files.locate(spark, staged)
+    if not file_system.rename(location, files.locate(spark, manifest)[1]):
         raise OSError(f"could not commit {manifest}")
     return read_manifest(spark, folder)
 
