@@ -91,7 +91,7 @@ def mix_sources(
     return placed.withColumn("pieces", F.expr(pieces)).withColumn("taken", F.expr(taken)).select("row.*", *_RESULTS)
 
 
-def take_pieces(mixed: DataFrame, text_col: str = "text") -> DataFrame:
+def take_pieces(mixed: DataFrame, text_col: str = "text", size_col: str = "size") -> DataFrame:
     """The mixed corpus itself, from the result of `mix_sources` on sizes in words.
 
     Has a row for each `piece` of a document, numbered from 0, with only that piece's text and its words as `taken`.
@@ -101,7 +101,7 @@ def take_pieces(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     length = span["end"] - span["start"]
     words = F.regexp_extract_all(column(text_col), F.lit(rf"{SPACED_WORD}\s*"), 0)
     cut = F.array_join(F.slice(words, span["start"] + 1, length), "")
-    text = F.when(length == word_count(column(text_col)), column(text_col)).otherwise(cut)
+    text = F.when(length == column(size_col), column(text_col)).otherwise(cut)
     return exploded.withColumns({text_col: text, "taken": length}).drop("pieces")
 
 
