@@ -121,12 +121,8 @@ def _tiles(distinct: DataFrame, hasher: SignHash, block_rows: int) -> DataFrame:
 
     Only ids are shuffled to find the shared buckets. A vector follows to just those.
     """
-    hashed = spread(distinct, "id").mapInArrow(partial(_hash, hasher=hasher), "id long, space long, keys array<long>")
-    members = (
-        materialize(hashed)
-        .select("id", "space", F.posexplode("keys").alias("table", "key"))
-        .select("id", "table", F.xxhash64("space", "table", "key").alias("bucket"))
-    )
+    place = partial(_buckets, hasher=hasher)
+    members = materialize(spread(distinct, "id").mapInArrow(place, "id long, table long, bucket long"))
     sizes = members.groupBy("bucket").count().where("count > 1")
     shared = materialize(sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("blocks")))
     return (
@@ -143,11 +139,13 @@ def _tiles(distinct: DataFrame, hasher: SignHash, block_rows: int) -> DataFrame:
     )
 
 
-def _hash(batches: Iterable[pa.RecordBatch], hasher: SignHash) -> Iterator[pa.RecordBatch]:
-    step = 8 * _CHUNK_ROWS
+def _buckets(batches: Iterable[pa.RecordBatch], hasher: SignHash) -> Iterator[pa.RecordBatch]:
+    step, tables = 8 * _CHUNK_ROWS, np.arange(hasher.tables)
     for chunk in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        keys = pa.FixedSizeListArray.from_arrays(hasher.keys(_matrix(chunk["vector"])).ravel(), hasher.tables)
-        yield pa.record_batch({"id": chunk["id"], "space": chunk["space"], "keys": keys.cast(pa.list_(pa.int64()))})
+        spaces = combine(chunk["space"].to_numpy().view(np.uint64)[:, None], tables.view(np.uint64))
+        buckets = combine(spaces, hasher.keys(_matrix(chunk["vector"])).view(np.uint64)).view(np.int64)
+        ids = np.repeat(chunk["id"].to_numpy(), hasher.tables)
+        yield pa.record_batch({"id": ids, "table": np.tile(tables, len(chunk)), "bucket": buckets.ravel()})
 
 
 def _compare_tiles(batches: Iterable[pa.RecordBatch], hasher: SignHash, threshold: float) -> Iterator[pa.RecordBatch]:
