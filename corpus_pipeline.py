@@ -5,6 +5,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 whatever their names, texts of any length are read whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from kerbline.llm.mixing import cyclic_weights, mix_sources, take_pieces, word_c
 from kerbline.llm.quality import score_quality
 from kerbline.llm.queries import SOURCE_WEIGHTS, quality_model
 from kerbline.llm.simhash_dedup import dedup_simhash
+from kerbline.session import get_session
 from kerbline.sources import files
 from kerbline.sources.tables import read_table, table_path, write_table
 
@@ -84,3 +87,12 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
     return packed.select(*(F.col(name) if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's table")
+    parser.add_argument("--cores", type=int, help="run on this many local threads")
+    options = parser.parse_args()
+    run(get_session(options.cores), options.data, options.output).groupBy("source", "target").sum("taken").show()
