@@ -44,6 +44,11 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def chunks(count: int, size: int = 1 << 17) -> list[slice]:
+    """Slices of at most `size` that cover so many items, such as the words of one very long text."""
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
 def text_cuts(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut texts into slices of at most `slice_bytes` plus one text. No text is split."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import lowest_reachable, run_starts
+from kerbline.llm.arrays import chunks, combine, lowest_reachable, run_starts
 from kerbline.llm.frames import column, one_per_id, with_results
 from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import skew_join
@@ -140,8 +140,8 @@ def _tiles(distinct: DataFrame, hasher: SignHash, block_rows: int) -> DataFrame:
 
 
 def _buckets(batches: Iterable[pa.RecordBatch], hasher: SignHash) -> Iterator[pa.RecordBatch]:
-    step, tables = 8 * _CHUNK_ROWS, np.arange(hasher.tables)
-    for chunk in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+    tables = np.arange(hasher.tables)
+    for chunk in (batch[rows] for batch in batches for rows in chunks(len(batch), 8 * _CHUNK_ROWS)):
         spaces = combine(chunk["space"].to_numpy().view(np.uint64)[:, None], tables.view(np.uint64))
         buckets = combine(spaces, hasher.keys(_matrix(chunk["vector"])).view(np.uint64)).view(np.int64)
         ids = np.repeat(chunk["id"].to_numpy(), hasher.tables)

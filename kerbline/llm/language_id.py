@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import SLICE_BYTES, changes, owners, text_cuts, text_slices
+from kerbline.llm.arrays import SLICE_BYTES, changes, chunks, owners, text_cuts, text_slices
 from kerbline.llm.frames import column
 from kerbline.llm.letters import GRAMS_PER_LETTER, SCRIPTS, Letters, script_table
 from kerbline.operators.staging import spread
@@ -46,12 +46,13 @@ class LanguageModel:
 
     def word_scores(self, letters: Letters) -> np.ndarray:
         """The score of each word for each language."""
-        lengths = letters.ends - letters.starts
-        grams = list(letters.grams(self.gram_scores.shape[1].bit_length() - 1))
         scores = self.script_scores[letters.scripts]
-        for language in np.flatnonzero((self.script_scores[np.unique(letters.scripts)] == 0).any(axis=0)):
-            per_letter = sum(self.gram_scores[language].take(gram) for gram in grams)
-            scores[:, language] += np.add.reduceat(per_letter, np.cumsum(lengths) - lengths)
+        for words in chunks(len(scores)):
+            lengths = letters.ends[words] - letters.starts[words]
+            grams = list(letters.grams(words, self.gram_scores.shape[1].bit_length() - 1))
+            for language in np.flatnonzero((self.script_scores[np.unique(letters.scripts[words])] == 0).any(axis=0)):
+                per_letter = sum(self.gram_scores[language].take(gram) for gram in grams)
+                scores[words, language] += np.add.reduceat(per_letter, np.cumsum(lengths) - lengths)
         return scores
 
 
@@ -74,9 +75,10 @@ def fit_language_model(docs: DataFrame, *, text_col: str = "text", lang_col: str
             language = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
             word_cells = np.repeat(language * width, letters.counts)
             np.add.at(counts, word_cells + letters.scripts, lengths)
-            letter_cells = np.repeat(word_cells + SCRIPTS, lengths)
-            for gram in letters.grams(bits):
-                np.add.at(counts, letter_cells + gram, 1)
+            for words in chunks(len(lengths)):
+                letter_cells = np.repeat(word_cells[words] + SCRIPTS, lengths[words])
+                for gram in letters.grams(words, bits):
+                    np.add.at(counts, letter_cells + gram, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "times": counts[counts > 0]})
 
     counted = spread(labelled).withColumn("text", F.make_valid_utf8("text")).mapInArrow(count, "cell long, times long")

@@ -75,12 +75,13 @@ class Letters:
         self.scripts = scripts[self.starts]
         self.counts = np.diff(np.searchsorted(self.starts, self.origins))
 
-    def grams(self, bits: int) -> Iterator[np.ndarray]:
-        """For every letter in turn, a hash of so many bits: of itself, then with one, then two neighbours each way.
+    def grams(self, words: slice, bits: int) -> Iterator[np.ndarray]:
+        """For every letter of some words, a hash of so many bits: alone, then with one and two neighbours each way.
 
         No gram reaches beyond the blank on either side of its word.
         """
-        places = np.flatnonzero(self.codes) - 2
+        start, end = self.starts[words][0], self.ends[words][-1]
+        places = np.flatnonzero(self.codes[start:end]) + (start - 2)
         far_left, left, letter, right, far_right = (self.codes[shift:][places] for shift in range(5))
         hashed = letter * _MULTIPLIER
         yield (hashed >> 32 - bits).astype(np.intp)

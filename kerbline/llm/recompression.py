@@ -15,6 +15,7 @@ import numpy as np
 
 from kerbline.llm.arrays import combine, owners, run_starts
 
+_BASE = 0x9E3779B97F4A7C15
 _INDEX_BITS = 32
 _LAST_INDEX = (1 << _INDEX_BITS) - 1
 
@@ -71,7 +72,8 @@ def anchors(
 
 def sequence_names(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One name for each short range of symbols: their polynomial hash, read from running sums."""
-    base = 0x9E3779B97F4A7C15
-    powers, inverses = (np.full(len(symbols), factor, np.uint64).cumprod() for factor in (base, pow(base, -1, 1 << 64)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * powers)])
-    return (sums[ends] - sums[starts]) * inverses[starts]
+    first = starts.min()
+    used = symbols[first : ends.max()]
+    powers, inverses = (np.full(len(used), factor, np.uint64).cumprod() for factor in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(used * powers)])
+    return (sums[ends - first] - sums[starts - first]) * inverses[starts - first]

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import changes, owners, ranges, run_starts, text_cuts, text_slices
+from kerbline.llm.arrays import changes, chunks, owners, ranges, run_starts, text_cuts, text_slices
 from kerbline.llm.frames import column, covered, merged_spans, no_spans, one_per_id, texts_of, with_results
 from kerbline.llm.recompression import anchors, sequence_names
 from kerbline.llm.words import SPACED_WORD, Words, word_table
@@ -88,14 +88,16 @@ def _shared_stretches(texts: DataFrame, width: int, anchor_bytes: int) -> DataFr
 def _name_stretches(batches: Iterable[pa.RecordBatch], width: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words(batch["text"], _WORDS)
-        symbols = words.names()
-        windows = ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
-        names, occurrences = anchors(symbols, words.ends - words.starts, windows, width, anchor_bytes)
-        by_anchor = np.argsort(occurrences, kind="stable")
-        heads = run_starts(occurrences[by_anchor])
-        first, last = by_anchor[heads], np.maximum.reduceat(by_anchor, heads)
-        anchor = names[first].view(np.int64)
-        yield _stretch_rows(batch["id"], words, symbols, anchor, windows[first], windows[last] + width)
+        symbols, weights = words.names(), words.ends - words.starts
+        starts = ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
+        for windows in (starts[chunk] for chunk in chunks(len(starts))):
+            near = slice(windows[0], windows[-1] + width)
+            names, occurrences = anchors(symbols[near], weights[near], windows - near.start, width, anchor_bytes)
+            by_anchor = np.argsort(occurrences, kind="stable")
+            heads = run_starts(occurrences[by_anchor])
+            first, last = by_anchor[heads], np.maximum.reduceat(by_anchor, heads)
+            anchor = names[first].view(np.int64)
+            yield _stretch_rows(batch["id"], words, symbols, anchor, windows[first], windows[last] + width)
 
 
 def _name_windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def test_mixed_text_is_cut_where_the_language_changes_but_not_for_one_word(model
 
 
 def test_odd_rows(model, table):
-    long = f"{prose('ka', 20_000, 1)} {prose('cy', 40_000, 1)}"
+    long = f"{prose('ka', 60_000, 1)} {prose('cy', 80_000, 1)}"
     cases = [(1, None, "und", 0), (None, "", "und", 0), (2, "12 ½ -", "und", 0), (3, long, "cy", 2), (4, "ᚠᚢ", "ak", 1)]
     docs = table([*cases, cases[0]], DOCS).selectExpr("*", "'x' AS score", "'y' AS spans")
     result = identify_languages(docs, model).selectExpr("doc_id", "lang_pred", "size(spans)", "score BETWEEN 0 AND 1")

@@ -56,6 +56,7 @@ def test_odd_rows(table):
         (2, " é x\n" + passage.replace(" ", "\t\r\n") + "\x0b z ", " é x\nz ", 20),
         (3, passage.upper(), passage.upper(), 0),
         (4, f"{long} {passage}", f"{long} ", 20),
+        (8, f"x {long}", "x ", 200_000),
         (5, "ha " * 50, "ha ", 49),
         (6, "", "", 0),
         (7, None, None, 0),
