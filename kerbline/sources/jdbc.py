@@ -24,6 +24,7 @@ _TIME_PARTS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
 _TEXT_TO_TIME = "TIMESTAMP(CAST({} AS CHAR(26)))"
 _CONSTRAINT_VIOLATION = "23"
 _STAGING_ATTEMPTS = 3
+_ALL_ROWS = "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class Database:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 5_000
+    transaction_rows: int = 1_000_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
@@ -63,14 +65,16 @@ class Database:
             statement.execute(f"CREATE UNIQUE INDEX {table}_key ON {table} ({quote}{key}{quote})")
 
     def append(self, frame: DataFrame, table: str, key: str) -> int:
-        """Add, all or none, the rows whose key the table does not hold yet, and return their number.
+        """Add the rows whose key the table does not hold yet, and return their number.
 
-        Tasks fill a staging table and one statement moves its rows. If a task that was retried after
-        committing staged its rows twice, the unique key refuses them and they are staged anew.
+        Tasks fill a staging table, whose rows are then moved by ranges of the key, `transaction_rows` at most at a
+        time. A load that stops midway is finished by repeating it. If a task that was retried after committing
+        staged its rows twice, the unique key refuses them and they are staged anew.
         Times travel as text, because JDBC would pass them through each machine's time zone.
         """
         times = _time_columns(frame.schema)
         rows = without_nan(frame).withColumns({name: F.col(name).cast("string") for name in times})
+        added = 0
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex}"
             self._write(rows, staging)
@@ -78,11 +82,13 @@ class Database:
                 names = {name: quote + name + quote for name in frame.columns}
                 values = [_TEXT_TO_TIME.format(sql) if name in times else sql for name, sql in names.items()]
                 try:
-                    return statement.executeLargeUpdate(
-                        f"INSERT INTO {table} ({', '.join(names.values())}) "
-                        f"SELECT {', '.join(values)} FROM {staging} staged WHERE NOT EXISTS "
-                        f"(SELECT 1 FROM {table} held WHERE held.{names[key]} = staged.{names[key]})"
-                    )
+                    for in_range in self._key_ranges(statement, staging, names[key]):
+                        added += statement.executeLargeUpdate(
+                            f"INSERT INTO {table} ({', '.join(names.values())}) "
+                            f"SELECT {', '.join(values)} FROM {staging} staged WHERE {in_range} AND NOT EXISTS "
+                            f"(SELECT 1 FROM {table} held WHERE held.{names[key]} = staged.{names[key]})"
+                        )
+                    return added
                 except Py4JJavaError as error:
                     if not str(error.java_exception.getSQLState()).startswith(_CONSTRAINT_VIOLATION):
                         raise
@@ -117,6 +123,22 @@ class Database:
         rebuilt = {name: F.make_timestamp_ntz(*(f"{name}_{part}" for part in _TIME_PARTS)) for name in times}
         return rows.withColumns(rebuilt).select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
+    def _key_ranges(self, statement: Any, table: str, key: str) -> Iterator[str]:
+        """Conditions that share out a table's rows, found by halving the range of its key until they are few enough."""
+        waiting = [_ALL_ROWS]
+        while waiting:
+            condition = waiting.pop()
+            extent = statement.executeQuery(f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} WHERE {condition}")
+            extent.next()
+            count, low, high = map(extent.getLong, (1, 2, 3))
+            if count <= self.transaction_rows or low == high:
+                yield condition
+                continue
+            if condition == _ALL_ROWS:
+                statement.execute(f"CREATE INDEX {table}_key ON {table} ({key})")
+            middle = (low + high) // 2
+            waiting += [f"{key} BETWEEN {middle + 1} AND {high}", f"{key} BETWEEN {low} AND {middle}"]
+
     def _write(self, frame: DataFrame, table: str) -> None:
         writer = frame.write.options(batchsize=self.batch_rows, numPartitions=self.connections)
         writer.jdbc(self.url, table, "overwrite", self.properties)

@@ -1,5 +1,6 @@
 """Reading and writing messages, CSV, maps, databases and batch tables. All payloads and files are made up."""
 
+import dataclasses
 import os
 from datetime import datetime
 
@@ -124,6 +125,14 @@ def test_database_loads_are_exact_repeatable_and_all_or_nothing(spark, table):
     assert_rows(database.scan("roads", table([], schema).schema, "id"), first + second)
 
 
+def test_a_large_load_is_moved_by_ranges_of_its_key(spark, table):
+    database = dataclasses.replace(Database.from_settings(spark), transaction_rows=7)
+    rows = table(zip([-(2**62), *range(40), 2**62]), "id bigint")
+    assert database.replace(rows.where("id BETWEEN 5 AND 14"), "ranges", "id") == 10
+    assert database.append(rows, "ranges", "id") == 32
+    assert_rows(database.scan("ranges", rows.schema, "id"), rows)
+
+
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     session = spark.newSession()
     # These credentials are made up for the test.
