@@ -1,6 +1,6 @@
 """Profiling of the road list: sample it, look up all tags, and pick the best-described roads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
@@ -82,7 +82,15 @@ def profile_roads(
     """
     folder = files.output_folder(spark, output)
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    as_listed = materialize(describe_points(points, ways, radius_m).withColumn("folded", fold_name("road_name")))
+    with files.scratch_scope(spark):
+        return _write_profile(describe_points(points, ways, radius_m), folder)
+
+
+def _write_profile(points: DataFrame, folder: str) -> DataFrame:
+    counted = Observation()
+    folded = points.withColumn("folded", fold_name("road_name"))
+    as_listed = materialize(folded.observe(counted, F.count("*").alias("rows")))
+    row_count = counted.get["rows"]
     described = as_listed.withColumn("road_name", F.col("folded"))
 
     def store(name: str, table: DataFrame) -> DataFrame:
@@ -97,11 +105,10 @@ def profile_roads(
         return store("text_summary", names.unionByName(summary.where("column_name != 'road_name'")))
 
     filled_tags = "sort_array(filter(map_entries(tags), entry -> entry.value IS NOT NULL)) AS tags"
-    texts, numbers, row_count, duplicates, *_ = concurrently(
-        spark,
+    texts, numbers, duplicates, *_ = concurrently(
+        points.sparkSession,
         summarize_texts,
         lambda: store("numeric_summary", statistics.describe_numbers(described, SPOT)),
-        described.count,
         lambda: frequencies.duplicate_count(described.selectExpr(*_LIST_COLUMNS, filled_tags)),
         lambda: store("speed_histogram", statistics.histogram(described, "maxspeed_numeric")),
         lambda: store("correlations", statistics.correlations(described, [*SPOT, "maxspeed_numeric"])),
