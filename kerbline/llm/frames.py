@@ -40,10 +40,13 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def with_results(rows: DataFrame, id_col: str, results: DataFrame, **defaults: Column) -> DataFrame:
-    """Add the columns of `results`, which has at most one row per `id`. Ids that it lacks get the `defaults`."""
+    """Add the columns of `results`, which has at most one row per `id`. Ids that it lacks get the `defaults`.
+
+    The results grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    """
     added = [name for name in results.columns if name != "id"]
     rows = rows.drop(*added)
-    joined = rows.join(results.withColumnRenamed("id", id_col), id_col, "left")
+    joined = rows.join(results.withColumnRenamed("id", id_col).hint("shuffle_hash"), id_col, "left")
     filled = {name: F.when(column(id_col).isNotNull(), F.coalesce(name, value)) for name, value in defaults.items()}
     return joined.select(*map(column, [*rows.columns, *added])).withColumns(filled)
 
