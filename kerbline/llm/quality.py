@@ -48,8 +48,8 @@ def fit_quality_model(
     text_col: str = "text",
     label_col: str = "quality",
     passage_words: int = 64,
-    max_documents: int = 20_000,
-    max_passages: int = 200_000,
+    max_documents: int = 10_000,
+    max_passages: int = 100_000,
     seed: int = 1,
 ) -> QualityModel:
     """Learn from the documents that `labels` marks as good (1) or bad (0). Only their texts are inputs.
