@@ -1,7 +1,8 @@
 """How many accidents a road of its kind and length should have, so that roads with far more stand out."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +16,15 @@ from kerbline.plans.roads.matching import count_by_road
 _HASHED_FEATURES = 256
 _RIDGE = 0.001
 _LEAST_EXPECTED = 0.001
+_HIGHEST_ODDS = 0.01
 
 
 def expect_accidents(counted: DataFrame) -> DataFrame:
     """`way_id`, `held_out`, `observed` and the `expected` accidents from a Poisson regression.
 
-    `counted` has the roads' `tags`, `length_m` and `accident_count`.
+    `counted` has the roads' `tags`, `length_m` and `accident_count`. Spark's own Poisson solver takes full Newton
+    steps and diverges if one road has a mass of reports. The same model is therefore fitted as a logistic
+    regression of accidents against heavily weighted roads (Fithian and Hastie, 2013), whose solver cannot.
     """
     kinds = counted.select(
         "way_id",
@@ -36,13 +40,16 @@ def expect_accidents(counted: DataFrame) -> DataFrame:
     kinds = materialize(kinds)
     training = kinds.where("NOT held_out")
     cases = materialize(training.groupBy(*predictors).agg(F.avg("observed").alias("label"), F.count("*").alias("n")))
-    mean, varies = cases.selectExpr("sum(label * n) / sum(n)", "min(label) < max(label)").first()
-    if varies:
+    lowest, highest = cases.agg(F.min("label"), F.max("label")).first()
+    if lowest != highest:
+        trials = highest / _HIGHEST_ODDS
+        sides = cases.selectExpr(*predictors, f"stack(2, 1D, label * n, 0D, {trials}D * n) AS (label, weight)")
         hasher = FeatureHasher(inputCols=predictors, outputCol="features", numFeatures=_HASHED_FEATURES)
-        regression = GeneralizedLinearRegression(family="poisson", weightCol="n", regParam=_RIDGE, tol=0.01)
-        scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(kinds))
+        regression = LogisticRegression(weightCol="weight", regParam=_RIDGE / trials, tol=1e-4, maxIter=50)
+        fitted = regression.fit(hasher.transform(sides)).transform(hasher.transform(kinds))
+        scored = fitted.withColumn("prediction", trials * F.exp(vector_to_array(F.col("rawPrediction"))[1]))
     else:
-        scored = kinds.withColumn("prediction", F.lit(float(mean or 0)))
+        scored = kinds.withColumn("prediction", F.lit(float(highest or 0)))
     return scored.select(*result, F.greatest("prediction", F.lit(_LEAST_EXPECTED)).alias("expected"))
 
 
