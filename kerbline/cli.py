@@ -12,6 +12,7 @@ from kerbline.catalog import jobs
 from kerbline.fields import REQUIRED_COLUMNS
 from kerbline.operators.columns import MissingColumnsError, require_columns
 from kerbline.plans.etl.validation import ValidationError
+from kerbline.plans.warehouse.intake import MESSAGE_ORDER
 from kerbline.plans.warehouse.store import Warehouse
 from kerbline.session import get_session
 from kerbline.sources import files
@@ -39,6 +40,7 @@ FOLLOWERS: dict[str, Callable[[DataFrame, str], StreamJob]] = {
     "current_rows": consumer.current_rows,
     "latest_messages": dashboard.LatestMessages,
     "live_summary": dashboard.LiveSummary,
+    "delivery_summary": lambda messages, target: dashboard.LiveSummary(messages, target, order=MESSAGE_ORDER),
     "running_panels": dashboard.running_panels,
     "daily_severity": totals.daily_severity,
     "feed_health": totals.feed_health,

@@ -1,5 +1,7 @@
 """Jobs that build, extend or reload a whole warehouse."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.merge import (
     draw_and_join_roads,
     draw_from_roads,
+    publish_rows,
     read_merge_inputs,
     reports_after,
     store_merged,
@@ -24,6 +27,7 @@ from kerbline.plans.warehouse.store import Warehouse, working_copy
 from kerbline.sources import files
 from kerbline.sources.messages import decode_messages, message_archive
 from kerbline.sources.tables import literal_table, write_table
+from kerbline.sources.topics import FolderTopic, Topic
 
 
 def build_warehouse(
@@ -62,13 +66,15 @@ def warehouse_append(
     radius_m: float = DEFAULT_RADIUS_M,
     seed: int = DEFAULT_SEED,
     max_share: float | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
-    """Append to the warehouse the accidents that were reported since it was last built or extended.
+    """Append and publish the accidents that were reported since the warehouse was last built or extended.
 
     A full build rewrites the whole history; this merges and writes only the reports above the highest `seq`
-    loaded so far. That is noted last of all, so a run that stops midway is simply repeated. An output
-    folder without a `warehouse` starts from a copy of the stored one. The map is searched again only if it or the
-    road list has changed. If over `max_share` of the new reports break one validation rule, none is loaded.
+    loaded so far, and then sends their merged rows, by default to the folder `topic`. A run that stops midway is
+    repeated with the same reports, and later ones wait for the next. An output folder without a `warehouse` starts
+    from a copy of the stored one. The map is searched again only if it or the road list has changed. If over
+    `max_share` of the new reports break one validation rule, none is loaded.
 
     Rows with faults go to `load_rejects`. Returns the facts of this run, with the values of their keys.
     """
@@ -79,12 +85,15 @@ def warehouse_append(
     warehouse = working_copy(spark, data_dir, folder)
 
     if (last_seq := reports.agg(F.max("seq")).first()[0]) is not None:
-        roads = kept_roads(spark, folder, data_dir, radius_m)
+        plan = warehouse.begin(load, {"seq": last_seq, "publication": uuid.uuid4().hex})
+        cleaned = clean_accidents(reports.where(F.col("seq") <= plan["seq"]))
         with files.scratch_scope(spark):
-            checked = materialize(with_faults(draw_from_roads(clean_accidents(reports), roads, seed)))
+            merged = materialize(draw_from_roads(cleaned, kept_roads(spark, folder, data_dir, radius_m), seed))
+            checked = with_faults(merged)
             write_table(checked.where("reason IS NOT NULL"), files.join(folder, "load_rejects", f"load={load}"))
             append_rows(warehouse, number_accepted(checked, MERGED_ORDER, warehouse.first_id_of(load)), load)
-        warehouse.finish(load, {"seq": last_seq})
+            publish_rows(merged, topic or FolderTopic(spark, files.join(folder, "topic")), plan["publication"])
+        warehouse.finish(load, {"seq": plan["seq"]})
     appended = warehouse.read().describe(warehouse.facts().where(F.col("load") == load), SHOWN_ATTRIBUTES)
     return appended.select("id_fact", "crash_date", "num_units", *SHOWN_ATTRIBUTES)
 

@@ -79,19 +79,26 @@ class Warehouse:
         The rows are stored aside and noted first, so that `recover` can finish the swap after a stop.
         """
         write_table(facts, self._table(_CORRECTION))
-        files.write_json(self.spark, self._correction_note(), {"pending": True})
+        files.write_json(self.spark, self._work_note(_CORRECTION), {"pending": True})
         self.recover()
 
     def recover(self) -> None:
         """Finish a correction that has been noted as pending, if there is one."""
-        if not (files.read_json(self.spark, self._correction_note()) or {}).get("pending"):
+        if not (files.read_json(self.spark, self._work_note(_CORRECTION)) or {}).get("pending"):
             return
         corrected = self.spark.read.schema(_STORED_FACTS).parquet(self._table(_CORRECTION))
         writer = corrected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._table(FACT_TABLE), partitionBy=list(FACT_PARTITIONS))
-        files.write_json(self.spark, self._correction_note(), {"pending": False})
+        files.write_json(self.spark, self._work_note(_CORRECTION), {"pending": False})
         write_table(literal_table(self.spark, [], _STORED_FACTS), self._table(_CORRECTION))
 
+    def begin(self, load: str, plan: dict) -> dict:
+        """Note what a load is going to do and return it, unless an earlier attempt at the load has noted its own."""
+        noted = files.read_json(self.spark, self._work_note("begun")) or {}
+        if load not in noted:
+            files.write_json(self.spark, self._work_note("begun"), noted := {load: plan})
+        return noted[load]
+
     def finish(self, load: str, reached: Position) -> None:
         """Note that a load is complete, and how far into its input it reached."""
         files.write_json(self.spark, self._note(load), reached)
@@ -137,9 +144,9 @@ class Warehouse:
     def _load(self, load: str) -> str:
         return files.join(self.path, FACT_TABLE, f"load={load}")
 
-    def _correction_note(self) -> str:
-        # It lies among the facts, so that a `replace` voids it.
-        return files.join(self.path, FACT_TABLE, f"_{_CORRECTION}.json")
+    def _work_note(self, name: str) -> str:
+        # Notes on unfinished work lie among the facts, so that a `replace` voids them.
+        return files.join(self.path, FACT_TABLE, f"_{name}.json")
 
     def _note(self, load: str) -> str:
         return files.join(self._load(load), "_reached.json")

@@ -94,20 +94,22 @@ def test_appending_to_a_build_takes_each_report_once_even_after_a_failure(spark,
     def appended() -> list[int]:
         return sorted(row.id_fact for row in build.warehouse_append(spark, data.path, str(output)).collect())
 
-    def append_and_fail(*arguments, append=build.append_rows) -> None:
-        append(*arguments)
+    def publish_and_fail(*arguments, publish=build.publish_rows) -> None:
+        publish(*arguments)
         raise OSError("failed on purpose")
 
     build.build_warehouse(spark, data.path, str(output))
     DataFolder.holding(tmp_path / "data", accidents=[*data.records("accidents"), accident(4, weather_condition="hail")])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(build, "append_rows", append_and_fail)
+        patch.setattr(build, "publish_rows", publish_and_fail)
         appended()
-    assert appended() == [5, 6]
-    assert appended() == []
+    DataFolder.holding(tmp_path / "data", accidents=[*data.records("accidents"), accident(5)])
+    assert (appended(), appended(), appended()) == ([5, 6], [7, 8], [])
+    published = [json.loads(payload)["seq"] for payload in pq.read_table(output / "topic")["payload"].to_pylist()]
+    assert sorted(published) == [4, 4, 5, 5]
 
     star = open_star(spark, str(output))
-    assert star.facts.count() == 6
+    assert star.facts.count() == 8
     assert find_violations(star).where("violations > 0 AND check_name != 'too_long'").isEmpty()
 
 

@@ -61,8 +61,7 @@ def test_the_map_is_never_shuffled_by_its_geometry(spark, data_dir, stored_plans
 
 def test_a_load_scans_the_merged_rows_three_times_and_sorts_only_keys(spark, data_dir, stored_plans):
     jobs()["build_warehouse"](spark, data_dir)
-    scans = [line for plan in stored_plans for line in plan.splitlines() if "FileScan" in line]
-    assert sum("crash_year" in line and "lit_bin" in line for line in scans) == 3
+    assert sum("bad_hour" in plan for plan in stored_plans) == 3
     (fact_sort,) = (plan for plan in stored_plans if "rangepartitioning(seq" in plan)
     assert "road_id" in fact_sort and "road_name" not in fact_sort
 

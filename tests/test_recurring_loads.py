@@ -13,6 +13,8 @@ from kerbline.plans.warehouse import intake
 from kerbline.plans.warehouse.build import build_warehouse
 from kerbline.plans.warehouse.map_update import warehouse_map_update
 from kerbline.plans.warehouse.store import Warehouse
+from kerbline.sources.topics import FolderTopic
+from kerbline.streaming.dashboard import LiveSummary
 from tests.records import accident, point, way
 from tests.support import DataFolder, assert_rows
 
@@ -50,6 +52,10 @@ def test_each_delivery_is_checked_loaded_and_published_once(spark, tmp_path, mon
     assert_rows(pq.read_table(output / "runs/2/quarantine").select(["file_id", "reason"]), [(3, "stopped_file")] * 2)
     assert Warehouse(spark, str(output / "warehouse")).facts().count() == 4
 
+    messages = FolderTopic(spark, str(output / "topic")).subscribe()
+    summary = LiveSummary(messages, str(tmp_path / "live"), size=2, order=intake.MESSAGE_ORDER).catch_up()
+    assert_rows(summary.window.read().select("run", "line_id"), [(2, 22), (3, 11)])
+
 
 def test_a_map_update_that_stops_while_swapping_facts_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     data = DataFolder.holding(
