@@ -1,8 +1,11 @@
 """Made-up texts, and plain versions of what the operators compute."""
 
 import random
+import re
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 
+import xxhash
+
 DOCS = "doc_id bigint, text string"
 
 
@@ -53,3 +56,16 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
             merged = group[a] | group[b]
             group |= dict.fromkeys(merged, merged)
     return {node: min(members) for node, members in group.items()}
+
+
+def signed(bits: int) -> int:
+    """64 bits as a signed number."""
+    return bits - (bits >> 63 << 64)
+
+
+def plain_simhash(text: str | None) -> int:
+    """The fingerprint of three-word shingles, bit by bit."""
+    split = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
+    shingles = [split[start : start + 3] for start in range(max(len(split) - 2, 1))] if split else []
+    hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
+    return signed(sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes)))

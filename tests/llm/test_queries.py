@@ -9,8 +9,7 @@ from collections import Counter
 import pytest
 
 from kerbline.llm import queries
-from tests.llm.samples import components, repeated_places
-from tests.llm.test_simhash_dedup import plain_simhash
+from tests.llm.samples import components, plain_simhash, repeated_places
 from tests.support import DataFolder, assert_rows, of_jobs, physical_plan
 
 

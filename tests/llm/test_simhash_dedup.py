@@ -1,28 +1,15 @@
 import random
-import re
 from itertools import combinations
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from kerbline.llm.gray_index import gray_rank
 from kerbline.llm.simhash_dedup import dedup_simhash, group_fingerprints, simhash
-from tests.llm.samples import DOCS, components, words
+from tests.llm.samples import DOCS, components, plain_simhash, signed, words
 from tests.support import assert_rows
 
 
-def signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
-
-
-def plain_simhash(text: str | None) -> int:
-    split = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
-    shingles = [split[start : start + 3] for start in range(max(len(split) - 2, 1))] if split else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes)))
-
-
 def test_fingerprints_follow_the_definition(scattered):
     texts = [None, "", " \n", "One", "one TWO", "a b c d", "Ünï code\x1f x\x0by z", "a " * 9]
     texts.append(" ".join(words(900, 1)))
