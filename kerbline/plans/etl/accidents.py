@@ -35,6 +35,7 @@ def road_draw(points: DataFrame, seed: int = DEFAULT_SEED) -> SeededDraw:
     return SeededDraw(points, "road_name", "point_id", seed)
 
 
+@files.writes_output
 def transform_accidents(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -49,6 +50,6 @@ def transform_accidents(
     """
     accidents, points = read_inputs(spark, data_dir, "accidents", "road_points")
     cleaned = road_draw(points, seed).assign(clean_accidents(accidents), "seq")
-    stored = write_table(cleaned, files.join(files.output_folder(spark, output), "cleaned_accidents"))
+    stored = write_table(cleaned, files.join(output, "cleaned_accidents"))
     standard = ["seq", *CALENDAR, *LABELS, "num_units", *OPTIONAL_CATEGORIES, "road_name"]
     return stored.select(*present_columns(stored, standard))

@@ -15,6 +15,7 @@ from kerbline.sources.tables import read_table, write_table
 log = logging.getLogger(__name__)
 
 
+@files.writes_output
 def extract_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract the nine required columns from the delivered CSV files.
 
@@ -25,18 +26,17 @@ def extract_accidents(spark: SparkSession, data_dir: str, output: str | None = N
     Writes the records as CSV to `extract`, the refused files with all they lack to `refused_files`, and their
     lines and all malformed ones to `quarantine`. Returns the extract as written, one row per `line_id`.
     """
-    folder = files.output_folder(spark, output)
     deliveries = _deliveries(spark, data_dir)
     records = deliveries.records().drop("file_id")
     _, _, refused = concurrently(
         spark,
-        lambda: write_csv(records, files.join(folder, "extract")),
-        lambda: write_table(deliveries.quarantined(), files.join(folder, "quarantine")),
-        lambda: write_table(deliveries.refused_files(), files.join(folder, "refused_files")).count(),
+        lambda: write_csv(records, files.join(output, "extract")),
+        lambda: write_table(deliveries.quarantined(), files.join(output, "quarantine")),
+        lambda: write_table(deliveries.refused_files(), files.join(output, "refused_files")).count(),
     )
     if refused:
-        log.warning("%d files lack required columns; see %s", refused, files.join(folder, "refused_files"))
-    return read_csv(spark, files.join(folder, "extract"), records.schema)
+        log.warning("%d files lack required columns; see %s", refused, files.join(output, "refused_files"))
+    return read_csv(spark, files.join(output, "extract"), records.schema)
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,7 @@ def reports_after(accidents: DataFrame, seq: int | None) -> tuple[str, DataFrame
     return f"reports-after-{seq}", accidents.where(F.col("seq") > seq)
 
 
+@files.writes_output
 def merge_accidents_roads(
     spark: SparkSession,
     data_dir: str,
@@ -127,9 +128,7 @@ def merge_accidents_roads(
     standard columns, one row per `seq` and `point_id`.
     """
     accidents, points, ways = read_merge_inputs(spark, data_dir)
-    folder = files.output_folder(spark, output)
-    with files.scratch_scope(spark):
-        stored = store_merged(draw_and_join_roads(accidents, points, ways, radius_m, seed), accidents, folder)
+    stored = store_merged(draw_and_join_roads(accidents, points, ways, radius_m, seed), accidents, output)
     return stored.select(*present_columns(stored, [*MERGED_ORDER, *MERGED_FIELDS]))
 
 

@@ -55,6 +55,7 @@ def kept_roads(spark: SparkSession, folder: str, data_dir: str, radius_m: float
     return spark.read.parquet(path)
 
 
+@files.writes_output
 def extract_road_tags(
     spark: SparkSession, data_dir: str, output: str | None = None, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
@@ -65,11 +66,11 @@ def extract_road_tags(
     and `maxspeed`. A point off the map or far from any way gets nulls.
     """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    path = files.join(files.output_folder(spark, output), "tagged_roads")
-    with files.scratch_scope(spark):
-        return write_table(tag_roads(points, ways, radius_m), path)
+    path = files.join(output, "tagged_roads")
+    return write_table(tag_roads(points, ways, radius_m), path)
 
 
+@files.writes_output
 def transform_roads(
     spark: SparkSession, data_dir: str, output: str | None = None, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
@@ -80,9 +81,8 @@ def transform_roads(
     stays null.
     """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    path = files.join(files.output_folder(spark, output), "cleaned_roads")
-    with files.scratch_scope(spark):
-        return write_table(clean_roads(tag_roads(points, ways, radius_m)), path)
+    path = files.join(output, "cleaned_roads")
+    return write_table(clean_roads(tag_roads(points, ways, radius_m)), path)
 
 
 def tag_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:

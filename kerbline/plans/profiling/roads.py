@@ -71,6 +71,7 @@ def most_complete_roads(
     return export_most_complete(describe_points(points, ways, radius_m), files.output_folder(spark, output), count)
 
 
+@files.writes_output
 def profile_roads(
     spark: SparkSession, data_dir: str, output: str | None = None, radius_m: float = PROFILE_RADIUS_M
 ) -> DataFrame:
@@ -80,21 +81,15 @@ def profile_roads(
     `correlations` and `road_list`, and returns one row per column. The tags stay in a map
     throughout, so the cost follows the number of tags and not rows times keys.
     """
-    folder = files.output_folder(spark, output)
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    with files.scratch_scope(spark):
-        return _write_profile(describe_points(points, ways, radius_m), folder)
-
-
-def _write_profile(points: DataFrame, folder: str) -> DataFrame:
     counted = Observation()
-    folded = points.withColumn("folded", fold_name("road_name"))
+    folded = describe_points(points, ways, radius_m).withColumn("folded", fold_name("road_name"))
     as_listed = materialize(folded.observe(counted, F.count("*").alias("rows")))
     row_count = counted.get["rows"]
     described = as_listed.withColumn("road_name", F.col("folded"))
 
     def store(name: str, table: DataFrame) -> DataFrame:
-        return write_table(table, files.join(folder, name))
+        return write_table(table, files.join(output, name))
 
     def summarize_texts() -> DataFrame:
         cells = "map_concat(map('road_name', road_name), transform_keys(tags, (key, value) -> 'tags.' || key))"
@@ -106,13 +101,13 @@ def _write_profile(points: DataFrame, folder: str) -> DataFrame:
 
     filled_tags = "sort_array(filter(map_entries(tags), entry -> entry.value IS NOT NULL)) AS tags"
     texts, numbers, duplicates, *_ = concurrently(
-        points.sparkSession,
+        spark,
         summarize_texts,
         lambda: store("numeric_summary", statistics.describe_numbers(described, SPOT)),
         lambda: frequencies.duplicate_count(described.selectExpr(*_LIST_COLUMNS, filled_tags)),
         lambda: store("speed_histogram", statistics.histogram(described, "maxspeed_numeric")),
         lambda: store("correlations", statistics.correlations(described, [*SPOT, "maxspeed_numeric"])),
-        lambda: export_most_complete(as_listed, folder),
+        lambda: export_most_complete(as_listed, output),
     )
     typed = [texts.withColumn("data_type", F.lit("string")), numbers.withColumn("data_type", F.lit("double"))]
     profile = union_all(typed).selectExpr(

@@ -11,6 +11,7 @@ from kerbline.sources import files
 from kerbline.sources.tables import read_table, write_table
 
 
+@files.writes_output
 def widen_tags(
     spark: SparkSession, data_dir: str, output: str | None = None, table_columns: int = GROUP_COLUMNS
 ) -> DataFrame:
@@ -21,20 +22,18 @@ def widen_tags(
 
     Returns per `tag_key` the `column_name` that it got, and that column's `filled`, `nulls` and `distinct_values`.
     """
-    folder = files.output_folder(spark, output)
     ways = read_table(spark, data_dir, "ways")
-    with files.scratch_scope(spark):
-        wide = WideTable(ways, "way_id", "tags", table_columns)
-        measures = files.scratch_folder(spark)
-        for group in range(wide.groups):
-            name = f"wide_ways_{group}" if group else "wide_ways"
-            stored = write_table(wide.group(group), files.join(folder, name))
-            described = statistics.describe_texts(stored, stored.columns[1:]).withColumn("table_name", F.lit(name))
-            described.write.mode("append").parquet(measures)
-        measured = wide.keys.join(spark.read.schema(described.schema).parquet(measures), "column_name")
-        figures = ["n AS filled", f"{ways.count()}L - n AS nulls", "distinct_values"]
-        report = measured.selectExpr("key AS tag_key", "column_name", *figures, "table_name")
-        return write_table(report, files.join(folder, "tag_columns")).drop("table_name")
+    wide = WideTable(ways, "way_id", "tags", table_columns)
+    measures = files.scratch_folder(spark)
+    for group in range(wide.groups):
+        name = f"wide_ways_{group}" if group else "wide_ways"
+        stored = write_table(wide.group(group), files.join(output, name))
+        described = statistics.describe_texts(stored, stored.columns[1:]).withColumn("table_name", F.lit(name))
+        described.write.mode("append").parquet(measures)
+    measured = wide.keys.join(spark.read.schema(described.schema).parquet(measures), "column_name")
+    figures = ["n AS filled", f"{ways.count()}L - n AS nulls", "distinct_values"]
+    report = measured.selectExpr("key AS tag_key", "column_name", *figures, "table_name")
+    return write_table(report, files.join(output, "tag_columns")).drop("table_name")
 
 
 def top_tag_values(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

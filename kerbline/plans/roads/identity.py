@@ -58,6 +58,7 @@ _MATCH_COLUMNS = ("source", "record_id", "road_name", "name_key", "matched_by",
 _SITE = ("name_key", "cell")
 
 
+@files.writes_output
 def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every way, road point, accident and stored road the lasting id of the real road it means.
 
@@ -67,7 +68,6 @@ def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None
     Writes and returns `road_links`, which has `source`, `record_id`, `road_name`, `name_key`, `matched_by` and
     `road_uid` for each record. Also writes `roads`, with each road's usual name and its records per source.
     """
-    folder = files.output_folder(spark, output)
     accidents, points, ways = read_inputs(spark, data_dir, "accidents", "road_points", "ways")
     roads = only_roads(ways).select("way_id", "geometry", tag("name").alias("road_name"), *pick_tags(["highway"]))
     stored = read_stored(spark, data_dir, "stored_roads").withColumnRenamed("highway_type", "highway")
@@ -78,10 +78,10 @@ def resolve_road_identity(spark: SparkSession, data_dir: str, output: str | None
     ]
     matched = materialize(match_records(union_all(mentions), roads))
     anchors = matched.where("anchor IS NOT NULL").select("anchor", "road")
-    ids = lasting_ids(anchors.distinct(), Snapshots(spark, files.join(folder, "road_registry"), _REGISTRY_SCHEMA))
+    ids = lasting_ids(anchors.distinct(), Snapshots(spark, files.join(output, "road_registry"), _REGISTRY_SCHEMA))
     identified = skew_join(matched, ids, ["road"], "left", left_id=["record_id"]).drop("road", "anchor")
-    links = write_table(identified, files.join(folder, "road_links"))
-    write_table(road_directory(links), files.join(folder, "roads"))
+    links = write_table(identified, files.join(output, "road_links"))
+    write_table(road_directory(links), files.join(output, "roads"))
     return links
 
 

@@ -30,6 +30,7 @@ from kerbline.sources.tables import literal_table, write_table
 from kerbline.sources.topics import FolderTopic, Topic
 
 
+@files.writes_output
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -49,16 +50,15 @@ def build_warehouse(
     Writes `merged`, `rejects`, `warehouse` and two reports, replacing earlier ones. Returns the stored facts,
     one row per `id_fact`, together with the values that their keys lead to.
     """
-    folder = files.output_folder(spark, output)
     accidents, points, ways = read_inputs(spark, data_dir, "accidents", "road_points", "ways")
     require_valid(accidents, max_share)
     cleaned = clean_accidents(accidents)
-    with files.scratch_scope(spark):
-        merged = store_merged(draw_and_join_roads(cleaned, points, ways, radius_m, seed), cleaned, folder)
-    star = load_warehouse(merged, MERGED_ORDER, folder, drop_unknown_oneway)
+    merged = store_merged(draw_and_join_roads(cleaned, points, ways, radius_m, seed), cleaned, output)
+    star = load_warehouse(merged, MERGED_ORDER, output, drop_unknown_oneway)
     return star.describe(star.facts, SHOWN_ATTRIBUTES).select(*FACT_COLUMNS, *SHOWN_ATTRIBUTES)
 
 
+@files.writes_output
 def warehouse_append(
     spark: SparkSession,
     data_dir: str,
@@ -78,34 +78,32 @@ def warehouse_append(
 
     Rows with faults go to `load_rejects`. Returns the facts of this run, with the values of their keys.
     """
-    folder = files.output_folder(spark, output)
     (accidents,) = read_inputs(spark, data_dir, "accidents")
-    load, reports = reports_after(accidents, Warehouse(spark, files.join(folder, "warehouse")).reached("seq"))
+    load, reports = reports_after(accidents, Warehouse(spark, files.join(output, "warehouse")).reached("seq"))
     require_valid(reports, max_share)
-    warehouse = working_copy(spark, data_dir, folder)
+    warehouse = working_copy(spark, data_dir, output)
 
     if (last_seq := reports.agg(F.max("seq")).first()[0]) is not None:
         plan = warehouse.begin(load, {"seq": last_seq, "publication": uuid.uuid4().hex})
         cleaned = clean_accidents(reports.where(F.col("seq") <= plan["seq"]))
-        with files.scratch_scope(spark):
-            merged = materialize(draw_from_roads(cleaned, kept_roads(spark, folder, data_dir, radius_m), seed))
-            checked = with_faults(merged)
-            write_table(checked.where("reason IS NOT NULL"), files.join(folder, "load_rejects", f"load={load}"))
-            append_rows(warehouse, number_accepted(checked, MERGED_ORDER, warehouse.first_id_of(load)), load)
-            publish_rows(merged, topic or FolderTopic(spark, files.join(folder, "topic")), plan["publication"])
+        merged = materialize(draw_from_roads(cleaned, kept_roads(spark, output, data_dir, radius_m), seed))
+        checked = with_faults(merged)
+        write_table(checked.where("reason IS NOT NULL"), files.join(output, "load_rejects", f"load={load}"))
+        append_rows(warehouse, number_accepted(checked, MERGED_ORDER, warehouse.first_id_of(load)), load)
+        publish_rows(merged, topic or FolderTopic(spark, files.join(output, "topic")), plan["publication"])
         warehouse.finish(load, {"seq": plan["seq"]})
     appended = warehouse.read().describe(warehouse.facts().where(F.col("load") == load), SHOWN_ATTRIBUTES)
     return appended.select("id_fact", "crash_date", "num_units", *SHOWN_ATTRIBUTES)
 
 
+@files.writes_output
 def warehouse_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace a copy of the stored warehouse by one built from the archived messages.
 
     This is the full reload: nothing of the old content survives and ids start again at 1. Returns each
     `table_name` with its `rows_before`, its `rows_after` and its new `max_id`.
     """
-    folder = files.output_folder(spark, output)
-    warehouse = Warehouse(spark, files.join(folder, "warehouse"))
+    warehouse = Warehouse(spark, files.join(output, "warehouse"))
 
     def restore() -> dict[str, tuple[int, int | None]]:
         warehouse.replace(stored_star(spark, data_dir))
@@ -114,26 +112,27 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     before, merged = concurrently(
         spark, restore, lambda: materialize(decode_messages(message_archive(spark, data_dir).read(), MERGED_FIELDS))
     )
-    load_warehouse(merged, ["message_id"], folder)
+    load_warehouse(merged, ["message_id"], output)
     rows = [(name, before[name][0], *after) for name, after in warehouse.sizes().items()]
     return literal_table(spark, rows, "table_name string, rows_before bigint, rows_after bigint, max_id bigint")
 
 
+@files.writes_output
 def top_roads_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the 50 best-described roads, then build the warehouse with that file as the road list.
 
     It chains the profiling job and the batch job, so that every accident draws a road with full attributes.
     Returns the road dimension with the `facts` and `units` of each road.
     """
-    folder = files.output_folder(spark, output)
     accidents, points, ways = read_merge_inputs(spark, data_dir)
-    export_most_complete(describe_points(points, ways), folder)
-    merged = store_merged(draw_and_join_roads(accidents, read_road_list(spark, folder), ways), accidents, folder)
-    star = load_warehouse(merged, MERGED_ORDER, folder)
+    export_most_complete(describe_points(points, ways), output)
+    merged = store_merged(draw_and_join_roads(accidents, read_road_list(spark, output), ways), accidents, output)
+    star = load_warehouse(merged, MERGED_ORDER, output)
     usage = star.facts.groupBy(ROAD.key).agg(F.count("*").alias("facts"), total("num_units").alias("units"))
     return star.dimensions[ROAD].join(usage, ROAD.key)
 
 
+@files.writes_output
 def fact_rejects(
     spark: SparkSession,
     data_dir: str,
@@ -146,8 +145,7 @@ def fact_rejects(
     Writes them with all their columns to `rejects`. Returns per `seq` and `point_id` the flags `bad_date`,
     `bad_hour`, `blank_label` and `unknown_oneway`, and the name of the first that is set as `reason`.
     """
-    path = files.join(files.output_folder(spark, output), "rejects")
-    with files.scratch_scope(spark):
-        merged = draw_and_join_roads(*read_merge_inputs(spark, data_dir), radius_m, seed)
-        stored = write_table(with_faults(merged, drop_unknown_oneway=True).where("reason IS NOT NULL"), path)
+    path = files.join(output, "rejects")
+    merged = draw_and_join_roads(*read_merge_inputs(spark, data_dir), radius_m, seed)
+    stored = write_table(with_faults(merged, drop_unknown_oneway=True).where("reason IS NOT NULL"), path)
     return stored.select(*MERGED_ORDER, "reason", "bad_date", "bad_hour", "blank_label", "unknown_oneway")

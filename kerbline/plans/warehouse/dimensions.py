@@ -70,6 +70,7 @@ def label_dimensions(spark: SparkSession, data_dir: str, output: str | None = No
     return numbered
 
 
+@files.writes_output
 def road_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build `dim_road` for the whole map: one numbered row per distinct set of the six road attributes.
 
@@ -78,9 +79,10 @@ def road_dimension(spark: SparkSession, data_dir: str, output: str | None = None
     """
     roads = build_dimension(mapped_roads(read_table(spark, data_dir, "ways")), ROAD.names, "way_id", ROAD.key)
     dimension = roads.selectExpr(ROAD.key, *ROAD.names, "way_id AS first_way_id")
-    return write_table(dimension, files.join(files.output_folder(spark, output), ROAD.table))
+    return write_table(dimension, files.join(output, ROAD.table))
 
 
+@files.writes_output
 def time_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build `dim_time`: one numbered row per observed date, hour and weekday.
 
@@ -88,7 +90,7 @@ def time_dimension(spark: SparkSession, data_dir: str, output: str | None = None
     the order of first appearance.
     """
     times = build_dimension(accident_times(read_table(spark, data_dir, "accidents")), TIME.names, "seq", TIME.key)
-    return write_table(times.select(TIME.key, *TIME.names), files.join(files.output_folder(spark, output), TIME.table))
+    return write_table(times.select(TIME.key, *TIME.names), files.join(output, TIME.table))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +105,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(materialize_if_large(timed), [F.asc_nulls_last("crash_time"), "seq"], "id_fact", first_id)
 
 
+@files.writes_output
 def insert_absent_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the accidents' unseen labels to a copy of the stored ones in `labels`, keeping every id.
 
@@ -114,6 +117,7 @@ def insert_absent_labels(spark: SparkSession, data_dir: str, output: str | None
     return extend_copy(read_stored(spark, data_dir, "stored_labels"), path, incoming, ["dim_name", "label_text"], "seq")
 
 
+@files.writes_output
 def insert_absent_roads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the map's unseen roads to a copy of the stored ones in `roads`, keeping every id.
 

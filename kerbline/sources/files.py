@@ -3,12 +3,13 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.session import is_local
 
@@ -140,3 +141,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or else a scratch folder."""
     return str(output) if output else scratch_folder(spark)
+
+
+def writes_output(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Hand a job its `output_folder`, and remove the scratch folders that it made when it returns.
+
+    What the job returns may therefore read only its inputs and its output.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, output: str | None = None, *args: Any, **kwargs: Any) -> DataFrame:
+        folder = output_folder(spark, output)
+        with scratch_scope(spark):
+            return job(spark, data_dir, folder, *args, **kwargs)
+
+    return run

@@ -19,6 +19,7 @@ from kerbline.plans.warehouse.database import export_warehouse
 from kerbline.plans.warehouse.integrity import find_violations
 from kerbline.plans.warehouse.model import STORED_TABLES
 from kerbline.plans.warehouse.store import open_star
+from kerbline.sources import files
 from tests.records import accident, point, way
 from tests.support import DataFolder, assert_rows
 
@@ -133,6 +134,13 @@ def test_the_map_is_searched_again_only_when_it_changes(spark, data, output, tmp
     assert_rows(kept_roads(spark, str(output), data.path).select("point_id", "highway"), [(1, "primary"), (2, None)])
 
 
+def test_a_job_leaves_no_scratch_tables_behind(spark, data, output):
+    scratch = files.join(files.checkpoint_root(spark), "*")
+    before = set(files.matching(spark, scratch))
+    assert build.fact_rejects(spark, data.path, str(output)).count() == 6
+    assert set(files.matching(spark, scratch)) == before
+
+
 def test_profiling_writes_its_tables_and_a_ranked_road_list(spark, data, output):
     profile_roads(spark, data.path, str(output))
     sizes = {"columns": 6, "text_summary": 4, "numeric_summary": 2, "speed_histogram": 10, "correlations": 9}
