@@ -137,7 +137,8 @@ def test_a_new_accident_rewrites_only_the_episodes_near_it(table, topic, tmp_pat
     assert episodes_after("history", history).count() == 120
     grown = episodes_after("new", [(2019, 12, 31, 22)]).where("accident_count > 2")
     assert_rows(grown, [("A", datetime(2019, 12, 31, 22), datetime(2020, 1, 1, 2), 3)])
-    assert pq.read_table(tmp_path / "job" / "episodes" / "batch=1").num_rows == 1
+    rewritten = pq.read_table(tmp_path / "job" / "episodes" / "batch=1")["first_time"].to_pylist()
+    assert sorted(rewritten) == [datetime(2019, 12, 1, 1), datetime(2019, 12, 31, 22)]
 
 
 def test_a_consumer_stops_between_batches_and_the_next_goes_on(spark, table, topic, tmp_path):
