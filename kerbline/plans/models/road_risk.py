@@ -46,8 +46,11 @@ def expect_accidents(counted: DataFrame) -> DataFrame:
         sides = cases.selectExpr(*predictors, f"stack(2, 1D, label * n, 0D, {trials}D * n) AS (label, weight)")
         hasher = FeatureHasher(inputCols=predictors, outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(weightCol="weight", regParam=_RIDGE / trials, tol=1e-4, maxIter=50)
-        fitted = regression.fit(hasher.transform(sides)).transform(hasher.transform(kinds))
-        scored = fitted.withColumn("prediction", trials * F.exp(vector_to_array(F.col("rawPrediction"))[1]))
+        model = regression.fit(hasher.transform(sides))
+        # The model's own `transform` would send the session to the tasks along with its training summary.
+        terms = F.zip_with(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+        log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+        scored = hasher.transform(kinds).withColumn("prediction", trials * F.exp(log_odds))
     else:
         scored = kinds.withColumn("prediction", F.lit(float(highest or 0)))
     return scored.select(*result, F.greatest("prediction", F.lit(_LEAST_EXPECTED)).alias("expected"))
