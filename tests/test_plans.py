@@ -1,14 +1,12 @@
 """The physical plans of the jobs that scan the largest tables."""
 
 import re
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from kerbline.catalog import jobs
 from kerbline.functions import geo
-from kerbline.session import session_defaults
 from kerbline.sources.messages import decode_messages, message_archive
 from kerbline.sources.tables import read_table
 from tests.support import DataFolder, of_jobs, physical_plan
@@ -20,17 +18,16 @@ def data_dir() -> str:
 
 
 @pytest.fixture
-def stored_plans(spark, monkeypatch) -> Iterator[list[str]]:
-    """The plans of all tables that are written during a test, intermediate ones included."""
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans and input files of all tables that are written during a test, intermediate ones included."""
     plans, write = [], DataFrameWriter.parquet
 
     def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans.append(physical_plan(writer._df))
+        plans.append("\n".join([physical_plan(writer._df), *writer._df.inputFiles()]))
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    with session_defaults(spark, {"spark.sql.debug.maxToStringFields": "100"}):
-        yield plans
+    return plans
 
 
 @of_jobs(
@@ -61,7 +58,7 @@ def test_the_map_is_never_shuffled_by_its_geometry(spark, data_dir, stored_plans
 
 def test_a_load_scans_the_merged_rows_three_times_and_sorts_only_keys(spark, data_dir, stored_plans):
     jobs()["build_warehouse"](spark, data_dir)
-    assert sum("bad_hour" in plan for plan in stored_plans) == 3
+    assert sum("/merged/" in plan for plan in stored_plans) == 3
     (fact_sort,) = (plan for plan in stored_plans if "rangepartitioning(seq" in plan)
     assert "road_id" in fact_sort and "road_name" not in fact_sort
 
