@@ -83,7 +83,9 @@ def infer_format(examples: Iterable[str], significance: float = 0.05) -> Automat
 
 def markov_chain(pairs: np.ndarray) -> Automaton:
     """The automaton that knows only the last symbol, from counts of adjacent symbols. `END` also precedes a token."""
-    return Automaton(_log_chances(np.roll(pairs, 1, axis=0)), [list(range(1, END + 1))] * (END + 1))
+    # Unlike a format, this rules nothing out: a token may end or go on anywhere.
+    counts = np.roll(pairs, 1, axis=0) + np.append(np.full(END, 1 / END), 0.1)
+    return Automaton(_log_chances(counts), [list(range(1, END + 1))] * (END + 1))
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
@@ -137,13 +139,14 @@ def _log_chances(counts: np.ndarray) -> list[list[float]]:
     varied = counts[2 * counts[:, :END].max(axis=1) <= counts.sum(axis=1)]
     per_kind = np.bincount(_KIND_OF_SYMBOL, varied[:, :END].sum(axis=0) + 0.01)
     usual = (per_kind / per_kind.sum() / np.bincount(_KIND_OF_SYMBOL))[_KIND_OF_SYMBOL]
-    return [np.log(_smoothed(row, usual)).tolist() for row in counts]
+    with np.errstate(divide="ignore"):
+        return [np.log(_smoothed(row, usual)).tolist() for row in counts]
 
 
 def _smoothed(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """A state's chances. Its characters are drawn towards the `usual` ones as far as predicts left-out ones best."""
     seen = counts[:END]
-    ending = (counts[END] + 0.01) / (counts.sum() + 0.02)
+    ending = counts[END] / max(counts.sum(), 1)
 
     def left_out_fit(weight: float) -> float:
         return seen @ np.log((np.maximum(seen - 1, 0) + weight * usual) / (max(seen.sum() - 1, 0) + weight))
