@@ -3,7 +3,7 @@
 The same pages and settings give the same bytes under the same names, however the input is partitioned: shards are
 ranges of ids cut by exact running sizes, and no header comes from a clock or from chance. A task writes each file
 under a temporary name and renames it when complete, so a retried task only replaces a file by its equal. The
-manifest is renamed into place last, and readers trust no file that it does not list.
+manifest is renamed into place last, and readers trust no file that it does not list with the right checksum.
 
 Tasks reach the folder through PyArrow, so it must be a shared mount or on HDFS, S3, GCS or Azure.
 """
@@ -82,8 +82,10 @@ def write_warc(
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
 
     files.make_folder(spark, folder)
-    write = partial(_write_shards, folder=_qualified(spark, folder), file_bytes=file_bytes, date=date)
-    staged = files.join(folder, f"{MANIFEST}.{uuid.uuid4().hex}.open")
+    # Every temporary name of this call ends in this way, and no other does.
+    suffix = f"{uuid.uuid4().hex}.open"
+    write = partial(_write_shards, folder=_qualified(spark, folder), suffix=suffix, file_bytes=file_bytes, date=date)
+    staged = files.join(folder, f"{MANIFEST}.{suffix}")
     with files.scratch_scope(spark):
         index = materialize(rows.withColumn("size", F.length("payload")).drop("payload"))
         index = _with_originals(index, min_revisit_bytes)
@@ -91,6 +93,8 @@ def write_warc(
     file_system, location = files.locate(spark, staged)
     if not file_system.rename(location, files.locate(spark, manifest)[1]):
         raise OSError(f"could not commit {manifest}")
+    for abandoned in files.matching(spark, files.join(folder, f"_*.{suffix}")):
+        file_system.delete(files.locate(spark, abandoned)[1], False)
     return read_manifest(spark, folder)
 
 
@@ -105,7 +109,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of an archive. A revisit has a null `payload` and a `refers_to_record`.
 
-    Files are streamed, one task each. A wrong digest or a missing record fails the read.
+    Files are streamed, one task each. A wrong digest, or a file that differs from its checksum, fails the read.
     """
     manifest = read_manifest(spark, folder)
     one_each = manifest.repartitionByRange(max(manifest.count(), 1), "file")
@@ -154,7 +158,7 @@ def _shard_of_id(index: DataFrame, shard_bytes: int | None) -> tuple[Column, int
     return find_shard("id"), len(bounds) + 1
 
 
-def _write_shards(batches: Iterable[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator:
+def _write_shards(batches: Iterable[pa.RecordBatch], folder: str, suffix: str, file_bytes: int, date: str) -> Iterator:
     file_system, root = _open_folder(folder)
     pages = chain.from_iterable(batch.to_pylist() for batch in batches)
     for shard, members in groupby(pages, lambda page: page["shard"]):
@@ -162,7 +166,7 @@ def _write_shards(batches: Iterable[pa.RecordBatch], folder: str, file_bytes: in
         record = next(records)
         for serial in count():
             name = f"pages-{shard:07d}-{serial:05d}.warc.gz"
-            temporary = f"{root}/_{name}.{uuid.uuid4().hex}.open"
+            temporary = f"{root}/_{name}.{uuid.uuid4().hex}.{suffix}"
             checksum, written = hashlib.sha256(info := _info_record(name, record, date)), 0
             with file_system.open_output_stream(temporary, compression=None, buffer_size=1 << 20) as stream:
                 size = stream.write(info)
@@ -217,7 +221,7 @@ def _target_uri(url: bytes | None) -> str:
 def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     entries = chain.from_iterable(batch.to_pylist() for batch in batches)
     rows, size = [], 0
-    for row in chain.from_iterable(_read_file(folder, entry["file"], entry["records"]) for entry in entries):
+    for row in chain.from_iterable(_read_file(folder, entry["file"], entry["sha256"]) for entry in entries):
         rows.append(row)
         size += len(row["payload"] or b"") + _HEADER_BYTES
         if size >= _READ_BATCH_BYTES:
@@ -226,17 +230,22 @@ def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.R
     yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
 
-def _read_file(folder: str, name: str, expected: int) -> Iterator[dict]:
+def _read_file(folder: str, name: str, sha256: str) -> Iterator[dict]:
     file_system, root = _open_folder(folder)
-    found = 0
-    with io.BufferedReader(file_system.open_input_stream(f"{root}/{name}", compression="gzip"), 1 << 20) as stream:
+    checksum = hashlib.sha256()
+
+    def summed(data: pa.Buffer) -> pa.Buffer:
+        checksum.update(data)
+        return data
+
+    stored = pa.TransformInputStream(file_system.open_input_stream(f"{root}/{name}", compression=None), summed)
+    with io.BufferedReader(pa.CompressedInputStream(stored, "gzip"), 1 << 20) as stream:
         for headers, block in decode_records(stream):
             if headers["WARC-Type"] == "warcinfo":
                 continue
             payload = block.partition(BLANK_LINE)[2] if headers["WARC-Type"] == "response" else None
             if payload is not None and digest(payload) != headers["WARC-Payload-Digest"]:
                 raise ValueError(f"the payload of record {headers['WARC-Record-ID']} is damaged")
-            found += 1
             yield {
                 "file": name,
                 "record_id": headers["WARC-Record-ID"],
@@ -247,8 +256,8 @@ def _read_file(folder: str, name: str, expected: int) -> Iterator[dict]:
                 "payload_digest": headers["WARC-Payload-Digest"],
                 "payload": payload,
             }
-    if found != expected:
-        raise ValueError(f"{name} has {found} records instead of {expected}")
+    if checksum.hexdigest() != sha256:
+        raise ValueError(f"{name} is damaged: it does not have the checksum that the manifest lists")
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:

@@ -66,12 +66,13 @@ def test_other_partitions_and_a_failed_task_give_the_same_bytes(table, archive,
 
     def fail_once(page: dict, date: str) -> bytes:
         if page["id"] == 70 and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "_of_another_writer.open").touch()
             raise OSError("the executor is lost")
         return page_record(page, date)
 
     monkeypatch.setattr(warc, "_page_record", fail_once)
     manifest = write_warc(table(ROWS[::-1], PAGES), str(tmp_path), **SMALL_FILES)
-    assert len(list(tmp_path.glob("*.open"))) == 1
+    assert [path.name for path in tmp_path.glob("*.open")] == ["_of_another_writer.open"]
     assert contents(tmp_path) == contents(archive)
     assert sum(row.records for row in manifest.collect()) == len(ROWS)
 
@@ -97,9 +98,10 @@ def test_an_archive_is_complete_or_absent_and_never_replaced(spark, table, tmp_p
         write_warc(table(ROWS, PAGES), str(tmp_path))
 
 
-def test_damage_fails_the_read(spark, table, tmp_path):
-    path = tmp_path / write_warc(table([(1, "u", "intact")], PAGES), str(tmp_path)).first().file
-    # The payload is corrupted on purpose.
+@pytest.mark.parametrize("page", [(1, "u", "intact"), (1, "intact", "html")])
+def test_damage_fails_the_read(spark, table, tmp_path, page):
+    path = tmp_path / write_warc(table([page], PAGES), str(tmp_path)).first().file
+    # The payload, or a header that no digest covers, is corrupted on purpose.
     path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"intact", b"broken")))
     with pytest.raises(PythonException, match="damaged"):
         read_warc(spark, str(tmp_path)).collect()
