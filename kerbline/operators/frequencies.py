@@ -27,12 +27,13 @@ def count_values(frame: DataFrame, names: Sequence[str], keep_nulls: bool = Fals
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
-def count_entries(frame: DataFrame, column: str) -> DataFrame:
+def count_entries(frame: DataFrame, column: str, row_count: int | None = None) -> DataFrame:
     """The value counts of a map column, as if each key were a column: rows without a key count as null."""
+    row_count = frame.count() if row_count is None else row_count
     entries = frame.select(F.explode(column).alias("column_name", "value"))
     counts = materialize(entries.groupBy("column_name", "value").agg(F.count("*").alias("n")))
     filled = total(F.when(F.col("value").isNotNull(), F.col("n")))
-    absent = counts.groupBy("column_name").agg((frame.count() - filled).alias("n")).where("n > 0")
+    absent = counts.groupBy("column_name").agg((row_count - filled).alias("n")).where("n > 0")
     return counts.where("value IS NOT NULL").unionByName(absent, allowMissingColumns=True)
 
 

@@ -1,9 +1,10 @@
 """Descriptive statistics of a table's columns and of pairs of them."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import quoted
@@ -15,6 +16,7 @@ from kerbline.operators.staging import materialize
 from kerbline.sources.tables import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+CORRELATION_SCHEMA = "column_a string, column_b string, n bigint, r double"
 
 
 def table_shape(frame: DataFrame) -> DataFrame:
@@ -65,14 +67,24 @@ def describe_texts(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return for_each_column(summary, names, ["n", "distinct_values", "top_count"])
 
 
-def histogram(frame: DataFrame, column: str, bins: int = 10) -> DataFrame:
+def finite_range(column: str) -> Column:
+    """Aggregate: the lowest and the highest finite number of a column, both null if there is none."""
+    value = F.col(quoted(column)).cast("double")
+    finite = F.when(F.abs(value) < math.inf, value)
+    return F.array(F.min(finite), F.max(finite))
+
+
+def histogram(frame: DataFrame, column: str, bins: int = 10, bounds: Sequence[float] | None = None) -> DataFrame:
     """Count a column's finite numbers in bins of equal width, empty ones included. The last bin is closed.
 
-    If all numbers are equal the range reaches half a unit to either side. No numbers give no rows.
+    If all numbers are equal the range reaches half a unit to either side. No numbers give no rows. Give the
+    column's `finite_range` as `bounds` if it is known.
     """
-    numbers = quantiles.numeric_cells(frame, [column]).where("abs(value) < double('inf')")
-    counts = materialize(numbers.groupBy("value").agg(F.count("*").alias("n")))
-    low, high = counts.agg(F.min("value"), F.max("value")).first()
+    counts = quantiles.numeric_cells(frame, [column]).where("abs(value) < double('inf')").withColumn("n", F.lit(1))
+    if bounds is None:
+        counts = materialize(counts.groupBy("value").agg(F.count("*").alias("n")))
+        bounds = counts.agg(finite_range("value")).first()[0]
+    low, high = bounds
     if low is None:
         return literal_table(frame.sparkSession, [], "bin int, lower_edge double, upper_edge double, n bigint")
     if low == high:
@@ -91,7 +103,7 @@ def correlations(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
     `r` is null where a column is constant over those rows.
     """
-    numbers = ", ".join(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)" for name in names)
+    numbers = ", ".join(map(_number, names))
     cells = (
         frame.selectExpr(f"array({numbers}) AS numbers")
         .selectExpr("numbers", "posexplode(numbers) AS (a, x)")
@@ -99,18 +111,24 @@ def correlations(frame: DataFrame, names: Sequence[str]) -> DataFrame:
         .selectExpr("a", "x", "posexplode(numbers) AS (b, y)")
         .where("a <= b AND y IS NOT NULL")
     )
-    pearson = "nanvl(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
-    measured = cells.groupBy("a", "b").agg(
-        F.count("*").alias("n"), F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS r")
-    )
+    measured = cells.groupBy("a", "b").agg(F.count("*").alias("n"), F.expr(_pearson("x", "y", "a = b")).alias("r"))
     pairs = literal_table(
         frame.sparkSession,
         [(one, other, min(a, b), max(a, b)) for (a, one), (b, other) in product(enumerate(names), repeat=2)],
         "column_a string, column_b string, a int, b int",
     )
-    return pairs.join(measured, ["a", "b"], "left").selectExpr(
-        "column_a", "column_b", "coalesce(n, 0) AS n", "IF(a = b OR abs(r) > 1, sign(r), r) AS r"
-    )
+    return pairs.join(measured, ["a", "b"], "left").selectExpr("column_a", "column_b", "coalesce(n, 0) AS n", "r")
+
+
+def correlation_rows(names: Sequence[str]) -> Column:
+    """Aggregate: the rows of `correlations` as a list, for so few columns that it can ride along with another pass."""
+
+    def row(one: str, other: str) -> Column:
+        x, y = (f"nvl2({_number(b)}, {_number(a)}, NULL)" for a, b in ((one, other), (other, one)))
+        r = F.expr(_pearson(x, y, str(one == other)))
+        return F.struct(F.lit(one), F.lit(other), F.count(F.expr(x)), r)
+
+    return F.array(*(row(*pair) for pair in product(names, repeat=2)))
 
 
 def associations(frame: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -152,3 +170,14 @@ def associations(frame: DataFrame, names: Sequence[str]) -> DataFrame:
         "IF(k > 1, n * phi_square, NULL) AS chi_square",
         "IF(k > 1, sqrt(phi_square / (k - 1)), NULL) AS cramers_v",
     )
+
+
+def _number(name: str) -> str:
+    return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
+
+
+def _pearson(x: str, y: str, is_same_column: str) -> str:
+    """SQL that aggregates two numbers which are null together. Rounding never takes it past 1 or -1."""
+    r = f"nanvl(try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
+    bounded = f"IF({is_same_column} OR abs({r}) > 1, sign({r}), {r})"
+    return f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {bounded}, NULL)"

@@ -16,7 +16,7 @@ from kerbline.plans.etl.accidents import DEFAULT_SEED
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.sources import files
 from kerbline.sources.csv_files import read_csv, with_position, write_csv
-from kerbline.sources.tables import write_table
+from kerbline.sources.tables import literal_table, write_table
 
 PROFILE_RADIUS_M = 50.0
 ROAD_LIST_LENGTH = 50
@@ -82,10 +82,15 @@ def profile_roads(
     throughout, so the cost follows the number of tags and not rows times keys.
     """
     points, ways = read_inputs(spark, data_dir, "road_points", "ways")
-    counted = Observation()
+    measured, speed = Observation(), "maxspeed_numeric"
+    measures = (
+        F.count("*").alias("rows"),
+        statistics.finite_range(speed).alias("speeds"),
+        statistics.correlation_rows([*SPOT, speed]).alias("correlations"),
+    )
     folded = describe_points(points, ways, radius_m).withColumn("folded", fold_name("road_name"))
-    as_listed = materialize(folded.observe(counted, F.count("*").alias("rows")))
-    row_count = counted.get["rows"]
+    as_listed = materialize(folded.observe(measured, *measures))
+    row_count, speeds, correlations = (measured.get[name] for name in ("rows", "speeds", "correlations"))
     described = as_listed.withColumn("road_name", F.col("folded"))
 
     def store(name: str, table: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def profile_roads(
 
     def summarize_texts() -> DataFrame:
         cells = "map_concat(map('road_name', road_name), transform_keys(tags, (key, value) -> 'tags.' || key))"
-        counts = frequencies.count_entries(described.selectExpr(f"{cells} AS cells"), "cells")
+        counts = frequencies.count_entries(described.selectExpr(f"{cells} AS cells"), "cells", row_count)
         store("top_values", frequencies.top_values(counts))
         summary = frequencies.summarize_counts(counts)
         names = for_each_column(summary, ["road_name"], ["n", "distinct_values", "top_count"])
@@ -105,8 +110,8 @@ def profile_roads(
         summarize_texts,
         lambda: store("numeric_summary", statistics.describe_numbers(described, SPOT)),
         lambda: frequencies.duplicate_count(described.selectExpr(*_LIST_COLUMNS, filled_tags)),
-        lambda: store("speed_histogram", statistics.histogram(described, "maxspeed_numeric")),
-        lambda: store("correlations", statistics.correlations(described, [*SPOT, "maxspeed_numeric"])),
+        lambda: store("speed_histogram", statistics.histogram(described, speed, bounds=speeds)),
+        lambda: store("correlations", literal_table(spark, correlations, statistics.CORRELATION_SCHEMA)),
         lambda: export_most_complete(as_listed, output),
     )
     typed = [texts.withColumn("data_type", F.lit("string")), numbers.withColumn("data_type", F.lit("double"))]

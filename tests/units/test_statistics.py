@@ -59,3 +59,11 @@ def test_a_missing_value_leaves_only_its_own_pairs(table):
     frame = table([(1, 3.0, 0.1), (2, 2.0, 0.1), (3, NAN, 0.1)], "a int, b double, flat double")
     found = {row[:2]: row[2:] for row in statistics.correlations(frame, frame.columns).collect()}
     assert found["b", "a"] == (2, pytest.approx(-1)) and found["a", "a"] == (3, 1) and found["a", "flat"] == (3, None)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 3.0), (2, 2.5), (3, NAN), (None, math.inf), (7, -1.0)]])
+def test_measures_that_ride_along_equal_those_of_their_own_pass(table, rows):
+    frame = table(rows, "a int, b double")
+    pairs, bounds = frame.agg(statistics.correlation_rows(frame.columns), statistics.finite_range("b")).first()
+    assert_rows(pairs, statistics.correlations(frame, frame.columns))
+    assert_rows(statistics.histogram(frame, "b", bounds=bounds), statistics.histogram(frame, "b"))
