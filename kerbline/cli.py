@@ -36,7 +36,7 @@ FOLLOWERS: dict[str, Callable[[DataFrame, str], StreamJob]] = {
     "log": consumer.MessageLog,
     "decoded_rows": consumer.decoded_rows,
     "rejected_messages": consumer.rejected_messages,
-    "first_deliveries": consumer.first_deliveries,
+    "first_deliveries": consumer.FirstDeliveries,
     "current_rows": consumer.current_rows,
     "latest_messages": dashboard.LatestMessages,
     "live_summary": dashboard.LiveSummary,

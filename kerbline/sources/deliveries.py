@@ -25,21 +25,32 @@ def lines_of_files(text: DataFrame) -> DataFrame:
     return with_position(lines, "line_id").drop("_metadata")
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each `file_id` with its `header`: the `line_id` and `line_text` of its first line."""
+    return lines.groupBy("file_id").agg(F.min(F.struct("line_id", "line_text")).alias("header"))
+
+
 class Deliveries:
     """Some delivered files, checked against the names and types of the required and optional columns.
 
     `files` has a row per file: its header's `columns`, the `missing_columns`, and whether it is
-    `accepted`. A header with broken quoting names no columns.
+    `accepted`. A header with broken quoting names no columns. If `lines` holds only parts of the files,
+    give their `first_lines` as `headers`.
     """
 
-    def __init__(self, lines: DataFrame, required: Mapping[str, str], optional: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        required: Mapping[str, str],
+        optional: Mapping[str, str] | None = None,
+        headers: DataFrame | None = None,
+    ):
         self._lines = spread(lines, "line_id")
         self._wanted = {**required, **(optional or {})}
         header = F.regexp_replace("header.line_text", r"\A\x{FEFF}", "")
         names = F.transform(csv_fields.split_line(header), lambda field: csv_fields.unquote(field))
         self.files = materialize(
-            lines.groupBy("file_id")
-            .agg(F.min(F.struct("line_id", "line_text")).alias("header"))
+            (first_lines(lines) if headers is None else headers)
             .withColumns({"header_id": F.col("header.line_id"), "columns": F.coalesce(names, F.array())})
             .drop("header")
             .withColumn("missing_columns", F.array_except(F.lit(sorted(required)), "columns"))

@@ -13,6 +13,7 @@ from kerbline.sources import files
 # Spark writes this file last, once every task's output is in place.
 COMPLETION_MARKER = "_SUCCESS"
 
+BATCH_BYTES_SETTING = "spark.kerbline.stream.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -50,21 +51,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would skip any that is a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader of arriving files that works off a backlog in micro-batches, by default sized to the cluster."""
+    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default))
+    # By default Spark would skip any file that is a week older than the newest.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, limit_batches: bool = True
-) -> DataFrame:
-    """A table's present and future files as a stream.
-
-    With `limit_batches`, a backlog is worked off in micro-batches sized to the cluster.
-    """
+def stream_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A table's present and future files as a stream."""
     files.require(spark, path)
     reader = file_stream(spark).schema(schema or spark.read.parquet(path).schema).option("recursiveFileLookup", True)
-    if limit_batches:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     if files.is_file(spark, path):
         # A stream reads a folder or a pattern, so a lone file is given as a pattern that only it matches.
         folder, _, name = path.rpartition("/")

@@ -48,9 +48,9 @@ class FolderTopic:
         files.require(self.spark, path)
         return spread(self._stored(path), "message_id")
 
-    def subscribe(self, limit_batches: bool = True) -> DataFrame:
+    def subscribe(self) -> DataFrame:
         """The messages as a stream, from the earliest or from where the reader's checkpoint left off."""
-        stream = tables.stream_table(self.spark, self.path, MESSAGE_SCHEMA, limit_batches)
+        stream = tables.stream_table(self.spark, self.path, MESSAGE_SCHEMA)
         return spread(stream, "message_id", size=files.size(self.spark, self.path))
 
     def _stored(self, path: str) -> DataFrame:

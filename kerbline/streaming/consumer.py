@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbline.fields import MERGED_FIELDS
 from kerbline.operators.documents import with_members
+from kerbline.operators.staging import materialize_if_large
 from kerbline.sources import files
 from kerbline.sources.messages import check_messages, decode_messages, message_archive
 from kerbline.sources.versions import BatchTable
-from kerbline.streaming.jobs import AppendJob, StreamJob, UpsertJob, new_groups
+from kerbline.streaming.jobs import AppendJob, StreamJob, UpsertJob
 
 _REJECT_COLUMNS = ("message_id", "sent_at", "reason", "payload_bytes", "payload")
 _SUMMARY_FIELDS = ("road_name", "most_severe_injury", "num_units")
@@ -46,6 +47,34 @@ class MessageLog(StreamJob):
         return self._log.read()
 
 
+class FirstDeliveries(AppendJob):
+    """Appends to `rows` the message with the lowest id of every `row_id`, and every message that has none.
+
+    Repeats are merged before they are shuffled, and no `row_id` is ever forgotten. A message that arrives after one
+    with a higher id, as it may from an archive, is appended with `is_correction` and takes that one's place.
+    """
+
+    def __init__(self, messages: DataFrame, target: str):
+        # Within a stream this is the time of the micro-batch, which a replay of the batch repeats.
+        rows = decode_messages(messages).withColumn("batch_time", F.current_timestamp())
+        groups = rows.groupBy("row_id", F.expr("IF(row_id IS NULL, message_id, NULL) AS lone_id")).agg(
+            F.min(F.struct(*rows.columns)).alias("lowest"),
+            F.min("batch_time").alias("first_seen"),
+            F.max("batch_time").alias("last_seen"),
+        )
+        changed = groups.where("lowest.batch_time = last_seen")
+        kept = changed.selectExpr("lowest.*", "first_seen < last_seen AS is_correction").drop("batch_time")
+        super().__init__(kept, target, "rows", large_state=True)
+
+    def read(self) -> DataFrame:
+        rows = super().read()
+        corrections = rows.where("is_correction").groupBy("row_id").agg(F.min("message_id"))
+        corrections = materialize_if_large(corrections.toDF("corrected_id", "lowest_id"))
+        is_replaced = F.expr("row_id = corrected_id AND message_id > lowest_id")
+        identified = rows.where("row_id IS NOT NULL").join(corrections, is_replaced, "anti")
+        return identified.union(rows.where("row_id IS NULL")).drop("is_correction")
+
+
 def decoded_rows(messages: DataFrame, target: str) -> AppendJob:
     """Appends the typed fields of every usable message to `rows`."""
     return AppendJob(decode_messages(messages).drop("sent_at"), target, "rows")
@@ -56,14 +85,6 @@ def rejected_messages(messages: DataFrame, target: str) -> AppendJob:
     return AppendJob(check_messages(messages).where("reason IS NOT NULL").select(*_REJECT_COLUMNS), target, "rejects")
 
 
-def first_deliveries(messages: DataFrame, target: str) -> AppendJob:
-    """Appends to `rows` the first message of every `row_id`, and every message that has none."""
-    rows = decode_messages(messages)
-    keys = ["row_id", F.expr("IF(row_id IS NULL, message_id, NULL) AS lone_id")]
-    firsts = new_groups(rows, keys, F.min(F.struct(*rows.columns)).alias("first"))
-    return AppendJob(firsts.select("first.*"), target, "rows", large_state=True)
-
-
 def current_rows(messages: DataFrame, target: str) -> UpsertJob:
     """Keeps in `rows` the latest version of every `row_id`, with its first message and number of versions."""
     latest = (
@@ -116,11 +137,10 @@ def stream_rejects(spark: SparkSession, data_dir: str, output: str | None = None
 def stream_replay_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop the messages that a rerun of the sender repeats, passing each merged row on once.
 
-    Returns the main fields of the first message of every `row_id`, and of every message without one. An
-    archive's files are in no order, so its backlog is taken as one batch, which `message_id` orders.
+    Returns the main fields of the first message of every `row_id`, and of every message without one, in whatever
+    order the archive's files are read.
     """
-    messages = message_archive(spark, data_dir).subscribe(limit_batches=False)
-    job = first_deliveries(messages, files.output_folder(spark, output))
+    job = FirstDeliveries(message_archive(spark, data_dir).subscribe(), files.output_folder(spark, output))
     return job.catch_up().read().select("message_id", "row_id", "sent_at", *_SUMMARY_FIELDS)
 
 

@@ -7,10 +7,10 @@ from kerbline.functions.text import clean_labels
 from kerbline.functions.times import parse_timestamp
 from kerbline.operators.staging import concurrently
 from kerbline.sources import files
-from kerbline.sources.deliveries import LINES_SCHEMA, Deliveries, lines_of_files
+from kerbline.sources.deliveries import LINES_SCHEMA, Deliveries, first_lines, lines_of_files
 from kerbline.sources.tables import file_stream, schema_of, stream_table, table_path
 from kerbline.sources.versions import BatchTable
-from kerbline.streaming.jobs import StreamJob
+from kerbline.streaming.jobs import StreamJob, UpsertJob
 
 _REFUSAL_SCHEMA = "file_id bigint, missing_columns array<string>"
 
@@ -19,7 +19,7 @@ class LineIngest(StreamJob):
     """Appends the cleaned records of arriving files to `accidents`.
 
     Files that lack required columns go to `refused_files`, their lines and all malformed ones to
-    `quarantine`. `lines` is a stream of the lines table in which every file arrives whole.
+    `quarantine`. `lines` is a stream of the lines table in which no file spans several micro-batches.
     """
 
     def __init__(self, lines: DataFrame, target: str):
@@ -30,19 +30,40 @@ class LineIngest(StreamJob):
         self.refused_files = BatchTable(self.spark, self.path("refused_files"), _REFUSAL_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = Deliveries(batch, REQUIRED_COLUMNS)
+        deliveries = Deliveries(batch, REQUIRED_COLUMNS, headers=self._headers(batch))
+        lines = batch.selectExpr("file_id", "line_id AS header_id")
+        # A refused file is listed by the one batch that holds its header.
+        refused = deliveries.files.where("NOT accepted").join(lines, ["file_id", "header_id"]).distinct()
         records = deliveries.records()
         cleaned = records.withColumns({"crash_time": parse_timestamp("crash_date"), **clean_labels(LABELS)})
         concurrently(
             batch.sparkSession,
             lambda: self._accidents.write(cleaned, batch_id),
             lambda: self.quarantine.write(deliveries.quarantined(), batch_id),
-            lambda: self.refused_files.write(deliveries.refused_files(), batch_id),
+            lambda: self.refused_files.write(refused, batch_id),
         )
 
     def read(self) -> DataFrame:
         return self._accidents.read()
 
+    def _headers(self, batch: DataFrame) -> DataFrame:
+        return first_lines(batch)
+
+
+class TableIngest(LineIngest):
+    """The same for a stored lines table, in which a delivered file may span Parquet files and so micro-batches.
+
+    A second stream, which is brought up to date before each batch, keeps every file's first line in `headers`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, target: str):
+        super().__init__(stream_table(spark, path, LINES_SCHEMA), target)
+        headers = first_lines(stream_table(spark, path, LINES_SCHEMA))
+        self._header_job = UpsertJob(headers, self.path("headers"), "rows", ["file_id"], large_state=True)
+
+    def _headers(self, batch: DataFrame) -> DataFrame:
+        return batch.select("file_id").distinct().join(self._header_job.catch_up().read(), "file_id")
+
 
 class FileIngest(LineIngest):
     """The same for CSV files that are moved into a folder. `line_id` is unique within a file."""
@@ -60,7 +81,5 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     A bad file or line is set aside and never stops the stream. Returns each record's `line_id` and `file_id`,
     its parsed `crash_time`, its five cleaned labels and `num_units`.
     """
-    # A delivery may span several Parquet files, so all that have arrived go into one batch.
-    lines = stream_table(spark, table_path(data_dir, "accident_lines"), LINES_SCHEMA, limit_batches=False)
-    job = LineIngest(lines, files.output_folder(spark, output))
+    job = TableIngest(spark, table_path(data_dir, "accident_lines"), files.output_folder(spark, output))
     return job.catch_up().read().select("line_id", "file_id", "crash_time", *LABELS, "num_units")

@@ -17,6 +17,7 @@ import pytest
 
 from kerbline.catalog import jobs
 from kerbline.fields import REQUIRED_COLUMNS
+from kerbline.sources.tables import BATCH_BYTES_SETTING
 from kerbline.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from kerbline.streaming.consumer import MessageLog
 from kerbline.streaming.dashboard import LatestMessages, LiveSummary
@@ -50,12 +51,12 @@ ARRIVING = {
 
 
 def installments(job: str, rows: pa.Table) -> list[pa.Table]:
-    """Three parts of a table: out of order, except for the jobs that rely on the order of arrival."""
+    """Three parts of a table: out of order, except for the job that relies on the order of arrival."""
     if job == "stream_csv_ingest":
         return [rows.filter(pc.field("file_id").isin(ids)) for ids in ([4, 1], [0, 5], [2, 3])]
     rows, third = rows.sort_by(rows.column_names[0]), rows.num_rows // 3
     parts = [rows[:third], rows[third : 2 * third], rows[2 * third :]]
-    return parts if job in ("stream_replay_dedup", "etl_to_live_panels") else [parts[2], parts[0], parts[1]]
+    return parts if job == "etl_to_live_panels" else [parts[2], parts[0], parts[1]]
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +113,25 @@ def test_a_crash_and_restarts_change_nothing(job, interrupted, odd, spark):
         assert_rows(result, odd.stated(job))
 
 
+@pytest.mark.parametrize(("name", "table_name"), [("stream_replay_dedup", "rows"), ("stream_csv_ingest", "accidents")])
+def test_a_backlog_in_no_order_is_worked_off_in_bounded_batches(name, table_name, spark, odd, tmp_path):
+    rows, backlog = pq.read_table(odd.file(ARRIVING[name])), tmp_path / f"{ARRIVING[name]}.parquet"
+    backlog.mkdir()
+    for part in range(3):
+        pq.write_table(rows.take(list(range(2 - part, rows.num_rows, 3))), backlog / f"{part}.parquet")
+        os.utime(backlog / f"{part}.parquet", (1e9 + part, 1e9 + part))
+    session, output = spark.newSession(), tmp_path / "output"
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+
+    assert_rows(jobs()[name](session, str(tmp_path), str(output)), odd.stated(name))
+    assert len(list((output / table_name).glob("batch=*"))) == 3
+    if name == "stream_replay_dedup":
+        assert any(pq.read_table(output / "rows")["is_correction"].to_pylist())
+    else:
+        refused = odd.stated("csv_delivery_audit").filter(~pc.field("accepted")).select(["file_id"])
+        assert_rows(pq.read_table(output / "refused_files", columns=["file_id"]), refused)
+
+
 def test_a_late_message_joins_two_episodes(table, topic, tmp_path):
     def episodes_after(*hours: int):
         day = {"road_name": "A", "crash_year": 2021, "crash_month_num": 3, "crash_day": 14}
