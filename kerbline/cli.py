@@ -16,6 +16,7 @@ from kerbline.plans.warehouse.intake import MESSAGE_ORDER
 from kerbline.plans.warehouse.store import Warehouse
 from kerbline.session import get_session
 from kerbline.sources import files
+from kerbline.sources import files
 from kerbline.sources.csv_files import scan_csv
 from kerbline.sources.deliveries import lines_of_files
 from kerbline.sources.map_files import read_map_xml
@@ -96,9 +97,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         given["topic"] = KafkaTopic(spark, options.kafka, options.topic)
     if unknown := sorted(given.keys() - parameters.keys()):
         raise SystemExit(f"{options.job} takes no {', '.join(unknown)}")
+    if options.result and files.exists(spark, options.result):
+        raise SystemExit(f"--result takes a new path, and {options.result} exists")
     result = job(spark, options.data, **given)
     if options.result:
-        result = write_table(result, options.result)
+        result.write.parquet(options.result)
+        result = spark.read.parquet(options.result)
     result.show(truncate=40)
 
 
