@@ -5,6 +5,9 @@ share a bucket are compared by exact cosine, and the links are joined into compo
 
 No pair is ever a row. Exact copies are merged first, a crowded bucket is cut into tiles of bounded size, and a
 tile returns only each member's number of links and one edge of a spanning forest.
+
+A mass of near copies is not compared pair by pair either. Vectors within half the threshold's angle of one leader
+form a ball, in which the triangle inequality proves every link, so one exact cosine each verifies them all.
 """
 
 import math
@@ -26,6 +29,10 @@ from kerbline.operators.staging import materialize, spread, stores_result
 # Bits beyond those that number the largest group, so that most vectors are alone in their bucket.
 _SPARE_BITS = 3
 _CHUNK_ROWS = 128
+# Balls are looked for in buckets of at least this size. In smaller ones it is cheaper to compare all members.
+_CROWD_ROWS = 16
+# Far more than the rounding error of a cosine, so that no pair in a ball can be computed as below the threshold.
+_BALL_MARGIN = 1e-9
 
 
 def dedup_embeddings(
@@ -97,8 +104,11 @@ def _link(vectors: DataFrame, threshold: float, miss_rate: float, seed: int, blo
     largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     hasher = SignHash(largest.bit_length() + _SPARE_BITS, threshold, miss_rate, seed)
 
+    members = _shared_buckets(distinct, hasher)
+    balls = _balls(members, distinct, threshold)
     compare = partial(_compare_tiles, hasher=hasher, threshold=threshold)
-    found = _tiles(distinct, hasher, block_rows).mapInArrow(compare, "id bigint, root bigint, links bigint")
+    found = _tiles(members, distinct, balls, block_rows).mapInArrow(compare, "id bigint, root bigint, links bigint")
+    found = found.unionByName(balls.withColumnRenamed("ball", "root"))
     found = materialize(found.groupBy("id", "root").agg(F.sum("links").alias("links")))
     components = connected_components(found.where("id != root").selectExpr("root AS a", "id AS b"))
     labelled = (
@@ -116,22 +126,54 @@ def _digest() -> list[str]:
     return ["space", f"xxhash64({vector}) AS digest", f"xxhash64(1, {vector}) AS second_digest"]
 
 
-def _tiles(distinct: DataFrame, hasher: SignHash, block_rows: int) -> DataFrame:
-    """The vectors that share a bucket, sorted by `tile`: a pair of the bucket's blocks, told apart by `side`.
+@stores_result
+def _shared_buckets(distinct: DataFrame, hasher: SignHash) -> DataFrame:
+    """The `id` and `table` of each member of a `bucket` with several, its `size`, and its lowest id as `leader`.
 
     Only ids are shuffled to find the shared buckets. A vector follows to just those.
     """
     place = partial(_buckets, hasher=hasher)
     members = materialize(spread(distinct, "id").mapInArrow(place, "id long, table long, bucket long"))
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    shared = materialize(sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("blocks")))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+    return skew_join(members, materialize(buckets.where("size > 1")), ["bucket"], left_id=["id"])
+
+
+@stores_result
+def _balls(members: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """Each `id` near the leader of a crowded bucket: the lowest such leader as its `ball`, and its `links` in it."""
+    offers = materialize(members.where(F.col("size") >= _CROWD_ROWS).select("id", "leader").distinct())
+    centres = distinct.selectExpr("id AS leader", "space", "vector AS centre")
+    centres = materialize(centres.join(offers.select("leader").distinct(), "leader"))
+    offered = skew_join(offers.join(distinct, "id"), centres, ["leader", "space"], left_id=["id"])
+    half_angle_cosine = math.sqrt((1 + threshold) / 2)
+    near = offered.where(F.arrow_udf(_cosines, "double")("vector", "centre") >= half_angle_cosine + _BALL_MARGIN)
+    joined = materialize(near.groupBy("id", "copies").agg(F.min("leader").alias("ball")))
+    sizes = materialize(joined.groupBy("ball").agg(F.sum("copies").alias("size")))
+    return skew_join(joined, sizes, ["ball"], left_id=["id"]).selectExpr("id", "ball", "size - copies AS links")
+
+
+def _tiles(members: DataFrame, distinct: DataFrame, balls: DataFrame, block_rows: int) -> DataFrame:
+    """The vectors that share a bucket, sorted by `tile`: a pair of the bucket's blocks, told apart by `side`.
+
+    The `core` of a bucket, its largest ball, has blocks of its own. They meet the outer blocks but not each other.
+    """
+    in_balls = members.join(balls, "id").groupBy("bucket", "ball").count()
+    cores = materialize(in_balls.groupBy("bucket").agg(F.max(F.struct("count", "ball")).alias("core")))
     return (
-        skew_join(members, shared, ["bucket"], left_id=["id"])
-        .join(distinct, "id")
-        .selectExpr("*", "pmod(xxhash64(id), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
+        skew_join(members, cores, ["bucket"], "left", left_id=["id"])
+        .withColumn("core_blocks", F.ceil(F.zeroifnull("core.count") / block_rows))
+        .withColumn("outer_blocks", F.ceil((F.col("size") - F.zeroifnull("core.count")) / block_rows))
+        .where("outer_blocks > 0")
+        .join(distinct.join(balls, "id", "left"), "id")
+        .selectExpr(
+            "*",
+            "IF(ball = core.ball, outer_blocks + pmod(hash(id), core_blocks), pmod(hash(id), outer_blocks)) AS own",
+            "explode(sequence(0L, outer_blocks + IF(ball = core.ball, 0, core_blocks) - 1)) AS other",
+        )
         .selectExpr(
             "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
             "int(sign(own - other)) AS side",
+            "coalesce(ball, id) AS ball",
             *("table", "id", "copies", "vector"),
         )
         .repartition("tile")
@@ -149,14 +191,14 @@ def _buckets(batches: Iterable[pa.RecordBatch], hasher: SignHash) -> Iterator[pa
 
 
 def _compare_tiles(batches: Iterable[pa.RecordBatch], hasher: SignHash, threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each member of a tile with links there: their number, copies included, and the `root` of its part."""
+    """For each member of a tile with links out of its ball: their number, copies included, and its part's `root`."""
     for chunk in _whole_tiles(batches):
-        tile, side, table, ids, copies = (chunk[name].to_numpy() for name in ("tile", "side", "table", "id", "copies"))
+        tile, side, table = (chunk[name].to_numpy() for name in ("tile", "side", "table"))
+        ids, ball, copies = (chunk[name].to_numpy() for name in ("id", "ball", "copies"))
         vectors = _matrix(chunk["vector"])
         lengths = np.linalg.norm(vectors, axis=1)
-        a, b = np.nonzero(np.triu(vectors @ vectors.T / np.outer(lengths, lengths) >= threshold, 1))
-        belongs = (tile[a] == tile[b]) & (side[a] + side[b] == 0)
-        a, b = a[belongs], b[belongs]
+        belongs = (tile[:, None] == tile) & (side[:, None] == -side) & (ball[:, None] != ball)
+        a, b = np.nonzero(np.triu(belongs & (vectors @ vectors.T / np.outer(lengths, lengths) >= threshold), 1))
         if not len(a):
             continue
         # A pair counts only in the first table that brings it together.
@@ -181,6 +223,11 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rest
 
 
+def _cosines(first: pa.Array, second: pa.Array) -> pa.Array:
+    a, b = _matrix(first), _matrix(second)
+    return pa.array(np.vecdot(a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)))
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """The vectors as rows, padded with zeros and scaled by a power of two to lie between -1 and 1."""
     lengths = vectors.value_lengths().to_numpy()

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from kerbline.llm import embedding_dedup
 from kerbline.llm.embedding_dedup import SignHash, dedup_embeddings
 from tests.llm.samples import components
 from tests.support import NAN, assert_rows
@@ -11,6 +12,13 @@ VECTORS = "vec_id bigint, embedding array<double>, label int"
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
 
 
+def from_all_pairs(ids: np.ndarray, vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
+    lowest = components(ids.tolist(), ids[np.argwhere(np.triu(linked))].tolist())
+    return [(key, count, lowest[key], lowest[key] == key) for key, count in zip(ids, linked.sum(axis=1))]
+
+
 def test_links_and_components_equal_those_of_all_pairs(scattered):
     random = np.random.default_rng(3)
     centres = random.normal(size=(30, 16))
@@ -19,16 +27,36 @@ def test_links_and_components_equal_those_of_all_pairs(scattered):
     vectors = np.vstack([loose, crowd, np.repeat(loose[:1], 160, axis=0)])
     labels = random.integers(2, size=len(vectors))
     ids = random.permutation(len(vectors))
-
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
-    lowest = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    expected = [(key, count, lowest[key], lowest[key] == key) for key, count in zip(ids, linked.sum(axis=1))]
+    expected = from_all_pairs(ids, vectors, labels)
 
     rows = scattered(zip(ids.tolist(), vectors.tolist(), labels.tolist()), VECTORS)
     assert_rows(dedup_embeddings(rows, group_col="label", miss_rate=1e-6, block_rows=12).select(RESULT), expected)
 
 
+def test_balls_that_border_on_each_other_keep_exact_links(table):
+    random = np.random.default_rng(5)
+    angles = np.concatenate([random.uniform(0, 1.5, 400), random.uniform(2.5, 2.7, 50)])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]) * random.uniform(0.1, 10, (len(angles), 1))
+    ids, labels = random.permutation(len(vectors)), np.zeros(len(vectors), int)
+    rows = table(zip(ids.tolist(), vectors.tolist(), labels.tolist()), VECTORS)
+    result = dedup_embeddings(rows, miss_rate=1e-8, block_rows=40)
+    assert_rows(result.select(RESULT), from_all_pairs(ids, vectors, labels))
+
+
+def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(table, monkeypatch):
+    random, tiles, compared = np.random.default_rng(4), embedding_dedup._tiles, []
+
+    def count_tiles(*arguments):
+        compared.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", count_tiles)
+    vectors = random.normal(size=16) + random.normal(0, 0.001, (5000, 16))
+    result = dedup_embeddings(table([(key, vector, 1) for key, vector in enumerate(vectors.tolist())], VECTORS))
+    assert_rows(result.select(RESULT), [(key, 4999, 0, key == 0) for key in range(5000)])
+    assert compared[0] < len(vectors)
+
+
 @pytest.mark.parametrize("bits", [8, 20])
 def test_pairs_at_the_threshold_are_missed_at_the_given_rate(bits):
     random = np.random.default_rng(1)
