@@ -26,8 +26,7 @@ from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import skew_join
 from kerbline.operators.staging import materialize, spread, stores_result
 
-# Bits beyond those that number the largest group, so that most vectors are alone in their bucket.
-_SPARE_BITS = 3
+_MIN_SPARE_BITS = 3
 _CHUNK_ROWS = 128
 # Balls are looked for in buckets of at least this size. In smaller ones it is cheaper to compare all members.
 _CROWD_ROWS = 16
@@ -101,8 +100,7 @@ def _link(vectors: DataFrame, threshold: float, miss_rate: float, seed: int, blo
     distinct = materialize(
         usable.groupBy("space", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    hasher = SignHash(largest.bit_length() + _SPARE_BITS, threshold, miss_rate, seed)
+    hasher = SignHash(_key_bits(distinct), threshold, miss_rate, seed)
 
     members = _shared_buckets(distinct, hasher)
     balls = _balls(members, distinct, threshold)
@@ -120,6 +118,17 @@ def _link(vectors: DataFrame, threshold: float, miss_rate: float, seed: int, blo
     return skew_join(usable.selectExpr("id", *_digest()), materialize(labelled), key, left_id=["id"]).drop(*key)
 
 
+def _key_bits(distinct: DataFrame) -> int:
+    """Enough bits to number the largest group, and spare ones so that most vectors are alone in their bucket.
+
+    A spare bit costs a few more tables of ids and halves the vectors that are shuffled because they meet by chance,
+    so longer vectors get more of them. The miss rate stays the same.
+    """
+    groups = distinct.groupBy("space").agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"))
+    rows, width = groups.agg(F.max(F.struct("rows", "width"))).first()[0] or (1, 1)
+    return rows.bit_length() + max((width // 4).bit_length(), _MIN_SPARE_BITS)
+
+
 def _digest() -> list[str]:
     """Stands in for a vector in a join. Adding zero turns -0.0 into 0.0, as grouping does."""
     vector = "transform(vector, x -> x + 0)"
