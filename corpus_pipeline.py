@@ -28,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of three or more lines that occur earlier, and count the changed texts' `n_chars` anew.
+    """Delete the runs of over two lines or over 50 words that occur earlier, and count changed texts' `n_chars` anew.
 
     A document that loses all its lines stays, with an empty text. Rows that share an id become one.
     """

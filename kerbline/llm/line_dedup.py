@@ -3,6 +3,9 @@
 A gram is a few consecutive lines. Of the grams in each run of `min_lines` lines, the one with the lowest hash is
 the run's fingerprint. Equal runs choose equal fingerprints, so every repeat shows in a shared one. Only around
 those are the matches extended to whole runs, and each run is held against its earliest occurrence alone.
+
+A line may be a whole paragraph, so a run of fewer lines counts too if it has `min_words` words. Winnowing could pass
+over such a run, so it is always a fingerprint of its own.
 """
 
 from pyspark.sql import DataFrame
@@ -10,14 +13,24 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import computed_once, quoted
 from kerbline.llm.frames import covered, merged_spans, no_spans, one_per_id, texts_of, with_results
+from kerbline.llm.words import SPACED_WORD
 from kerbline.operators.joins import skew_join
 from kerbline.operators.staging import materialize, stores_result
 
 
 def dedup_lines(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3, gram_lines: int = 2
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_lines: int = 3,
+    min_words: int = 51,
+    gram_lines: int = 2,
 ) -> DataFrame:
-    """Delete every run of `min_lines` or more lines that also starts earlier: under a lower id, or higher up.
+    """Delete every long run of lines that also starts earlier: under a lower id, or higher up.
+
+    A run is long if it has at least `min_lines` lines or at least `min_words` words, be they all in one line.
+    Words are separated by ASCII white space. Shorter runs may repeat by chance, and stay.
 
     Rewrites the text and adds `removed_lines` (spans of line numbers from 0, end exclusive) and `n_removed_lines`.
     Runs are judged on the input, so the first occurrence stays unless it overlaps a later one.
@@ -29,16 +42,18 @@ def dedup_lines(
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
     docs = one_per_id(docs, id_col)
-    repeats = _repeated_runs(texts_of(docs, id_col, text_col), min_lines, gram_lines)
+    repeats = _repeated_runs(texts_of(docs, id_col, text_col), min_lines, min_words, gram_lines)
     marked = with_results(docs, id_col, repeats, removed_lines=no_spans())
     rest = F.expr(_without_spans(quoted(text_col), "removed_lines"))
     return marked.withColumns({text_col: rest, "n_removed_lines": covered("removed_lines")})
 
 
 @stores_result
-def _repeated_runs(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    positions = materialize(_winnow(texts, min_lines, gram_lines))
+def _repeated_runs(texts: DataFrame, min_lines: int, min_words: int, gram_lines: int) -> DataFrame:
+    positions = materialize(_winnow(texts, min_lines, min_words, gram_lines))
     shared = materialize(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
     runs = materialize(_extend(skew_join(positions, shared, ["fingerprint"], left_id=["id", "lead"]), min_lines))
 
@@ -49,12 +64,13 @@ def _repeated_runs(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFra
     return merged_spans(later, "removed_lines")
 
 
-def _winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _winnow(texts: DataFrame, min_lines: int, min_words: int, gram_lines: int) -> DataFrame:
     """Each `fingerprint` with the lines `around` it that a run could reach; `lead` of them come before it."""
     grams_per_run = min_lines - gram_lines + 1
-    lines = r"""
+    lines = rf"""
         filter(
-            transform(split(text, '\n'), (line, number) -> struct(number, xxhash64(btrim(line, ' \t\r')) AS hash)),
+            transform(split(text, '\n'), (line, number) -> struct(
+                number, xxhash64(btrim(line, ' \t\r')) AS hash, regexp_count(line, r'{SPACED_WORD}') AS words)),
             line -> line.hash != xxhash64(''))"""
     grams = f"""
         transform(
@@ -70,23 +86,39 @@ def _winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
             element_at(grams, place).fingerprint AS fingerprint,
             {lead} AS lead,
             slice(lines, place - {lead}, {lead} + {min_lines}) AS around))"""
+    enough_lines = F.size("lines") >= min_lines
+    winnowed = F.when(enough_lines, F.expr(positions)).otherwise(F.array())
     return (
         texts.select("id", computed_once(F.expr(lines)).alias("lines"))
-        .where(f"size(lines) >= {min_lines}")
-        .withColumn("grams", computed_once(F.expr(grams)))
-        .select("id", F.inline(F.expr(positions)))
+        .withColumn("grams", computed_once(F.when(enough_lines, F.expr(grams))))
+        .select("id", F.inline(F.concat(winnowed, F.expr(_wordy_runs(min_lines, min_words)))))
     )
 
 
+def _wordy_runs(min_lines: int, min_words: int) -> str:
+    """SQL for the position of each run that is long by its words alone. Its size sets its hash apart from a gram's."""
+    runs = f"""
+        flatten(transform(lines, (line, above) -> transform(
+            sequence(0, least({min_lines - 1}, size(lines) - above)), width -> slice(lines, above + 1, width))))"""
+    return f"""
+        transform(
+            filter({runs}, run -> aggregate(run.words, 0, (total, words) -> total + words) >= {min_words}),
+            run -> struct(xxhash64(size(run), run.hash) AS fingerprint, 0 AS lead, run AS around))"""
+
+
 def _extend(positions: DataFrame, min_lines: int) -> DataFrame:
-    """Extend each fingerprint upwards and downwards, in every way that makes a run of `min_lines`."""
-    runs = f"transform(sequence(1, size(around) - {min_lines - 1}), top -> slice(around, top, {min_lines}))"
+    """Extend each fingerprint upwards and downwards, in every way that makes a run of `min_lines`.
+
+    One with fewer lines around it is a whole run already.
+    """
+    tops = f"sequence(1, greatest(size(around) - {min_lines - 1}, 1))"
+    runs = f"transform({tops}, top -> slice(around, top, {min_lines}))"
     return positions.selectExpr("id", "fingerprint", "lead", f"posexplode({runs}) AS (skipped, run)").selectExpr(
         "fingerprint",
         "xxhash64(lead - skipped, run.hash) AS extension",
         "id",
         "run[0].number AS start",
-        f"run[{min_lines - 1}].number + 1 AS end",
+        "element_at(run, -1).number + 1 AS end",
     )
 
 

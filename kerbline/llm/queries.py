@@ -39,7 +39,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occur earlier, and which lines those were."""
+    """Each document without the runs of over two lines or over 50 words that occur earlier, and which those were."""
     rewritten = dedup_lines(read_table(spark, data_dir, "documents"), min_lines=3)
     return rewritten.select("doc_id", "n_removed_lines", "removed_lines", "text")
 

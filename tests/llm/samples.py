@@ -43,6 +43,19 @@ def repeated_places(sequences: Mapping[int, Sequence[Hashable]], width: int) ->
     return covered
 
 
+def repeated_line_places(documents: Mapping[int, Sequence[str]], min_lines: int, min_words: int) -> dict[int, set[int]]:
+    """For each list of lines, the places inside a run of enough lines or enough words that also starts earlier."""
+    seen, covered = set(), repeated_places(documents, min_lines)
+    for key, lines in sorted(documents.items()):
+        for width in range(1, min_lines):
+            for start in range(len(lines) - width + 1):
+                run = tuple(lines[start : start + width])
+                if run in seen and len(" ".join(run).encode().split()) >= min_words:
+                    covered[key].update(range(start, start + width))
+                seen.add(run)
+    return covered
+
+
 def places(spans: Iterable) -> set[int]:
     """All positions in some spans."""
     return {place for span in spans for place in range(span.start, span.end)}

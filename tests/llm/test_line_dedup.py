@@ -1,7 +1,7 @@
 import pytest
 
 from kerbline.llm.line_dedup import dedup_lines
-from tests.llm.samples import DOCS, patchwork, places, repeated_places, words
+from tests.llm.samples import DOCS, patchwork, places, repeated_line_places, repeated_places, words
 from tests.support import assert_rows
 
 
@@ -18,6 +18,35 @@ def test_removes_exactly_the_runs_that_start_earlier(scattered, min_lines, gram_
         assert (row.text, row.n_removed_lines) == ("\n".join(kept), len(removed[row.doc_id]))
 
 
+def test_passages_of_one_or_two_lines_go_if_they_have_over_fifty_words(table):
+    long, fifty, top, bottom, echo = (" ".join(words(size, seed)) for seed, size in enumerate([51, 50, 25, 26, 60]))
+    cases = [
+        (1, long, long, 0),
+        (2, long, "", 1),
+        (3, f"a\n {long}\r\nb\nc", "a\nb\nc", 1),
+        (4, f"{long}\nb", "", 2),
+        (5, f"{top}\n{bottom}", f"{top}\n{bottom}", 0),
+        (6, f"{top}\n{bottom}", "", 2),
+        (7, f"d\n{top}\n\n{bottom}\ne", "d\ne", 3),
+        (8, f"{bottom}\n{top}", f"{bottom}\n{top}", 0),
+        (9, fifty, fifty, 0),
+        (10, fifty, fifty, 0),
+        (11, f"{echo}\nf\n{echo}", f"{echo}\nf", 1),
+    ]
+    result = dedup_lines(table(cases, DOCS)).select("doc_id", "text", "n_removed_lines")
+    assert_rows(result, [(key, rest, removed) for key, _, rest, removed in cases])
+
+
+@pytest.mark.parametrize(("min_lines", "gram_lines", "min_words"), [(3, 2, 20), (6, 3, 40), (1, 1, 5)])
+def test_runs_are_judged_by_their_words_as_well_as_their_lines(scattered, min_lines, gram_lines, min_words):
+    drawn = patchwork(150, seed=min_words, vocabulary=25, longest=6)
+    lines = {key: [" ".join([word] * (int(word[1:]) + 1)) for word in each] for key, each in drawn.items()}
+    docs = scattered([(key, "\n".join(each)) for key, each in lines.items()])
+    removed = repeated_line_places(lines, min_lines, min_words)
+    result = dedup_lines(docs, min_lines=min_lines, min_words=min_words, gram_lines=gram_lines).collect()
+    assert {row.doc_id: places(row.removed_lines) for row in result} == removed
+
+
 def test_odd_rows(table):
     cases = [
         (1, "a\nb\nc", "a\nb\nc", 0),

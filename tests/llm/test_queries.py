@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from kerbline.llm import queries
-from tests.llm.samples import components, plain_simhash, repeated_places
+from tests.llm.samples import components, plain_simhash, repeated_line_places
 from tests.support import DataFolder, assert_rows, of_jobs, physical_plan
 
 
@@ -36,7 +36,7 @@ def test_repeated_lines(spark, small):
     texts = by_id(small, "documents", "text")
     lines = {key: [line.strip() for line in text.split("\n")] for key, text in texts.items()}
     result = queries.repeated_lines(spark, small.path)
-    removed = [(key, len(places)) for key, places in repeated_places(lines, 3).items()]
+    removed = [(key, len(places)) for key, places in repeated_line_places(lines, 3, 51).items()]
     assert_rows(result.select("doc_id", "n_removed_lines"), removed)
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
