@@ -54,7 +54,7 @@ def mix_sources(
 
     Sizes are counts of words or other tokens. The sources share the mix by their `weights` (`source`, `weight`).
     No target exceeds `max_repeats` times its source; the excess is shared among the others. By default a block has
-    1,024 tokens, or fewer if the average source would get under 1,000 blocks. A source's take differs from its
+    1,024 tokens, or fewer if the smallest target would get under 1,000 blocks. A source's take differs from its
     target by about a block, or by up to half a block per shard if it is repeated in full.
 
     Adds `source_size`, the source's `target`, `taken` (tokens, repeats counted) and `pieces`: the `start` and `end`
@@ -121,10 +121,10 @@ def _source_quotas(
     limit = F.col("source_size") * max_repeats
     rate = _size_per_weight(sources.withColumn("limit", limit), share)
     sources = sources.withColumn("target", F.least(F.zeroifnull(F.col("weight") * rate), limit).cast("double"))
-    total, count = sources.where("target > 0").agg(F.zeroifnull(F.sum("target")), F.count("*")).first()
+    extent = sources.where("target > 0").agg(F.zeroifnull(F.sum("target")), F.zeroifnull(F.min("target"))).first()
     # The order of a floating-point sum may change its last digits, which must not change the number of blocks.
-    total = round(total + 0.25)
-    block_size = block_size or min(max(total // (max(count, 1) * _MIN_BLOCKS_PER_SOURCE), 1), _MAX_BLOCK_SIZE)
+    total, smallest = (round(size + 0.25) for size in extent)
+    block_size = block_size or min(max(smallest // _MIN_BLOCKS_PER_SOURCE, 1), _MAX_BLOCK_SIZE)
     parties = sources.where("target > 0").selectExpr(
         "0 AS house", "number AS party", "target AS votes", f"{round(total / block_size)}L AS seats"
     )

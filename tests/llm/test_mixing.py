@@ -50,6 +50,13 @@ def test_sources_reach_their_targets_however_the_rows_are_partitioned(scattered,
     assert_rows(mix_sources(table(rows[::-1], SIZES), table(weights, WEIGHTS), **settings).collect(), mixed)
 
 
+@pytest.mark.parametrize("size", [10**5, 10**12])
+def test_a_tiny_source_reaches_its_target_beside_a_huge_one(table, size):
+    rows = [(key, "huge", size) for key in range(40)] + [(40, "tiny", 150)]
+    mixed = mix_sources(table(rows, SIZES), table([("huge", 1), ("tiny", 1)], WEIGHTS))
+    assert_rows(mixed.groupBy("source").sum("taken"), [("huge", 40 * size - 300), ("tiny", 450)])
+
+
 def test_weights_cycle_in_code_point_order(table):
     docs = table([(source,) for source in [None, "é", "b", "B", "b", "😀", "￿"]], "source string")
     assert_rows(cyclic_weights(docs, (5, 2, 1)), zip(["B", "b", "é", "￿", "😀", None], [5, 2, 1] * 2))
