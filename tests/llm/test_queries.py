@@ -71,7 +71,7 @@ def test_document_secrets(spark, larger):
     result = queries.document_secrets(spark, larger.path).collect()
     for row in result:
         found = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, least) in enumerate(rules)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least

@@ -60,9 +60,9 @@ def test_public_formats_are_found_among_look_alikes(spark, table):
 
 def test_rules_and_odd_rows(table):
     cases = [
-        (1, "😀 ToKeN\" : '" + "ab" * 16, [(12, 44, "assign"), (12, 44, "hex")]),
+        (1, "😀 ToKeN\" : '" + "ab" * 16, [(2, 44, "assign"), (12, 44, "hex")]),
         (2, "token=secret: abcdefghij", []),
-        (3, "ſecret=abcdefgh passwd=1234567 apikey=12345678", [(38, 46, "assign")]),
+        (3, "ſecret=abcdefgh passwd=1234567 apikey=12345678", [(31, 46, "assign")]),
         (4, "AKIA" + "X" * 11 + " xAKIA" + "X" * 12, [(17, 33, "access")]),
         (5, "f" * 31 + " " * 900_000 + "0" * 50_000, [(900_031, 950_031, "hex")]),
         (6, "", []),
@@ -74,5 +74,12 @@ def test_rules_and_odd_rows(table):
     assert_rows(by_rules, [(key, spans) for key, _, spans in cases])
 
 
+def test_an_assignment_spans_keyword_and_value(table):
+    text = f"é db_password = '{'ab' * 16}' ok"
+    secrets = scan_secrets(table([(1, text)], DOCS)).first().secrets
+    assert [text[each.start : each.end] for each in secrets] == ["password = '" + "ab" * 16, "ab" * 16]
+    assert [text[each.value_start : each.end] for each in secrets] == ["ab" * 16] * 2
+
+
 def test_no_documents(table):
     assert scan_secrets(table([], DOCS)).collect() == []
