@@ -28,6 +28,7 @@ def skew_join(
     right_id: Sequence[str] = (),
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join on equally named keys, splitting the rows of hot keys over many tasks.
 
@@ -40,12 +41,14 @@ def skew_join(
     Adaptive execution splits skewed partitions only when a join reads two bare shuffles, which is
     not so for a side that was just aggregated. `keys_like` is a table with the same keys as `left`
     that is cheaper to sample.
+
+    Spark judges a side by its compressed files. Without `may_broadcast`, neither is broadcast however small it looks.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a {how} join")
     if not nulls_match:
         right = right.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in on))
-    if is_small(right):
+    if may_broadcast and is_small(right):
         return equi_join(left, right, on, how, nulls_match)
 
     hot_left = _hot_keys(left if keys_like is None else keys_like, on)
@@ -59,7 +62,7 @@ def skew_join(
         right = _salted(right, hot_right, on, right_id, "_right_salt").withColumn("_matched", F.lit(True))
         left = _copied(left, hot_right, on, "_right_salt")
         salts.append("_right_salt")
-    joined = equi_join(left, right, [*on, *salts], how, nulls_match)
+    joined = equi_join(left, right if may_broadcast else right.hint("merge"), [*on, *salts], how, nulls_match)
     if hot_right is not None:
         # A copied row has partners under some salt, so a copy that found none is no unmatched row.
         joined = joined.where("_salts IS NULL OR _matched").drop("_salts", "_matched")

@@ -13,9 +13,9 @@ from kerbline.functions.times import hour_timestamp, is_real_date
 from kerbline.operators.dimensions import absent_members, build_dimensions, key_index, relevant_members
 from kerbline.operators.joins import skew_join
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.staging import concurrently, materialize
+from kerbline.operators.staging import concurrently, is_tiny, materialize
 from kerbline.plans.warehouse.integrity import find_violations
-from kerbline.plans.warehouse.model import ATTRIBUTES, DIMENSIONS, Dimension, Star
+from kerbline.plans.warehouse.model import ATTRIBUTES, DIMENSIONS, ROAD, Dimension, Star
 from kerbline.plans.warehouse.store import Warehouse
 from kerbline.sources import files
 from kerbline.sources.tables import write_table
@@ -67,7 +67,11 @@ def with_keys(rows: DataFrame, indexes: Mapping[Dimension, DataFrame], row_id: S
     """
     keyed = rows
     for dimension, index in indexes.items():
-        keyed = skew_join(keyed, index, dimension.names, left_id=row_id, nulls_match=True, keys_like=rows)
+        # Hashed by its six nullable attributes, a road takes many times the bytes that it has in a file.
+        fits = dimension != ROAD or is_tiny(index)
+        keyed = skew_join(
+            keyed, index, dimension.names, left_id=row_id, nulls_match=True, keys_like=rows, may_broadcast=fits
+        )
     return keyed
 
 

@@ -7,7 +7,7 @@ from kerbline.functions.text import clean_labels
 from kerbline.functions.times import hour_timestamp
 from kerbline.operators.columns import without_nan
 from kerbline.operators.dimensions import key_index
-from kerbline.operators.staging import materialize_if_large, spread
+from kerbline.operators.staging import is_tiny, materialize, spread
 from kerbline.plans.warehouse.dimensions import accident_times
 from kerbline.plans.warehouse.load import road_attributes, with_keys
 from kerbline.plans.warehouse.model import ROAD, TIME, read_stored, split_labels
@@ -37,8 +37,10 @@ def lookup_road_key(spark: SparkSession, data_dir: str) -> DataFrame:
     index = key_index(without_nan(read_stored(spark, data_dir, "stored_roads")), ROAD.names, ROAD.key)
     fields = ("road_name", "highway", "surface", "maxspeed_kmh", "lit_bin", "oneway_bin")
     rows = decode_messages(message_archive(spark, data_dir).read(), fields).withColumns(road_attributes())
-    # Many rows are stored first, since the join would otherwise decode them again to look for hot keys.
-    roads = materialize_if_large(rows.select("message_id", *ROAD.names))
+    roads = rows.select("message_id", *ROAD.names)
+    if not is_tiny(roads):
+        # Spark underrates decoded rows, and the join would decode them again to look for hot keys.
+        roads = materialize(roads)
     return with_keys(roads, {ROAD: index}, ["message_id"]).select("message_id", ROAD.key, "matches")
 
 
