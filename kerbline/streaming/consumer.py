@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.fields import MERGED_FIELDS
@@ -35,13 +35,16 @@ class MessageLog(StreamJob):
         self.append(batch, batch_id)
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return its logged messages."""
-        batch.persist()
-        try:
-            self.rejects.write(batch.where("reason IS NOT NULL"), batch_id)
-            return self._log.write(batch.where("reason IS NULL"), batch_id)
-        finally:
-            batch.unpersist()
+        """Store a batch and return its logged messages.
+
+        A cache would hold each task's messages as plain text, at many times their stored size. They go straight to
+        the log instead, and the batch is read a second time only if it has rejects.
+        """
+        seen = Observation()
+        counted = batch.observe(seen, F.count("reason").alias("rejects"))
+        logged = self._log.write(counted.where("reason IS NULL"), batch_id)
+        self.rejects.write(batch.where("reason IS NOT NULL") if seen.get["rejects"] else batch.limit(0), batch_id)
+        return logged
 
     def read(self) -> DataFrame:
         return self._log.read()

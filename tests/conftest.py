@@ -3,10 +3,11 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbline.session import get_session
 from kerbline.sources.tables import literal_table
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +44,16 @@ def huge(spark) -> SparkSession:
 def table(spark) -> Callable[..., DataFrame]:
     """Makes a DataFrame of rows and a schema."""
     return partial(literal_table, spark)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans and input files of all tables that are written during a test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append("\n".join([physical_plan(writer._df), *writer._df.inputFiles()]))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -2,11 +2,14 @@
 
 import json
 
+import pytest
+
 from kerbline.operators.staging import estimated_bytes
 from kerbline.plans.warehouse.lookups import lookup_road_key
 from kerbline.plans.warehouse.model import STORED_TABLES
 from kerbline.sources.tables import literal_table, schema_of, write_table
 from kerbline.sources.topics import FolderTopic
+from kerbline.streaming.consumer import MessageLog
 from tests.support import assert_rows, physical_plan
 
 
@@ -24,3 +27,13 @@ def test_roads_that_are_small_only_on_disk_are_not_broadcast(spark, tmp_path):
 
     assert "Broadcast" not in physical_plan(found)
     assert_rows(found, [(1, 6, 2)])
+
+
+@pytest.mark.parametrize("broken", [[], [b"{", b"[]"]])
+def test_messages_are_logged_without_a_cache(spark, table, tmp_path, stored_plans, broken):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    topic.publish(table(zip([b"{}", *broken]), "payload binary"), "all")
+    log = MessageLog(topic.subscribe(), str(tmp_path / "job")).catch_up()
+    assert not any("InMemory" in plan for plan in stored_plans)
+    assert_rows(log.read().select("message"), [("{}",)])
+    assert_rows(log.rejects.read().select("payload"), zip(broken))

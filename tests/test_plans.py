@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from kerbline.catalog import jobs
 from kerbline.functions import geo
@@ -17,19 +16,6 @@ def data_dir() -> str:
     return DataFolder.generated("sf0.001").path
 
 
-@pytest.fixture
-def stored_plans(monkeypatch) -> list[str]:
-    """The plans and input files of all tables that are written during a test, intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans.append("\n".join([physical_plan(writer._df), *writer._df.inputFiles()]))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return plans
-
-
 @of_jobs(
     "weather_severity_summary",
     "calendar_audit",
