@@ -21,7 +21,7 @@ from kerbline.plans.etl.merge import (
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M, kept_roads
 from kerbline.plans.etl.validation import require_valid
 from kerbline.plans.profiling.roads import describe_points, export_most_complete, read_road_list
-from kerbline.plans.warehouse.load import append_rows, load_warehouse, number_accepted, with_faults
+from kerbline.plans.warehouse.load import append_merged, load_warehouse, with_faults
 from kerbline.plans.warehouse.model import FACT_COLUMNS, ROAD, SHOWN_ATTRIBUTES, stored_star
 from kerbline.plans.warehouse.store import Warehouse, working_copy
 from kerbline.sources import files
@@ -89,7 +89,7 @@ def warehouse_append(
         merged = materialize(draw_from_roads(cleaned, kept_roads(spark, output, data_dir, radius_m), seed))
         checked = with_faults(merged)
         write_table(checked.where("reason IS NOT NULL"), files.join(output, "load_rejects", f"load={load}"))
-        append_rows(warehouse, number_accepted(checked, MERGED_ORDER, warehouse.first_id_of(load)), load)
+        append_merged(warehouse, checked, load)
         publish_rows(merged, topic or FolderTopic(spark, files.join(output, "topic")), plan["publication"])
         warehouse.finish(load, {"seq": plan["seq"]})
     appended = warehouse.read().describe(warehouse.facts().where(F.col("load") == load), SHOWN_ATTRIBUTES)

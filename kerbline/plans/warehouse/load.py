@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbline.fields import DATE_PARTS, LABELS
+from kerbline.fields import DATE_PARTS, LABELS, MERGED_ORDER
 from kerbline.functions.numbers import flag_to_boolean, nan_to_null
 from kerbline.functions.times import hour_timestamp, is_real_date
 from kerbline.operators.dimensions import absent_members, build_dimensions, key_index, relevant_members
@@ -122,10 +122,28 @@ def append_rows(warehouse: Warehouse, rows: DataFrame, load: str) -> None:
     warehouse.add_facts(fact_table(rows, dict(zip(DIMENSIONS, indexes)), ["id_fact"]), load)
 
 
-def extended_index(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """Add the rows' unseen members to a dimension, and return the id of each of its combinations."""
+def append_merged(warehouse: Warehouse, checked: DataFrame, load: str) -> None:
+    """What `append_rows` does, for the rows of a merge after `with_faults`. Their ids follow those of other loads.
+
+    The rows get their keys before their numbers, so no text is sorted.
+    """
+    rows = accepted_rows(checked, MERGED_ORDER)
+    # An accident comes with every point of its road name, so a member's lowest `seq` and `point_id` meet.
+    members = build_dimensions(rows, {each.key: each.names for each in DIMENSIONS}, MERGED_ORDER)
+
+    def extend(dimension: Dimension) -> DataFrame:
+        ranked = members[dimension.key].withColumnRenamed(dimension.key, "appearance")
+        return extended_index(warehouse, dimension, ranked, "appearance")
+
+    indexes = concurrently(rows.sparkSession, *(partial(extend, each) for each in DIMENSIONS))
+    facts = materialize(fact_table(rows, dict(zip(DIMENSIONS, indexes)), MERGED_ORDER))
+    warehouse.add_facts(number_rows(facts, MERGED_ORDER, "id_fact", warehouse.first_id_of(load)), load)
+
+
+def extended_index(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, position: str = "id_fact") -> DataFrame:
+    """Add the rows' unseen members to a dimension by `position`, and return the id of each of its combinations."""
     members = warehouse.members(dimension)
-    additions = absent_members(members, rows, dimension.names, "id_fact", dimension.key)
+    additions = absent_members(members, rows, dimension.names, position, dimension.key)
     if not additions.isEmpty():
         warehouse.add_members(dimension, additions)
     current = relevant_members(members, rows, dimension.names).unionByName(additions)

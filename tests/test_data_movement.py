@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from kerbline.fields import LABELS
 from kerbline.operators.staging import estimated_bytes
+from kerbline.plans.warehouse.build import warehouse_append
 from kerbline.plans.warehouse.lookups import lookup_road_key
 from kerbline.plans.warehouse.model import STORED_TABLES
 from kerbline.sources.tables import literal_table, schema_of, write_table
@@ -12,6 +14,11 @@ from kerbline.sources.topics import FolderTopic
 from kerbline.streaming.consumer import MessageLog
 from tests.support import assert_rows, physical_plan
 
+WAYS = "way_id bigint, geometry array<struct<lat: double, lon: double>>, tags map<string, string>"
+POINTS = "point_id bigint, road_name string, latitude double, longitude double"
+TWO_POINTS = [(1, "Sol", 1.0, 1.0), (2, "Sol", 2.0, 2.0)]
+TWO_WAYS = [(1, [(1.0, 1.0)], {"highway": "primary"}), (2, [(2.0, 2.0)], {"highway": "path"})]
+
 
 def test_roads_that_are_small_only_on_disk_are_not_broadcast(spark, tmp_path):
     session = spark.newSession()
@@ -37,3 +44,20 @@ def test_messages_are_logged_without_a_cache(spark, table, tmp_path, stored_plan
     assert not any("InMemory" in plan for plan in stored_plans)
     assert_rows(log.read().select("message"), [("{}",)])
     assert_rows(log.rejects.read().select("payload"), zip(broken))
+
+
+def test_an_append_sorts_only_keys(spark, table, tmp_path, stored_plans):
+    reported = {"seq": "bigint", "crash_date": "string", "crash_hour": "int", "crash_day_of_week": "int"}
+    reported |= {"num_units": "int"} | dict.fromkeys(LABELS, "string")
+    accidents = [(seq, "2023-07-09 13:05:00", 13, 1, seq, *["x"] * 5) for seq in (8, 7)]
+    inputs = {name: table([], schema_of(columns)) for name, columns in STORED_TABLES.items()}
+    inputs["accidents"] = table(accidents, schema_of(reported))
+    inputs |= {"road_points": table(TWO_POINTS, POINTS), "ways": table(TWO_WAYS, WAYS)}
+    for name, rows in inputs.items():
+        write_table(rows, str(tmp_path / f"{name}.parquet"))
+
+    facts = warehouse_append(spark, str(tmp_path)).select("id_fact", "num_units", "highway_type")
+
+    assert_rows(facts, [(1, 7, "primary"), (2, 7, "path"), (3, 8, "primary"), (4, 8, "path")])
+    (fact_sort,) = (plan for plan in stored_plans if "rangepartitioning(seq" in plan)
+    assert "road_id" in fact_sort and "road_name" not in fact_sort
