@@ -25,11 +25,15 @@ def update_roads(
     """
     warehouse.recover()
     facts = warehouse.facts()
-    first_facts = facts.groupBy("point_id").agg(F.min("id_fact").alias("id_fact"))
+    in_use = facts.groupBy("point_id").agg(
+        F.min("id_fact").alias("id_fact"), F.min("road_id").alias("lowest_id"), F.max("road_id").alias("highest_id")
+    )
     roads = clean_roads(tag_roads(points, ways, radius_m)).withColumns(road_attributes())
-    needed = materialize(roads.join(first_facts, "point_id").select("point_id", "id_fact", *ROAD.names))
+    needed = materialize(roads.join(in_use, "point_id").select(*in_use.columns, *ROAD.names))
     keyed = with_keys(needed, {ROAD: extended_index(warehouse, ROAD, needed)}, ["point_id"])
-    new_ids = materialize(keyed.selectExpr("point_id", "road_id AS new_road_id"))
+    # Only the points with a fact to correct are joined to the facts, which need no shuffle while those are few.
+    outdated = keyed.where("road_id != lowest_id OR road_id != highest_id")
+    new_ids = materialize(outdated.selectExpr("point_id", "road_id AS new_road_id"))
 
     def compared(rows: DataFrame) -> DataFrame:
         return skew_join(rows, new_ids, ["point_id"], "left", left_id=["id_fact"])

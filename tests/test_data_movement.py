@@ -1,14 +1,18 @@
 """What the jobs broadcast, cache, shuffle and store. All rows are made up for the tests."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from kerbline.fields import LABELS
+from kerbline.operators.joins import skew_join
 from kerbline.operators.staging import estimated_bytes
+from kerbline.plans.warehouse import map_update
 from kerbline.plans.warehouse.build import warehouse_append
 from kerbline.plans.warehouse.lookups import lookup_road_key
-from kerbline.plans.warehouse.model import STORED_TABLES
+from kerbline.plans.warehouse.model import FACT_COLUMNS, ROAD, STORED_TABLES, Star, empty_star
+from kerbline.plans.warehouse.store import Warehouse
 from kerbline.sources.tables import literal_table, schema_of, write_table
 from kerbline.sources.topics import FolderTopic
 from kerbline.streaming.consumer import MessageLog
@@ -61,3 +65,23 @@ def test_an_append_sorts_only_keys(spark, table, tmp_path, stored_plans):
     assert_rows(facts, [(1, 7, "primary"), (2, 7, "path"), (3, 8, "primary"), (4, 8, "path")])
     (fact_sort,) = (plan for plan in stored_plans if "rangepartitioning(seq" in plan)
     assert "road_id" in fact_sort and "road_name" not in fact_sort
+
+
+def test_a_map_update_joins_the_facts_to_outdated_points_only(spark, table, tmp_path, monkeypatch):
+    roads = [(number, "Sol", kind, None, None, False, None) for number, kind in ((1, "primary"), (2, "path"))]
+    dimensions = {**empty_star(spark).dimensions, ROAD: table(roads, schema_of(STORED_TABLES["stored_roads"]))}
+    facts = [
+        (number, datetime(2023, 7, 9), *[1] * 6, road_id, 1, point_id)
+        for number, (road_id, point_id) in enumerate([(1, 1), (2, 2), (1, 2)])
+    ]
+    warehouse, joined = Warehouse(spark, str(tmp_path)), set()
+    warehouse.replace(Star(dimensions, table(facts, schema_of(FACT_COLUMNS | {"point_id": "bigint"}))))
+
+    def note_and_join(left, right, *arguments, **options):
+        joined.update(row.point_id for row in right.collect())
+        return skew_join(left, right, *arguments, **options)
+
+    monkeypatch.setattr(map_update, "skew_join", note_and_join)
+    assert_rows(map_update.update_roads(warehouse, table(TWO_POINTS, POINTS), table(TWO_WAYS, WAYS)), [(2, 1)])
+    assert_rows(warehouse.facts().select("id_fact", "road_id"), [(0, 1), (1, 2), (2, 2)])
+    assert joined == {2}
