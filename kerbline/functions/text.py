@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbline.fields import SEVERE_INJURIES
-from kerbline.functions import ColumnOrName
+from kerbline.functions import ColumnOrName, as_column
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -22,6 +22,7 @@ MISSING_LABEL = "NAN"
 
 _LONGEST_ABBREVIATION = 4
 _SHORTEST_MISSPELLING = 10
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def clean_label(text: ColumnOrName) -> Column:
@@ -85,8 +86,11 @@ def are_similar_names(one: ColumnOrName, other: ColumnOrName) -> Column:
         letters_in_turn = F.concat(F.lit("^"), F.regexp_replace(short, "(.)", "$1.*"))
         return (short == full) | F.when(F.length(short) <= _LONGEST_ABBREVIATION, F.regexp_like(full, letters_in_turn))
 
-    words = [F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0) for name in (one, other)]
+    words = [F.regexp_extract_all(name, F.lit(_WORD), 0) for name in (one, other)]
     numbers = [F.regexp_extract_all(name, F.lit(r"\p{N}+"), 0) for name in (one, other)]
     abbreviated = F.forall(F.zip_with(*words, fits), lambda fit: fit.eqNullSafe(True)) & F.arrays_overlap(*words)
     misspelled = (F.length(one) >= _SHORTEST_MISSPELLING) & (F.levenshtein(one, other, 1) >= 0)
-    return (numbers[0] == numbers[1]) & (abbreviated | misspelled)
+    # Equal and missing names are settled without splitting them into words, which is the costly part.
+    is_equal = as_column(one) == as_column(other)
+    fits_itself = (F.length(one) >= _SHORTEST_MISSPELLING) | F.regexp_like(one, F.lit(_WORD))
+    return F.when(is_equal, fits_itself).when(~is_equal, (numbers[0] == numbers[1]) & (misspelled | abbreviated))

@@ -170,16 +170,20 @@ def _map_roads(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _match_by_name(named: DataFrame, ways: DataFrame, sites: DataFrame) -> DataFrame:
     """Add `matched_by`, `road` and `anchor`. Each different set of clues is decided once, and then joined back."""
     clues = [*_SITE, "highway", "similar_road"]
-
-    def with_evidence(cases: DataFrame, name: str, keys: Sequence[str], evidence: DataFrame) -> DataFrame:
-        return skew_join(cases, _sole_road(evidence, keys, name), keys, "left", left_id=clues, keys_like=named)
-
-    cases = materialize(with_evidence(named.select(*clues).distinct(), "site", _SITE, sites))
-    places = _unmapped_places(cases.where("cell IS NOT NULL AND site IS NULL AND similar_road IS NULL"))
-    cases = with_evidence(cases, "place", _SITE, places)
-    cases = with_evidence(cases, "any_place", ["name_key"], places)
-    cases = with_evidence(cases, "any_way", ["name_key"], ways)
-    cases = with_evidence(cases, "of_class", ["name_key", "highway"], ways)
+    cases, by_site = named.select(*clues).distinct(), _sole_road(sites, _SITE, "site")
+    cases = materialize(skew_join(cases, by_site, _SITE, "left", left_id=clues, keys_like=named))
+    is_settled = F.expr("coalesce(site.road, similar_road) IS NOT NULL")
+    unsettled = cases.where(~is_settled)
+
+    def with_evidence(rest: DataFrame, name: str, keys: Sequence[str], evidence: DataFrame) -> DataFrame:
+        return skew_join(rest, _sole_road(evidence, keys, name), keys, "left", left_id=clues, keys_like=unsettled)
+
+    places = _unmapped_places(unsettled.where("cell IS NOT NULL AND site IS NULL"))
+    rest = with_evidence(unsettled, "place", _SITE, places)
+    rest = with_evidence(rest, "any_place", ["name_key"], places)
+    rest = with_evidence(rest, "any_way", ["name_key"], ways)
+    rest = with_evidence(rest, "of_class", ["name_key", "highway"], ways)
+    cases = rest.unionByName(cases.where(is_settled), allowMissingColumns=True)
     rules = {
         "name_and_place": "site.road",
         "similar_name": "similar_road",

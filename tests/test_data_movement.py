@@ -4,8 +4,10 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.fields import LABELS
+from kerbline.functions.text import are_similar_names
 from kerbline.operators.joins import skew_join
 from kerbline.operators.staging import estimated_bytes
 from kerbline.plans.warehouse import map_update
@@ -85,3 +87,10 @@ def test_a_map_update_joins_the_facts_to_outdated_points_only(spark, table, tmp_
     assert_rows(map_update.update_roads(warehouse, table(TWO_POINTS, POINTS), table(TWO_WAYS, WAYS)), [(2, 1)])
     assert_rows(warehouse.facts().select("id_fact", "road_id"), [(0, 1), (1, 2), (2, 2)])
     assert joined == {2}
+
+
+def test_equal_and_missing_names_are_not_split_into_words(table, monkeypatch):
+    monkeypatch.setattr(F, "regexp_extract_all", lambda *_: F.raise_error("split").cast("array<string>"))
+    cases = [("sol", "sol", True), ("--", "--", False), ("-" * 10, "-" * 10, True), ("sol", None, None)]
+    names = table(cases, "one string, other string, expected boolean")
+    assert_rows(names.select("one", "other", are_similar_names("one", "other")), cases)
