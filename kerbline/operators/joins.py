@@ -28,6 +28,7 @@ def skew_join(
     right_id: Sequence[str] = (),
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    right_keys_like: DataFrame | None = None,
     may_broadcast: bool = True,
 ) -> DataFrame:
     """Join on equally named keys, splitting the rows of hot keys over many tasks.
@@ -40,7 +41,7 @@ def skew_join(
 
     Adaptive execution splits skewed partitions only when a join reads two bare shuffles, which is
     not so for a side that was just aggregated. `keys_like` is a table with the same keys as `left`
-    that is cheaper to sample.
+    that is cheaper to sample, and `right_keys_like` is one for `right`.
 
     Spark judges a side by its compressed files. Without `may_broadcast`, neither is broadcast however small it looks.
     """
@@ -52,7 +53,7 @@ def skew_join(
         return equi_join(left, right, on, how, nulls_match)
 
     hot_left = _hot_keys(left if keys_like is None else keys_like, on)
-    hot_right = _hot_keys(right, on) if right_id else None
+    hot_right = _hot_keys(right if right_keys_like is None else right_keys_like, on) if right_id else None
     salts = []
     if hot_left is not None:
         left = _salted(left, hot_left, on, left_id, "_left_salt")

@@ -22,9 +22,11 @@ from kerbline.operators.staging import materialize, materialize_if_large
 _PLACE_MASK = (1 << 33) - 1
 
 
-def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
-    """Add consecutive numbers from `start` in the given order, which must leave no ties."""
-    ranges = _sorted_ranges(frame, order)
+def number_rows(
+    frame: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1, codec: str | None = None
+) -> DataFrame:
+    """Add consecutive numbers from `start` in the given order, which must leave no ties. `codec` packs the ranges."""
+    ranges = _sorted_ranges(frame, order, codec)
     before = _of_own_range(_before_ranges(ranges, F.count("*")))
     return ranges.withColumn(name, before + F.col("_place") + start).drop("_range", "_place")
 
@@ -83,13 +85,12 @@ def top_per_group(
     return frame.withColumn(name, rank).where(F.col(name) <= count)
 
 
-def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName], codec: str | None = None) -> DataFrame:
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        in_order.selectExpr(
-            "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_PLACE_MASK} AS _place"
-        )
+    placed = in_order.selectExpr(
+        "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_PLACE_MASK} AS _place"
     )
+    return materialize(placed, codec)
 
 
 def _before_ranges(ranges: DataFrame, measure: Column) -> list[int]:

@@ -5,6 +5,7 @@ meets its candidates in an equi-join on its own cell. Points at the same spot ar
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,7 +83,8 @@ class WayIndex:
     """
 
     def __init__(self, ways: DataFrame, radius_m: float, every_way: bool = False):
-        self._cells = cover_cells(way_segments(ways), radius_m)
+        self._segments = way_segments(ways)
+        self._cells = cover_cells(self._segments, radius_m)
         self._every_way = every_way
         self._is_stored = False
         self._radius_m = radius_m
@@ -127,29 +129,38 @@ class WayIndex:
         if not is_tiny(spots):
             spots = materialize(spots)
         placed = spots.withColumns({"cell": search_cell(self._radius_m), "_scale": geo.longitude_scale()})
-        segments = self._segments_near(placed)
-        if is_small(placed):
-            candidates = F.broadcast(placed).join(segments, "cell")
-        else:
-            segments = segments if self._is_stored else materialize(segments)
-            candidates = skew_join(placed, segments, ["cell"], left_id=SPOT, right_id=["way_id", *_ENDS])
+        candidates = self._candidates(placed)
         distance = geo.distance_to_segment_m(SPOT, _ENDS[:2], _ENDS[2:], "_scale")
         measured = candidates.select(*spots.columns, "cell", "way_id", distance.alias("distance_m"))
         return measured.where(F.col("distance_m") <= self._radius_m)
 
-    def _segments_near(self, spots: DataFrame) -> DataFrame:
-        """At least the segments in the spots' cells. If those cells are few, the rest of the map is never shuffled."""
+    def _candidates(self, spots: DataFrame) -> DataFrame:
+        """Each spot with the segments of its cell."""
+        if is_small(spots):
+            return F.broadcast(spots).join(self._segments_in(spots.select("cell")), "cell")
+        join = partial(skew_join, spots, on=["cell"], left_id=SPOT, right_id=["way_id", *_ENDS])
+        if self._is_stored:
+            return join(self._cells)
+        occupied = materialize(spots.select("cell").distinct())
+        if is_tiny(occupied):
+            return join(materialize(self._segments_in(occupied)))
+        # Copies are dropped before the segments are repeated for their cells, so the repeats are shuffled only once.
+        segments = cover_cells(self._without_copies(self._segments), self._radius_m)
+        if is_small(occupied):
+            segments = segments.join(F.broadcast(occupied), "cell", "semi")
+        # Spark does not count the repeats, so it must see their true size before it may broadcast them.
+        return join(materialize(segments)) if is_small(segments) else join(segments, right_keys_like=self._cells)
+
+    def _segments_in(self, cells: DataFrame) -> DataFrame:
+        """At least the segments in a few cells. The rest of the map is never shuffled."""
         if self._is_stored:
             return self._cells
-        occupied = spots.select("cell") if is_small(spots) else materialize(spots.select("cell").distinct())
-        if not is_small(occupied):
-            return self.store()._cells
-        return self._without_copies(self._cells.join(F.broadcast(occupied), "cell", "semi"))
+        return self._without_copies(self._cells.join(F.broadcast(cells), "cell", "semi"))
 
     def _without_copies(self, segments: DataFrame) -> DataFrame:
         if self._every_way:
             return segments
-        return segments.groupBy("cell", *_ENDS).agg(F.min("way_id").alias("way_id"))
+        return segments.groupBy(*segments.drop("way_id").columns).agg(F.min("way_id").alias("way_id"))
 
 
 def attach(

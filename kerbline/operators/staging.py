@@ -20,13 +20,13 @@ _MIN_SHARE_BYTES = 64 << 10
 _MAX_SHARE_BYTES = 4 << 20
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute a frame once, into a Parquet table in the shared checkpoint folder.
 
     Unlike a cache, the table outlives any executor, cuts the lineage, lets each reader prune
     columns, and tells Spark its true size when a join is planned.
     """
-    return write_table(frame, files.scratch_folder(frame.sparkSession))
+    return write_table(frame, files.scratch_folder(frame.sparkSession), codec)
 
 
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

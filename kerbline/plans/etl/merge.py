@@ -18,7 +18,7 @@ from kerbline.plans.etl.accidents import DEFAULT_SEED, clean_accidents, road_dra
 from kerbline.plans.etl.inputs import read_inputs
 from kerbline.plans.etl.roads import DEFAULT_RADIUS_M, clean_roads, kept_roads, tag_roads
 from kerbline.sources import files
-from kerbline.sources.tables import write_table
+from kerbline.sources.tables import DENSE_CODEC, write_table
 from kerbline.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def draw_from_roads(accidents: DataFrame, roads: DataFrame, seed: int = DEFAULT_
 def store_merged(merged: DataFrame, accidents: DataFrame, folder: str) -> DataFrame:
     """Write `merged`, and to `merge_report.json` the rows before and after and the columns added."""
     spark = merged.sparkSession
-    stored = write_table(merged, files.join(folder, "merged"))
+    stored = write_table(merged, files.join(folder, "merged"), DENSE_CODEC)
     before, after = concurrently(spark, accidents.count, stored.count)
     added = sorted(set(merged.columns).difference(accidents.columns, ["road_name"]))
     log.info("the merge made %d rows of %d and added %s", after, before, ", ".join(added))

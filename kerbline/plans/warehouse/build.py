@@ -26,7 +26,7 @@ from kerbline.plans.warehouse.model import FACT_COLUMNS, ROAD, SHOWN_ATTRIBUTES,
 from kerbline.plans.warehouse.store import Warehouse, working_copy
 from kerbline.sources import files
 from kerbline.sources.messages import decode_messages, message_archive
-from kerbline.sources.tables import literal_table, write_table
+from kerbline.sources.tables import DENSE_CODEC, literal_table, write_table
 from kerbline.sources.topics import FolderTopic, Topic
 
 
@@ -86,7 +86,7 @@ def warehouse_append(
     if (last_seq := reports.agg(F.max("seq")).first()[0]) is not None:
         plan = warehouse.begin(load, {"seq": last_seq, "publication": uuid.uuid4().hex})
         cleaned = clean_accidents(reports.where(F.col("seq") <= plan["seq"]))
-        merged = materialize(draw_from_roads(cleaned, kept_roads(spark, output, data_dir, radius_m), seed))
+        merged = materialize(draw_from_roads(cleaned, kept_roads(spark, output, data_dir, radius_m), seed), DENSE_CODEC)
         checked = with_faults(merged)
         write_table(checked.where("reason IS NOT NULL"), files.join(output, "load_rejects", f"load={load}"))
         append_merged(warehouse, checked, load)

@@ -18,7 +18,7 @@ from kerbline.plans.warehouse.integrity import find_violations
 from kerbline.plans.warehouse.model import ATTRIBUTES, DIMENSIONS, ROAD, Dimension, Star
 from kerbline.plans.warehouse.store import Warehouse
 from kerbline.sources import files
-from kerbline.sources.tables import write_table
+from kerbline.sources.tables import DENSE_CODEC, write_table
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +81,14 @@ def fact_table(rows: DataFrame, indexes: Mapping[Dimension, DataFrame], row_id:
     return timed.drop(*ATTRIBUTES)
 
 
+def numbered_facts(
+    rows: DataFrame, indexes: Mapping[Dimension, DataFrame], order: Sequence[str], first_id: int = 1
+) -> DataFrame:
+    """The `fact_table` of accepted rows, with an `id_fact` in the given order."""
+    facts = materialize(fact_table(rows, indexes, order), DENSE_CODEC)
+    return number_rows(facts, order, "id_fact", first_id, DENSE_CODEC)
+
+
 def load_warehouse(merged: DataFrame, order: Sequence[str], folder: str, drop_unknown_oneway: bool = False) -> Star:
     """Replace the folder's `warehouse` by one of the merged rows, and return it as stored.
 
@@ -101,8 +109,7 @@ def load_warehouse(merged: DataFrame, order: Sequence[str], folder: str, drop_un
             lambda: write_table(rejects, files.join(folder, "rejects")),
         )
         warehouse.restart({each: members[each.key] for each in DIMENSIONS})
-        facts = materialize(fact_table(rows, warehouse.read().dimensions, order))
-        warehouse.fill(number_rows(facts, order, "id_fact"), reached.get)
+        warehouse.fill(numbered_facts(rows, warehouse.read().dimensions, order), reached.get)
     star = warehouse.read()
     findings = [row.asDict() for row in find_violations(star).where("violations > 0").collect()]
     files.write_json(spark, files.join(folder, "integrity_report.json"), {"findings": findings})
@@ -136,8 +143,8 @@ def append_merged(warehouse: Warehouse, checked: DataFrame, load: str) -> None:
         return extended_index(warehouse, dimension, ranked, "appearance")
 
     indexes = concurrently(rows.sparkSession, *(partial(extend, each) for each in DIMENSIONS))
-    facts = materialize(fact_table(rows, dict(zip(DIMENSIONS, indexes)), MERGED_ORDER))
-    warehouse.add_facts(number_rows(facts, MERGED_ORDER, "id_fact", warehouse.first_id_of(load)), load)
+    facts = numbered_facts(rows, dict(zip(DIMENSIONS, indexes)), MERGED_ORDER, warehouse.first_id_of(load))
+    warehouse.add_facts(facts, load)
 
 
 def extended_index(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, position: str = "id_fact") -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.fields import LABELS, MERGED_ORDER
+from kerbline.functions import quoted
 from kerbline.operators.joins import skew_join
+from kerbline.operators.staging import is_small
 from kerbline.sources import files
 from kerbline.sources.tables import literal_table, schema_of, table_path
 
@@ -108,10 +110,13 @@ class Star:
 
     def describe(self, rows: DataFrame, names: Iterable[str], row_id: Sequence[str] = ("id_fact",)) -> DataFrame:
         """Add the named attributes to rows that carry fact keys. A null or unknown key gives nulls."""
-        for dimension, wanted in dimensions_of(names).items():
-            members = self.dimensions[dimension].select(dimension.key, *wanted)
-            rows = skew_join(rows, members, [dimension.key], "left", left_id=row_id, keys_like=self.facts)
-        return rows
+        wanted = dimensions_of(names)
+        members = {each: self.dimensions[each].select(each.key, *wanted[each]) for each in wanted}
+        columns = [*rows.columns, *(name for each in wanted for name in wanted[each])]
+        # The joins that shuffle come first, and among them those that add no text, so that narrow rows travel.
+        for each in sorted(wanted, key=lambda each: (is_small(members[each]), each != TIME)):
+            rows = skew_join(rows, members[each], [each.key], "left", left_id=row_id, keys_like=self.facts)
+        return rows.select(*map(quoted, columns))
 
 
 def dimensions_of(names: Iterable[str]) -> dict[Dimension, list[str]]:

@@ -20,7 +20,7 @@ from kerbline.plans.warehouse.model import (
     stored_star,
 )
 from kerbline.sources import files
-from kerbline.sources.tables import literal_table, schema_of, write_table
+from kerbline.sources.tables import DENSE_CODEC, literal_table, schema_of, write_table
 
 # The highest value of each position column, such as `seq`, that a load has taken in.
 Position = dict[str, int | None]
@@ -78,7 +78,7 @@ class Warehouse:
 
         The rows are stored aside and noted first, so that `recover` can finish the swap after a stop.
         """
-        write_table(facts, self._table(_CORRECTION))
+        write_table(facts, self._table(_CORRECTION), DENSE_CODEC)
         files.write_json(self.spark, self._work_note(_CORRECTION), {"pending": True})
         self.recover()
 
@@ -88,7 +88,7 @@ class Warehouse:
             return
         corrected = self.spark.read.schema(_STORED_FACTS).parquet(self._table(_CORRECTION))
         writer = corrected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._table(FACT_TABLE), partitionBy=list(FACT_PARTITIONS))
+        writer.parquet(self._table(FACT_TABLE), partitionBy=list(FACT_PARTITIONS), compression=DENSE_CODEC)
         files.write_json(self.spark, self._work_note(_CORRECTION), {"pending": False})
         write_table(literal_table(self.spark, [], _STORED_FACTS), self._table(_CORRECTION))
 
@@ -168,4 +168,5 @@ def working_copy(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
 
 def _overwrite(rows: DataFrame, path: str, partition: str) -> None:
     """Replace all partitions at a path, even in a session that would keep those without new rows."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition, compression=DENSE_CODEC)

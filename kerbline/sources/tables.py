@@ -13,6 +13,9 @@ from kerbline.sources import files
 # Spark writes this file last, once every task's output is in place.
 COMPLETION_MARKER = "_SUCCESS"
 
+# For the largest tables, whose rising ids and repetitive text Snappy leaves bulky.
+DENSE_CODEC = "zstd"
+
 BATCH_BYTES_SETTING = "spark.kerbline.stream.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -39,9 +42,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a table, replacing an earlier one, and return it as stored."""
-    frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+def write_table(frame: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    """Write a table, replacing an earlier one, and return it as stored. The default `codec` is the session's."""
+    writer = frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from kerbline.fields import LABELS
 from kerbline.functions.text import are_similar_names
 from kerbline.operators.joins import skew_join
+from kerbline.operators.spatial import WayIndex
 from kerbline.operators.staging import estimated_bytes
 from kerbline.plans.warehouse import map_update
 from kerbline.plans.warehouse.build import warehouse_append
 from kerbline.plans.warehouse.lookups import lookup_road_key
-from kerbline.plans.warehouse.model import FACT_COLUMNS, ROAD, STORED_TABLES, Star, empty_star
+from kerbline.plans.warehouse.model import FACT_COLUMNS, LABEL_DIMENSIONS, ROAD, STORED_TABLES, Star, empty_star
 from kerbline.plans.warehouse.store import Warehouse
 from kerbline.sources.tables import literal_table, schema_of, write_table
 from kerbline.sources.topics import FolderTopic
@@ -94,3 +95,20 @@ def test_equal_and_missing_names_are_not_split_into_words(table, monkeypatch):
     cases = [("sol", "sol", True), ("--", "--", False), ("-" * 10, "-" * 10, True), ("sol", None, None)]
     names = table(cases, "one string, other string, expected boolean")
     assert_rows(names.select("one", "other", are_similar_names("one", "other")), cases)
+
+
+def test_a_large_map_is_shuffled_by_cell_only_once(huge, stored_plans):
+    ways = literal_table(huge, [*TWO_WAYS, (3, *TWO_WAYS[0][1:])], WAYS)
+    assert_rows(WayIndex(ways, 51).first(literal_table(huge, TWO_POINTS, POINTS)), [(1.0, 1.0, 1), (2.0, 2.0, 2)])
+    assert sum("lat1" in plan for plan in stored_plans) == 1
+
+
+def test_labels_are_added_after_the_facts_are_shuffled(spark, table):
+    weather, many = LABEL_DIMENSIONS[1], spark.range(2_000_000)
+    facts = many.selectExpr("id AS id_fact", "id AS road_id", "id % 2 AS weather_id")
+    labels = table([(1, "RAIN")], "weather_id bigint, weather_condition string")
+    star = Star({weather: labels, ROAD: many.selectExpr("id AS road_id", "string(id) AS road_name")}, facts)
+    described = star.describe(facts, ["road_name", "weather_condition"])
+    plan = physical_plan(described)
+    assert plan.index("BroadcastHashJoin [weather_id") < plan.index("hashpartitioning(road_id")
+    assert described.columns == [*facts.columns, "weather_condition", "road_name"]
