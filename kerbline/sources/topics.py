@@ -37,7 +37,7 @@ class FolderTopic:
             first, written = self._next_id(), Observation()
             numbered = (F.monotonically_increasing_id() + first).alias("message_id")
             messages = payloads.select(numbered, F.localtimestamp().alias("sent_at"), "payload")
-            tables.write_table(messages.observe(written, F.max("message_id").alias("last")), folder)
+            tables.write_table(messages.observe(written, F.max("message_id").alias("last")), folder, tables.DENSE_CODEC)
             note = {"parts": self._parts(), "next_id": (written.get["last"] or first) + 1}
             files.write_json(self.spark, self._note(), note)
         return self._stored(folder).count()

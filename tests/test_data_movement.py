@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.fields import LABELS
 from kerbline.functions.text import are_similar_names
+from kerbline.operators.documents import encode_rows
 from kerbline.operators.joins import skew_join
 from kerbline.operators.spatial import WayIndex
 from kerbline.operators.staging import estimated_bytes
@@ -16,6 +17,7 @@ from kerbline.plans.warehouse.build import warehouse_append
 from kerbline.plans.warehouse.lookups import lookup_road_key
 from kerbline.plans.warehouse.model import FACT_COLUMNS, LABEL_DIMENSIONS, ROAD, STORED_TABLES, Star, empty_star
 from kerbline.plans.warehouse.store import Warehouse
+from kerbline.sources import files
 from kerbline.sources.tables import literal_table, schema_of, write_table
 from kerbline.sources.topics import FolderTopic
 from kerbline.streaming.consumer import MessageLog
@@ -112,3 +114,11 @@ def test_labels_are_added_after_the_facts_are_shuffled(spark, table):
     plan = physical_plan(described)
     assert plan.index("BroadcastHashJoin [weather_id") < plan.index("hashpartitioning(road_id")
     assert described.columns == [*facts.columns, "weather_condition", "road_name"]
+
+
+def test_a_topic_takes_less_space_than_a_plain_table_of_its_messages(spark, tmp_path):
+    labels = (f"'LABEL ' || pmod(hash(id, '{name}'), 9) AS {name}" for name in LABELS)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    assert topic.publish(encode_rows(spark.range(20_000, numPartitions=1).selectExpr("id", *labels)), "all") == 20_000
+    write_table(spark.read.parquet(files.join(topic.path, "all")), str(tmp_path / "plain"))
+    assert files.size(spark, topic.path) < 0.7 * files.size(spark, str(tmp_path / "plain"))
